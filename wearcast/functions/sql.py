@@ -4,6 +4,9 @@ A feature table repeats a few formulas over hundreds of columns. Handing them to
 text is much quicker than building every node through the Column API.
 """
 
+import math
+from collections.abc import Iterable
+
 
 def quoted(name: str) -> str:
     """``name`` as a SQL identifier."""
@@ -12,7 +15,14 @@ def quoted(name: str) -> str:
 
 def double(value: float | None) -> str:
     """``value`` as a SQL double, without loss of precision."""
-    return "double(null)" if value is None else f"double('{float(value)!r}')"
+    if value is None:
+        return "double(null)"
+    return f"{float(value)!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
+def doubles(values: Iterable[float | None]) -> str:
+    """``values`` as a SQL array of doubles."""
+    return f"array({', '.join(map(double, values))})"
 
 
 def string(value: str) -> str:

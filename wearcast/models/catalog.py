@@ -6,15 +6,32 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearcast.functions.sql import double, quoted
+from wearcast.functions.sql import double, doubles, quoted
 from wearcast.operators.features import feature_names
-from wearcast.operators.scaling import Statistics, fit_statistics, load_statistics, save_statistics
+from wearcast.operators.scaling import Statistics, collect_statistics, load_statistics, save_statistics
 from wearcast.session import small_frame
 from wearcast.sources.storage import Location
 
 _FILE = "features.json"
 
 
+def pack(table: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Gather the history features of ``channels`` in the array ``history``; other columns stay.
+
+    Spark plans, caches and aggregates one array several times faster than hundreds of columns.
+    A channel that the table lacks is null throughout, but some channel must be there.
+    """
+    names, present = feature_names(channels), set(table.columns)
+    if present.isdisjoint(names):
+        raise ValueError("The input has none of the features that the models are trained on")
+    history = ", ".join(quoted(name) if name in present else "null" for name in names)
+    return table.selectExpr(
+        *(quoted(name) for name in table.columns if name not in names),
+        *(f"double(null) AS {quoted(name)}" for name in channels if name not in present),
+        f"array({history}) AS history",
+    )
+
+
 class Feature(NamedTuple):
     """A model input. ``fill_mean`` is ``None`` if it had no value in training, which leaves it unused."""
 
@@ -32,12 +49,14 @@ class FeatureCatalog:
 
     @classmethod
     def fit(cls, table: DataFrame, channels: Sequence[str], extra: Sequence[str] = ()) -> "FeatureCatalog":
-        """Fit on a table of history features, in one pass. ``extra`` names further columns to use.
+        """Fit on a packed feature table, in one pass. ``extra`` names further columns to use.
 
         The z-scores come first. They needn't be computed for this, as their mean is 0.
         """
+        plain = [*channels, *extra]
         derived = [*feature_names(channels), *extra]
-        statistics = fit_statistics(table, [*channels, *derived])
+        values = f"posexplode(concat(array({', '.join(map(quoted, plain))}), history)) AS (channel, value)"
+        statistics = collect_statistics(table.selectExpr(values), [*plain, *feature_names(channels)])
         scaling = {name: statistics[name] for name in channels}
         zscores = [
             Feature(f"{name}_z", channel.n_missing, 0.0)
@@ -58,21 +77,25 @@ class FeatureCatalog:
         """How many readings the catalog was fitted on."""
         return max((channel.n_values + channel.n_missing for channel in self.scaling.values()), default=0)
 
-    def design(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns ``keep`` of a table of history features, and the filled model inputs as ``features``.
+    @property
+    def channels(self) -> list[str]:
+        return list(self.scaling)
 
-        A feature whose channel the table lacks takes its training mean, but some feature must be there.
-        """
-        available = {name: quoted(name) for name in table.columns}
-        for name in self.scaling.keys() & set(table.columns):
-            available[f"{name}_z"] = self.scaling[name].zscore(quoted(name))
-        if not any(feature.name in available for feature in self.used):
-            raise ValueError("The input has none of the features that the models were trained on")
-        filled = [
-            f"coalesce({available.get(feature.name, 'null')}, {double(feature.fill_mean)})"
-            for feature in self.used
+    def design(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` of a packed feature table, and the filled model inputs as ``features``."""
+        n_channels, n_history = len(self.scaling), len(feature_names(self.channels))
+        fill_means = [feature.fill_mean for feature in self.features[n_channels : n_channels + n_history]]
+        extra = [feature for feature in self.features[n_channels + n_history :] if feature.fill_mean is not None]
+        zscores = [
+            f"coalesce({channel.zscore(quoted(name))}, 0D)" for name, channel in self.scaling.items() if channel.varies
+        ]
+        history = f"zip_with(history, {doubles(fill_means)}, (value, mean) -> if(mean IS NULL, null, coalesce(value, mean)))"
+        parts = [
+            f"array({', '.join(zscores)})",
+            f"array_compact({history})" if None in fill_means else history,
+            *(f"array(coalesce({quoted(feature.name)}, {double(feature.fill_mean)}))" for feature in extra),
         ]
-        return table.selectExpr(*map(quoted, keep), f"array({', '.join(filled)}) AS features")
+        return table.selectExpr(*map(quoted, keep), f"concat({', '.join(parts)}) AS features")
 
     def unpack(self) -> list[str]:
         """SQL expressions that turn ``features`` back into one named column each."""

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from wearcast.functions.sql import double, quoted
+from wearcast.functions.sql import double, doubles, quoted
 from wearcast.models import least_squares
 from wearcast.models.training_set import TrainingSet
 from wearcast.operators.joins import attach
@@ -39,8 +39,8 @@ class LinearModel:
 
     def predict(self, design: DataFrame, output: str = "predicted_rul") -> DataFrame:
         """Add the estimate for each row's ``features``."""
-        terms = [f"{double(weight)} * features[{i}]" for i, weight in enumerate(self.coefficients) if weight]
-        return design.withColumn(output, F.expr(_sum([double(self.intercept), *terms])))
+        terms = f"zip_with(features, {doubles(self.coefficients)}, (value, weight) -> value * weight)"
+        return design.withColumn(output, F.expr(f"aggregate({terms}, {double(self.intercept)}, (a, b) -> a + b)"))
 
     def save(self, folder: Location) -> None:
         (folder / _FILE).write_json(asdict(self))
@@ -144,11 +144,3 @@ def select_stepwise(rows: DataFrame, channels: Sequence[str]) -> list[tuple[str,
     points = rows.selectExpr(f"array({', '.join(centred)}, double(rul)) AS point")
     steps = least_squares.forward_selection(gram_matrices(points, []).first().gram)
     return [(candidates[index], error) for index, error in steps]
-
-
-def _sum(terms: Sequence[str]) -> str:
-    """Add ``terms`` pairwise, which keeps the expression shallow however many there are."""
-    if len(terms) == 1:
-        return terms[0]
-    middle = len(terms) // 2
-    return f"({_sum(terms[:middle])} + {_sum(terms[middle:])})"

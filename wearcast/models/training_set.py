@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.models.catalog import FeatureCatalog
+from wearcast.models.catalog import FeatureCatalog, pack
 from wearcast.operators.features import history_features, with_labels
 from wearcast.operators.readings import Readings
 from wearcast.operators.splits import IS_HOLDOUT, IS_TRAIN, split_by_row, split_by_unit
@@ -25,7 +25,7 @@ class TrainingSet:
 
     @classmethod
     def of(cls, table: DataFrame, unit: Sequence[str], catalog: FeatureCatalog) -> "TrainingSet":
-        """Fill a labelled feature table with ``catalog``. Without a ``side`` column, all of it is trained on."""
+        """Fill a packed, labelled feature table. Without a ``side`` column, all of it is trained on."""
         if not catalog.n_rows:
             raise ValueError("There are no readings to train on")
         if "side" not in table.columns:
@@ -49,8 +49,8 @@ class TrainingSet:
 
 
 def labelled_features(readings: Readings) -> DataFrame:
-    """The history features of run-to-failure readings, with their labels."""
-    return with_labels(history_features(readings))
+    """The packed feature table of run-to-failure readings, with their labels."""
+    return with_labels(pack(history_features(readings), readings.channels))
 
 
 @contextmanager

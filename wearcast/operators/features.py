@@ -6,6 +6,7 @@ Features count a unit's readings, not its cycle values, and never look at a late
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wearcast.functions.sql import quoted
 from wearcast.operators.groups import Aggregate, Lag, OrderedGroups
@@ -18,6 +19,7 @@ HISTORY_FEATURES = ROLLING + DIFFERENCES + CUMULATIVE
 ROLLING_WIDTH = 5
 
 _LAST_CYCLE = Aggregate("last_cycle", "max", "cycle")
+_N_READINGS = Aggregate("n_readings", "sum", "1")
 
 
 def feature_names(channels: Sequence[str], suffixes: Sequence[str] = HISTORY_FEATURES) -> list[str]:
@@ -66,14 +68,33 @@ def history_features(
             for channel in readings.channels
         ],
         running=_cumulative_aggregates(readings.channels, suffixes),
-        totals=[_LAST_CYCLE, Aggregate("n_readings", "sum", "1")],
+        totals=[_LAST_CYCLE, _N_READINGS],
     )
     return _derive(windowed.rows(), readings.channels, suffixes, width)
 
 
 def last_cycle_features(readings: Readings, width: int = ROLLING_WIDTH) -> DataFrame:
-    """The row of :func:`history_features` at each unit's highest cycle."""
-    return history_features(readings, width=width).where("cycle = last_cycle")
+    """The row of :func:`history_features` at each unit's highest cycle.
+
+    That row needs only the unit's last few readings and plain aggregates of the others, so no
+    features are computed for the earlier ones.
+    """
+    channels, steps_back = readings.channels, range(_reach(HISTORY_FEATURES, width) + 1)
+    values = f"struct({', '.join(map(quoted, channels))})"
+    aggregates = [
+        "max(cycle) AS cycle",
+        "max(cycle) AS last_cycle",
+        "count(*) AS n_readings",
+        *(f"first({values}) FILTER (WHERE n_readings - __number = {back}) AS __back{back}" for back in steps_back),
+        *(f"{how}({value}) AS {quoted(name)}" for name, how, value in _cumulative_aggregates(channels, CUMULATIVE)),
+    ]
+    units = (
+        readings.histories()
+        .with_windows(running=[Aggregate("__number", "sum", "1")], totals=[_N_READINGS])
+        .summarize(lambda rows: rows.groupBy(*readings.unit).agg(*map(F.expr, aggregates)))
+    )
+    lags = [f"__back{back}.{quoted(name)} AS {quoted(_past(name, back))}" for back in steps_back for name in channels]
+    return _derive(units.selectExpr("*", *lags), channels, HISTORY_FEATURES, width)
 
 
 def _reach(suffixes: Sequence[str], width: int) -> int:

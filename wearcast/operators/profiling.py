@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.numbers import finite
 from wearcast.functions.sql import quoted, string
+from wearcast.operators.channels import by_channel, name_channels
 from wearcast.operators.distributions import QUARTILES, summarize_counts
+from wearcast.operators.features import labelled
 from wearcast.operators.groups import Aggregate, OrderedGroups
-from wearcast.operators.readings import Readings, by_channel
-from wearcast.operators.scaling import column_statistics
+from wearcast.operators.readings import Readings
+from wearcast.operators.scaling import value_statistics
 from wearcast.session import small_frame
 from wearcast.sources.storage import checkpoint
 
@@ -40,7 +42,7 @@ def preview(readings: Readings, count: int = 5) -> DataFrame:
 
 def describe(rows: DataFrame, channels: Sequence[str]) -> DataFrame:
     """One row per channel with its count, mean, sample deviation, extremes and exact quartiles."""
-    counts = by_channel(rows, (), channels).groupBy("channel", "value").agg(F.count("*").alias("weight"))
+    counts = by_channel(rows, channels).groupBy("channel", "value").agg(F.count("*").alias("weight"))
     return _for_every_channel(summarize_counts(checkpoint(counts), ["channel"]), channels)
 
 
@@ -66,9 +68,9 @@ def approximate_quartiles(
 
 def missing_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Per group and ``column_name``: the rows, and how many are null, NaN, infinite, and null or NaN."""
-    return (
-        by_channel(rows, keys, columns)
-        .groupBy(*keys, F.col("channel").alias("column_name"))
+    counts = (
+        by_channel(rows, columns, keys)
+        .groupBy(*keys, "channel")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if(F.isnull("value")).alias("n_null"),
@@ -77,6 +79,7 @@ def missing_counts(rows: DataFrame, columns: Sequence[str], keys: Sequence[str]
         )
         .withColumn("n_missing", F.col("n_null") + F.col("n_nan"))
     )
+    return name_channels(counts, columns).withColumnRenamed("channel", "column_name")
 
 
 def history_faults(readings: Readings) -> DataFrame:
@@ -119,11 +122,11 @@ def drift(rows: DataFrame, baseline: DataFrame, keys: Sequence[str], channels: S
     varied. ``n_outside`` counts the values beyond the baseline's range.
     """
     # One row per channel, however large the baseline is.
-    known = column_statistics(baseline, channels).selectExpr(
+    known = value_statistics(by_channel(baseline, channels)).selectExpr(
         "channel", "mean_value", "min_value", "max_value", "if(min_value < max_value, std_value, null) AS scale"
     )
-    return (
-        by_channel(rows, keys, channels)
+    compared = (
+        by_channel(rows, channels, keys)
         .join(F.broadcast(known), "channel", "left")
         .groupBy(*keys, "channel")
         .agg(
@@ -133,19 +136,27 @@ def drift(rows: DataFrame, baseline: DataFrame, keys: Sequence[str], channels: S
             F.count_if(~F.col("value").between(F.col("min_value"), F.col("max_value"))).alias("n_outside"),
         )
     )
+    return name_channels(compared, channels)
 
 
-def single_channel_fits(rows: DataFrame, channels: Sequence[str], label: str = "rul") -> DataFrame:
-    """Per channel, the least-squares line of ``label`` on that channel alone, where it has a value."""
+def single_channel_fits(readings: Readings) -> DataFrame:
+    """Per channel of run-to-failure readings, the least-squares line of ``rul`` on that channel alone."""
+    channels = readings.channels
+    # An intercept magnifies the slope's rounding error by the channel's mean, so values are measured
+    # from a point near it. That takes a scan without a shuffle, and gives one row per channel.
+    delivered = by_channel(readings.clean(readings.keyed()), channels)
+    origins = delivered.groupBy("channel").agg(F.avg("value").alias("origin"))
     moments = (
-        by_channel(rows, [label], channels)
+        by_channel(labelled(readings.histories()), channels, ["rul"])
         .where("value IS NOT NULL")
+        .join(F.broadcast(origins), "channel")
+        .withColumn("x", F.col("value") - F.col("origin"))
         .groupBy("channel")
         .agg(
             F.count("*").alias("n_values"),
-            F.avg("value").alias("mean_x"),
-            F.avg(label).alias("mean_y"),
-            *_second_moments("value", label),
+            (F.max("origin") + F.avg("x")).alias("mean_x"),
+            F.avg("rul").alias("mean_y"),
+            *_second_moments("x", "rul"),
         )
     )
     fits = moments.selectExpr(
@@ -185,7 +196,6 @@ def correlations(rows: DataFrame, channels: Sequence[str]) -> DataFrame:
     )
 
 
-# Spark updates a variance from distances to the running mean, so equal values give exactly 0.
 _CORRELATION = """if(
     variance_x > 0 AND variance_y > 0,
     greatest(-1D, least(1D, try_divide(covariance, sqrt(variance_x) * sqrt(variance_y)))),
@@ -194,17 +204,17 @@ _CORRELATION = """if(
 
 
 def _second_moments(x: str, y: str) -> list[Column]:
-    return [
-        F.var_pop(x).alias("variance_x"),
-        F.var_pop(y).alias("variance_y"),
-        F.covar_pop(x, y).alias("covariance"),
-    ]
+    def variance(name: str) -> Column:
+        # Merging partial results leaves equal values a trace of variance, so the extremes decide.
+        return F.when(F.min(name) < F.max(name), F.var_pop(name)).otherwise(0.0)
+
+    return [variance(x).alias("variance_x"), variance(y).alias("variance_y"), F.covar_pop(x, y).alias("covariance")]
 
 
 def _for_every_channel(summary: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """Give the channels without any value a row too."""
-    names = small_frame(summary.sparkSession, [(name,) for name in channels], "channel string")
-    return names.join(summary, "channel", "left").fillna(0, ["n_values"])
+    """Name the channels, and give those without any value a row too."""
+    positions = summary.sparkSession.range(0, len(channels), 1, 1).selectExpr("int(id) AS channel")
+    return name_channels(positions.join(summary, "channel", "left").fillna(0, ["n_values"]), channels)
 
 
 def _aggregate_side_by_side(

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.sql import double, quoted
+from wearcast.operators.channels import by_channel
 from wearcast.operators.joins import attach, fits_broadcast
-from wearcast.operators.readings import Readings, by_channel
+from wearcast.operators.readings import Readings
 from wearcast.sources.storage import Location, checkpoint
 
 _FILE = "statistics.json"
@@ -37,27 +38,28 @@ class Statistics:
         return f"try_divide({value} - {double(self.mean_value)}, {double(self.std_value)})"
 
 
-def column_statistics(rows: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-    """One row per group and column (named in ``channel``), with the fields of :class:`Statistics`."""
+def value_statistics(values: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Per group and ``channel`` position, the fields of :class:`Statistics` for the column ``value``."""
     lowest, highest = F.min("value"), F.max("value")
-    return (
-        by_channel(rows, keys, columns)
-        .groupBy(*keys, "channel")
-        .agg(
-            F.count("value").alias("n_values"),
-            (F.count("*") - F.count("value")).alias("n_missing"),
-            F.when(lowest == highest, lowest).otherwise(F.avg("value")).alias("mean_value"),
-            F.stddev_pop("value").alias("std_value"),
-            lowest.alias("min_value"),
-            highest.alias("max_value"),
-        )
+    return values.groupBy(*keys, "channel").agg(
+        F.count("value").alias("n_values"),
+        (F.count("*") - F.count("value")).alias("n_missing"),
+        F.when(lowest == highest, lowest).otherwise(F.avg("value")).alias("mean_value"),
+        F.stddev_pop("value").alias("std_value"),
+        lowest.alias("min_value"),
+        highest.alias("max_value"),
     )
 
 
+def collect_statistics(values: DataFrame, names: Sequence[str]) -> dict[str, Statistics]:
+    """The statistics of each ``channel`` position in ``values``, under the name at that position."""
+    found = {position: Statistics(*fields) for position, *fields in value_statistics(values).collect()}
+    return {name: found.get(position, Statistics()) for position, name in enumerate(names)}
+
+
 def fit_statistics(rows: DataFrame, columns: Sequence[str]) -> dict[str, Statistics]:
     """The statistics of ``columns`` over all ``rows``, in one pass."""
-    found = {name: Statistics(*values) for name, *values in column_statistics(rows, columns).collect()}
-    return {name: found.get(name, Statistics()) for name in columns}
+    return collect_statistics(by_channel(rows, columns), columns)
 
 
 def save_statistics(statistics: Mapping[str, Statistics], folder: Location) -> None:
@@ -96,8 +98,7 @@ def zscores_per_group(readings: Readings, group: str) -> DataFrame:
     for name in readings.channels:
         value, mean, deviation = quoted(name), quoted(f"_mean_{name}"), quoted(f"_std_{name}")
         moments.append(f"avg({value}) AS {mean}")
-        # Spark updates a deviation from distances to the running mean, so equal values give exactly 0.
-        moments.append(f"stddev_pop({value}) AS {deviation}")
+        moments.append(f"if(min({value}) < max({value}), stddev_pop({value}), null) AS {deviation}")
         scores.append(f"try_divide({value} - {mean}, {deviation}) AS {quoted(f'{name}_z')}")
 
     def statistics(rows: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from wearcast.models.trees import Forest
 from wearcast.operators.evaluation import accuracy, histogram, join_truth, residual_summary
 from wearcast.operators.groups import number_within
 from wearcast.operators.ordering import latest
-from wearcast.operators.readings import by_channel
 from wearcast.plans.training import saved_or_trained
 from wearcast.schema import CHANNELS
 from wearcast.session import run_together
@@ -131,5 +130,5 @@ def _range_sections(train_lines: DataFrame, truth_lines: DataFrame) -> list[Data
 
 def _section(name: str, figures: DataFrame) -> DataFrame:
     """Turn the columns of a one-row table into the items of a section."""
-    items = by_channel(figures, (), figures.columns)
-    return items.select(F.lit(name).alias("section"), F.col("channel").alias("item"), F.col("value").alias("figure"))
+    items = figures.unpivot([], figures.columns, "item", "figure")
+    return items.select(F.lit(name).alias("section"), "item", F.col("figure").cast("double"))

@@ -19,6 +19,7 @@ from wearcast.operators.features import (
     feature_names,
     history_features,
     labelled,
+    with_labels,
     with_last_cycle,
 )
 from wearcast.operators.readings import Readings, last_known_values
@@ -131,7 +132,7 @@ def prepare_training_set(spark: SparkSession, data_dir: str, output_dir: str | N
 def fit_feature_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit the feature list, scaling and fill means on the failed units; return them as saved in ``catalog``."""
     readings = failure_readings(spark, data_dir)
-    catalog = FeatureCatalog.fit(history_features(readings), readings.channels)
+    catalog = FeatureCatalog.fit(labelled_features(readings), readings.channels)
     folder = Outputs.of(spark, output_dir, "fit_feature_catalog").publish("catalog", catalog.save)
     return FeatureCatalog.load(folder).to_frame(spark)
 
@@ -142,7 +143,8 @@ def feature_table(readings: Readings, statistics: Mapping[str, Statistics] | Non
     Without ``statistics``, the readings are scaled by their own.
     """
     channels = readings.channels
-    scaled = zscores(labelled_features(readings), statistics or fit_statistics(readings.current(), channels))
+    statistics = statistics or fit_statistics(readings.current(), channels)
+    scaled = zscores(with_labels(history_features(readings)), statistics)
     names = [*readings.unit, "cycle", *feature_names(channels, ["z"]), "rul", *feature_names(channels), "cycle_norm"]
     return scaled.selectExpr(*map(quoted, names))
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.numbers import round_down
 from wearcast.operators import profiling
+from wearcast.operators.channels import by_channel, name_channels
 from wearcast.operators.evaluation import label_ranges
 from wearcast.operators.features import labelled
-from wearcast.operators.readings import by_channel
-from wearcast.operators.scaling import column_statistics
+from wearcast.operators.scaling import value_statistics
 from wearcast.schema import CHANNELS
 from wearcast.session import run_together
 from wearcast.sources.tables import failure_readings, known_outcomes, service_readings
@@ -49,7 +49,8 @@ def count_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_dead_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the channels that are empty or constant in a fleet's training data, and so teach a model nothing."""
-    statistics = column_statistics(failure_readings(spark, data_dir).current(), CHANNELS, ["fleet"])
+    values = by_channel(failure_readings(spark, data_dir).current(), CHANNELS, ["fleet"])
+    statistics = name_channels(value_statistics(values, ["fleet"]), CHANNELS)
     verdict = "CASE WHEN n_values = 0 THEN 'empty' WHEN min_value = max_value THEN 'constant' ELSE 'varying' END"
     return statistics.selectExpr("fleet", "channel", "n_values", "min_value", "max_value", f"{verdict} AS verdict")
 
@@ -75,7 +76,7 @@ def measure_channel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_channels_for_life_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit remaining life on each channel alone, to see which sensors carry a wear signal."""
-    return profiling.single_channel_fits(labelled(failure_readings(spark, data_dir).histories()), CHANNELS)
+    return profiling.single_channel_fits(failure_readings(spark, data_dir))
 
 
 def correlate_channels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,8 +91,8 @@ def trace_degradation_curves(spark: SparkSession, data_dir: str, step: int = 10)
     """
     readings = labelled(failure_readings(spark, data_dir).histories())
     banded = readings.withColumn("rul_from", F.expr(round_down("rul", step)))
-    return (
-        by_channel(banded, ["fleet", "rul_from", "unit_id"])
+    curves = (
+        by_channel(banded, CHANNELS, ["fleet", "rul_from", "unit_id"])
         .where("value IS NOT NULL")
         .groupBy("fleet", "channel", "rul_from")
         .agg(
@@ -101,3 +102,4 @@ def trace_degradation_curves(spark: SparkSession, data_dir: str, step: int = 10)
             F.stddev_samp("value").alias("std_value"),
         )
     )
+    return name_channels(curves, CHANNELS)

@@ -74,9 +74,11 @@ FROM {by_channel(_SERVICE)} LEFT JOIN training USING (channel) GROUP BY fleet, c
 
 SINGLE_CHANNEL_FITS = f"""
 WITH points AS (
-    SELECT channel, value, rul FROM {by_channel(_FAILURE)} WHERE value IS NOT NULL
+    SELECT channel, value, rul, avg(value) OVER (PARTITION BY channel) AS origin
+    FROM {by_channel(_FAILURE)} WHERE value IS NOT NULL
 ), lines AS (
-    SELECT channel, regr_slope(rul, value) AS slope, regr_intercept(rul, value) AS intercept,
+    SELECT channel, regr_slope(rul, value - origin) AS slope,
+        regr_intercept(rul, value - origin) - slope * any_value(origin) AS intercept,
         CASE WHEN min(rul) < max(rul) THEN corr(rul, value) END AS correlation
     FROM points GROUP BY channel HAVING min(value) < max(value)
 )

@@ -22,9 +22,8 @@ class LineReadings(Readings):
         return non_blank(super().unkeyed()).select("dataset", "line_id", "line_text")
 
     def clean(self, rows: DataFrame) -> DataFrame:
-        n_fields = max(map(_field_number, self.channels), default=1) + 1
-        fields = rows.withColumn("_fields", F.split("line_text", " ", n_fields + 1)).drop("line_text")
-        return _parse_channels(fields, self.channels)
+        fields = F.split("line_text", " ", _n_fields(self.channels) + 1)
+        return _parse_channels(rows.withColumn("_fields", fields).drop("line_text"), self.channels)
 
 
 def parse_lines(
@@ -88,10 +87,17 @@ def _field_number(channel: str) -> int:
     return int(channel.removeprefix("c"))
 
 
+def _n_fields(channels: Sequence[str]) -> int:
+    return max(map(_field_number, channels), default=1) + 1
+
+
 def _parse_channels(rows: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """Replace the text array ``_fields`` with the channels. Two steps, so that each is parsed only once."""
+    """Replace the text array ``_fields`` with the channels.
+
+    One loop parses them all. Repeating the parser per channel would generate a method too long for
+    the JVM to compile.
+    """
     kept = [name for name in rows.columns if name != "_fields"]
-    parsed = rows.selectExpr(
-        *kept, *(f"{parse_double(f'get(_fields, {_field_number(name)})')} AS {name}" for name in channels)
-    )
-    return parsed.selectExpr(*kept, *(f"{finite(name)} AS {name}" for name in channels))
+    numbers = f"transform(slice(_fields, 3, {_n_fields(channels) - 2}), field -> {parse_double('field')})"
+    parsed = rows.selectExpr(*kept, f"transform({numbers}, number -> {finite('number')}) AS _values")
+    return parsed.selectExpr(*kept, *(f"get(_values, {_field_number(name) - 2}) AS {name}" for name in channels))

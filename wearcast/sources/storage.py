@@ -5,11 +5,13 @@ import tempfile
 import uuid
 from dataclasses import dataclass
 from typing import Any
+from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _COMPLETE = "_COMPLETE"
+_CHECKPOINTS: WeakSet[DataFrame] = WeakSet()
 
 
 @dataclass(frozen=True)
@@ -113,5 +115,9 @@ def shared_folder(spark: SparkSession) -> Location:
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, for results that several later steps read."""
+    if frame in _CHECKPOINTS:
+        return frame
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    stored = frame.checkpoint()
+    _CHECKPOINTS.add(stored)
+    return stored

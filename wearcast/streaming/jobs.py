@@ -14,9 +14,10 @@ from wearcast.models.linear import Linear
 from wearcast.models.scoring import last_cycle_design
 from wearcast.models.store import ModelStore, Release
 from wearcast.models.training_set import training_set
+from wearcast.operators.channels import by_channel, name_channels
 from wearcast.operators.evaluation import join_truth, leaderboard, usable_predictions
 from wearcast.operators.ordering import latest
-from wearcast.operators.readings import Readings, by_channel
+from wearcast.operators.readings import Readings
 from wearcast.schema import CHANNEL_FIELDS, CHANNELS
 from wearcast.session import run_together
 from wearcast.sources.current_readings import CurrentReadings
@@ -148,14 +149,14 @@ def stream_daily_channel_health(
         touched = F.col("received_day").isin(dated.agg(F.collect_set("received_day")).first()[0])
         earlier = counted.unmerged().where(touched).select("reading_id")
         fresh = latest(dated, ["reading_id"], "reading_id").join(earlier, "reading_id", "left_anti")
-        figures = by_channel(Readings(fresh).clean(fresh), ["received_day", "fleet"]).selectExpr(
+        figures = by_channel(Readings(fresh).clean(fresh), CHANNELS, ["received_day", "fleet"]).selectExpr(
             "*",
             "1L AS n_readings",
             "bigint(value IS NULL) AS n_missing",
             *(f"value AS {name}" for name in ("total", "min_value", "max_value")),
         )
         # The figures go first: a batch repeated after a stop must not find its own ids counted.
-        days.upsert(figures, batch_id)
+        days.upsert(name_channels(figures, CHANNELS), batch_id)
         counted.upsert(fresh.select("received_day", "reading_id"), batch_id)
 
     run_stream(stream_table(spark, data_dir, "service_readings", files_per_batch), store_batch, folder, interval)
