@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -21,6 +21,12 @@ _ARROW_TYPES = {
     "string": pa.string(),
     "timestamp_ntz": pa.timestamp("us"),
 }
+_FILE_NAMES = {
+    "train_lines": "train_{}.txt",
+    "test_lines": "test_{}.txt",
+    "rul_lines": "RUL_{}.txt",
+    "prediction_lines": "predictions_{}.csv",
+}
 
 
 def arrow_table(name: str, rows: Sequence[Mapping]) -> pa.Table:
@@ -37,6 +43,24 @@ def write_tables(folder: Path, **tables: Sequence[Mapping]) -> str:
     return str(folder)
 
 
+def copy_tables(source: str, folder: Path, **replacements: str) -> str:
+    """Copy a data folder, replacing some tables with the results of SQL over it."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in TABLES:
+        pq.write_table(run_sql(source, replacements.get(name, f"FROM {name}")), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write_raw_files(source: str, folder: Path, tables: Iterable[str] = _FILE_NAMES) -> str:
+    """Write the line tables of a data folder as the text files that they stand for."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for table in tables:
+        files = f"SELECT dataset, string_agg(line_text || chr(10), '' ORDER BY line_id) AS text FROM {table} GROUP BY 1"
+        for file in run_sql(source, files).to_pylist():
+            (folder / _FILE_NAMES[table].format(file["dataset"])).write_text(file["text"], encoding="utf-8")
+    return str(folder)
+
+
 def reading(reading_id: int, unit_id: int | None, cycle: int | None, fleet: str = "north", **channels) -> dict:
     """A row of a readings table. Rows arrive an hour apart, in the order of their ids."""
     keys = {"reading_id": reading_id, "unit_id": unit_id, "cycle": cycle, "fleet": fleet}
@@ -78,7 +102,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Compare names, types and rows, in any order. Doubles may differ by rounding."""
     actual, expected = (_sorted(each if isinstance(each, pa.Table) else each.toArrow()) for each in (actual, expected))
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert actual.num_rows == expected.num_rows
     for name in expected.schema.names:
         found, wanted = actual[name], expected[name]
@@ -93,6 +118,14 @@ def r_squared(actual: Sequence[float], predicted: Sequence[float]) -> float:
     return 1 - root_mean_square(np.subtract(actual, predicted)) ** 2 / np.var(actual)
 
 
+def least_squares_error(inputs, labels) -> float:
+    """The root mean squared error of numpy's own least-squares fit with intercept."""
+    inputs, labels = np.asarray(inputs, float), np.asarray(labels, float)
+    inputs = inputs[:, np.ptp(inputs, axis=0) > 0]
+    design = np.column_stack([np.ones(len(labels)), (inputs - inputs.mean(axis=0)) / inputs.std(axis=0)])
+    return root_mean_square(labels - design @ np.linalg.lstsq(design, labels, rcond=1e-9)[0])
+
+
 def root_mean_square(errors: Sequence[float]) -> float:
     return math.sqrt(np.mean(np.square(errors)))
 

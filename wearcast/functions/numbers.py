@@ -39,7 +39,7 @@ def parse_finite(text: str) -> str:
 def parse_integer(text: str) -> str:
     """The decimal that ``text`` spells, truncated toward zero; null if there is none or it exceeds 64 bits.
 
-    The value passes through a decimal type because a double would round ids above 2**53.
+    The value passes through a decimal type because a double loses digits of ids above 2**53.
     """
     return f"""CASE
         WHEN {text} RLIKE {_SHORT_INTEGER} THEN bigint({text})

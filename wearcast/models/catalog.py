@@ -86,10 +86,10 @@ class FeatureCatalog:
         n_channels, n_history = len(self.scaling), len(feature_names(self.channels))
         fill_means = [feature.fill_mean for feature in self.features[n_channels : n_channels + n_history]]
         extra = [feature for feature in self.features[n_channels + n_history :] if feature.fill_mean is not None]
-        zscores = [
-            f"coalesce({channel.zscore(quoted(name))}, 0D)" for name, channel in self.scaling.items() if channel.varies
-        ]
-        history = f"zip_with(history, {doubles(fill_means)}, (value, mean) -> if(mean IS NULL, null, coalesce(value, mean)))"
+        varying = {name: channel for name, channel in self.scaling.items() if channel.varies}
+        zscores = [f"coalesce({channel.zscore(quoted(name))}, 0D)" for name, channel in varying.items()]
+        fill = "(value, mean) -> if(mean IS NULL, null, coalesce(value, mean))"
+        history = f"zip_with(history, {doubles(fill_means)}, {fill})"
         parts = [
             f"array({', '.join(zscores)})",
             f"array_compact({history})" if None in fill_means else history,

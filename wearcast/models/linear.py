@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, DoubleType
 
 from wearcast.functions.sql import double, doubles, quoted
 from wearcast.models import least_squares
-from wearcast.models.training_set import TrainingSet
+from wearcast.models.training_set import NothingToTrainOn, TrainingSet
 from wearcast.operators.joins import attach
 from wearcast.operators.scaling import fit_statistics
 from wearcast.sources.storage import Location, checkpoint
@@ -58,7 +58,10 @@ class Linear:
         rows = data.train.selectExpr("array_append(features, double(rul)) AS point")
         # Measuring from the means keeps the sums accurate for inputs with a large mean and little spread.
         means = np.array([feature.fill_mean for feature in data.catalog.used])
-        fit = least_squares.solve(gram_matrices(rows, [], np.append(means, 0.0)).first().gram)
+        gram = gram_matrices(rows, [], np.append(means, 0.0)).first().gram
+        if not gram:
+            raise NothingToTrainOn
+        fit = least_squares.solve(gram)
         return LinearModel(float(fit.intercept - means @ fit.coefficients), fit.coefficients.tolist())
 
 

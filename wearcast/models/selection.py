@@ -18,7 +18,11 @@ from wearcast.session import run_together, small_frame
 Estimator = Linear | Forest | Boosted
 
 # In order of preference: of equally accurate models, the first wins.
-ESTIMATORS: Mapping[str, Estimator] = {"linear": Linear(), "forest": Forest(), "boosted": Boosted()}
+ESTIMATORS: Mapping[str, Estimator] = {
+    "linear": Linear(),
+    "forest": Forest(core_share=0.75),
+    "boosted": Boosted(core_share=0.25),
+}
 
 
 class Score(NamedTuple):

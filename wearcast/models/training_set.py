@@ -15,6 +15,11 @@ from wearcast.operators.splits import IS_HOLDOUT, IS_TRAIN, split_by_row, split_
 from wearcast.session import cached
 
 
+class NothingToTrainOn(ValueError):
+    def __init__(self):
+        super().__init__("There are no readings to train on")
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """``rows`` has the columns ``key``, ``side``, ``rul`` and the array ``features``."""
@@ -27,7 +32,7 @@ class TrainingSet:
     def of(cls, table: DataFrame, unit: Sequence[str], catalog: FeatureCatalog) -> "TrainingSet":
         """Fill a packed, labelled feature table. Without a ``side`` column, all of it is trained on."""
         if not catalog.n_rows:
-            raise ValueError("There are no readings to train on")
+            raise NothingToTrainOn
         if "side" not in table.columns:
             table = table.withColumn("side", F.lit("train"))
         key = (*unit, "cycle")
@@ -63,7 +68,8 @@ def training_set(readings: Readings, split: Literal["row", "unit"] | None = "row
     """
     with cached(labelled_features(readings)) as table:
         if split == "unit":
-            yield TrainingSet.holding_out_units(table, readings, split_by_unit(readings.keyed(), readings.unit))
+            side = split_by_unit(readings.keyed(), readings.unit, min_units=2)
+            yield TrainingSet.holding_out_units(table, readings, side)
         else:
             sided = table.select("*", split_by_row([*readings.unit, "cycle"])) if split else table
             yield TrainingSet.of(sided, readings.unit, FeatureCatalog.fit(table, readings.channels))

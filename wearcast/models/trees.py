@@ -1,4 +1,8 @@
-"""Random forests and gradient-boosted trees, grown by MLlib."""
+"""Random forests and gradient-boosted trees, grown by MLlib.
+
+An estimator's ``core_share`` is the part of the cluster's cores that it occupies while the data is
+small enough to leave a choice. Fits that run side by side use it to stay out of each other's way.
+"""
 
 import math
 from dataclasses import dataclass
@@ -15,7 +19,7 @@ from pyspark.ml.regression import (
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.models.training_set import TrainingSet
+from wearcast.models.training_set import NothingToTrainOn, TrainingSet
 from wearcast.operators.splits import SEED
 from wearcast.session import cached
 from wearcast.sources.storage import Location, shared_folder
@@ -74,13 +78,14 @@ class Forest:
     n_trees: int = 100
     max_depth: int | None = None
     seed: int = SEED
+    core_share: float = 1.0
 
     def fit(self, data: TrainingSet) -> ForestModel:
         depth = self.max_depth or min(max(int(math.log(data.catalog.n_rows, 4)), 4), 12)
         estimator = RandomForestRegressor(
             numTrees=self.n_trees, maxDepth=depth, featureSubsetStrategy="all", seed=self.seed, **_COLUMNS
         )
-        return ForestModel(_grow(estimator, data))
+        return ForestModel(_grow(estimator, data, self.core_share))
 
 
 @dataclass(frozen=True)
@@ -94,6 +99,7 @@ class Boosted:
     max_depth: int = 6
     learning_rate: float = 0.3
     seed: int = SEED
+    core_share: float = 1.0
 
     def fit(self, data: TrainingSet) -> BoostedModel:
         # MLlib fits each tree to twice the residual, so its step size is half the learning rate.
@@ -105,21 +111,23 @@ class Boosted:
             seed=self.seed,
             **_COLUMNS,
         )
-        return BoostedModel(_grow(estimator, data))
+        return BoostedModel(_grow(estimator, data, self.core_share))
 
 
-def _grow(estimator: Estimator, data: TrainingSet) -> Model:
+def _grow(estimator: Estimator, data: TrainingSet, core_share: float) -> Model:
     """Fit on the train side, laid out by key so that the same readings always give the same trees.
 
     Every partition builds histograms for all open nodes, so there are no more of them than it takes
-    to use the cluster and keep each one small.
+    to use the cores and keep each one small.
     """
     spark = data.rows.sparkSession
     # Boosting cuts its lineage in the checkpoint folder, which this call registers with the session.
     shared_folder(spark)
-    n_tasks = max(spark.sparkContext.defaultParallelism, math.ceil(data.catalog.n_rows / _ROWS_PER_TASK))
+    n_tasks = math.ceil(max(spark.sparkContext.defaultParallelism * core_share, data.catalog.n_rows / _ROWS_PER_TASK))
     arranged = data.train.repartition(n_tasks, *data.key).sortWithinPartitions(*data.key)
     with cached(_examples(arranged)) as examples:
+        if not examples.count():
+            raise NothingToTrainOn
         return estimator.fit(examples)
 
 

@@ -28,7 +28,7 @@ class Statistics:
 
     @property
     def varies(self) -> bool:
-        """Judged by the extremes, as rounding can give equal values a tiny deviation."""
+        """Decided by the extremes, as rounding can give equal values a tiny deviation."""
         return self.min_value != self.max_value
 
     def zscore(self, value: str) -> str:

@@ -24,13 +24,15 @@ def split_by_row(key: Sequence[str], share: float = HOLDOUT_SHARE, seed: int = S
     return hold_out(_draw(key, seed) < share)
 
 
-def split_by_unit(rows: DataFrame, unit: Sequence[str], share: float = HOLDOUT_SHARE, seed: int = SEED) -> Column:
-    """``side``: ``share`` of the units in ``rows``, rounded up, are held out whole.
+def split_by_unit(
+    rows: DataFrame, unit: Sequence[str], share: float = HOLDOUT_SHARE, seed: int = SEED, min_units: int = 1
+) -> Column:
+    """``side``: about ``share`` of the units in ``rows`` are held out whole.
 
-    With two or more units, neither side is empty.
+    With two or more units, neither side is empty. With fewer than ``min_units``, none is held out.
     """
     cuts = _cut_draws(rows, unit, seed, {"cut": share})
-    return hold_out(_draw(unit, seed) <= cuts.cut if cuts else F.lit(False))
+    return hold_out(_draw(unit, seed) <= cuts.cut if cuts and cuts.n_values >= min_units else F.lit(False))
 
 
 def unit_folds(rows: DataFrame, unit: Sequence[str], n_folds: int, seed: int = SEED) -> Column:

@@ -1,4 +1,4 @@
-"""Jobs that judge prediction files against truth files and explain what they find."""
+"""Jobs that measure prediction files against truth files and explain what they find."""
 
 from functools import reduce
 

@@ -1,4 +1,4 @@
-"""Jobs that judge the models in the prediction log against the outcomes of service units.
+"""Jobs that measure the models in the prediction log against the outcomes of service units.
 
 A model's prediction for a unit is its finite estimate at the highest cycle it scored. A residual
 is the true remaining life minus that estimate.

@@ -82,12 +82,12 @@ FEATURE_CATALOG = f"""
 WITH features AS (
     SELECT {each_channel(_ZSCORE)}, {each_channel(_HISTORY)} FROM {_FAILURE} {_windows()}
 ), cells AS (
-    SELECT unnest({_FEATURES}) AS feature, unnest(range({len(_FEATURES)})) AS number,
-        unnest([{", ".join(_FEATURES)}]) AS value
-    FROM features
+    SELECT unnest({_FEATURES}) AS feature, unnest([{", ".join(_FEATURES)}]) AS value FROM features
+), names AS (
+    SELECT unnest({_FEATURES}) AS feature, unnest(range({len(_FEATURES)})) AS number
 )
 SELECT feature,
     CASE WHEN count(value) > 0 THEN count(avg(value)) OVER (ORDER BY number) END::INT AS place,
-    count(*) - count(value) AS n_missing, avg(value) AS fill_mean
-FROM cells GROUP BY feature, number
+    count(cells.feature) - count(value) AS n_missing, avg(value) AS fill_mean
+FROM names LEFT JOIN cells USING (feature) GROUP BY feature, number
 """

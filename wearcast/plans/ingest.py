@@ -66,11 +66,11 @@ def ingest_reading_files(spark: SparkSession, data_dir: str, output_dir: str | N
         WHEN line_id < last_line THEN 'superseded'
         ELSE 'accepted'
     END AS status"""
-    judged = attach(readings.rows, corrections, key, "left").selectExpr(
+    classified = attach(readings.rows, corrections, key, "left").selectExpr(
         "*", status, "if(status = 'bad_key', line_text, null) AS rejected_text"
     )
     columns = ["kind", "line_id", "dataset", "status", "unit_id", "cycle", *CHANNELS]
-    typed = readings.clean(judged).select(*columns, "rejected_text")
+    typed = readings.clean(classified).select(*columns, "rejected_text")
     outputs = Outputs.of(spark, output_dir, "ingest_reading_files")
     return outputs.table("readings", typed, partition_by=["status", "kind"]).select(*columns)
 
