@@ -77,8 +77,10 @@ def test_linear_fit_reaches_the_least_attainable_error(spark, small_data, traine
 
 def test_predictions_are_accurate_and_feed_evaluation(spark, small_data, trained, tmp_path):
     predictions = scoring.predict_last_cycle(spark, small_data, str(tmp_path), trained[0])
-    histories = f"SELECT dataset, unit_id, max(cycle) AS cycle, count(*) AS n_readings FROM {current_lines('test_lines')}"
-    assert_same_rows(predictions.drop("model_name", "predicted_rul"), run_sql(small_data, f"{histories} GROUP BY ALL"))
+    histories = f"""
+    SELECT dataset, unit_id, max(cycle) AS cycle, count(*) AS n_readings FROM {current_lines("test_lines")} GROUP BY ALL
+    """
+    assert_same_rows(predictions.drop("model_name", "predicted_rul"), run_sql(small_data, histories))
     pairs = predictions.toPandas().merge(sql_frame(small_data, ingest_sql.TRUTH_PER_UNIT).dropna())
     assert r_squared(pairs.true_rul, pairs.predicted_rul) > 0.4
     assert pq.read_table(tmp_path / "rejected_lines").num_rows > 0
@@ -151,9 +153,10 @@ def test_top_features_come_from_the_forest_whichever_model_won(spark, small_data
 @pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
 def test_fleet_models_equal_separate_fits(spark, request, tmp_path, data):
     data_dir = request.getfixturevalue(data)
-    assert training.fit_linear_per_fleet(spark, data_dir, str(tmp_path)).count() == failure_rows(data_dir).fleet.nunique()
+    fleets = failure_rows(data_dir).groupby("fleet")
+    assert training.fit_linear_per_fleet(spark, data_dir, str(tmp_path)).count() == len(fleets)
     fits = pd.read_parquet(tmp_path / "fleet_models").set_index("fleet")
-    for fleet, rows in failure_rows(data_dir).groupby("fleet"):
+    for fleet, rows in fleets:
         fit, inputs = fits.loc[fleet], filled_channels(rows)
         error = least_squares_error(inputs, rows.rul)
         r2 = 1 - error**2 / np.var(rows.rul) if rows.rul.nunique() > 1 else math.nan

@@ -55,7 +55,7 @@ def test_forward_selection_breaks_ties_by_position_and_ignores_copies():
 def test_boosting_corrects_the_learning_rate_of_what_is_left(spark):
     # The first stump explains the large step. The second finds the small one and takes 0.3 of it.
     rows = spark.range(400).selectExpr(
-        "id", "'train' AS side", "100 * (id % 2) + 10 * (id div 200) AS rul", "array(id % 2, id div 200, 7D) AS features"
+        "id", "'train' AS side", "100 * (id % 2) + 10 * (id div 200) AS rul", "array(id % 2, id div 200) AS features"
     )
     model = Boosted(n_trees=2, max_depth=1).fit(TrainingSet(rows, ("id",), CATALOG))
     assert model.errors_by_tree(rows) == pytest.approx([5, 5 * 0.7])

@@ -16,11 +16,13 @@ from wearcast.session import small_frame
 
 def parse(spark, texts):
     rows = small_frame(spark, [(text,) for text in texts], "text string")
-    return {text: values for text, *values in rows.selectExpr("text", parse_finite("text"), parse_integer("text")).collect()}
+    parsed = rows.selectExpr("text", parse_finite("text"), parse_integer("text"))
+    return {text: values for text, *values in parsed.collect()}
 
 
 def test_only_plain_decimals_are_numbers(spark):
-    rejected = ["", " 1", "1 ", "1\n", "NaN", "inf", "Infinity", "1d", "1f", "0x1p3", "3,5", "1_0", "٣", ".", "e5", "1e999"]
+    rejected = ["", " 1", "1 ", "1\n", "NaN", "inf", "Infinity", "1d", "1f", "0x1p3"]
+    rejected += ["3,5", "1_0", "٣", ".", "e5", "1e999"]
     assert parse(spark, rejected) == {text: [None, None] for text in rejected}
 
 

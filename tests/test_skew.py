@@ -80,13 +80,14 @@ def test_a_mass_of_equal_rows_is_numbered_by_many_tasks(spark):
 @pytest.mark.parametrize("max_group_rows", [20, 10_000])
 def test_summaries_agree_with_numpy(spark, max_group_rows):
     rng = np.random.default_rng(3)
-    samples = {"smooth": rng.normal(3000, 0.1, 500), "tied": rng.integers(0, 3, 101) * 1.0, "pair": np.array([1.0, 4.0])}
+    samples = {"smooth": rng.normal(3000, 0.1, 500), "tied": rng.integers(0, 3, 101), "pair": np.array([1.0, 4.0])}
     counts = [
         (name, float(value), int(weight))
         for name, values in samples.items()
         for value, weight in zip(*np.unique(values, return_counts=True), strict=True)
     ]
-    frame = small_frame(spark, [*counts, ("pair", None, 9), ("void", None, 1)], "name string, value double, weight long")
+    counts += [("pair", None, 9), ("void", None, 1)]
+    frame = small_frame(spark, counts, "name string, value double, weight long")
     with as_if_huge(spark, max_group_rows):
         actual = {name: figures for name, *figures in summarize_counts(frame, ["name"]).collect()}
     assert actual == {

@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, run_sql
+from tests.helpers import assert_same_rows, run_sql, write_raw_files
 from wearcast.models.scoring import predict_life
 from wearcast.models.store import ModelStore
 from wearcast.plans import exports, exports_sql
@@ -69,6 +69,13 @@ def test_a_stream_goes_on_after_a_stop(spark, awkward_data, tmp_path, monkeypatc
     assert_same_rows(job(spark, landing.path, output_dir, files_per_batch=1), run_sql(awkward_data, sql))
 
 
+def test_raw_text_files_can_be_streamed(spark, awkward_data, tmp_path):
+    raw = write_raw_files(awkward_data, tmp_path, ["test_lines"])
+    stored = jobs.stream_ingest_reading_files(spark, raw, files_per_batch=2)
+    expected = run_sql(awkward_data, jobs_sql.CURRENT_TEST_READINGS)
+    assert_same_rows(stored.drop("line_id"), expected.drop_columns("line_id"))
+
+
 def test_streamed_estimates_equal_batch_estimates_without_retraining(spark, tiny_data, tmp_path, monkeypatch):
     landing, output_dir = Landing(tiny_data, "service_readings", tmp_path / "data", 2), str(tmp_path / "out")
     landing.deliver(2)
@@ -98,10 +105,11 @@ def test_delivering_everything_again_in_other_batches_changes_nothing(spark, awk
 
 
 def test_a_merged_table_counts_each_batch_once_and_keeps_few_parts(spark, tmp_path):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
     def reopen():
-        return MergedTable(
-            Location(spark, str(tmp_path)), "id long, n long", lambda rows: rows.groupBy("id").agg(F.sum("n").alias("n"))
-        )
+        return MergedTable(Location(spark, str(tmp_path)), "id long, n long", add_up)
 
     batch, table = spark.range(0, 2, 1, 1).selectExpr("id", "1L AS n"), reopen()
     for batch_id in [0, 1, 1, 2, 3, 4, 5, 6, 7, 8]:

@@ -43,10 +43,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(argv))
     name, output_dir = options["job"], options["output_dir"]
     job = jobs()[name]
-    spark = build_session(options["master"])
+    spark = build_session(options["master"], dict(options["conf"]))
     try:
         result = job(spark, **{key: options[key] for key in inspect.signature(job).parameters if key in options})
-        if output_dir:
+        if output_dir and not options["no_result"]:
             result = Outputs.of(spark, output_dir, name).table(f"{name}_result", result)
         result.show(options["show"], truncate=False)
     except (FileNotFoundError, ValueError) as error:
@@ -63,7 +63,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder with the input tables or raw files")
         command.add_argument("--output-dir", help="folder for the result and the job's other outputs")
+        command.add_argument("--no-result", action="store_true", help="write the other outputs only")
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
+        command.add_argument("--conf", type=_setting, action="append", default=[], help="Spark setting, as KEY=VALUE")
         command.add_argument("--show", type=int, default=20, help="result rows to print (default: 20)")
         for parameter in inspect.signature(job).parameters.values():
             kind = _option_type(parameter.annotation)
@@ -74,6 +76,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _option_type(annotation: object) -> type | None:
     """``int`` or ``str`` if a parameter takes that, optionally; other parameters have no option."""
     return next((kind for kind in (int, str) if annotation in (kind, kind | None)), None)

@@ -20,8 +20,8 @@ Estimator = Linear | Forest | Boosted
 # In order of preference: of equally accurate models, the first wins.
 ESTIMATORS: Mapping[str, Estimator] = {
     "linear": Linear(),
-    "forest": Forest(core_share=0.75),
-    "boosted": Boosted(core_share=0.25),
+    "forest": Forest(core_share=5 / 8),
+    "boosted": Boosted(core_share=3 / 8),
 }
 
 

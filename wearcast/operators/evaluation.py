@@ -34,6 +34,23 @@ def join_truth(predictions: DataFrame, truth: DataFrame, unit: Sequence[str] = (
     return predictions.join(known, list(unit)).withColumn("residual", residual())
 
 
+def last_cycle_pairs(
+    predictions: DataFrame,
+    truth: DataFrame,
+    unit: Sequence[str] = ("unit_id",),
+    label: str = "true_rul",
+    version: str | None = None,
+) -> DataFrame:
+    """Pair each unit's last usable estimate with the column ``label`` of ``truth``.
+
+    Of several estimates for one cycle, the highest in ``version`` counts. Other columns of
+    ``predictions`` are left behind, so a countdown among them can't be mistaken for the truth.
+    """
+    last = latest(usable_predictions(predictions), unit, "cycle", *([version] if version else []))
+    pairs = join_truth(last.select(*unit, "cycle", "predicted_rul"), truth.withColumnRenamed(label, "true_rul"), unit)
+    return pairs.select(*unit, "cycle", "true_rul", "predicted_rul", "residual")
+
+
 def accuracy(
     pairs: DataFrame, keys: Sequence[str] = (), actual: str = "true_rul", count: str = "n_units"
 ) -> DataFrame:

@@ -47,7 +47,10 @@ def labelled(histories: OrderedGroups) -> DataFrame:
 
 
 def history_features(
-    readings: Readings, suffixes: Sequence[str] = HISTORY_FEATURES, width: int = ROLLING_WIDTH
+    readings: Readings,
+    suffixes: Sequence[str] = HISTORY_FEATURES,
+    width: int = ROLLING_WIDTH,
+    units: DataFrame | None = None,
 ) -> DataFrame:
     """The current readings with the unit's ``last_cycle`` and ``n_readings``, and these features:
 
@@ -56,12 +59,15 @@ def history_features(
     - ``diff1``, ``diff2``: the change from the previous reading and the change of that change;
       0 where a value is missing.
     - ``cumsum``, ``cummax``, ``cummin``: over the history so far; null where the reading has no value.
+
+    ``units``, a table with one row per unit, limits the result to these and adds its columns.
     """
     unknown = set(suffixes) - set(HISTORY_FEATURES)
     if unknown:
         raise ValueError(f"Unknown features: {', '.join(sorted(unknown))}")
     reach = _reach(suffixes, width)
-    windowed = readings.histories().with_windows(
+    histories = readings.histories() if units is None else readings.histories().join(units)
+    windowed = histories.with_windows(
         lags=[
             Lag(_past(channel, back), quoted(channel), back)
             for back in range(1, reach + 1)

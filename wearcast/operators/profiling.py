@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,18 @@ from wearcast.session import small_frame
 from wearcast.sources.storage import checkpoint
 
 
+class Profile(NamedTuple):
+    shape: DataFrame
+    first_rows: DataFrame
+    summary: DataFrame
+
+
+def profile(readings: Readings, n_first_rows: int = 5) -> Profile:
+    """A first look at any readings as delivered: their shape, first rows and per-channel summary."""
+    cleaned = Readings(readings.clean(readings.rows), readings.unit, readings.version, readings.channels)
+    return Profile(table_shape(cleaned.rows), preview(cleaned, n_first_rows), describe(cleaned.rows, cleaned.channels))
+
+
 def table_shape(rows: DataFrame) -> DataFrame:
     """One row with ``n_rows`` and ``n_columns``."""
     return rows.agg(F.count("*").alias("n_rows"), F.lit(len(rows.columns)).alias("n_columns"))

@@ -1,5 +1,6 @@
 """Jobs that measure prediction files against truth files and explain what they find."""
 
+from contextlib import suppress
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,10 +8,10 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.metrics import residual
 from wearcast.models.scoring import top_features
+from wearcast.models.training_set import NothingToTrainOn
 from wearcast.models.trees import Forest
-from wearcast.operators.evaluation import accuracy, histogram, join_truth, residual_summary
+from wearcast.operators.evaluation import accuracy, histogram, last_cycle_pairs, residual_summary
 from wearcast.operators.groups import number_within
-from wearcast.operators.ordering import latest
 from wearcast.plans.training import saved_or_trained
 from wearcast.schema import CHANNELS
 from wearcast.session import run_together
@@ -71,14 +72,16 @@ def diagnose_predictions(
     ``residual``, ``histogram`` and ``metric`` describe the errors over all datasets; ``missing``
     counts the gaps in the training files; ``range`` compares training labels with the truth.
     Writes the evaluated units to ``actual_vs_predicted``, and the features that the forest in
-    ``model_dir`` relies on to ``top_features``. Without ``model_dir`` a forest is trained first.
+    ``model_dir`` relies on to ``top_features``. Without ``model_dir`` a forest is first trained,
+    if the training files hold any reading.
     """
     train_lines = read_lines(spark, data_dir, TRAIN)
     files, truth = _parse_both(spark, data_dir, predictions_dir)
     outputs = Outputs.of(spark, output_dir, "diagnose_predictions")
     pairs = outputs.table("actual_vs_predicted", _evaluated_units(files, truth))
-    release = saved_or_trained(outputs, model_dir, lambda: parse_lines(train_lines), {"forest": Forest()})
-    outputs.table("top_features", top_features(release))
+    with suppress(NothingToTrainOn):
+        release = saved_or_trained(outputs, model_dir, lambda: parse_lines(train_lines), {"forest": Forest()})
+        outputs.table("top_features", top_features(release))
     sections = [
         *_error_sections(pairs),
         _missing_section(train_lines),
@@ -96,9 +99,7 @@ def _parse_both(
 
 
 def _evaluated_units(files: PredictionFiles, truth: DataFrame) -> DataFrame:
-    unit = ["dataset", "unit_id"]
-    pairs = join_truth(latest(files.usable(), unit, "cycle", "line_id"), truth, unit)
-    return pairs.select(*unit, "cycle", "true_rul", "predicted_rul", "residual")
+    return last_cycle_pairs(files.usable(), truth, ["dataset", "unit_id"], version="line_id")
 
 
 def _error_sections(pairs: DataFrame) -> list[DataFrame]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.numbers import is_blank
 from wearcast.operators.distributions import summarize_counts
+from wearcast.operators.groups import Aggregate, OrderedGroups
 from wearcast.operators.joins import attach
 from wearcast.operators.ordering import first_per_group
 from wearcast.operators.readings import HAS_KEY, Readings
@@ -51,24 +52,18 @@ def ingest_reading_files(spark: SparkSession, data_dir: str, output_dir: str | N
     lines keep their text. A rerun replaces the output.
     """
     readings = _tagged_readings(read_lines(spark, data_dir, TRAIN), read_lines(spark, data_dir, TEST))
-    key = [*readings.unit, "cycle"]
-    # Only the few keys that repeat need to meet their lines again.
-    corrections = (
-        readings.keyed()
-        .groupBy(*key)
-        .agg(F.min("line_id").alias("first_line"), F.max("line_id").alias("last_line"))
-        .where("first_line < last_line")
-        .drop("first_line")
+    versions = OrderedGroups.of(readings.keyed(), [*readings.unit, "cycle"], "line_id")
+    keyed = (
+        versions.with_windows(totals=[Aggregate("last_line", "max", "line_id")])
+        .rows()
+        .withColumn("status", F.expr("if(line_id < last_line, 'superseded', 'accepted')"))
     )
-    status = f"""CASE
-        WHEN {is_blank("line_text")} THEN 'blank'
-        WHEN NOT {HAS_KEY} THEN 'bad_key'
-        WHEN line_id < last_line THEN 'superseded'
-        ELSE 'accepted'
-    END AS status"""
-    classified = attach(readings.rows, corrections, key, "left").selectExpr(
-        "*", status, "if(status = 'bad_key', line_text, null) AS rejected_text"
+    others = readings.rows.where(f"NOT {HAS_KEY}").selectExpr(
+        "*",
+        f"if({is_blank('line_text')}, 'blank', 'bad_key') AS status",
+        "if(status = 'bad_key', line_text, null) AS rejected_text",
     )
+    classified = keyed.unionByName(others, allowMissingColumns=True)
     columns = ["kind", "line_id", "dataset", "status", "unit_id", "cycle", *CHANNELS]
     typed = readings.clean(classified).select(*columns, "rejected_text")
     outputs = Outputs.of(spark, output_dir, "ingest_reading_files")

@@ -12,7 +12,7 @@ from wearcast.functions.numbers import is_blank
 from wearcast.schema import LINES
 from wearcast.session import small_frame
 from wearcast.sources.storage import Location
-from wearcast.sources.tables import read_table, table_location
+from wearcast.sources.tables import file_stream, read_table, stream_table, table_location
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,8 @@ _DATASET = r"""coalesce(
 
 # The offset of a file's split, plus a counter that rises within the task reading it. This keeps the
 # order of a file's lines however many tasks share the file, without a shuffle or a second pass.
-_LINE_ID = "shiftleft(_metadata.file_block_start, 16) + monotonically_increasing_id() % shiftleft(1L, 33) + 1"
+# Another scan may split the file differently, so ids are only ever compared within one scan.
+_LINE_ID = "shiftleft(split_start, 16) + monotonically_increasing_id() % shiftleft(1L, 33) + 1"
 
 
 def has_lines(spark: SparkSession, data_dir: str, kind: FileKind) -> bool:
@@ -53,13 +54,7 @@ def read_lines(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
     """All lines of the files of one kind. Within a file, ``line_id`` rises with the position."""
     if table_location(spark, data_dir, kind.table).exists():
         return read_table(spark, data_dir, kind.table)
-    patterns = _matches(spark, data_dir, kind)
-    if not patterns:
-        expected = " or ".join([f"{kind.table}.parquet", *kind.patterns])
-        raise FileNotFoundError(f"Missing {kind.description}: no {expected} in {data_dir}")
-    return spark.read.text(patterns).selectExpr(
-        f"{_LINE_ID} AS line_id", f"{_DATASET} AS dataset", "value AS line_text"
-    )
+    return with_line_ids(_locate(spark.read.text(_required_matches(spark, data_dir, kind))))
 
 
 def read_lines_if_any(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
@@ -67,11 +62,37 @@ def read_lines_if_any(spark: SparkSession, data_dir: str, kind: FileKind) -> Dat
     return read_lines(spark, data_dir, kind) if has_lines(spark, data_dir, kind) else small_frame(spark, [], LINES)
 
 
+def stream_lines(spark: SparkSession, data_dir: str, kind: FileKind, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the files of one kind as they land. Pass each batch through :func:`with_line_ids`."""
+    if table_location(spark, data_dir, kind.table).exists():
+        return stream_table(spark, data_dir, kind.table, files_per_batch)
+    return _locate(file_stream(spark, files_per_batch).text(_required_matches(spark, data_dir, kind)[0]))
+
+
+def with_line_ids(lines: DataFrame) -> DataFrame:
+    """Give lines fresh from text files their ``line_id``. Lines from a table have one already."""
+    if "line_id" in lines.columns:
+        return lines
+    return lines.selectExpr(f"{_LINE_ID} AS line_id", "dataset", "line_text")
+
+
 def non_blank(lines: DataFrame) -> DataFrame:
     """The lines that hold more than spaces and tabs."""
     return lines.where(f"NOT ({is_blank('line_text')})")
 
 
+def _locate(text: DataFrame) -> DataFrame:
+    return text.selectExpr(f"{_DATASET} AS dataset", "_metadata.file_block_start AS split_start", "value AS line_text")
+
+
+def _required_matches(spark: SparkSession, data_dir: str, kind: FileKind) -> list[str]:
+    patterns = _matches(spark, data_dir, kind)
+    if not patterns:
+        expected = " or ".join([f"{kind.table}.parquet", *kind.patterns])
+        raise FileNotFoundError(f"Missing {kind.description}: no {expected} in {data_dir}")
+    return patterns
+
+
 def _matches(spark: SparkSession, data_dir: str, kind: FileKind) -> list[str]:
     candidates = [Location(spark, data_dir) / pattern for pattern in kind.patterns]
     return [candidate.path for candidate in candidates if candidate.has_matches()]

@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder, read with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from wearcast.operators.readings import Readings
 from wearcast.schema import TABLES
@@ -17,16 +18,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(_existing(spark, data_dir, name).path)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table ``name`` as a stream of the files that land in it."""
     _existing(spark, data_dir, name)
-    reader = spark.readStream.schema(TABLES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches one.
-    return reader.parquet((Location(spark, data_dir) / f"{{{name}}}.parquet").path)
+    pattern = Location(spark, data_dir) / f"{{{name}}}.parquet"
+    return file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(pattern.path)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A stream reader that takes at most ``files_per_batch`` new files at a time, by default all."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
 
 
 def failure_readings(spark: SparkSession, data_dir: str) -> Readings:

@@ -1,6 +1,6 @@
 """Streaming jobs.
 
-Each reads the files that land in one table of the data folder, keeps its result in a stored table
+Each reads the files of one input as they land in the data folder, keeps its result in a stored table
 in a folder of its own name under ``output_dir``, and returns that table once it has caught up. No
 row is ever too late, and the result doesn't depend on order or batching. Run a job again with the
 same ``output_dir`` to take in new files or to go on after a stop. ``files_per_batch`` limits the
@@ -21,6 +21,7 @@ from wearcast.operators.readings import Readings
 from wearcast.schema import CHANNEL_FIELDS, CHANNELS
 from wearcast.session import run_together
 from wearcast.sources.current_readings import CurrentReadings
+from wearcast.sources.lines import TEST, stream_lines, with_line_ids
 from wearcast.sources.merged_table import LatestRows, MergedTable
 from wearcast.sources.outputs import Outputs
 from wearcast.sources.reading_files import parse_lines
@@ -36,7 +37,7 @@ def stream_ingest_reading_files(
     files_per_batch: int | None = None,
     interval: str | None = None,
 ) -> DataFrame:
-    """Parse test lines as they land, keeping the latest line of each unit and cycle in ``readings``.
+    """Parse test files as they land, keeping the latest line of each unit and cycle in ``readings``.
 
     Non-blank lines without a usable unit or cycle go to ``quarantine``.
     """
@@ -52,7 +53,7 @@ def stream_ingest_reading_files(
     )
 
     def store_batch(lines: DataFrame, batch_id: int) -> None:
-        readings = parse_lines(lines)
+        readings = parse_lines(with_line_ids(lines))
         run_together(
             spark,
             [
@@ -61,7 +62,7 @@ def stream_ingest_reading_files(
             ],
         )
 
-    run_stream(stream_table(spark, data_dir, "test_lines", files_per_batch), store_batch, folder, interval)
+    run_stream(stream_lines(spark, data_dir, TEST, files_per_batch), store_batch, folder, interval)
     return table.read()
 
 
