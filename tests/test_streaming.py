@@ -1,5 +1,6 @@
 """Stored tables and streams: results don't depend on batching, order, stops or replays."""
 
+import os
 import random
 from pathlib import Path
 
@@ -11,12 +12,14 @@ from pyspark.sql import functions as F
 from tests.helpers import assert_same_rows, run_sql, write_raw_files
 from wearcast.models.scoring import predict_life
 from wearcast.models.store import ModelStore
+from wearcast.operators.features import last_cycle_features
 from wearcast.plans import exports, exports_sql
 from wearcast.sources.current_readings import CurrentReadings
 from wearcast.sources.merged_table import MergedTable
 from wearcast.sources.storage import Location
 from wearcast.sources.tables import service_readings
 from wearcast.streaming import jobs, jobs_sql
+from wearcast.streaming.live_features import LiveFeatures
 
 STREAMS = {
     jobs.stream_ingest_reading_files: ("test_lines", jobs_sql.CURRENT_TEST_READINGS, "quarantine"),
@@ -41,7 +44,10 @@ class Landing:
 
     def deliver(self, n_files: int) -> None:
         for _ in range(n_files):
-            pq.write_table(self._waiting.pop(), self._target / f"part-{len(self._waiting)}.parquet")
+            file = self._target / f"part-{len(self._waiting)}.parquet"
+            pq.write_table(self._waiting.pop(), file)
+            # Each file is dated a year before the previous one.
+            os.utime(file, (0, 1e9 + 3e7 * len(self._waiting)))
 
 
 def stop_after_storing(monkeypatch, table: str) -> None:
@@ -76,6 +82,16 @@ def test_raw_text_files_can_be_streamed(spark, awkward_data, tmp_path):
     assert_same_rows(stored.drop("line_id"), expected.drop_columns("line_id"))
 
 
+def test_live_features_equal_those_of_whole_histories(spark, awkward_data, tmp_path):
+    readings = service_readings(spark, awkward_data)
+    expected = last_cycle_features(readings)
+    # The last batch repeats each unit's first rows, so that all units are reported but few stretches rebuilt.
+    batches = [*(readings.rows.where(f"reading_id % 2 = {odd}") for odd in (1, 0)), readings.keyed().where("cycle < 6")]
+    for batch_id, batch in enumerate(batches):
+        latest = LiveFeatures(Location(spark, str(tmp_path)), stretch_bits=1).update(batch, batch_id)
+    assert_same_rows(latest.selectExpr(*expected.columns), expected)
+
+
 def test_streamed_estimates_equal_batch_estimates_without_retraining(spark, tiny_data, tmp_path, monkeypatch):
     landing, output_dir = Landing(tiny_data, "service_readings", tmp_path / "data", 2), str(tmp_path / "out")
     landing.deliver(2)

@@ -83,18 +83,16 @@ class FeatureCatalog:
 
     def design(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The columns ``keep`` of a packed feature table, and the filled model inputs as ``features``."""
-        n_channels, n_history = len(self.scaling), len(feature_names(self.channels))
-        fill_means = [feature.fill_mean for feature in self.features[n_channels : n_channels + n_history]]
-        extra = [feature for feature in self.features[n_channels + n_history :] if feature.fill_mean is not None]
-        varying = {name: channel for name, channel in self.scaling.items() if channel.varies}
-        zscores = [f"coalesce({channel.zscore(quoted(name))}, 0D)" for name, channel in varying.items()]
-        fill = "(value, mean) -> if(mean IS NULL, null, coalesce(value, mean))"
-        history = f"zip_with(history, {doubles(fill_means)}, {fill})"
-        parts = [
-            f"array({', '.join(zscores)})",
-            f"array_compact({history})" if None in fill_means else history,
-            *(f"array(coalesce({quoted(feature.name)}, {double(feature.fill_mean)}))" for feature in extra),
-        ]
+        means = {feature.name: feature.fill_mean for feature in self.used}
+        zscores = {f"{name}_z": channel.zscore(quoted(name)) for name, channel in self.scaling.items()}
+        history = feature_names(self.channels)
+        extra = {name: quoted(name) for name in means if name not in zscores and name not in history}
+
+        def filled(values: Mapping[str, str]) -> str:
+            used = [f"coalesce({value}, {double(means[name])})" for name, value in values.items() if name in means]
+            return f"array({', '.join(used)})"
+
+        parts = [filled(zscores), _fill_array("history", [means.get(name) for name in history]), filled(extra)]
         return table.selectExpr(*map(quoted, keep), f"concat({', '.join(parts)}) AS features")
 
     def unpack(self) -> list[str]:
@@ -116,3 +114,11 @@ class FeatureCatalog:
         """Load a saved catalog, or raise ``FileNotFoundError`` naming the part that is missing."""
         features = (folder / _FILE).read_json("feature list and fill means")
         return cls(load_statistics(folder), [Feature(**feature) for feature in features])
+
+
+def _fill_array(values: str, means: Sequence[float | None]) -> str:
+    """The array ``values`` with nulls replaced by ``means``, and without the places that have no mean."""
+    places = ", ".join(str(place) for place, mean in enumerate(means) if mean is not None)
+    # Naming the array twice keeps the optimizer from moving its formulas into the interpreted loop.
+    filled = f"transform(array({places}), place -> coalesce({values}[place], {doubles(means)}[place]))"
+    return f"if(size({values}) > 0, {filled}, array())"

@@ -39,8 +39,9 @@ class LinearModel:
 
     def predict(self, design: DataFrame, output: str = "predicted_rul") -> DataFrame:
         """Add the estimate for each row's ``features``."""
-        terms = f"zip_with(features, {doubles(self.coefficients)}, (value, weight) -> value * weight)"
-        return design.withColumn(output, F.expr(f"aggregate({terms}, {double(self.intercept)}, (a, b) -> a + b)"))
+        add_term = f"(total, place) -> total + features[place] * {doubles(self.coefficients)}[place]"
+        estimate = f"aggregate(sequence(0, size(features) - 1), {double(self.intercept)}, {add_term})"
+        return design.withColumn(output, F.expr(estimate))
 
     def save(self, folder: Location) -> None:
         (folder / _FILE).write_json(asdict(self))

@@ -124,7 +124,9 @@ def _grow(estimator: Estimator, data: TrainingSet, core_share: float) -> Model:
     # Boosting cuts its lineage in the checkpoint folder, which this call registers with the session.
     shared_folder(spark)
     n_tasks = math.ceil(max(spark.sparkContext.defaultParallelism * core_share, data.catalog.n_rows / _ROWS_PER_TASK))
-    arranged = data.train.repartition(n_tasks, *data.key).sortWithinPartitions(*data.key)
+    # Neighbouring cycles reach the same tree nodes, so keeping short runs together saves cache misses.
+    *unit, cycle = data.key
+    arranged = data.train.repartition(n_tasks, *unit, F.shiftright(cycle, 4)).sortWithinPartitions(*data.key)
     with cached(_examples(arranged)) as examples:
         if not examples.count():
             raise NothingToTrainOn

@@ -3,14 +3,16 @@
 Features count a unit's readings, not its cycle values, and never look at a later reading.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.functions.sql import quoted
 from wearcast.operators.groups import Aggregate, Lag, OrderedGroups
+from wearcast.operators.ordering import first_per_group
 from wearcast.operators.readings import Readings
+from wearcast.operators.scaling import Statistics, fit_statistics, zscores
 
 ROLLING = ("roll_mean", "roll_std")
 DIFFERENCES = ("diff1", "diff2")
@@ -79,28 +81,64 @@ def history_features(
     return _derive(windowed.rows(), readings.channels, suffixes, width)
 
 
-def last_cycle_features(readings: Readings, width: int = ROLLING_WIDTH) -> DataFrame:
-    """The row of :func:`history_features` at each unit's highest cycle.
+def feature_table(readings: Readings, statistics: Mapping[str, Statistics] | None = None) -> DataFrame:
+    """Keys, z-scores, ``rul``, history features and ``cycle_norm`` of run-to-failure readings.
 
-    That row needs only the unit's last few readings and plain aggregates of the others, so no
-    features are computed for the earlier ones.
+    Without ``statistics``, the readings are scaled by their own.
     """
-    channels, steps_back = readings.channels, range(_reach(HISTORY_FEATURES, width) + 1)
-    values = f"struct({', '.join(map(quoted, channels))})"
+    channels = readings.channels
+    statistics = statistics or fit_statistics(readings.current(), channels)
+    scaled = zscores(with_labels(history_features(readings)), statistics)
+    names = [*readings.unit, "cycle", *feature_names(channels, ["z"]), "rul", *feature_names(channels), "cycle_norm"]
+    return scaled.selectExpr(*map(quoted, names))
+
+
+def last_cycle_features(readings: Readings) -> DataFrame:
+    """The row of :func:`history_features` at each unit's highest cycle, without computing the others."""
+    return digest_features(history_digests(readings), readings.channels)
+
+
+def history_digests(readings: Readings) -> DataFrame:
+    """One row per unit with all that its latest features need: its last few readings and overall aggregates."""
+    values = f"struct({', '.join(map(quoted, readings.channels))})"
+    recent = [f"first({values}) FILTER (WHERE n_readings - __number = {back})" for back in range(ROLLING_WIDTH)]
     aggregates = [
         "max(cycle) AS cycle",
-        "max(cycle) AS last_cycle",
         "count(*) AS n_readings",
-        *(f"first({values}) FILTER (WHERE n_readings - __number = {back}) AS __back{back}" for back in steps_back),
-        *(f"{how}({value}) AS {quoted(name)}" for name, how, value in _cumulative_aggregates(channels, CUMULATIVE)),
+        f"array_compact(array({', '.join(recent)})) AS __recent",
+        *(f"{how}({value}) AS {quoted(name)}" for name, how, value in _cumulative_aggregates(readings.channels)),
     ]
-    units = (
+    return (
         readings.histories()
         .with_windows(running=[Aggregate("__number", "sum", "1")], totals=[_N_READINGS])
         .summarize(lambda rows: rows.groupBy(*readings.unit).agg(*map(F.expr, aggregates)))
     )
-    lags = [f"__back{back}.{quoted(name)} AS {quoted(_past(name, back))}" for back in steps_back for name in channels]
-    return _derive(units.selectExpr("*", *lags), channels, HISTORY_FEATURES, width)
+
+
+def merge_digests(digests: DataFrame, unit: Sequence[str], channels: Sequence[str]) -> DataFrame:
+    """Combine the digests of separate stretches of each unit's cycles into the digest of its history."""
+    totals = digests.groupBy(*unit).agg(
+        F.max("cycle").alias("cycle"),
+        F.sum("n_readings").alias("n_readings"),
+        *(F.expr(f"{how}({quoted(name)}) AS {quoted(name)}") for name, how, _ in _cumulative_aggregates(channels)),
+    )
+    newest_first = "flatten(sort_array(collect_list(struct(place, __recent))).__recent)"
+    recent = (
+        first_per_group(digests, unit, [F.desc("cycle")], ROLLING_WIDTH)
+        .groupBy(*unit)
+        .agg(F.expr(f"slice({newest_first}, 1, {ROLLING_WIDTH}) AS __recent"))
+    )
+    return totals.join(recent, list(unit))
+
+
+def digest_features(digests: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """The history features at the last reading of each digest."""
+    lags = [
+        f"get(__recent, {back}).{quoted(channel)} AS {quoted(_past(channel, back))}"
+        for back in range(ROLLING_WIDTH)
+        for channel in channels
+    ]
+    return _derive(digests.selectExpr("*", "cycle AS last_cycle", *lags), channels, HISTORY_FEATURES, ROLLING_WIDTH)
 
 
 def _reach(suffixes: Sequence[str], width: int) -> int:
@@ -113,7 +151,7 @@ def _past(channel: str, back: int) -> str:
     return f"__{channel}_back{back}" if back else channel
 
 
-def _cumulative_aggregates(channels: Sequence[str], suffixes: Sequence[str]) -> list[Aggregate]:
+def _cumulative_aggregates(channels: Sequence[str], suffixes: Sequence[str] = CUMULATIVE) -> list[Aggregate]:
     return [
         Aggregate(f"__{channel}_{suffix}", suffix.removeprefix("cum"), quoted(channel))
         for channel in channels

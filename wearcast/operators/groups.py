@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from wearcast.functions.sql import quoted
 from wearcast.operators.joins import attach
 from wearcast.operators.ordering import first_per_group
-from wearcast.session import max_group_rows
+from wearcast.session import cached, max_group_rows
 from wearcast.sources.storage import checkpoint
 
 _BLOCK = "_block"
@@ -27,6 +27,9 @@ _BLOCK = "_block"
 # Bounds the cut points, and the block summaries of one group. Beyond it, blocks grow instead.
 _MAX_BLOCKS = 50_000
 
+_MIN_TASK_ROWS = 1_000
+_MAX_TASK_ROWS = 500_000
+
 # How an aggregate over a block's own rows combines with the same aggregate over earlier blocks.
 _COMBINE = {
     "sum": "coalesce({earlier} + {own}, {earlier}, {own})",
@@ -68,18 +71,24 @@ class OrderedGroups:
     short: DataFrame
     long: DataFrame | None = None
     long_keys: DataFrame | None = None
+    n_long_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "OrderedGroups":
+        """Count the groups of ``rows`` and divide them by their size."""
         limit = max_group_rows(rows.sparkSession)
-        sizes = checkpoint(rows.groupBy(*keys).agg(F.count("*").alias("_size")).where(F.col("_size") > limit))
-        if sizes.isEmpty():
-            return cls(tuple(keys), order, rows.repartition(*keys))
-        sized = attach(rows, sizes, keys, "left")
-        short = sized.where("_size IS NULL").drop("_size").repartition(*keys)
-        n_blocks = min(math.ceil(4 * sizes.agg(F.sum("_size")).first()[0] / limit), _MAX_BLOCKS)
+        is_long = f"_size > {limit}"
+        with cached(rows.groupBy(*keys).agg(F.count("*").alias("_size"))) as sizes:
+            totals = sizes.selectExpr(f"sum(if({is_long}, 0, _size))", f"sum(if({is_long}, _size, 0))")
+            n_short, n_long = (total or 0 for total in totals.first())
+            if not n_long:
+                return cls(tuple(keys), order, _partition(rows, keys, n_short))
+            long_sizes = checkpoint(sizes.where(is_long))
+        sized = attach(rows, long_sizes, keys, "left")
+        short = _partition(sized.where("_size IS NULL").drop("_size"), keys, n_short)
+        n_blocks = min(math.ceil(4 * n_long / limit), _MAX_BLOCKS)
         long = _cut_into_blocks(sized.where("_size IS NOT NULL").drop("_size"), order, n_blocks)
-        return cls(tuple(keys), order, short, long, sizes.drop("_size"))
+        return cls(tuple(keys), order, short, long, long_sizes.drop("_size"), n_long)
 
     def rows(self) -> DataFrame:
         """All rows as one DataFrame."""
@@ -124,9 +133,8 @@ class OrderedGroups:
         )
         if self.long is None:
             return replace(self, short=short)
-        rows = long = checkpoint(self.long)
-        if lags:
-            long = self._lag_across_blocks(rows, lags)
+        rows = checkpoint(self.long)
+        long = self._lag_across_blocks(rows, lags) if lags else self._by_block(rows)
         if running or totals:
             long = self._aggregate_across_blocks(long, self._block_context(rows, running, totals), running)
         return replace(self, short=short, long=long)
@@ -135,6 +143,9 @@ class OrderedGroups:
     def _block_keys(self) -> list[str]:
         return [*self.keys, _BLOCK]
 
+    def _by_block(self, rows: DataFrame) -> DataFrame:
+        return _partition(rows, self._block_keys, self.n_long_rows)
+
     def _lag_across_blocks(self, rows: DataFrame, lags: Sequence[Lag]) -> DataFrame:
         """Lend each block the few rows that precede it, take the lags, and drop those rows again."""
         reach = max(lag.offset for lag in lags)
@@ -147,7 +158,8 @@ class OrderedGroups:
             .drop("_later")
         )
         padded = rows.withColumn("_own", F.lit(True)).unionByName(lent.withColumn("_own", F.lit(False)))
-        return padded.selectExpr("*", *_lags(lags, self._block_keys, self.order)).where("_own").drop("_own")
+        lagged = self._by_block(padded).selectExpr("*", *_lags(lags, self._block_keys, self.order))
+        return lagged.where("_own").drop("_own")
 
     def _block_context(
         self, rows: DataFrame, running: Sequence[Aggregate], totals: Sequence[Aggregate]
@@ -180,6 +192,17 @@ def number_within(rows: DataFrame, keys: Sequence[str], order: str, name: str) -
     return OrderedGroups.of(rows, keys, order).with_windows(running=[Aggregate(name, "sum", "1")]).rows()
 
 
+def _partition(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Partition by ``keys`` into tasks sized by rows.
+
+    Left to itself, Spark sizes them by shuffled bytes, which understate the work that windows add.
+    """
+    spark = rows.sparkSession
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, n_rows / _MIN_TASK_ROWS)
+    wanted = math.ceil(max(to_fill_cores, n_rows / _MAX_TASK_ROWS, 2))
+    return rows.repartition(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
+
+
 def _cut_into_blocks(rows: DataFrame, order: str, n_blocks: int) -> DataFrame:
     """Add a block number that rises with ``order``. The cuts only balance the work; any would be correct."""
     cuts = rows.approxQuantile(order, [i / n_blocks for i in range(1, n_blocks)], 0.25 / n_blocks)

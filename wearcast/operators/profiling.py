@@ -75,6 +75,8 @@ def approximate_quartiles(
         "max_value": "max({0})",
     }
     quartiles = [f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
+    # One task merges all sketches of a group, so their number follows the cluster's size, not the data's.
+    cleaned = cleaned.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
     summary = _aggregate_side_by_side(cleaned, keys, channels, aggregates)
     return summary.selectExpr(*keys, "channel", "n_values", "min_value", *quartiles, "max_value")
 

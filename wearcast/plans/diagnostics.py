@@ -12,7 +12,7 @@ from wearcast.models.training_set import NothingToTrainOn
 from wearcast.models.trees import Forest
 from wearcast.operators.evaluation import accuracy, histogram, last_cycle_pairs, residual_summary
 from wearcast.operators.groups import number_within
-from wearcast.plans.training import saved_or_trained
+from wearcast.plans.model_steps import saved_or_trained
 from wearcast.schema import CHANNELS
 from wearcast.session import run_together
 from wearcast.sources.lines import PREDICTIONS, TRAIN, TRUTH, read_lines

@@ -4,12 +4,11 @@ All of them work on current readings: one row per unit and cycle, the latest del
 non-finite values as null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wearcast.functions.sql import quoted
 from wearcast.models.catalog import FeatureCatalog
 from wearcast.models.training_set import labelled_features, training_set
 from wearcast.operators.features import (
@@ -17,12 +16,12 @@ from wearcast.operators.features import (
     DIFFERENCES,
     ROLLING,
     feature_names,
+    feature_table,
     history_features,
     labelled,
-    with_labels,
     with_last_cycle,
 )
-from wearcast.operators.readings import Readings, last_known_values
+from wearcast.operators.readings import last_known_values
 from wearcast.operators.scaling import (
     Statistics,
     fill_with_means,
@@ -137,18 +136,6 @@ def fit_feature_catalog(spark: SparkSession, data_dir: str, output_dir: str | No
     return FeatureCatalog.load(folder).to_frame(spark)
 
 
-def feature_table(readings: Readings, statistics: Mapping[str, Statistics] | None = None) -> DataFrame:
-    """Keys, z-scores, ``rul``, history features and ``cycle_norm`` of any readings.
-
-    Without ``statistics``, the readings are scaled by their own.
-    """
-    channels = readings.channels
-    statistics = statistics or fit_statistics(readings.current(), channels)
-    scaled = zscores(with_labels(history_features(readings)), statistics)
-    names = [*readings.unit, "cycle", *feature_names(channels, ["z"]), "rul", *feature_names(channels), "cycle_norm"]
-    return scaled.selectExpr(*map(quoted, names))
-
-
 def _service_features(spark: SparkSession, data_dir: str, suffixes: Sequence[str]) -> DataFrame:
     features = history_features(service_readings(spark, data_dir), suffixes)
     return features.selectExpr("unit_id", "cycle", *feature_names(CHANNELS, suffixes))

@@ -35,6 +35,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.sql.session.timeZone": "UTC",
         # The JVM never compiles longer methods, and wide projections can generate them.
         "spark.sql.codegen.hugeMethodLimit": "8000",
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Stream state has a row per unit, which belongs on disk rather than on the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
     }
     if master:
         options["spark.master"] = master

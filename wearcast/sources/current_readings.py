@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.operators.joins import attach
 from wearcast.operators.readings import Readings
 from wearcast.schema import CHANNEL_FIELDS, CHANNELS, READINGS
 from wearcast.session import run_together
@@ -43,9 +42,9 @@ class CurrentReadings:
         """The current readings. ``first_reading_id`` is the lowest ever delivered for a row's key."""
         return self._current.read()
 
-    def of_units(self, units: DataFrame) -> Readings:
-        """The stored readings of ``units``, a table of distinct ``unit_id``."""
-        return Readings(attach(self._current.unmerged(), units, ["unit_id"]))
+    def unmerged(self) -> DataFrame:
+        """The stored rows, among which the highest ``reading_id`` of a unit and cycle is the current one."""
+        return self._current.unmerged()
 
 
 def _merge(rows: DataFrame) -> DataFrame:

@@ -24,11 +24,11 @@ class FileKind:
     patterns: tuple[str, ...]
 
 
-TRAIN = FileKind("training files", "train_lines", ("train_*.txt*",))
-TEST = FileKind("test files", "test_lines", ("test_*.txt*",))
-TRUTH = FileKind("truth files", "rul_lines", ("RUL_*.txt*",))
+TRAIN = FileKind("training files", "train_lines", ("train_*.{txt,txt.gz}",))
+TEST = FileKind("test files", "test_lines", ("test_*.{txt,txt.gz}",))
+TRUTH = FileKind("truth files", "rul_lines", ("RUL_*.{txt,txt.gz}",))
 PREDICTIONS = FileKind(
-    "prediction files", "prediction_lines", ("predictions_*.csv*", "predictions/dataset=*/*.csv")
+    "prediction files", "prediction_lines", ("predictions_*.{csv,csv.gz}", "predictions/dataset=*/*.csv")
 )
 
 # Either a "dataset=NAME" folder, escaped by Spark and again as a URI, or a "kind_NAME.txt" file.

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wearcast.operators.joins import attach
 from wearcast.operators.ordering import latest
 from wearcast.session import small_frame
 from wearcast.sources.storage import Location, OwnFolder
@@ -87,7 +88,8 @@ class LatestRows:
     """A keyed table in which a batch's rows replace those of earlier batches."""
 
     def __init__(self, folder: Location, schema: str, keys: Sequence[str]):
-        self._table = MergedTable(folder, f"{schema}, batch_id bigint", lambda rows: latest(rows, keys, "batch_id"))
+        self._merge = lambda rows: latest(rows, keys, "batch_id")
+        self._table = MergedTable(folder, f"{schema}, batch_id bigint", self._merge)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows``, at most one per key.
@@ -98,8 +100,13 @@ class LatestRows:
         self._table.upsert(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
     def read(self) -> DataFrame:
+        """One row per key."""
         return self._table.read().drop("batch_id")
 
+    def matching(self, wanted: DataFrame) -> DataFrame:
+        """Only the rows that match a row of ``wanted``, a distinct table of some of the key columns."""
+        return self._merge(attach(self._table.unmerged(), wanted, wanted.columns)).drop("batch_id")
+
 
 def _span(part: _Part) -> int:
     return part.last - part.first + 1

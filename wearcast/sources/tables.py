@@ -28,7 +28,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch:
 
 def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     """A stream reader that takes at most ``files_per_batch`` new files at a time, by default all."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+    # By default Spark would skip a late file that is dated a week before the newest one.
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def failure_readings(spark: SparkSession, data_dir: str) -> Readings:

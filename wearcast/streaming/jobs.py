@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.models.linear import Linear
-from wearcast.models.scoring import last_cycle_design
+from wearcast.models.scoring import scoring_design
 from wearcast.models.store import ModelStore, Release
 from wearcast.models.training_set import training_set
 from wearcast.operators.channels import by_channel, name_channels
@@ -20,13 +20,13 @@ from wearcast.operators.ordering import latest
 from wearcast.operators.readings import Readings
 from wearcast.schema import CHANNEL_FIELDS, CHANNELS
 from wearcast.session import run_together
-from wearcast.sources.current_readings import CurrentReadings
 from wearcast.sources.lines import TEST, stream_lines, with_line_ids
 from wearcast.sources.merged_table import LatestRows, MergedTable
 from wearcast.sources.outputs import Outputs
 from wearcast.sources.reading_files import parse_lines
 from wearcast.sources.storage import Location, checkpoint
 from wearcast.sources.tables import failure_readings, known_outcomes, stream_table
+from wearcast.streaming.live_features import LiveFeatures
 from wearcast.streaming.runner import run_stream
 
 
@@ -102,22 +102,21 @@ def stream_score_units(
 ) -> DataFrame:
     """Keep every service unit's predicted remaining life current in ``estimates``.
 
-    A late or corrected reading can change a unit's running features, so the current readings are
-    stored too, and the units that a batch touches are rescored from their whole history. The best
-    model in ``model_dir`` is used; without that folder, the first run fits a linear one.
+    An estimate always equals what the model gives for the unit's whole history so far, late and
+    corrected readings included. The best model in ``model_dir`` is used; without that folder, the
+    first run fits and saves a linear one.
     """
     folder = _job_folder(spark, output_dir, "stream_score_units")
     release = _scoring_models(spark, data_dir, folder, model_dir)
     model = release.model()
-    histories = CurrentReadings(folder)
+    features = LiveFeatures(folder)
     estimates = LatestRows(
         folder / "estimates", "unit_id bigint, cycle bigint, n_readings bigint, predicted_rul double", ["unit_id"]
     )
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        histories.upsert(batch, batch_id)
-        changed = histories.of_units(Readings(batch).keyed().select("unit_id").distinct())
-        estimates.upsert(model.predict(last_cycle_design(changed, release.catalog)).drop("features"), batch_id)
+        design = scoring_design(features.update(batch, batch_id), ["unit_id"], release.catalog)
+        estimates.upsert(model.predict(design).drop("features"), batch_id)
 
     run_stream(stream_table(spark, data_dir, "service_readings", files_per_batch), store_batch, folder, interval)
     return estimates.read()
