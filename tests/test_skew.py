@@ -23,7 +23,7 @@ def largest_share(frame) -> float:
     return partitions.value_counts(normalize=True).max()
 
 
-@pytest.mark.parametrize("max_group_rows", [1, 7, 60, 1000])
+@pytest.mark.parametrize("max_group_rows", [1, 40, 149, 1000])
 def test_windows_agree_with_pandas_for_any_block_size(spark, max_group_rows):
     rng = random.Random(max_group_rows)
     steps = {"heavy": [*rng.sample(range(-500, 500), 150), 2**62, 2**62 + 1], "light": range(6), "single": [3]}

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from wearcast.models.training_set import NothingToTrainOn, TrainingSet
 from wearcast.operators.splits import SEED
-from wearcast.session import cached
+from wearcast.session import cached, heap_per_core
 from wearcast.sources.storage import Location, shared_folder
 
 _COLUMNS = {"featuresCol": "_vector", "labelCol": "rul", "predictionCol": "_estimate"}
@@ -130,7 +130,8 @@ def _grow(estimator: Estimator, data: TrainingSet, core_share: float) -> Model:
     with cached(_examples(arranged)) as examples:
         if not examples.count():
             raise NothingToTrainOn
-        return estimator.fit(examples)
+        # MLlib's default of 256 MB of histograms per task overflows small heaps; less only adds passes.
+        return estimator.fit(examples, {estimator.maxMemoryInMB: min(heap_per_core(spark) // 8, 256)})
 
 
 def _examples(design: DataFrame) -> DataFrame:

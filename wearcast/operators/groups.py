@@ -24,6 +24,8 @@ from wearcast.sources.storage import checkpoint
 
 _BLOCK = "_block"
 
+# Blocks are well below the group limit, so that hashing them to tasks evens out.
+_BLOCKS_PER_LIMIT = 16
 # Bounds the cut points, and the block summaries of one group. Beyond it, blocks grow instead.
 _MAX_BLOCKS = 50_000
 
@@ -86,7 +88,7 @@ class OrderedGroups:
             long_sizes = checkpoint(sizes.where(is_long))
         sized = attach(rows, long_sizes, keys, "left")
         short = _partition(sized.where("_size IS NULL").drop("_size"), keys, n_short)
-        n_blocks = min(math.ceil(4 * n_long / limit), _MAX_BLOCKS)
+        n_blocks = min(math.ceil(_BLOCKS_PER_LIMIT * n_long / limit), _MAX_BLOCKS)
         long = _cut_into_blocks(sized.where("_size IS NOT NULL").drop("_size"), order, n_blocks)
         return cls(tuple(keys), order, short, long, long_sizes.drop("_size"), n_long)
 

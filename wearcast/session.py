@@ -28,6 +28,19 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
 
 
+def is_local(master: str) -> bool:
+    """Whether ``master`` runs all tasks inside one process."""
+    return master == "local" or master.startswith("local[")
+
+
+def heap_per_core(spark: SparkSession) -> int:
+    """The megabytes of JVM heap that one running task can count on."""
+    context = spark.sparkContext
+    if is_local(context.master):
+        return spark._jvm.Runtime.getRuntime().maxMemory() // 2**20 // context.defaultParallelism
+    return context._jsc.sc().executorMemory() // int(spark.conf.get("spark.executor.cores", "1"))
+
+
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session suited to wide sensor tables. Without ``master``, ``spark-submit`` decides."""
     options = {
@@ -44,7 +57,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     }
     if master:
         options["spark.master"] = master
-    if master and master.startswith("local"):
+    if master and is_local(master):
         options["spark.sql.shuffle.partitions"] = str(os.cpu_count())
     return SparkSession.builder.appName("wearcast").config(map={**options, **(settings or {})}).getOrCreate()
 

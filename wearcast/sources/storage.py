@@ -9,6 +9,8 @@ from weakref import WeakSet
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wearcast.session import is_local
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 _COMPLETE = "_COMPLETE"
 _CHECKPOINTS: WeakSet[DataFrame] = WeakSet()
@@ -105,7 +107,7 @@ def shared_folder(spark: SparkSession) -> Location:
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not path:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(context.master):
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="wearcast-")
     if not context.getCheckpointDir():
