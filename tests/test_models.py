@@ -7,10 +7,12 @@ from tests.helpers import least_squares_error
 from wearcast.models import least_squares
 from wearcast.models.catalog import Feature, FeatureCatalog
 from wearcast.models.linear import Linear, LinearModel
+from wearcast.models.scoring import predict_life
 from wearcast.models.selection import Comparison, Score, compare_models
 from wearcast.models.store import ModelStore
-from wearcast.models.training_set import TrainingSet
+from wearcast.models.training_set import TrainingSet, training_set
 from wearcast.models.trees import Boosted, Forest
+from wearcast.operators.readings import as_readings
 from wearcast.operators.scaling import Statistics
 from wearcast.operators.splits import split_by_row, split_by_unit, unit_folds
 from wearcast.sources.storage import Location
@@ -82,6 +84,18 @@ def test_saved_models_predict_as_before(spark, data, quick_estimators, tmp_path)
         release.model("ridge")
 
 
+def test_any_table_of_readings_can_be_trained_on_and_scored(spark, quick_estimators, tmp_path):
+    # Pump n fails in run 30 + n, and its oil warms by one degree per run until then.
+    runs = spark.range(20).selectExpr("id AS pump", "explode(sequence(1, 30 + id)) AS run")
+    pumps = runs.selectExpr("70 + run - pump AS `oil temp.`", "run", "pump")
+    store = ModelStore(Location(spark, str(tmp_path)))
+    with training_set(as_readings(pumps, unit="pump", cycle="run"), split="unit") as data:
+        compare_models(data, quick_estimators).publish(store)
+    running = as_readings(pumps.where("run <= 12"), unit="pump", cycle="run")
+    units = predict_life(running, store.load(), last_cycle_only=True).collect()
+    assert {row.unit_id: row.predicted_rul for row in units} == pytest.approx({pump: 18 + pump for pump in range(20)})
+
+
 def test_a_stopped_save_leaves_the_previous_release_in_use(spark, tmp_path):
     class Unsaveable(LinearModel):
         def save(self, folder):

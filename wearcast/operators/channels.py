@@ -21,3 +21,9 @@ def by_channel(rows: DataFrame, channels: Sequence[str], keep: Sequence[str] = (
 def name_channels(rows: DataFrame, channels: Sequence[str]) -> DataFrame:
     """Replace the positions in the column ``channel`` with the names of ``channels``."""
     return rows.withColumn("channel", F.expr(f"array({', '.join(map(string, channels))})[channel]"))
+
+
+def for_every_channel(summary: DataFrame, channels: Sequence[str]) -> DataFrame:
+    """Name the rows of a per-channel summary, adding one with ``n_values`` 0 for each channel it lacks."""
+    positions = summary.sparkSession.range(0, len(channels), 1, 1).selectExpr("int(id) AS channel")
+    return name_channels(positions.join(summary, "channel", "left").fillna(0, ["n_values"]), channels)

@@ -1,7 +1,6 @@
-"""Profiles of sensor tables: their shape, gaps, distributions and relations between channels."""
+"""Profiles of sensor tables: their shape, gaps, distributions and drift."""
 
 from collections.abc import Mapping, Sequence
-from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -9,13 +8,11 @@ from pyspark.sql import functions as F
 
 from wearcast.functions.numbers import finite
 from wearcast.functions.sql import quoted, string
-from wearcast.operators.channels import by_channel, name_channels
+from wearcast.operators.channels import by_channel, for_every_channel, name_channels
 from wearcast.operators.distributions import QUARTILES, summarize_counts
-from wearcast.operators.features import labelled
 from wearcast.operators.groups import Aggregate, OrderedGroups
 from wearcast.operators.readings import Readings
 from wearcast.operators.scaling import value_statistics
-from wearcast.session import small_frame
 from wearcast.sources.storage import checkpoint
 
 
@@ -56,7 +53,7 @@ def preview(readings: Readings, count: int = 5) -> DataFrame:
 def describe(rows: DataFrame, channels: Sequence[str]) -> DataFrame:
     """One row per channel with its count, mean, sample deviation, extremes and exact quartiles."""
     counts = by_channel(rows, channels).groupBy("channel", "value").agg(F.count("*").alias("weight"))
-    return _for_every_channel(summarize_counts(checkpoint(counts), ["channel"]), channels)
+    return for_every_channel(summarize_counts(checkpoint(counts), ["channel"]), channels)
 
 
 def approximate_quartiles(
@@ -154,84 +151,6 @@ def drift(rows: DataFrame, baseline: DataFrame, keys: Sequence[str], channels: S
     return name_channels(compared, channels)
 
 
-def single_channel_fits(readings: Readings) -> DataFrame:
-    """Per channel of run-to-failure readings, the least-squares line of ``rul`` on that channel alone."""
-    channels = readings.channels
-    # An intercept magnifies the slope's rounding error by the channel's mean, so values are measured
-    # from a point near it. That takes a scan without a shuffle, and gives one row per channel.
-    delivered = by_channel(readings.clean(readings.keyed()), channels)
-    origins = delivered.groupBy("channel").agg(F.avg("value").alias("origin"))
-    moments = (
-        by_channel(labelled(readings.histories()), channels, ["rul"])
-        .where("value IS NOT NULL")
-        .join(F.broadcast(origins), "channel")
-        .withColumn("x", F.col("value") - F.col("origin"))
-        .groupBy("channel")
-        .agg(
-            F.count("*").alias("n_values"),
-            (F.max("origin") + F.avg("x")).alias("mean_x"),
-            F.avg("rul").alias("mean_y"),
-            *_second_moments("x", "rul"),
-        )
-    )
-    fits = moments.selectExpr(
-        "channel",
-        "n_values",
-        "try_divide(covariance, variance_x) AS slope",
-        "mean_y - slope * mean_x AS intercept",
-        _CORRELATION,
-        "sqrt(abs(variance_y - slope * covariance)) AS rmse",
-    )
-    return _for_every_channel(fits, channels)
-
-
-def correlations(rows: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of every two channels, each over the rows where both have a value.
-
-    A row updates a fixed list of channel combinations inside its own task; rows never meet each
-    other, and only one accumulator per combination and task is shuffled.
-    """
-    couples = list(combinations(range(len(channels)), 2))
-    firsts, seconds = (", ".join(map(str, side)) for side in zip(*couples, strict=True))
-    moments = (
-        rows.selectExpr(f"array({', '.join(map(quoted, channels))}) AS reading")
-        .selectExpr("reading", f"explode(sequence(0, {len(couples) - 1})) AS couple")
-        .selectExpr("couple", f"reading[array({firsts})[couple]] AS x", f"reading[array({seconds})[couple]] AS y")
-        .where("x IS NOT NULL AND y IS NOT NULL")
-        .groupBy("couple")
-        .agg(F.count("*").alias("n_pairs"), *_second_moments("x", "y"))
-    )
-    names = small_frame(
-        rows.sparkSession,
-        [(number, channels[a], channels[b]) for number, (a, b) in enumerate(couples)],
-        "couple int, channel_a string, channel_b string",
-    )
-    return names.join(moments, "couple", "left").selectExpr(
-        "channel_a", "channel_b", "coalesce(n_pairs, 0L) AS n_pairs", _CORRELATION
-    )
-
-
-_CORRELATION = """if(
-    variance_x > 0 AND variance_y > 0,
-    greatest(-1D, least(1D, try_divide(covariance, sqrt(variance_x) * sqrt(variance_y)))),
-    null
-) AS correlation"""
-
-
-def _second_moments(x: str, y: str) -> list[Column]:
-    def variance(name: str) -> Column:
-        # Merging partial results leaves equal values a trace of variance, so the extremes decide.
-        return F.when(F.min(name) < F.max(name), F.var_pop(name)).otherwise(0.0)
-
-    return [variance(x).alias("variance_x"), variance(y).alias("variance_y"), F.covar_pop(x, y).alias("covariance")]
-
-
-def _for_every_channel(summary: DataFrame, channels: Sequence[str]) -> DataFrame:
-    """Name the channels, and give those without any value a row too."""
-    positions = summary.sparkSession.range(0, len(channels), 1, 1).selectExpr("int(id) AS channel")
-    return name_channels(positions.join(summary, "channel", "left").fillna(0, ["n_values"]), channels)
-
-
 def _aggregate_side_by_side(
     rows: DataFrame, keys: Sequence[str], channels: Sequence[str], aggregates: Mapping[str, str]
 ) -> DataFrame:

@@ -101,16 +101,13 @@ def last_known_values(readings: Readings, keep: Sequence[str] = ()) -> DataFrame
     ``cycle`` and the columns ``keep`` come from the unit's last reading. ``n_stale`` counts the
     channels whose value is older than that reading.
     """
-    channels = [quoted(name) for name in readings.channels]
-    n_known = " + ".join(f"int({channel} IS NOT NULL)" for channel in channels)
+    known_at = {channel: f"if({channel} IS NULL, null, cycle)" for channel in map(quoted, readings.channels)}
+    n_stale = " + ".join(f"if(max({cycle}) < max(cycle), 1, 0)" for cycle in known_at.values())
     aggregates = [
         "max(cycle) AS cycle",
         *(f"max_by({quoted(name)}, cycle) AS {quoted(name)}" for name in keep),
         "count(*) AS n_readings",
-        *(f"max_by({channel}, if({channel} IS NULL, null, cycle)) AS {channel}" for channel in channels),
-        f"max_by({n_known}, cycle) AS _n_fresh",
+        *(f"max_by({channel}, {cycle}) AS {channel}" for channel, cycle in known_at.items()),
+        f"{n_stale} AS n_stale",
     ]
-    units = readings.histories().summarize(
-        lambda rows: rows.groupBy(*readings.unit).agg(*map(F.expr, aggregates))
-    )
-    return units.withColumn("n_stale", F.expr(f"{n_known} - _n_fresh")).drop("_n_fresh")
+    return readings.histories().summarize(lambda rows: rows.groupBy(*readings.unit).agg(*map(F.expr, aggregates)))

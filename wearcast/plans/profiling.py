@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wearcast.functions.numbers import round_down
 from wearcast.operators import profiling
 from wearcast.operators.channels import by_channel, name_channels
+from wearcast.operators.correlation import correlations, single_channel_fits
 from wearcast.operators.evaluation import label_ranges
 from wearcast.operators.features import labelled
 from wearcast.operators.scaling import value_statistics
@@ -76,12 +77,12 @@ def measure_channel_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def screen_channels_for_life_signal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit remaining life on each channel alone, to see which sensors carry a wear signal."""
-    return profiling.single_channel_fits(failure_readings(spark, data_dir))
+    return single_channel_fits(failure_readings(spark, data_dir))
 
 
 def correlate_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate the training channels with each other, to find redundant sensors."""
-    return profiling.correlations(failure_readings(spark, data_dir).current(), CHANNELS)
+    return correlations(failure_readings(spark, data_dir).current(), CHANNELS)
 
 
 def trace_degradation_curves(spark: SparkSession, data_dir: str, step: int = 10) -> DataFrame:
