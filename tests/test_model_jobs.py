@@ -235,3 +235,14 @@ def test_the_learning_curve_never_rises_on_the_train_side(spark, small_data):
     assert curve.train_rmse.is_monotonic_decreasing
     assert (curve.holdout_rmse > curve.train_rmse).all()
     assert curve.index[curve.is_best].tolist() == [curve.holdout_rmse.idxmin()]
+
+
+def test_all_kinds_of_model_cope_with_odd_files_and_readings(spark, awkward_data, quick_estimators, tmp_path):
+    units = scoring.train_score_evaluate(spark, awkward_data, None, str(tmp_path), quick_estimators)
+    last_cycles = f"SELECT dataset, unit_id, max(cycle) AS cycle FROM {current_lines('test_lines')} GROUP BY ALL"
+    expected = f"FROM ({last_cycles}) LEFT JOIN ({ingest_sql.TRUTH_PER_UNIT}) USING (dataset, unit_id)"
+    assert_same_rows(units.select(*UNIT, "cycle", "true_rul"), run_sql(awkward_data, expected))
+
+    in_service = scoring.score_with_saved_models(spark, awkward_data, model_dir=str(tmp_path)).toPandas()
+    assert np.isfinite(in_service.filter(like="_rul")).all(axis=None)
+    assert in_service.forest_rul.between(0, sql_frame(awkward_data, features_sql.FEATURE_TABLE).rul.max()).all()

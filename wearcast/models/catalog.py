@@ -106,6 +106,7 @@ class FeatureCatalog:
         return small_frame(spark, rows, "feature string, place int, n_missing bigint, fill_mean double")
 
     def save(self, folder: Location) -> None:
+        """Save scaling, feature list and fill means as JSON in ``folder``."""
         save_statistics(self.scaling, folder)
         (folder / _FILE).write_json([feature._asdict() for feature in self.features])
 

@@ -16,6 +16,8 @@ _TIE_TOLERANCE = 1e-9
 
 
 class Solution(NamedTuple):
+    """A fit, with its error on the rows that it was fitted on."""
+
     intercept: float
     coefficients: np.ndarray
     mean_squared_error: float

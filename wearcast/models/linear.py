@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from wearcast.functions.sql import double, doubles, quoted
+from wearcast.functions.sql import double, doubles, quoted, string
 from wearcast.models import least_squares
 from wearcast.models.training_set import NothingToTrainOn, TrainingSet
 from wearcast.operators.joins import attach
@@ -56,6 +56,7 @@ class Linear:
     """Unpenalised least squares with intercept."""
 
     def fit(self, data: TrainingSet) -> LinearModel:
+        """Fit on the train side of ``data``."""
         rows = data.train.selectExpr("array_append(features, double(rul)) AS point")
         # Measuring from the means keeps the sums accurate for inputs with a large mean and little spread.
         means = np.array([feature.fill_mean for feature in data.catalog.used])
@@ -102,7 +103,8 @@ def fit_per_group(rows: DataFrame, group: str, channels: Sequence[str]) -> DataF
     """Fit ``rul`` on the raw ``channels`` separately for each ``group``, filling nulls with its own means.
 
     One row per group: ``n_rows``, ``n_channels`` that vary, ``rmse``, ``r2``, and the model as
-    ``intercept`` with ``coefficients`` and ``fill_means`` in channel order. ``rows`` is read twice.
+    ``intercept`` with ``coefficients`` and ``fill_means`` in the order of ``channels``.
+    ``rows`` is read twice.
     """
     values = [quoted(name) for name in channels]
     profiles = checkpoint(
@@ -130,6 +132,7 @@ def fit_per_group(rows: DataFrame, group: str, channels: Sequence[str]) -> DataF
         "sqrt(fit.mean_squared_error) AS rmse",
         "1 - try_divide(fit.mean_squared_error, fit.label_variance) AS r2",
         f"fit.intercept - {shift} AS intercept",
+        f"array({', '.join(map(string, channels))}) AS channels",
         "fit.coefficients",
         "fill_means",
     )

@@ -26,6 +26,8 @@ ESTIMATORS: Mapping[str, Estimator] = {
 
 
 class Score(NamedTuple):
+    """A model's accuracy on some rows; undefined without any."""
+
     n_rows: int = 0
     rmse: float | None = None
     r2: float | None = None

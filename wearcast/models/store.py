@@ -51,6 +51,8 @@ class Release:
 
 @dataclass(frozen=True)
 class ModelStore:
+    """A folder of releases, for one writer at a time."""
+
     folder: Location
 
     def publish(self, catalog: FeatureCatalog, models: Mapping[str, Model], best_name: str) -> None:
@@ -66,6 +68,7 @@ class ModelStore:
         folder.mark_complete()
 
     def has_release(self) -> bool:
+        """Whether any release has been saved in full."""
         return self._newest_complete() is not None
 
     def load(self) -> Release:

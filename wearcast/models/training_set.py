@@ -16,6 +16,8 @@ from wearcast.session import cached
 
 
 class NothingToTrainOn(ValueError):
+    """Raised when the train side holds no usable reading."""
+
     def __init__(self):
         super().__init__("There are no readings to train on")
 

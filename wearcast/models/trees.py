@@ -49,6 +49,8 @@ class _TreeModel:
 
 
 class ForestModel(_TreeModel):
+    """A fitted forest: the mean of its trees."""
+
     ensemble_type = RandomForestRegressionModel
 
     def importances(self) -> list[float]:
@@ -57,6 +59,8 @@ class ForestModel(_TreeModel):
 
 
 class BoostedModel(_TreeModel):
+    """Fitted boosted trees: a first estimate and its corrections."""
+
     ensemble_type = GBTRegressionModel
 
     def errors_by_tree(self, design: DataFrame) -> list[float | None]:
@@ -81,6 +85,7 @@ class Forest:
     core_share: float = 1.0
 
     def fit(self, data: TrainingSet) -> ForestModel:
+        """Fit on the train side of ``data``."""
         depth = self.max_depth or min(max(int(math.log(data.catalog.n_rows, 4)), 4), 12)
         estimator = RandomForestRegressor(
             numTrees=self.n_trees, maxDepth=depth, featureSubsetStrategy="all", seed=self.seed, **_COLUMNS
@@ -102,6 +107,7 @@ class Boosted:
     core_share: float = 1.0
 
     def fit(self, data: TrainingSet) -> BoostedModel:
+        """Fit on the train side of ``data``."""
         # MLlib fits each tree to twice the residual, so its step size is half the learning rate.
         estimator = GBTRegressor(
             maxIter=self.n_trees,

@@ -58,16 +58,12 @@ def accuracy(
     return pairs.groupBy(*keys).agg(F.count("*").alias(count), rmse(actual).alias("rmse"), r2(actual).alias("r2"))
 
 
-def flag_best(scores: DataFrame, order: Sequence[Column | str], within: Sequence[str] = ()) -> DataFrame:
-    """Add ``is_best`` to a table with one row per candidate: true for the first by ``order``, nulls last."""
-    window = Window.partitionBy(*within).orderBy(*map(F.asc_nulls_last, order))
-    return scores.withColumn("is_best", F.row_number().over(window) == 1)
-
-
 def leaderboard(pairs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The accuracy of each ``model_name``. The lowest error wins, and ties go to the first name."""
-    # Equal errors summed in different orders differ in their last digits, which must not break a tie.
-    return flag_best(accuracy(pairs, [*within, "model_name"]), [F.round("rmse", 10), "model_name"], within)
+    """The accuracy of each ``model_name``. The lowest error ``is_best``, and ties go to the first name."""
+    # The window sees one row per model. Equal errors summed in different orders differ in their last
+    # digits, which must not break a tie.
+    ranking = Window.partitionBy(*within).orderBy(F.round("rmse", 10), "model_name")
+    return accuracy(pairs, [*within, "model_name"]).withColumn("is_best", F.row_number().over(ranking) == 1)
 
 
 def residual_summary(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

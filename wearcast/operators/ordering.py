@@ -1,10 +1,12 @@
 """Picking and numbering rows by an order."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wearcast.session import small_frame
 from wearcast.sources.storage import checkpoint
 
 
@@ -35,8 +37,9 @@ def sort_and_number(rows: DataFrame, order: Sequence[Column | str], name: str) -
         ordered.withColumns({"_part": F.spark_partition_id(), "_counter": F.monotonically_increasing_id()})
     )
     # One row per partition, whatever the size of the data.
-    parts = counted.groupBy("_part").agg(F.count("*").alias("_size"), F.max("_counter").alias("_last"))
-    end = F.sum("_size").over(Window.orderBy("_part"))
-    shifts = parts.select("_part", (end - F.col("_last")).alias("_shift"))
+    parts = sorted(counted.groupBy("_part").agg(F.count("*").alias("size"), F.max("_counter")).collect())
+    ends = accumulate(part.size for part in parts)
+    offsets = [(part, end - last_counter) for (part, _, last_counter), end in zip(parts, ends, strict=True)]
+    shifts = small_frame(rows.sparkSession, offsets, "_part int, _shift bigint")
     position = (F.col("_counter") + F.col("_shift")).alias(name)
     return counted.join(F.broadcast(shifts), "_part").select(position, *rows.columns)

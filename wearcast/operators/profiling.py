@@ -17,6 +17,8 @@ from wearcast.sources.storage import checkpoint
 
 
 class Profile(NamedTuple):
+    """The results of :func:`table_shape`, :func:`preview` and :func:`describe`."""
+
     shape: DataFrame
     first_rows: DataFrame
     summary: DataFrame

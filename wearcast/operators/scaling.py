@@ -63,6 +63,7 @@ def fit_statistics(rows: DataFrame, columns: Sequence[str]) -> dict[str, Statist
 
 
 def save_statistics(statistics: Mapping[str, Statistics], folder: Location) -> None:
+    """Save per-column statistics as JSON in ``folder``."""
     (folder / _FILE).write_json({name: asdict(column) for name, column in statistics.items()})
 
 

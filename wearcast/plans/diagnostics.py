@@ -19,6 +19,7 @@ from wearcast.sources.lines import PREDICTIONS, TRAIN, TRUTH, read_lines
 from wearcast.sources.outputs import Outputs
 from wearcast.sources.prediction_files import PredictionFiles
 from wearcast.sources.reading_files import parse_lines, parse_tokens
+from wearcast.sources.storage import checkpoint
 from wearcast.sources.truth_files import parse_truth, truth_values
 
 
@@ -54,7 +55,7 @@ def pair_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
         "dataset", "line_id", "unit_id AS stated_unit_id", "predicted_rul"
     )
     return (
-        number_within(lines, ["dataset"], "line_id", "place")
+        number_within(checkpoint(lines), ["dataset"], "line_id", "place")
         .join(truth.withColumnRenamed("unit_id", "place"), ["dataset", "place"])
         .select("dataset", "place", "stated_unit_id", "true_rul", "predicted_rul", residual().alias("residual"))
     )

@@ -36,6 +36,7 @@ class CurrentReadings:
         )
 
     def compact(self) -> None:
+        """Rewrite the table as one folder of plain Parquet."""
         self._current.compact()
 
     def read(self) -> DataFrame:
