@@ -16,7 +16,7 @@ from pyspark.ml.regression import (
     RandomForestRegressionModel,
     RandomForestRegressor,
 )
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.models.training_set import NothingToTrainOn, TrainingSet
@@ -136,8 +136,18 @@ def _grow(estimator: Estimator, data: TrainingSet, core_share: float) -> Model:
     with cached(_examples(arranged)) as examples:
         if not examples.count():
             raise NothingToTrainOn
-        # MLlib's default of 256 MB of histograms per task overflows small heaps; less only adds passes.
-        return estimator.fit(examples, {estimator.maxMemoryInMB: min(heap_per_core(spark) // 8, 256)})
+        budget = _histogram_megabytes(spark, estimator.getMaxDepth(), len(data.catalog.used))
+        return estimator.fit(examples, {estimator.maxMemoryInMB: budget})
+
+
+def _histogram_megabytes(spark: SparkSession, depth: int, n_features: int) -> int:
+    """How much a task may spend on histograms in one pass. This changes the speed, never the trees.
+
+    Room for about one tree, at a kilobyte per node and feature, stays in the processor's cache better
+    than MLlib's fixed 256 MB, which also overflows small heaps.
+    """
+    one_tree = 2**depth * n_features // 1024
+    return min(max(one_tree, 16), 256, heap_per_core(spark) // 8)
 
 
 def _examples(design: DataFrame) -> DataFrame:

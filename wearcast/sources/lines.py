@@ -31,14 +31,6 @@ PREDICTIONS = FileKind(
     "prediction files", "prediction_lines", ("predictions_*.{csv,csv.gz}", "predictions/dataset=*/*.csv")
 )
 
-# Either a "dataset=NAME" folder, escaped by Spark and again as a URI, or a "kind_NAME.txt" file.
-_DATASET = r"""coalesce(
-    url_decode(replace(url_decode(replace(
-        nullif(regexp_extract(_metadata.file_path, r'/dataset=([^/]+)/part-[^/]+$'), ''),
-    '+', '%2B')), '+', '%2B')),
-    url_decode(replace(regexp_extract(_metadata.file_name, r'^[^_]+_(.*)\.(?:txt|csv)'), '+', '%2B'))
-)"""
-
 # The offset of a file's split, plus a counter that rises within the task reading it. This keeps the
 # order of a file's lines however many tasks share the file, without a shuffle or a second pass.
 # Another scan may split the file differently, so ids are only ever compared within one scan.
@@ -82,7 +74,19 @@ def non_blank(lines: DataFrame) -> DataFrame:
 
 
 def _locate(text: DataFrame) -> DataFrame:
-    return text.selectExpr(f"{_DATASET} AS dataset", "_metadata.file_block_start AS split_start", "value AS line_text")
+    """Name each line's dataset after its file ``kind_NAME.txt``, or after the folder ``dataset=NAME`` of a part."""
+    from_file = _unescaped(r"regexp_extract(_metadata.file_name, r'^[^_]+_(.*)\.(?:txt|csv)')")
+    # Such a folder's name is escaped twice: by the writer, and again as a URI.
+    from_folder = _unescaped(_unescaped("regexp_extract(_metadata.file_path, '/dataset=([^/]+)/[^/]+$')"))
+    return text.selectExpr(
+        f"if(startswith(_metadata.file_name, 'part-'), {from_folder}, {from_file}) AS dataset",
+        "_metadata.file_block_start AS split_start",
+        "value AS line_text",
+    )
+
+
+def _unescaped(text: str) -> str:
+    return f"url_decode(replace({text}, '+', '%2B'))"
 
 
 def _required_matches(spark: SparkSession, data_dir: str, kind: FileKind) -> list[str]:
