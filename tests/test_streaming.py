@@ -2,6 +2,8 @@
 
 import os
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -44,10 +46,11 @@ class Landing:
 
     def deliver(self, n_files: int) -> None:
         for _ in range(n_files):
-            file = self._target / f"part-{len(self._waiting)}.parquet"
-            pq.write_table(self._waiting.pop(), file)
+            hidden = self._target / "_arriving"
+            pq.write_table(self._waiting.pop(), hidden)
             # Each file is dated a year before the previous one.
-            os.utime(file, (0, 1e9 + 3e7 * len(self._waiting)))
+            os.utime(hidden, (0, 1e9 + 3e7 * len(self._waiting)))
+            hidden.rename(self._target / f"part-{len(self._waiting)}.parquet")
 
 
 def stop_after_storing(monkeypatch, table: str) -> None:
@@ -75,6 +78,24 @@ def test_a_stream_goes_on_after_a_stop(spark, awkward_data, tmp_path, monkeypatc
     assert_same_rows(job(spark, landing.path, output_dir, files_per_batch=1), run_sql(awkward_data, sql))
 
 
+def test_with_an_interval_a_stream_keeps_taking_in_files(spark, awkward_data, tmp_path):
+    landing = Landing(awkward_data, "prediction_log", tmp_path / "data", 2)
+    commits = tmp_path / "stream_model_accuracy/_progress/commits"
+    with ThreadPoolExecutor() as pool:
+        run = pool.submit(jobs.stream_model_accuracy, spark, landing.path, str(tmp_path), interval="1 second")
+        try:
+            for batch_id in range(2):
+                landing.deliver(1)
+                deadline = time.monotonic() + 120
+                while not (commits / str(batch_id)).exists():
+                    assert not run.done() and time.monotonic() < deadline
+                    time.sleep(0.2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same_rows(run.result(), run_sql(awkward_data, jobs_sql.LIVE_LEADERBOARD))
+
+
 def test_raw_text_files_can_be_streamed(spark, awkward_data, tmp_path):
     raw = write_raw_files(awkward_data, tmp_path, ["test_lines"])
     stored = jobs.stream_ingest_reading_files(spark, raw, files_per_batch=2)
