@@ -33,6 +33,11 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def uri(self) -> str:
+        """The absolute form of the path, with its file system's scheme."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toUri().toASCIIString()
+
     def has_matches(self) -> bool:
         """Whether the path, taken as a glob pattern, matches anything."""
         system, path = self._resolve()
@@ -58,11 +63,11 @@ class Location:
 
     def write_json(self, content: Any) -> None:
         """Write a new small JSON file."""
-        self._create(json.dumps(content, indent=1).encode())
+        self.write_bytes(json.dumps(content, indent=1).encode())
 
     def mark_complete(self) -> None:
         """Declare this folder fully written. Readers ignore folders that a stopped run left unmarked."""
-        (self / _COMPLETE)._create(b"")
+        (self / _COMPLETE).write_bytes(b"")
 
     def is_complete(self) -> bool:
         return (self / _COMPLETE).exists()
@@ -78,7 +83,8 @@ class Location:
         """Name a folder inside this one that no other run can hold."""
         return OwnFolder(self.spark, (self / f"{prefix}-{uuid.uuid4().hex[:12]}").path)
 
-    def _create(self, content: bytes) -> None:
+    def write_bytes(self, content: bytes) -> None:
+        """Write a new small file."""
         system, path = self._resolve()
         stream = system.create(path, False)
         try:
