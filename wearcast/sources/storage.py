@@ -1,8 +1,12 @@
 """Paths on any file system that Spark can reach, and the cluster's shared working folder."""
 
+import atexit
 import json
+import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 from weakref import WeakSet
@@ -50,6 +54,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def read_json(self, what: str) -> Any:
         """Read a small JSON file. ``what`` describes it in the error raised if it is absent."""
         system, path = self._resolve()
@@ -108,7 +117,7 @@ class OwnFolder(Location):
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
 
-    Only a local session falls back to a temporary folder when the setting is absent.
+    Only a local session falls back to a temporary folder when the setting is absent; it goes when Python exits.
     """
     context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
@@ -116,11 +125,22 @@ def shared_folder(spark: SparkSession) -> Location:
         if not is_local(context.master):
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="wearcast-")
+        atexit.register(shutil.rmtree, path, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(path)
     return Location(spark, path)
 
 
+@contextmanager
+def scratch(spark: SparkSession, name: str) -> Iterator[OwnFolder]:
+    """A new shared folder for tables that are needed only inside the block."""
+    folder = shared_folder(spark).new_folder(name)
+    try:
+        yield folder
+    finally:
+        folder.remove()
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder, for results that several later steps read."""
     if frame in _CHECKPOINTS:
