@@ -11,9 +11,10 @@ from wearcast.llm.arrays import binary_column, flat_values, list_column
 from wearcast.llm.attention import AttentionNetwork
 from wearcast.llm.columns import whole_text, with_fields
 from wearcast.llm.passages import N_FEATURES, describe_passages
-from wearcast.llm.runtime import prepare_workers, scratch, store
+from wearcast.llm.runtime import prepare_workers, store
 from wearcast.operators.ordering import first_per_group
 from wearcast.session import small_frame
+from wearcast.sources.storage import scratch
 
 
 @dataclass(frozen=True)

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 
 from wearcast.llm.arrays import binary_column, bounds_of, list_column, ranges
 from wearcast.llm.columns import row_identity, unused_name, whole_text, with_fields
-from wearcast.llm.runtime import prepare_workers, scratch, store
+from wearcast.llm.runtime import prepare_workers, store
 from wearcast.llm.suffix_tree import KEYS, SuffixTree
 from wearcast.llm.words import Words
+from wearcast.sources.storage import scratch
 
 _EDGE_WORDS = 7
 _OUTCOME = "struct<text: string, n_words: long, n_removed: long, removed: array<struct<start: long, end: long>>>"
