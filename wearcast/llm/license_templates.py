@@ -22,7 +22,7 @@ def _gnu(short: str, title: str, version: str, spdx_version: str) -> tuple[str,
     name = f"GNU {title}General Public License"
     return (
         f"Licensed under the {name}, version {version}.",
-        f"{short}-{spdx_version}-or-later",
+        f"SPDX-License-Identifier: {short}-{spdx_version}-or-later",
         f"This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
         f"published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
         "later version.",
