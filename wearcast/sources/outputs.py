@@ -22,8 +22,8 @@ _CSV = {
 class Outputs:
     """A folder with one subfolder per output.
 
-    Writing a name again replaces the earlier output only once the new one is whole, so a failed
-    run leaves the last good output in place. What was replaced is kept under ``_replaced``.
+    An output gets its name only once it is whole, so a failed run leaves the last good one in
+    place, or none. What was replaced is kept under ``_replaced``.
     """
 
     folder: Location
@@ -36,12 +36,10 @@ class Outputs:
     def publish(self, name: str, write: Callable[[Location], None]) -> Location:
         """Have ``write`` fill a new folder, and make that folder the output ``name``."""
         target = self.folder / name
-        if not target.exists():
-            write(target)
-            return target
         pending = self.folder.new_folder(f"_pending-{name}")
         write(pending)
-        target.move_to((self.folder / "_replaced").new_folder(name))
+        if target.exists():
+            target.move_to((self.folder / "_replaced").new_folder(name))
         pending.move_to(target)
         return target
 
