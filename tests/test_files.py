@@ -8,7 +8,7 @@ import pytest
 
 from tests.helpers import assert_same_rows, settings, write_raw_files
 from wearcast.plans import diagnostics, exports, ingest
-from wearcast.sources.lines import PREDICTIONS, TRAIN, TRUTH, read_lines
+from wearcast.sources.lines import LINES_PER_FILE, PREDICTIONS, TRAIN, TRUTH, read_lines
 from wearcast.sources.outputs import Outputs
 from wearcast.sources.reading_files import read_reading_files
 from wearcast.sources.storage import shared_folder
@@ -38,6 +38,41 @@ def test_line_order_survives_splitting_a_file_among_tasks(spark, tmp_path):
     assert (truth.unit_id == truth.true_rul).all()
 
 
+@pytest.mark.parametrize(
+    ("job", "key"),
+    [
+        (ingest.ingest_reading_files, ["kind", "line_id"]),
+        (ingest.load_whitespace_readings, ["line_id"]),
+        (ingest.load_prediction_files, ["line_id"]),
+    ],
+)
+def test_loaders_keep_their_keys_over_several_text_files(spark, awkward_data, tmp_path, job, key):
+    from_files, from_tables = (
+        job(spark, folder).toPandas().sort_values(["dataset", *key], ignore_index=True)
+        for folder in (write_raw_files(awkward_data, tmp_path), awkward_data)
+    )
+    assert from_files.dataset.nunique() > 1
+    assert not from_files.duplicated(key).any()
+    assert from_files.drop(columns="line_id").equals(from_tables.drop(columns="line_id"))
+
+
+@pytest.mark.parametrize("split_bytes", [700, 2**27])
+def test_a_line_id_names_file_and_line_however_files_are_split(spark, tmp_path, split_bytes):
+    for place, name in enumerate("ab"):
+        ids = range(place * LINES_PER_FILE + 1, place * LINES_PER_FILE + 500)
+        (tmp_path / f"train_{name}.txt").write_text("".join(f"{line_id}\n" for line_id in ids))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        lines = read_lines(spark, str(tmp_path), TRAIN)
+    assert [str(line.line_id) == line.line_text for line in lines.collect()] == [True] * 998
+
+
+def test_naming_a_dataset_leaves_the_other_files_unread(spark, tmp_path):
+    (tmp_path / "train_a [1].txt").write_text("wanted\n")
+    (tmp_path / "train_a 21).txt").write_text("similar\n")
+    (tmp_path / "train_b.txt.gz").write_bytes(b"not compressed")
+    assert [line.line_text for line in read_lines(spark, str(tmp_path), TRAIN, "a [1]").collect()] == ["wanted"]
+
+
 def test_the_width_of_files_can_be_discovered(spark, tmp_path):
     (tmp_path / "train_x.txt").write_text("1 1 0.5  7  \n1 2 ERR  8  \n1 1 0.6  7  \n")
     readings = read_reading_files(spark, str(tmp_path), TRAIN, channels=None)
@@ -111,12 +146,15 @@ def test_dataset_names_survive_as_folder_names(spark, tmp_path):
 
 def test_an_output_is_replaced_only_by_a_whole_new_one(spark, tmp_path):
     outputs = Outputs.of(spark, str(tmp_path), "test")
-    outputs.table("numbers", spark.range(1))
 
     def stop_halfway(folder):
         spark.range(2).write.parquet(folder.path)
         raise InterruptedError
 
+    with pytest.raises(InterruptedError):
+        outputs.publish("numbers", stop_halfway)
+    assert not (tmp_path / "numbers").exists()
+    outputs.table("numbers", spark.range(1))
     with pytest.raises(InterruptedError):
         outputs.publish("numbers", stop_halfway)
     assert pq.read_table(tmp_path / "numbers").num_rows == 1

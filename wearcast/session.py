@@ -78,8 +78,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side and return their results in order."""
+def with_fixed_partitions(frame: DataFrame) -> DataFrame:
+    """Plan ``frame`` once, so that every later read splits its files alike. Nothing is stored."""
+    spark = frame.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(frame._jdf.javaRDD(), frame._jdf.schema()), spark)
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int | None = None) -> list[T]:
+    """Run independent Spark actions side by side, by default all ``at_once``, and return their results in order."""
     targets = [inheritable_thread_target(spark)(action) for action in actions]
-    with ThreadPoolExecutor(max(len(targets), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(targets), 1)) as pool:
         return [future.result() for future in [pool.submit(target) for target in targets]]

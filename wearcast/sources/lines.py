@@ -4,13 +4,17 @@ A *dataset* is one delivery, with up to one file of each kind. A data folder hol
 as text files or as a Parquet table of their lines; jobs see no difference.
 """
 
+import re
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wearcast.functions.numbers import is_blank
+from wearcast.operators.joins import attach
 from wearcast.schema import LINES
-from wearcast.session import small_frame
+from wearcast.session import small_frame, with_fixed_partitions
 from wearcast.sources.storage import Location
 from wearcast.sources.tables import file_stream, read_table, stream_table, table_location
 
@@ -31,27 +35,32 @@ PREDICTIONS = FileKind(
     "prediction files", "prediction_lines", ("predictions_*.{csv,csv.gz}", "predictions/dataset=*/*.csv")
 )
 
-# The offset of a file's split, plus a counter that rises within the task reading it. This keeps the
-# order of a file's lines however many tasks share the file, without a shuffle or a second pass.
-# Another scan may split the file differently, so ids are only ever compared within one scan.
-_LINE_ID = "shiftleft(split_start, 16) + monotonically_increasing_id() % shiftleft(1L, 33) + 1"
+# A line's id is its file's place among those read, from 0, times this, plus its line number.
+LINES_PER_FILE = 10**12
 
 
-def has_lines(spark: SparkSession, data_dir: str, kind: FileKind) -> bool:
+def has_lines(spark: SparkSession, data_dir: str, kind: FileKind, dataset: str | None = None) -> bool:
     """Whether ``data_dir`` holds any file of this kind."""
-    return table_location(spark, data_dir, kind.table).exists() or bool(_matches(spark, data_dir, kind))
+    return table_location(spark, data_dir, kind.table).exists() or bool(_matches(spark, data_dir, kind, dataset))
 
 
-def read_lines(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
-    """All lines of the files of one kind. Within a file, ``line_id`` rises with the position."""
+def read_lines(spark: SparkSession, data_dir: str, kind: FileKind, dataset: str | None = None) -> DataFrame:
+    """All lines of the files of one kind, or only those of one ``dataset``.
+
+    ``line_id`` is unique, rises with the position in a file, and doesn't depend on how files are split.
+    """
     if table_location(spark, data_dir, kind.table).exists():
-        return read_table(spark, data_dir, kind.table)
-    return with_line_ids(_locate(spark.read.text(_required_matches(spark, data_dir, kind))))
+        lines = read_table(spark, data_dir, kind.table)
+    else:
+        lines = with_line_ids(_locate(spark.read.text(_required_matches(spark, data_dir, kind, dataset))))
+    return lines if dataset is None else lines.where(F.col("dataset") == dataset)
 
 
-def read_lines_if_any(spark: SparkSession, data_dir: str, kind: FileKind) -> DataFrame:
+def read_lines_if_any(spark: SparkSession, data_dir: str, kind: FileKind, dataset: str | None = None) -> DataFrame:
     """Like :func:`read_lines`, but without any such file there are simply no lines."""
-    return read_lines(spark, data_dir, kind) if has_lines(spark, data_dir, kind) else small_frame(spark, [], LINES)
+    if not has_lines(spark, data_dir, kind, dataset):
+        return small_frame(spark, [], LINES)
+    return read_lines(spark, data_dir, kind, dataset)
 
 
 def stream_lines(spark: SparkSession, data_dir: str, kind: FileKind, files_per_batch: int | None = None) -> DataFrame:
@@ -61,11 +70,26 @@ def stream_lines(spark: SparkSession, data_dir: str, kind: FileKind, files_per_b
     return _locate(file_stream(spark, files_per_batch).text(_required_matches(spark, data_dir, kind)[0]))
 
 
-def with_line_ids(lines: DataFrame) -> DataFrame:
-    """Give lines fresh from text files their ``line_id``. Lines from a table have one already."""
+def with_line_ids(lines: DataFrame, file_step: int = LINES_PER_FILE) -> DataFrame:
+    """Give lines fresh from text files their ``line_id``. Lines from a table have one already.
+
+    A first pass counts the lines of each split, so that every task can number its own without a shuffle.
+    With a ``file_step`` of 0, the ids are plain line numbers, which don't depend on the other files.
+    """
     if "line_id" in lines.columns:
         return lines
-    return lines.selectExpr(f"{_LINE_ID} AS line_id", "dataset", "line_text")
+    counted = with_fixed_partitions(lines).withColumn("counter", F.monotonically_increasing_id())
+    # One row per split, as in the file listing that Spark holds anyway.
+    splits = sorted(counted.groupBy("file", "split_start").agg(F.count("*"), F.max("counter")).collect())
+    shifts = []
+    for place, (_, own_splits) in enumerate(groupby(splits, lambda split: split.file)):
+        last_id = place * file_step
+        for file, start, n_lines, last_counter in own_splits:
+            last_id += n_lines
+            shifts.append((file, start, last_id - last_counter))
+    table = small_frame(lines.sparkSession, shifts, "file string, split_start bigint, shift bigint")
+    shifted = attach(counted, table, ["file", "split_start"])
+    return shifted.selectExpr("counter + shift AS line_id", "dataset", "line_text")
 
 
 def non_blank(lines: DataFrame) -> DataFrame:
@@ -80,6 +104,7 @@ def _locate(text: DataFrame) -> DataFrame:
     from_folder = _unescaped(_unescaped("regexp_extract(_metadata.file_path, '/dataset=([^/]+)/[^/]+$')"))
     return text.selectExpr(
         f"if(startswith(_metadata.file_name, 'part-'), {from_folder}, {from_file}) AS dataset",
+        "_metadata.file_path AS file",
         "_metadata.file_block_start AS split_start",
         "value AS line_text",
     )
@@ -89,14 +114,20 @@ def _unescaped(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"
 
 
-def _required_matches(spark: SparkSession, data_dir: str, kind: FileKind) -> list[str]:
-    patterns = _matches(spark, data_dir, kind)
+def _required_matches(spark: SparkSession, data_dir: str, kind: FileKind, dataset: str | None = None) -> list[str]:
+    patterns = _matches(spark, data_dir, kind, dataset)
     if not patterns:
-        expected = " or ".join([f"{kind.table}.parquet", *kind.patterns])
+        expected = " or ".join([f"{kind.table}.parquet", *_patterns(kind, dataset)])
         raise FileNotFoundError(f"Missing {kind.description}: no {expected} in {data_dir}")
     return patterns
 
 
-def _matches(spark: SparkSession, data_dir: str, kind: FileKind) -> list[str]:
-    candidates = [Location(spark, data_dir) / pattern for pattern in kind.patterns]
+def _matches(spark: SparkSession, data_dir: str, kind: FileKind, dataset: str | None) -> list[str]:
+    candidates = [Location(spark, data_dir) / pattern for pattern in _patterns(kind, dataset)]
     return [candidate.path for candidate in candidates if candidate.has_matches()]
+
+
+def _patterns(kind: FileKind, dataset: str | None) -> list[str]:
+    """The patterns narrowed to a dataset. Characters that a path might spell otherwise stay wildcards."""
+    name = "*" if dataset is None else re.sub(r"[^A-Za-z0-9_-]+", "*", dataset)
+    return [pattern.replace("*", name, 1) for pattern in kind.patterns]

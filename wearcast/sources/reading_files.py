@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.functions.numbers import finite, parse_double, parse_finite, parse_integer
+from wearcast.operators.ordering import latest
 from wearcast.operators.readings import Readings
 from wearcast.schema import CHANNELS
 from wearcast.sources.lines import FileKind, non_blank, read_lines
@@ -42,10 +43,14 @@ def parse_lines(
 
 
 def read_reading_files(
-    spark: SparkSession, data_dir: str, kind: FileKind, channels: Sequence[str] | None = CHANNELS
+    spark: SparkSession,
+    data_dir: str,
+    kind: FileKind,
+    channels: Sequence[str] | None = CHANNELS,
+    dataset: str | None = None,
 ) -> LineReadings:
     """The readings in the files of one kind. With ``channels=None`` their width is found from the data."""
-    lines = read_lines(spark, data_dir, kind)
+    lines = read_lines(spark, data_dir, kind, dataset)
     return parse_lines(lines, discover_channels(lines) if channels is None else channels)
 
 
@@ -61,9 +66,24 @@ def count_field_values(lines: DataFrame) -> DataFrame:
 
 
 def discover_channels(lines: DataFrame) -> tuple[str, ...]:
-    """The channels that hold a number in any line, for files of unknown width."""
-    filled = count_field_values(lines).where("field_no >= 2 AND value IS NOT NULL")
-    return tuple(f"c{number}" for number in sorted(filled.agg(F.collect_set("field_no")).first()[0]))
+    """The channels that hold a number in any current reading, for files of unknown width."""
+    filled = _filled_fields(lines).where("field_no >= 2").agg(F.collect_set("field_no"))
+    return tuple(f"c{number}" for number in sorted(filled.first()[0]))
+
+
+def dataset_shapes(lines: DataFrame) -> DataFrame:
+    """Per dataset with any current reading: their number ``n_rows``, and the ``channels`` that hold a number."""
+    numbers = "sort_array(collect_list(field_no) FILTER (WHERE field_no >= 2))"
+    channels = F.expr(f"transform({numbers}, number -> concat('c', number)) AS channels")
+    return _filled_fields(lines).groupBy("dataset").agg(F.max("n_values").alias("n_rows"), channels)
+
+
+def _filled_fields(lines: DataFrame) -> DataFrame:
+    """Per dataset and ``field_no``, the current readings that have a number there, if any do."""
+    readings = parse_lines(lines)
+    current = latest(readings.keyed(), [*readings.unit, "cycle"], readings.version)
+    values = count_field_values(current).where("field_no < 2 OR value IS NOT NULL")
+    return values.groupBy("dataset", "field_no").agg(F.sum("weight").alias("n_values"))
 
 
 def parse_tokens(lines: DataFrame, channels: Sequence[str] = CHANNELS) -> DataFrame:
