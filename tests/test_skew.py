@@ -57,6 +57,29 @@ def test_one_huge_group_is_numbered_by_many_tasks(spark):
         assert largest_share(numbered) < 0.25
 
 
+@pytest.mark.parametrize("n_groups", [1, 100])
+def test_blocks_grow_in_step_with_the_rows(spark, n_groups):
+    rows = spark.range(300 * n_groups).selectExpr("id div 300 AS key", "id % 300 AS step")
+    with as_if_huge(spark, 200):
+        windowed = OrderedGroups.of(rows, ["key"], "step").with_windows(running=[Aggregate("number", "sum", "1")])
+        found = windowed.long.toPandas()
+    assert (found.number == found.step + 1).all()
+    assert 20 * n_groups < len(found.groupby(["key", "_block"])) < 30 * n_groups
+
+
+def test_window_tasks_may_outnumber_the_shuffle_partitions(spark):
+    rows = spark.range(3_000_000).selectExpr("id div 100 AS key", "id AS step")
+    with settings(spark, {"spark.sql.shuffle.partitions": 2}):
+        assert OrderedGroups.of(rows, ["key"], "step").short.rdd.getNumPartitions() >= 6
+
+
+def test_probing_finds_the_one_long_group_among_unique_keys(spark):
+    rows = spark.range(900_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id AS step")
+    groups = OrderedGroups.of(rows, ["key"], "step")
+    assert groups.long_keys.collect() == [(-1,)]
+    assert groups.n_long_rows == pytest.approx(300_000, rel=0.1)
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_a_plain_one_and_spreads_heavy_keys(spark, how):
     rows = spark.range(9000).selectExpr("CASE WHEN id < 5000 THEN 0 WHEN id < 6000 THEN id END AS key", "id")

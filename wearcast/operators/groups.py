@@ -1,7 +1,7 @@
 """Window functions over ordered groups of any size.
 
 A plain window sends each group through one task, which fails when one unit or file holds a third
-of all rows. :class:`OrderedGroups` counts the groups first, reading only their keys. Groups that
+of all rows. :class:`OrderedGroups` sizes the groups first, reading only their keys. Groups that
 fit a task take one shuffle and a plain window. Longer ones are cut into blocks along their order;
 each block is windowed on its own and completed with a summary of the blocks before it. Both ways
 give the same values.
@@ -12,8 +12,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wearcast.functions.sql import quoted
@@ -24,9 +23,12 @@ from wearcast.sources.storage import checkpoint
 
 _BLOCK = "_block"
 
+# Groups are sized by probing rows at the rate that hits one of the largest allowed size this often. That is
+# accurate to a few percent near the limit, and spares a count for each of very many small groups.
+_PROBES_PER_LIMIT = 2_000
 # Blocks are well below the group limit, so that hashing them to tasks evens out.
 _BLOCKS_PER_LIMIT = 16
-# Bounds the cut points, and the block summaries of one group. Beyond it, blocks grow instead.
+# Bounds the block summaries of one group. Beyond it, blocks grow instead.
 _MAX_BLOCKS = 50_000
 
 _MIN_TASK_ROWS = 1_000
@@ -77,10 +79,11 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "OrderedGroups":
-        """Count the groups of ``rows`` and divide them by their size."""
+        """Divide the groups of ``rows`` by their size, which decides how they are processed but no value."""
         limit = max_group_rows(rows.sparkSession)
-        is_long = f"_size > {limit}"
-        with cached(rows.groupBy(*keys).agg(F.count("*").alias("_size"))) as sizes:
+        is_long, rate = f"_size > {limit}", min(_PROBES_PER_LIMIT / limit, 1.0)
+        probes = rows.select(*keys).sample(rate, seed=0)
+        with cached(probes.groupBy(*keys).agg(F.ceil(F.count("*") / rate).alias("_size"))) as sizes:
             totals = sizes.selectExpr(f"sum(if({is_long}, 0, _size))", f"sum(if({is_long}, _size, 0))")
             n_short, n_long = (total or 0 for total in totals.first())
             if not n_long:
@@ -88,8 +91,7 @@ class OrderedGroups:
             long_sizes = checkpoint(sizes.where(is_long))
         sized = attach(rows, long_sizes, keys, "left")
         short = _partition(sized.where("_size IS NULL").drop("_size"), keys, n_short)
-        n_blocks = min(math.ceil(_BLOCKS_PER_LIMIT * n_long / limit), _MAX_BLOCKS)
-        long = _cut_into_blocks(sized.where("_size IS NOT NULL").drop("_size"), order, n_blocks)
+        long = sized.where("_size IS NOT NULL").drop("_size")
         return cls(tuple(keys), order, short, long, long_sizes.drop("_size"), n_long)
 
     def rows(self) -> DataFrame:
@@ -107,9 +109,9 @@ class OrderedGroups:
 
         ``merge`` gets the rows and the columns to group them by, and must keep those columns.
         """
-        short = merge(self.short, [*self.keys, self.order])
-        long = None if self.long is None else merge(self.long, [*self.keys, _BLOCK, self.order])
-        return replace(self, short=short, long=long)
+        tie = [*self.keys, self.order]
+        long = None if self.long is None else merge(self.long.drop(_BLOCK), tie)
+        return replace(self, short=merge(self.short, tie), long=long)
 
     def join(self, table: DataFrame, how: str = "inner") -> "OrderedGroups":
         """Add the columns of ``table``, which has one row per key. ``how`` is ``inner`` or ``left``."""
@@ -135,7 +137,7 @@ class OrderedGroups:
         )
         if self.long is None:
             return replace(self, short=short)
-        rows = checkpoint(self.long)
+        rows = checkpoint(self.long if _BLOCK in self.long.columns else self._cut_into_blocks())
         long = self._lag_across_blocks(rows, lags) if lags else self._by_block(rows)
         if running or totals:
             long = self._aggregate_across_blocks(long, self._block_context(rows, running, totals), running)
@@ -145,6 +147,20 @@ class OrderedGroups:
     def _block_keys(self) -> list[str]:
         return [*self.keys, _BLOCK]
 
+    def _cut_into_blocks(self) -> DataFrame:
+        """The long groups in order, with a block number that rises after every so many rows of a task."""
+        limit = max_group_rows(self.long.sparkSession)
+        block_rows = math.ceil(max(limit / _BLOCKS_PER_LIMIT, self.n_long_rows / _MAX_BLOCKS))
+        # The partition a row came from breaks ties, so a mass of equal rows can span several tasks.
+        order = [*self.keys, self.order, "_origin"]
+        return (
+            self.long.withColumn("_origin", F.spark_partition_id())
+            .repartitionByRange(_task_count(self.long.sparkSession, self.n_long_rows), *order)
+            .sortWithinPartitions(*order)
+            .withColumn(_BLOCK, F.expr(f"monotonically_increasing_id() div {block_rows}"))
+            .drop("_origin")
+        )
+
     def _by_block(self, rows: DataFrame) -> DataFrame:
         return _partition(rows, self._block_keys, self.n_long_rows)
 
@@ -199,20 +215,12 @@ def _partition(rows: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
 
     Left to itself, Spark sizes them by shuffled bytes, which understate the work that windows add.
     """
-    spark = rows.sparkSession
+    return rows.repartition(_task_count(rows.sparkSession, n_rows), *keys)
+
+
+def _task_count(spark: SparkSession, n_rows: int) -> int:
     to_fill_cores = min(spark.sparkContext.defaultParallelism, n_rows / _MIN_TASK_ROWS)
-    wanted = math.ceil(max(to_fill_cores, n_rows / _MAX_TASK_ROWS, 2))
-    return rows.repartition(min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions"))), *keys)
-
-
-def _cut_into_blocks(rows: DataFrame, order: str, n_blocks: int) -> DataFrame:
-    """Add a block number that rises with ``order``. The cuts only balance the work; any would be correct."""
-    cuts = rows.approxQuantile(order, [i / n_blocks for i in range(1, n_blocks)], 0.25 / n_blocks)
-    splits = [-math.inf, *sorted(set(cuts)), math.inf]
-    # Adding zero turns -0.0 into 0.0, so that equal values always share a block.
-    placed = rows.withColumn("_position", F.col(order).cast("double") + 0.0)
-    blocks = Bucketizer(splits=splits, inputCol="_position", outputCol=_BLOCK).transform(placed)
-    return blocks.withColumn(_BLOCK, F.col(_BLOCK).cast("int")).drop("_position")
+    return math.ceil(max(to_fill_cores, n_rows / _MAX_TASK_ROWS, 2))
 
 
 def _earlier(name: str) -> str:

@@ -23,6 +23,9 @@ class Profile(NamedTuple):
     first_rows: DataFrame
     summary: DataFrame
 
+# One task merges all sketches of a group. A scan keeps its own tasks up to this many, however many cores there are.
+_MAX_SKETCHES = 10_000
+
 
 def profile(readings: Readings, n_first_rows: int = 5) -> Profile:
     """A first look at any readings as delivered: their shape, first rows and per-channel summary."""
@@ -74,9 +77,7 @@ def approximate_quartiles(
         "max_value": "max({0})",
     }
     quartiles = [f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
-    # One task merges all sketches of a group, so their number follows the cluster's size, not the data's.
-    cleaned = cleaned.coalesce(4 * rows.sparkSession.sparkContext.defaultParallelism)
-    summary = _aggregate_side_by_side(cleaned, keys, channels, aggregates)
+    summary = _aggregate_side_by_side(cleaned.coalesce(_MAX_SKETCHES), keys, channels, aggregates)
     return summary.selectExpr(*keys, "channel", "n_values", "min_value", *quartiles, "max_value")
 
 
