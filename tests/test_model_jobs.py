@@ -1,6 +1,7 @@
 """Training, scoring and experiments, checked by brute force or by accuracy on unseen units."""
 
 import math
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -229,6 +230,22 @@ def test_depth_tuning_saves_the_winner(spark, small_data, tmp_path):
     assert saved(spark, tmp_path).model().ensemble.getMaxDepth() == winner.max_depth
 
 
+def test_all_models_still_score_after_tuning_in_their_folder(spark, tiny_data, trained, tmp_path):
+    model_dir = str(shutil.copytree(trained[0], tmp_path / "models"))
+    experiments.tune_forest_depth(spark, tiny_data, None, model_dir, 2, (2,))
+    before, after = (scoring.score_with_saved_models(spark, tiny_data, None, each) for each in (trained[0], model_dir))
+    before, after = before.toArrow(), after.toArrow()
+    assert_same_rows(after.drop_columns("forest_rul"), before.drop_columns("forest_rul"))
+    assert set(after["forest_rul"].to_pylist()) != set(before["forest_rul"].to_pylist())
+
+
+def test_without_training_readings_the_diagnosis_says_why_it_lists_no_features(spark, empty_data, tmp_path, caplog):
+    spark.range(1).write.parquet(str(tmp_path / "top_features"))
+    diagnostics.diagnose_predictions(spark, empty_data, str(tmp_path))
+    assert pq.read_table(tmp_path / "top_features").shape == (0, 3)
+    assert "no readings to train on" in caplog.text
+
+
 def test_the_learning_curve_never_rises_on_the_train_side(spark, small_data):
     curve = experiments.boosting_learning_curve(spark, small_data, n_trees=4).orderBy("round_no").toPandas()
     assert curve.round_no.tolist() == [1, 2, 3, 4]

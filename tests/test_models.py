@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from tests.helpers import least_squares_error
 from wearcast.models import least_squares
@@ -72,6 +73,30 @@ def test_a_forest_ignores_row_order_and_holdout_labels(data):
     assert first.importances()[2] == 0
 
 
+def test_a_forest_does_not_depend_on_the_number_of_cores(data, monkeypatch):
+    found = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        found.append(estimates(Forest(n_trees=3).fit(data), data.rows))
+    np.testing.assert_array_equal(*found)
+
+
+def test_a_forest_has_the_same_depth_at_any_size(data):
+    for n_rows in (20, 2_000_000):
+        sized = TrainingSet(data.rows, data.key, FeatureCatalog({"x": Statistics(n_rows)}, CATALOG.features))
+        assert Forest(n_trees=1).fit(sized).ensemble.getMaxDepth() == 8
+
+
+def test_saving_a_model_hides_no_other_and_moves_the_best_only_on_promotion(spark, tmp_path):
+    store, other = ModelStore(Location(spark, str(tmp_path))), FeatureCatalog({}, [])
+    store.publish(CATALOG, {"a": LinearModel(1.0, []), "b": LinearModel(2.0, [])}, "b", promote=False)
+    store.publish(other, {"b": LinearModel(3.0, [])}, "b", promote=False)
+    found = {name: (store.load(name).model(name).intercept, store.load(name).catalog) for name in ("a", "b", "best")}
+    assert found == {"a": (1.0, CATALOG), "b": (3.0, other), "best": (2.0, CATALOG)}
+    store.publish(other, {"c": LinearModel(4.0, [])}, "c")
+    assert (store.names(), store.load().best_name) == (["a", "b", "c"], "c")
+
+
 def test_saved_models_predict_as_before(spark, data, quick_estimators, tmp_path):
     comparison, store = compare_models(data, quick_estimators), ModelStore(Location(spark, str(tmp_path)))
     comparison.publish(store)

@@ -81,10 +81,17 @@ class FeatureCatalog:
     def channels(self) -> list[str]:
         return list(self.scaling)
 
-    def design(self, table: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns ``keep`` of a packed feature table, and the filled model inputs as ``features``."""
+    def design(self, table: DataFrame, keep: Sequence[str], packed: Sequence[str] | None = None) -> DataFrame:
+        """The columns ``keep`` of a packed feature table, and the filled model inputs as ``features``.
+
+        ``packed`` names the table's channels if they are not the catalog's. Those it lacks are filled.
+        """
+        packed = self.channels if packed is None else packed
         means = {feature.name: feature.fill_mean for feature in self.used}
-        zscores = {f"{name}_z": channel.zscore(quoted(name)) for name, channel in self.scaling.items()}
+        zscores = {
+            f"{name}_z": channel.zscore(quoted(name) if name in packed else double(None))
+            for name, channel in self.scaling.items()
+        }
         history = feature_names(self.channels)
         extra = {name: quoted(name) for name in means if name not in zscores and name not in history}
 
@@ -92,7 +99,10 @@ class FeatureCatalog:
             used = [f"coalesce({value}, {double(means[name])})" for name, value in values.items() if name in means]
             return f"array({', '.join(used)})"
 
-        parts = [filled(zscores), _fill_array("history", [means.get(name) for name in history]), filled(extra)]
+        places = {name: place for place, name in enumerate(feature_names(packed))}
+        wanted = [name for name in history if name in means]
+        picked = _fill_array("history", [places.get(name, -1) for name in wanted], [means[name] for name in wanted])
+        parts = [filled(zscores), picked, filled(extra)]
         return table.selectExpr(*map(quoted, keep), f"concat({', '.join(parts)}) AS features")
 
     def unpack(self) -> list[str]:
@@ -117,9 +127,9 @@ class FeatureCatalog:
         return cls(load_statistics(folder), [Feature(**feature) for feature in features])
 
 
-def _fill_array(values: str, means: Sequence[float | None]) -> str:
-    """The array ``values`` with nulls replaced by ``means``, and without the places that have no mean."""
-    places = ", ".join(str(place) for place, mean in enumerate(means) if mean is not None)
+def _fill_array(values: str, places: Sequence[int], means: Sequence[float]) -> str:
+    """The elements of the array ``values`` at ``places``, with ``means`` for those that are null or absent."""
+    wanted = f"array({', '.join(map(str, places))})"
     # Naming the array twice keeps the optimizer from moving its formulas into the interpreted loop.
-    filled = f"transform(array({places}), place -> coalesce({values}[place], {doubles(means)}[place]))"
+    filled = f"zip_with({wanted}, {doubles(means)}, (place, mean) -> coalesce(get({values}, place), mean))"
     return f"if(size({values}) > 0, {filled}, array())"

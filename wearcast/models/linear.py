@@ -6,6 +6,7 @@ fit, and it fits one model at a time. So Spark sums a Gram matrix here, for any
 once, and a rank-aware solve finishes each fit.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
@@ -28,6 +29,8 @@ from wearcast.sources.storage import Location, checkpoint
 cloudpickle.register_pickle_by_value(least_squares)
 
 _FILE = "coefficients.json"
+# A task that meets very many groups hands on its sums whenever they exceed this many numbers.
+_MAX_HELD_CELLS = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -70,22 +73,33 @@ class Linear:
 def gram_matrices(rows: DataFrame, keys: Sequence[str], origin: np.ndarray | float = 0.0) -> DataFrame:
     """Per group, ``gram``: the flattened sum of ``v v'`` with ``v = (1, point - origin)``.
 
-    ``point`` is an array column without nulls. Each batch of rows is multiplied out where it lies,
+    ``point`` is an array column without nulls. Each task sums the products of its own rows,
     and Spark adds up the cells, so a large group is shared by all the tasks that hold its rows.
     """
     keys = list(keys)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(float)
+
+        def emptied(key_schema: pa.Schema) -> pa.RecordBatch:
+            groups = [pa.array([group[place] for group in sums], kind) for place, kind in enumerate(key_schema.types)]
+            grams = pa.array([sums.pop(group).ravel() for group in list(sums)])
+            return pa.record_batch([*groups, grams], [*keys, "gram"])
+
         for batch in batches:
             points = batch["point"].flatten().to_numpy().reshape(batch.num_rows, -1)
             vectors = np.column_stack([np.ones(batch.num_rows), points - origin])
-            groups, parts = {}, [vectors]
+            parts = {(): vectors}
             if keys:
                 numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(batch.num_rows)])
-                groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])
-                parts = [vectors[members.values.to_numpy()] for members in groups["_row_list"]]
-            grams = pa.array([(part.T @ part).ravel() for part in parts])
-            yield from pa.table({**{key: groups[key] for key in keys}, "gram": grams}).to_batches()
+                groups = numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")]).to_pylist()
+                parts = {tuple(group[key] for key in keys): vectors[group["_row_list"]] for group in groups}
+            for group, part in parts.items():
+                sums[group] += part.T @ part
+            if len(sums) * vectors.shape[1] ** 2 > _MAX_HELD_CELLS:
+                yield emptied(batch.select(keys).schema)
+        if sums:
+            yield emptied(batch.select(keys).schema)
 
     schema = rows.select(*keys).schema.add("gram", ArrayType(DoubleType()))
     return (

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,11 +19,7 @@ from wearcast.session import run_together, small_frame
 Estimator = Linear | Forest | Boosted
 
 # In order of preference: of equally accurate models, the first wins.
-ESTIMATORS: Mapping[str, Estimator] = {
-    "linear": Linear(),
-    "forest": Forest(core_share=5 / 8),
-    "boosted": Boosted(core_share=3 / 8),
-}
+ESTIMATORS: Mapping[str, Estimator] = {"linear": Linear(), "forest": Forest(), "boosted": Boosted()}
 
 
 class Score(NamedTuple):
@@ -35,11 +32,12 @@ class Score(NamedTuple):
 
 @dataclass(frozen=True)
 class Comparison:
-    """Models fitted on the train side of ``data``, with their scores on its holdout."""
+    """Models fitted on the train side of ``data``, with their scores on its holdout. ``n_rows`` counts both sides."""
 
     data: TrainingSet
     models: Mapping[str, Model]
     scores: Mapping[str, Score]
+    n_rows: int = 0
 
     @property
     def best_name(self) -> str:
@@ -48,15 +46,15 @@ class Comparison:
         return min(errors, key=errors.get)
 
     def publish(self, store: ModelStore) -> None:
-        """Save all models with their catalog, and the winner also as the best one."""
-        store.publish(self.data.catalog, self.models, self.best_name)
+        """Save all models with their catalog. The winner becomes the best one, unless it had no rival."""
+        store.publish(self.data.catalog, self.models, self.best_name, promote=len(self.models) > 1)
 
     def to_frame(self) -> DataFrame:
         """One row per model."""
         catalog, best = self.data.catalog, self.best_name
         return small_frame(
             self.data.rows.sparkSession,
-            [(name, catalog.n_rows, len(catalog.used), *score, name == best) for name, score in self.scores.items()],
+            [(name, self.n_rows, len(catalog.used), *score, name == best) for name, score in self.scores.items()],
             "model_name string, n_rows bigint, n_features int, n_holdout bigint, "
             "rmse double, r2 double, is_best boolean",
         )
@@ -64,14 +62,21 @@ class Comparison:
 
 def compare_models(data: TrainingSet, estimators: Mapping[str, Estimator] = ESTIMATORS) -> Comparison:
     """Fit each estimator on the train side and score it on the holdout."""
-    models = fit_models(data, estimators)
-    return Comparison(data, models, score_models(data.holdout, models))
+    with _shared(data, estimators) as shared:
+        models = fit_models(shared, estimators)
+        return Comparison(data, models, score_models(shared.holdout, models), shared.rows.count())
 
 
 def fit_models(data: TrainingSet, estimators: Mapping[str, Estimator]) -> dict[str, Model]:
     """Fit the estimators side by side, so that one fills the cores that another leaves idle."""
-    fits = [partial(estimator.fit, data) for estimator in estimators.values()]
-    return dict(zip(estimators, run_together(data.rows.sparkSession, fits), strict=True))
+    with _shared(data, estimators) as shared:
+        fits = [partial(estimator.fit, shared) for estimator in estimators.values()]
+        return dict(zip(estimators, run_together(data.rows.sparkSession, fits), strict=True))
+
+
+def _shared(data: TrainingSet, estimators: Mapping[str, Estimator]) -> AbstractContextManager[TrainingSet]:
+    """One laid-out copy for all estimators. A linear fit alone reads its rows once, in any order, and needs none."""
+    return nullcontext(data) if all(isinstance(each, Linear) for each in estimators.values()) else data.laid_out()
 
 
 def predict_with_each(design: DataFrame, models: Mapping[str, Model]) -> DataFrame:

@@ -1,12 +1,12 @@
 """Saved models.
 
-A model folder holds numbered releases. Each has a feature catalog, models by name, and one of them
-again as ``best``. Readers take the newest complete release, so models and catalog are replaced
-together, and a run that stops halfway leaves the previous release in use.
+A model folder holds numbered releases. Each has a feature catalog, models by name, and possibly one
+of them again as ``best``. A name means the model in the newest complete release that holds it, with
+that release's catalog. So saving one model hides no other, and a run that stops halfway changes nothing.
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -31,14 +31,19 @@ class Release:
     folder: Location
     catalog: FeatureCatalog
     types: Mapping[str, str]
-    best_name: str
+    best_name: str | None
+
+    @classmethod
+    def load(cls, folder: Location) -> "Release":
+        return cls(folder, FeatureCatalog.load(folder), **(folder / _MANIFEST).read_json("model list"))
 
     def resolve(self, name: str | None = None) -> str:
         """The own name of the model called ``name``; by default, of the best one."""
         name = (name or BEST).lower()
-        if name != BEST and name not in self.types:
+        own_name = self.best_name if name == BEST else name
+        if own_name not in self.types:
             raise FileNotFoundError(f"Missing model '{name}': {self.folder} holds {', '.join(self.types)}")
-        return self.best_name if name == BEST else name
+        return own_name
 
     def model(self, name: str | None = None) -> Model:
         """Load the model called ``name``; by default, the best one."""
@@ -55,32 +60,50 @@ class ModelStore:
 
     folder: Location
 
-    def publish(self, catalog: FeatureCatalog, models: Mapping[str, Model], best_name: str) -> None:
-        """Save ``models`` under their lower-case names as the release that readers get from now on."""
+    def publish(
+        self, catalog: FeatureCatalog, models: Mapping[str, Model], best_name: str, promote: bool = True
+    ) -> None:
+        """Save ``models`` under their lower-case names, and ``best_name`` also as the best one.
+
+        Without ``promote``, a best model that is already there stays.
+        """
         named = {name.lower(): model for name, model in models.items()}
-        best = best_name.lower()
+        best = best_name.lower() if promote or not self.has_release() else None
         folder = self._release_folder(max(self._numbers(), default=0) + 1)
         catalog.save(folder)
-        saves = [partial(model.save, folder / name) for name, model in {**named, BEST: named[best]}.items()]
-        run_together(folder.spark, saves)
+        copies = {**named, BEST: named[best]} if best else named
+        run_together(folder.spark, [partial(model.save, folder / name) for name, model in copies.items()])
         types = {name: type(model).__name__ for name, model in named.items()}
         (folder / _MANIFEST).write_json({"types": types, "best_name": best})
         folder.mark_complete()
 
     def has_release(self) -> bool:
         """Whether any release has been saved in full."""
-        return self._newest_complete() is not None
+        return any(self._manifests())
+
+    def names(self) -> list[str]:
+        """The own names of all models that can be loaded, in the order in which they were first saved."""
+        oldest_first = reversed(list(self._manifests()))
+        return list(dict.fromkeys(name for _, manifest in oldest_first for name in manifest["types"]))
 
-    def load(self) -> Release:
-        """The newest complete release. Raises ``FileNotFoundError`` naming whatever is missing."""
-        folder = self._newest_complete()
-        if folder is None:
+    def load(self, name: str | None = None) -> Release:
+        """The newest release with the model ``name``, by default the best one.
+
+        Raises ``FileNotFoundError`` naming whatever is missing.
+        """
+        name = (name or BEST).lower()
+        for folder, manifest in self._manifests():
+            if manifest["best_name"] if name == BEST else name in manifest["types"]:
+                return Release.load(folder)
+        if not self.has_release():
             raise FileNotFoundError(f"Missing saved models: nothing has been trained into {self.folder}")
-        return Release(folder, FeatureCatalog.load(folder), **(folder / _MANIFEST).read_json("model list"))
+        raise FileNotFoundError(f"Missing model '{name}': {self.folder} holds {', '.join(self.names())}")
 
-    def _newest_complete(self) -> Location | None:
-        folders = map(self._release_folder, sorted(self._numbers(), reverse=True))
-        return next((folder for folder in folders if folder.is_complete()), None)
+    def _manifests(self) -> Iterator[tuple[Location, dict]]:
+        """The complete releases with their lists of models, newest first."""
+        for folder in map(self._release_folder, sorted(self._numbers(), reverse=True)):
+            if folder.is_complete():
+                yield folder, (folder / _MANIFEST).read_json("model list")
 
     def _numbers(self) -> list[int]:
         return [int(match[1]) for match in map(_RELEASE.fullmatch, self.folder.names()) if match]

@@ -1,8 +1,9 @@
 """Labelled, filled model inputs, split into a train side and a holdout."""
 
+import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,13 @@ from wearcast.operators.readings import Readings
 from wearcast.operators.splits import IS_HOLDOUT, IS_TRAIN, split_by_row, split_by_unit
 from wearcast.session import cached
 
+SPLITS = ("row", "unit")
+
+# The layout of a training set follows from its size alone, never from the cluster's.
+_MIN_TASK_ROWS = 1_000
+_MAX_TASK_ROWS = 250_000
+_USUAL_TASKS = 6
+
 
 class NothingToTrainOn(ValueError):
     """Raised when the train side holds no usable reading."""
@@ -29,6 +37,7 @@ class TrainingSet:
     rows: DataFrame
     key: tuple[str, ...]
     catalog: FeatureCatalog
+    is_laid_out: bool = False
 
     @classmethod
     def of(cls, table: DataFrame, unit: Sequence[str], catalog: FeatureCatalog) -> "TrainingSet":
@@ -41,10 +50,29 @@ class TrainingSet:
         return cls(catalog.design(table, [*key, "side", "rul"]), key, catalog)
 
     @classmethod
-    def holding_out_units(cls, table: DataFrame, readings: Readings, side: Column) -> "TrainingSet":
+    def holding_out_units(
+        cls, table: DataFrame, readings: Readings, side: Column, extra: Sequence[str] = ()
+    ) -> "TrainingSet":
         """Split by ``side``, and take scaling and fill means from the train side alone."""
         sided = table.select("*", side)
-        return cls.of(sided, readings.unit, FeatureCatalog.fit(sided.where(IS_TRAIN), readings.channels))
+        return cls.of(sided, readings.unit, FeatureCatalog.fit(sided.where(IS_TRAIN), readings.channels, extra))
+
+    @contextmanager
+    def laid_out(self) -> Iterator["TrainingSet"]:
+        """The same rows filled once, arranged by key and cached within the block, for all models to share.
+
+        MLlib samples per partition, so this layout is what makes the same readings give the same trees anywhere.
+        """
+        if self.is_laid_out:
+            yield self
+            return
+        n_rows, (*unit, cycle) = self.catalog.n_rows, self.key
+        n_tasks = math.ceil(max(min(n_rows / _MIN_TASK_ROWS, _USUAL_TASKS), n_rows / _MAX_TASK_ROWS))
+        # Neighbouring cycles reach the same tree nodes, so keeping short runs together saves cache misses.
+        arranged = self.rows.repartition(n_tasks, *unit, F.shiftright(cycle, 4)).sortWithinPartitions(*self.key)
+        with cached(arranged) as rows:
+            rows.count()
+            yield replace(self, rows=rows, is_laid_out=True)
 
     @property
     def train(self) -> DataFrame:
@@ -61,17 +89,24 @@ def labelled_features(readings: Readings) -> DataFrame:
 
 
 @contextmanager
-def training_set(readings: Readings, split: Literal["row", "unit"] | None = "row") -> Iterator[TrainingSet]:
+def training_set(
+    readings: Readings, split: Literal["row", "unit"] | Column | None = "row", include_cycle_norm: bool = False
+) -> Iterator[TrainingSet]:
     """Prepare run-to-failure readings for training, and keep their features cached within the block.
 
-    ``split`` says what a fifth is held out of. Holding out rows measures how well a model fills in
-    known units; holding out units measures it on machines it has never seen, so these don't
-    influence scaling and fill means either. Features always see a unit's whole history.
+    ``split`` says what a fifth is held out of, or is the column ``side`` itself. Holding out rows measures
+    how well a model fills in known units; holding out units measures it on machines it has never seen, so
+    these don't influence scaling and fill means either. Features always see a unit's whole history.
+    ``include_cycle_norm`` adds the share of life used to the inputs, although it gives the label away.
     """
+    if isinstance(split, str) and split not in SPLITS:
+        raise ValueError(f"Unknown split '{split}'; choose one of {', '.join(SPLITS)}")
+    extra = ["cycle_norm"] if include_cycle_norm else []
     with cached(labelled_features(readings)) as table:
-        if split == "unit":
+        if isinstance(split, str) and split == "unit":
             side = split_by_unit(readings.keyed(), readings.unit, min_units=2)
-            yield TrainingSet.holding_out_units(table, readings, side)
+            yield TrainingSet.holding_out_units(table, readings, side, extra)
         else:
-            sided = table.select("*", split_by_row([*readings.unit, "cycle"])) if split else table
-            yield TrainingSet.of(sided, readings.unit, FeatureCatalog.fit(table, readings.channels))
+            side = split_by_row([*readings.unit, "cycle"]) if isinstance(split, str) else split
+            sided = table if side is None else table.select("*", side)
+            yield TrainingSet.of(sided, readings.unit, FeatureCatalog.fit(table, readings.channels, extra))

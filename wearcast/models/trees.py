@@ -1,8 +1,4 @@
-"""Random forests and gradient-boosted trees, grown by MLlib.
-
-An estimator's ``core_share`` is the part of the cluster's cores that it occupies while the data is
-small enough to leave a choice. Fits that run side by side use it to stay out of each other's way.
-"""
+"""Random forests and gradient-boosted trees, grown by MLlib."""
 
 import math
 from dataclasses import dataclass
@@ -21,11 +17,12 @@ from pyspark.sql import functions as F
 
 from wearcast.models.training_set import NothingToTrainOn, TrainingSet
 from wearcast.operators.splits import SEED
-from wearcast.session import cached, heap_per_core
+from wearcast.session import heap_per_core
 from wearcast.sources.storage import Location, shared_folder
 
+FOREST_DEPTH = 8
+
 _COLUMNS = {"featuresCol": "_vector", "labelCol": "rul", "predictionCol": "_estimate"}
-_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -75,22 +72,19 @@ class Forest:
     """Regression trees on bootstrap samples, with every feature eligible at each split.
 
     Distributed trees can't grow without limit: each level doubles the histograms that tasks
-    exchange. Without ``max_depth``, a tree gets about as many leaves as the square root of the
-    number of readings, within depths 4 to 12.
+    exchange. ``tune_forest_depth`` shows what another depth would gain.
     """
 
     n_trees: int = 100
-    max_depth: int | None = None
+    max_depth: int = FOREST_DEPTH
     seed: int = SEED
-    core_share: float = 1.0
 
     def fit(self, data: TrainingSet) -> ForestModel:
         """Fit on the train side of ``data``."""
-        depth = self.max_depth or min(max(int(math.log(data.catalog.n_rows, 4)), 4), 12)
         estimator = RandomForestRegressor(
-            numTrees=self.n_trees, maxDepth=depth, featureSubsetStrategy="all", seed=self.seed, **_COLUMNS
+            numTrees=self.n_trees, maxDepth=self.max_depth, featureSubsetStrategy="all", seed=self.seed, **_COLUMNS
         )
-        return ForestModel(_grow(estimator, data, self.core_share))
+        return ForestModel(_grow(estimator, data))
 
 
 @dataclass(frozen=True)
@@ -104,7 +98,6 @@ class Boosted:
     max_depth: int = 6
     learning_rate: float = 0.3
     seed: int = SEED
-    core_share: float = 1.0
 
     def fit(self, data: TrainingSet) -> BoostedModel:
         """Fit on the train side of ``data``."""
@@ -117,24 +110,16 @@ class Boosted:
             seed=self.seed,
             **_COLUMNS,
         )
-        return BoostedModel(_grow(estimator, data, self.core_share))
+        return BoostedModel(_grow(estimator, data))
 
 
-def _grow(estimator: Estimator, data: TrainingSet, core_share: float) -> Model:
-    """Fit on the train side, laid out by key so that the same readings always give the same trees.
-
-    Every partition builds histograms for all open nodes, so there are no more of them than it takes
-    to use the cores and keep each one small.
-    """
+def _grow(estimator: Estimator, data: TrainingSet) -> Model:
     spark = data.rows.sparkSession
     # Boosting cuts its lineage in the checkpoint folder, which this call registers with the session.
     shared_folder(spark)
-    n_tasks = math.ceil(max(spark.sparkContext.defaultParallelism * core_share, data.catalog.n_rows / _ROWS_PER_TASK))
-    # Neighbouring cycles reach the same tree nodes, so keeping short runs together saves cache misses.
-    *unit, cycle = data.key
-    arranged = data.train.repartition(n_tasks, *unit, F.shiftright(cycle, 4)).sortWithinPartitions(*data.key)
-    with cached(_examples(arranged)) as examples:
-        if not examples.count():
+    with data.laid_out() as arranged:
+        examples = _examples(arranged.train)
+        if examples.isEmpty():
             raise NothingToTrainOn
         budget = _histogram_megabytes(spark, estimator.getMaxDepth(), len(data.catalog.used))
         return estimator.fit(examples, {estimator.maxMemoryInMB: budget})

@@ -1,20 +1,20 @@
 """Jobs that measure prediction files against truth files and explain what they find."""
 
-from contextlib import suppress
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wearcast.functions.metrics import residual
-from wearcast.models.scoring import top_features
+from wearcast.models.scoring import TOP_FEATURES, top_features
 from wearcast.models.training_set import NothingToTrainOn
 from wearcast.models.trees import Forest
 from wearcast.operators.evaluation import accuracy, histogram, last_cycle_pairs, residual_summary
 from wearcast.operators.groups import number_within
 from wearcast.plans.model_steps import saved_or_trained
 from wearcast.schema import CHANNELS
-from wearcast.session import run_together
+from wearcast.session import run_together, small_frame
 from wearcast.sources.lines import PREDICTIONS, TRAIN, TRUTH, read_lines
 from wearcast.sources.outputs import Outputs
 from wearcast.sources.prediction_files import PredictionFiles
@@ -24,7 +24,11 @@ from wearcast.sources.truth_files import parse_truth, truth_values
 
 
 def evaluate_prediction_files(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, predictions_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    predictions_dir: str | None = None,
+    dataset: str | None = None,
 ) -> DataFrame:
     """Give each dataset's RMSE and R-squared at the last cycle of the units that have estimate and truth.
 
@@ -32,7 +36,7 @@ def evaluate_prediction_files(
     evaluated units to ``actual_vs_predicted``, and what was unusable to ``rejected_files`` and
     ``rejected_lines``. A prediction file's own ``RUL`` column is never taken for the truth.
     """
-    files, truth = _parse_both(spark, data_dir, predictions_dir)
+    files, truth = _parse_both(spark, data_dir, predictions_dir, dataset)
     outputs = Outputs.of(spark, output_dir, "evaluate_prediction_files")
     pairs, _, _ = run_together(
         spark,
@@ -67,35 +71,43 @@ def diagnose_predictions(
     output_dir: str | None = None,
     model_dir: str | None = None,
     predictions_dir: str | None = None,
+    dataset: str | None = None,
 ) -> DataFrame:
     """Explain poor predictions in one report, with a ``figure`` per ``section`` and ``item``.
 
     ``residual``, ``histogram`` and ``metric`` describe the errors over all datasets; ``missing``
     counts the gaps in the training files; ``range`` compares training labels with the truth.
     Writes the evaluated units to ``actual_vs_predicted``, and the features that the forest in
-    ``model_dir`` relies on to ``top_features``. Without ``model_dir`` a forest is first trained,
-    if the training files hold any reading.
+    ``model_dir`` relies on to ``top_features``. Without ``model_dir`` a forest is first trained;
+    if the training files hold no reading, that table is empty and a warning says why.
     """
-    train_lines = read_lines(spark, data_dir, TRAIN)
-    files, truth = _parse_both(spark, data_dir, predictions_dir)
+    train_lines = read_lines(spark, data_dir, TRAIN, dataset)
+    files, truth = _parse_both(spark, data_dir, predictions_dir, dataset)
     outputs = Outputs.of(spark, output_dir, "diagnose_predictions")
     pairs = outputs.table("actual_vs_predicted", _evaluated_units(files, truth))
-    with suppress(NothingToTrainOn):
-        release = saved_or_trained(outputs, model_dir, lambda: parse_lines(train_lines), {"forest": Forest()})
-        outputs.table("top_features", top_features(release))
+    outputs.table("top_features", _forest_features(outputs, model_dir, train_lines))
     sections = [
         *_error_sections(pairs),
         _missing_section(train_lines),
-        *_range_sections(train_lines, read_lines(spark, data_dir, TRUTH)),
+        *_range_sections(train_lines, read_lines(spark, data_dir, TRUTH, dataset)),
     ]
     return reduce(DataFrame.unionByName, sections)
 
 
+def _forest_features(outputs: Outputs, model_dir: str | None, train_lines: DataFrame) -> DataFrame:
+    try:
+        store = saved_or_trained(outputs, model_dir, lambda: parse_lines(train_lines), {"forest": Forest()})
+    except NothingToTrainOn as reason:
+        logging.getLogger(__name__).warning("%s, so there is no forest and top_features is empty", reason)
+        return small_frame(outputs.folder.spark, [], TOP_FEATURES)
+    return top_features(store.load("forest"))
+
+
 def _parse_both(
-    spark: SparkSession, data_dir: str, predictions_dir: str | None = None
+    spark: SparkSession, data_dir: str, predictions_dir: str | None = None, dataset: str | None = None
 ) -> tuple[PredictionFiles, DataFrame]:
-    predictions = read_lines(spark, predictions_dir or data_dir, PREDICTIONS)
-    truth = read_lines(spark, data_dir, TRUTH)
+    predictions = read_lines(spark, predictions_dir or data_dir, PREDICTIONS, dataset)
+    truth = read_lines(spark, data_dir, TRUTH, dataset)
     return tuple(run_together(spark, [lambda: PredictionFiles.parse(predictions), lambda: parse_truth(truth)]))
 
 

@@ -2,13 +2,17 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wearcast.models.selection import Estimator, compare_models
-from wearcast.models.store import ModelStore, Release
+from wearcast.models.store import ModelStore
 from wearcast.models.training_set import training_set
 from wearcast.operators.readings import Readings
+from wearcast.schema import CHANNELS
+from wearcast.sources.lines import TRAIN
 from wearcast.sources.outputs import Outputs
+from wearcast.sources.prediction_files import ESTIMATE_HEADER
+from wearcast.sources.reading_files import read_reading_files
 from wearcast.sources.storage import Location
 
 
@@ -17,11 +21,19 @@ def model_store(outputs: Outputs, model_dir: str | None) -> ModelStore:
     return ModelStore(Location(outputs.folder.spark, model_dir) if model_dir else outputs.folder / "models")
 
 
+def training_files(spark: SparkSession, data_dir: str, dataset: str | None, any_width: bool) -> Readings:
+    """The readings of the training files: the usual channels or, with ``any_width``, all that have a value."""
+    return read_reading_files(spark, data_dir, TRAIN, None if any_width else CHANNELS, dataset)
+
+
 def train_and_save(
-    readings: Readings, outputs: Outputs, model_dir: str | None, estimators: Mapping[str, Estimator]
+    readings: Readings, outputs: Outputs, model_dir: str | None, estimators: Mapping[str, Estimator], **preparation
 ) -> DataFrame:
-    """Fit, compare and save ``estimators`` on run-to-failure readings; return their holdout accuracy."""
-    with training_set(readings) as data:
+    """Fit, compare and save ``estimators`` on run-to-failure readings; return their holdout accuracy.
+
+    ``preparation`` holds options of :func:`training_set`.
+    """
+    with training_set(readings, **preparation) as data:
         comparison = compare_models(data, estimators)
     comparison.publish(model_store(outputs, model_dir))
     return outputs.table("holdout_accuracy", comparison.to_frame())
@@ -32,11 +44,18 @@ def saved_or_trained(
     model_dir: str | None,
     training_readings: Callable[[], Readings],
     estimators: Mapping[str, Estimator],
-) -> Release:
-    """Load the models in ``model_dir``, which must be there. Without that folder, train and save some first."""
+) -> ModelStore:
+    """The models in ``model_dir``. Without that folder, train and save some first."""
     if not model_dir:
         train_and_save(training_readings(), outputs, None, estimators)
-    return model_store(outputs, model_dir).load()
+    return model_store(outputs, model_dir)
+
+
+def write_predictions(scored: DataFrame, outputs: Outputs) -> Location:
+    """Write keys, features and estimates as CSV per dataset to ``predictions``, where the evaluation can read them."""
+    # Rebalancing gives a small dataset one file and a huge one several.
+    arranged = scored.hint("rebalance", "dataset").sortWithinPartitions("dataset", "unit_id", "cycle")
+    return outputs.csv("predictions", arranged.withColumnRenamed("predicted_rul", ESTIMATE_HEADER), ["dataset"])
 
 
 def fit_and_estimate(
