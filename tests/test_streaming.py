@@ -11,7 +11,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_same_rows, run_sql, write_raw_files
+from tests.helpers import arrow_table, assert_same_rows, copy_tables, prediction, reading, run_sql, write_raw_files
+from wearcast.models.linear import LinearModel
 from wearcast.models.scoring import predict_life
 from wearcast.models.store import ModelStore
 from wearcast.operators.features import last_cycle_features
@@ -65,6 +66,19 @@ def stop_after_storing(monkeypatch, table: str) -> None:
     monkeypatch.setattr(Location, "mark_complete", mark_and_stop)
 
 
+def watch_reads(monkeypatch, table: str) -> set[str]:
+    """The bucket folders of ``table`` that are read from now on."""
+    unmerged, folders = MergedTable.unmerged, set()
+
+    def watched(self, buckets=None):
+        rows = unmerged(self, buckets)
+        folders.update(Path(file).parent.name for file in rows.inputFiles() if f"/{table}/" in file)
+        return rows
+
+    monkeypatch.setattr(MergedTable, "unmerged", watched)
+    return folders
+
+
 @pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
 def test_a_stream_goes_on_after_a_stop(spark, awkward_data, tmp_path, monkeypatch, job):
     table, sql, stop_at = STREAMS[job]
@@ -127,6 +141,53 @@ def test_streamed_estimates_equal_batch_estimates_without_retraining(spark, tiny
     assert_same_rows(streamed, batch.drop("features"))
 
 
+def test_only_late_readings_make_a_batch_read_stored_ones(spark, tmp_path, monkeypatch):
+    history = [reading(9 * unit + cycle, unit, cycle, c2=1.0 * cycle) for unit in range(20) for cycle in range(1, 8)]
+    live, read = LiveFeatures(Location(spark, str(tmp_path))), watch_reads(monkeypatch, "current_readings")
+
+    def update(batch_id, rows):
+        features = live.update(spark.createDataFrame(arrow_table("service_readings", rows)), batch_id)
+        return features.select("unit_id", "n_readings", "c2_cumsum", "c2_cummax", "c2_roll_mean")
+
+    update(0, history)
+    assert update(1, [reading(500, 3, 8, c2=13.0)]).collect() == [(3, 8, 41.0, 13.0, 7.0)]
+    assert not read
+    assert update(2, [reading(501, 3, 8, c2=3.0)]).collect() == [(3, 8, 31.0, 7.0, 5.0)]
+    assert len(read) == 1
+
+
+def test_a_new_prediction_rereads_only_its_own_bucket_of_errors(spark, small_data, tmp_path, monkeypatch):
+    landing = Landing(small_data, "prediction_log", tmp_path / "data", 1)
+    landing.deliver(1)
+    jobs.stream_model_accuracy(spark, landing.path, str(tmp_path))
+    scored = "SELECT model_name, unit_id FROM prediction_log JOIN unit_outcomes USING (unit_id) WHERE true_rul > 0"
+    newer = prediction(10**6, cycle=10**6, predicted_rul=900.0, **run_sql(small_data, scored).to_pylist()[0])
+    pq.write_table(arrow_table("prediction_log", [newer]), tmp_path / "data/prediction_log.parquet/newer.parquet")
+    read = watch_reads(monkeypatch, "errors")
+    board = jobs.stream_model_accuracy(spark, landing.path, str(tmp_path))
+    assert_same_rows(board, run_sql(landing.path, jobs_sql.LIVE_LEADERBOARD))
+    assert len(read) == 1
+
+
+def test_a_restarted_stream_keeps_to_its_first_model(spark, tiny_data, trained, tmp_path):
+    store, first = ModelStore(Location(spark, str(tmp_path / "models"))), ModelStore(Location(spark, trained[0])).load()
+    landing = Landing(tiny_data, "service_readings", tmp_path / "data", 2)
+    for model in (first.model("linear"), LinearModel(0.0, [0.0] * len(first.catalog.used))):
+        store.publish(first.catalog, {"linear": model}, "linear")
+        landing.deliver(1)
+        streamed = jobs.stream_score_units(spark, landing.path, str(tmp_path / "out"), store.folder.path)
+    batch = predict_life(service_readings(spark, tiny_data), first, "linear", last_cycle_only=True)
+    assert_same_rows(streamed, batch.drop("features"))
+
+
+def test_a_small_delivery_writes_only_its_own_rows(spark, small_data, tmp_path):
+    few = "FROM service_readings WHERE unit_id + cycle IS NOT NULL ORDER BY reading_id LIMIT 5"
+    exports.upsert_current_readings(spark, small_data, str(tmp_path))
+    stored = set(tmp_path.glob("current_readings/*"))
+    exports.upsert_current_readings(spark, copy_tables(small_data, tmp_path / "in", service_readings=few), str(tmp_path))
+    assert 0 < sum(pq.read_table(part).num_rows for part in set(tmp_path.glob("current_readings/*")) - stored) <= 5
+
+
 def test_streamed_scoring_names_a_missing_model(spark, tiny_data, tmp_path):
     with pytest.raises(FileNotFoundError, match="saved models"):
         jobs.stream_score_units(spark, tiny_data, model_dir=str(tmp_path))

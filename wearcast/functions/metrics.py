@@ -26,8 +26,13 @@ def r2(actual: str = "true_rul", predicted: str = "predicted_rul") -> Column:
     It is null below two rows. For constant actual values it is 1 without any error, else 0.
     """
     error = mean_squared_error(actual, predicted)
+    return explained_share(F.count(actual), error, F.var_pop(actual), F.min(actual) == F.max(actual))
+
+
+def explained_share(count: Column, error: Column, variance: Column, is_constant: Column) -> Column:
+    """:func:`r2` from the number of rows, their mean squared ``error`` and the actual values' ``variance``."""
     return (
-        F.when(F.count(actual) < 2, F.lit(None))
-        .when(F.min(actual) == F.max(actual), (error == 0).cast("double"))
-        .otherwise(1 - F.try_divide(error, F.var_pop(actual)))
+        F.when(count < 2, F.lit(None))
+        .when(is_constant, (error == 0).cast("double"))
+        .otherwise(1 - F.try_divide(error, variance))
     )

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wearcast.functions.metrics import r2, residual, rmse
+from wearcast.functions.metrics import explained_share, mean_squared_error, r2, residual, rmse
 from wearcast.functions.numbers import is_finite
 from wearcast.operators.groups import Aggregate, OrderedGroups
 from wearcast.operators.joins import attach
@@ -58,12 +58,36 @@ def accuracy(
     return pairs.groupBy(*keys).agg(F.count("*").alias(count), rmse(actual).alias("rmse"), r2(actual).alias("r2"))
 
 
+def partial_accuracy(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the figures that :func:`combine_accuracy` needs to judge several groups together."""
+    return pairs.groupBy(*keys).agg(
+        F.count("*").alias("n_units"),
+        mean_squared_error().alias("mean_squared_error"),
+        *(F.expr(f"{how}(true_rul) AS {how}_truth") for how in ("avg", "var_pop", "min", "max")),
+    )
+
+
+def combine_accuracy(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What :func:`accuracy` gives per group, from the :func:`partial_accuracy` of its few parts."""
+    size, centre, group = F.col("n_units"), F.col("avg_truth"), Window.partitionBy(*keys)
+    overall = F.sum(size * centre).over(group) / F.sum(size).over(group)
+    spread = parts.withColumn("spread", F.col("var_pop_truth") + (centre - overall) ** 2)
+    error, variance = (F.sum(size * F.col(name)) / F.sum(size) for name in ("mean_squared_error", "spread"))
+    explained = explained_share(F.sum(size), error, variance, F.min("min_truth") == F.max("max_truth"))
+    return spread.groupBy(*keys).agg(F.sum(size).alias("n_units"), F.sqrt(error).alias("rmse"), explained.alias("r2"))
+
+
 def leaderboard(pairs: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """The accuracy of each ``model_name``. The lowest error ``is_best``, and ties go to the first name."""
+    """The accuracy of each ``model_name``, and which one ``is_best``."""
+    return mark_best(accuracy(pairs, [*within, "model_name"]), within)
+
+
+def mark_best(scores: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Add ``is_best`` for the lowest ``rmse``. Ties go to the first ``model_name``."""
     # The window sees one row per model. Equal errors summed in different orders differ in their last
     # digits, which must not break a tie.
     ranking = Window.partitionBy(*within).orderBy(F.round("rmse", 10), "model_name")
-    return accuracy(pairs, [*within, "model_name"]).withColumn("is_best", F.row_number().over(ranking) == 1)
+    return scores.withColumn("is_best", F.row_number().over(ranking) == 1)
 
 
 def residual_summary(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -34,17 +34,20 @@ def export_sorted_readings(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def upsert_current_readings(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_batches: int = 3, compact: bool = False
 ) -> DataFrame:
     """Merge service readings into the stored table of current readings, in batches by arrival time.
 
     Returns the table as stored. Running again, or after a stop, neither loses nor doubles a row.
+    A run writes about as much as it takes in. ``compact`` also rewrites the whole table as one
+    folder, for readers that can't merge its parts.
     """
     readings = service_readings(spark, data_dir)
     table = CurrentReadings(Outputs.of(spark, output_dir, "upsert_current_readings").folder)
     for batch in _by_arrival(readings.rows, n_batches):
         table.upsert(batch)
-    table.compact()
+    if compact:
+        table.compact()
     return table.read()
 
 

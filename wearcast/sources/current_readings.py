@@ -1,5 +1,7 @@
 """The stored table of current readings, which new, late and corrected rows are merged into."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,8 +21,8 @@ class CurrentReadings:
     the batches nor delivering one twice changes the table.
     """
 
-    def __init__(self, folder: Location):
-        self._current = MergedTable(folder / "current_readings", _SCHEMA, _merge)
+    def __init__(self, folder: Location, bucket_by: str | None = None):
+        self._current = MergedTable(folder / "current_readings", _SCHEMA, _merge, bucket_by)
         self.quarantine = MergedTable(folder / "quarantine", READINGS, DataFrame.distinct)
 
     def upsert(self, delivered: DataFrame, batch_id: int | None = None) -> None:
@@ -43,9 +45,9 @@ class CurrentReadings:
         """The current readings. ``first_reading_id`` is the lowest ever delivered for a row's key."""
         return self._current.read()
 
-    def unmerged(self) -> DataFrame:
+    def unmerged(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """The stored rows, among which the highest ``reading_id`` of a unit and cycle is the current one."""
-        return self._current.unmerged()
+        return self._current.unmerged(buckets)
 
 
 def _merge(rows: DataFrame) -> DataFrame:

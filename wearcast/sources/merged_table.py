@@ -4,7 +4,7 @@ import re
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.operators.joins import attach
@@ -16,6 +16,18 @@ _PART = re.compile(r"batches-(\d+)-(\d+)-\w+")
 
 # How many parts of similar size may gather before they are rewritten as one.
 _FAN_IN = 4
+# Stored tables rely on this number, so it can't change.
+_N_BUCKETS = 32
+
+
+def bucket_of(key: str) -> Column:
+    """``bucket``: the folder in which a bucketed table keeps the rows with this key."""
+    return F.pmod(F.xxhash64(key), F.lit(_N_BUCKETS)).cast("int").alias("bucket")
+
+
+def buckets_of(rows: DataFrame, key: str) -> list[int]:
+    """The buckets that hold the keys of ``rows``."""
+    return rows.agg(F.collect_set(bucket_of(key))).first()[0]
 
 
 class _Part(NamedTuple):
@@ -32,13 +44,17 @@ class MergedTable:
     ``merge`` reduces the rows of each key to one and must be associative. Plain Parquet can't
     change rows in place, and rewriting everything for each batch would cost more as the table
     grows. So a batch is stored as a part of its own, parts of similar size are merged as they
-    gather, and reading merges the few that are left. A part counts only once it is complete.
+    gather, and reading merges the few that are left. A part counts only once it is complete. With
+    ``bucket_by``, parts are partitioned by a hash of that column, so that readers can skip other keys.
     """
 
-    def __init__(self, folder: Location, schema: str, merge: Callable[[DataFrame], DataFrame]):
+    def __init__(
+        self, folder: Location, schema: str, merge: Callable[[DataFrame], DataFrame], bucket_by: str | None = None
+    ):
         self._folder = folder
         self._schema = schema
         self._merge = merge
+        self._bucket_by = bucket_by
         self._parts = _stored_parts(folder)
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
@@ -48,7 +64,7 @@ class MergedTable:
         if batch_id < next_id:
             return
         self._parts.append(self._write(rows, batch_id, batch_id))
-        while len(self._parts) >= _FAN_IN and _span(self._parts[-_FAN_IN]) <= _span(self._parts[-1]):
+        while len(self._parts) >= _FAN_IN and _similar_in_size(self._parts[-_FAN_IN:]):
             self._rewrite_last(_FAN_IN)
 
     def compact(self) -> None:
@@ -56,23 +72,31 @@ class MergedTable:
         if len(self._parts) > 1:
             self._rewrite_last(len(self._parts))
 
-    def read(self) -> DataFrame:
-        """One row per key."""
-        return self._merge(self.unmerged()) if len(self._parts) > 1 else self.unmerged()
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """One row per key, in all ``buckets`` or the given ones."""
+        return self._merge(self.unmerged(buckets)) if len(self._parts) > 1 else self.unmerged(buckets)
 
-    def unmerged(self) -> DataFrame:
+    def unmerged(self, buckets: Sequence[int] | None = None) -> DataFrame:
         """The stored rows, up to one per key and part. Filter these to spare other keys the merge."""
-        return self._scan(self._parts)
+        return self._scan(self._parts, buckets)
 
-    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+    def _scan(self, parts: Sequence[_Part], buckets: Sequence[int] | None = None) -> DataFrame:
         spark = self._folder.spark
-        if not parts:
+        folders = [part.folder for part in parts]
+        if buckets is not None:
+            wanted = {f"bucket={bucket}" for bucket in buckets}
+            folders = [folder / name for folder in folders for name in folder.names() if name in wanted]
+        if not folders:
             return small_frame(spark, [], self._schema)
-        return spark.read.schema(self._schema).parquet(*(part.folder.path for part in parts))
+        return spark.read.schema(self._schema).parquet(*(folder.path for folder in folders), recursiveFileLookup=True)
 
     def _write(self, rows: DataFrame, first: int, last: int) -> _Part:
         folder = self._folder.new_folder(f"batches-{first:08d}-{last:08d}")
-        self._merge(rows).write.parquet(folder.path)
+        if self._bucket_by:
+            bucketed = self._merge(rows).select("*", bucket_of(self._bucket_by)).hint("rebalance", "bucket")
+            bucketed.sortWithinPartitions("bucket", self._bucket_by).write.parquet(folder.path, partitionBy="bucket")
+        else:
+            self._merge(rows).write.parquet(folder.path)
         folder.mark_complete()
         return _Part(first, last, folder)
 
@@ -87,9 +111,9 @@ class MergedTable:
 class LatestRows:
     """A keyed table in which a batch's rows replace those of earlier batches."""
 
-    def __init__(self, folder: Location, schema: str, keys: Sequence[str]):
+    def __init__(self, folder: Location, schema: str, keys: Sequence[str], bucket_by: str | None = None):
         self._merge = lambda rows: latest(rows, keys, "batch_id")
-        self._table = MergedTable(folder, f"{schema}, batch_id bigint", self._merge)
+        self._table = MergedTable(folder, f"{schema}, batch_id bigint", self._merge, bucket_by)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store ``rows``, at most one per key.
@@ -99,17 +123,19 @@ class LatestRows:
         """
         self._table.upsert(rows.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    def read(self) -> DataFrame:
-        """One row per key."""
-        return self._table.read().drop("batch_id")
+    def read(self, buckets: Sequence[int] | None = None) -> DataFrame:
+        """One row per key, in all ``buckets`` or the given ones."""
+        return self._table.read(buckets).drop("batch_id")
 
-    def matching(self, wanted: DataFrame) -> DataFrame:
+    def matching(self, wanted: DataFrame, buckets: Sequence[int] | None = None) -> DataFrame:
         """Only the rows that match a row of ``wanted``, a distinct table of some of the key columns."""
-        return self._merge(attach(self._table.unmerged(), wanted, wanted.columns)).drop("batch_id")
+        return self._merge(attach(self._table.unmerged(buckets), wanted, wanted.columns)).drop("batch_id")
 
 
-def _span(part: _Part) -> int:
-    return part.last - part.first + 1
+def _similar_in_size(parts: Sequence[_Part]) -> bool:
+    """Whether no part dwarfs the newest, so that a small batch never sets off a large rewrite."""
+    sizes = [part.folder.size() for part in parts]
+    return max(sizes) <= (_FAN_IN - 1) * sizes[-1]
 
 
 def _stored_parts(folder: Location) -> list[_Part]:

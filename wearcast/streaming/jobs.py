@@ -15,13 +15,13 @@ from wearcast.models.scoring import scoring_design
 from wearcast.models.store import ModelStore, Release
 from wearcast.models.training_set import training_set
 from wearcast.operators.channels import by_channel, name_channels
-from wearcast.operators.evaluation import join_truth, leaderboard, usable_predictions
+from wearcast.operators.evaluation import combine_accuracy, join_truth, mark_best, partial_accuracy, usable_predictions
 from wearcast.operators.ordering import latest
 from wearcast.operators.readings import Readings
 from wearcast.schema import CHANNEL_FIELDS, CHANNELS
 from wearcast.session import run_together
 from wearcast.sources.lines import TEST, stream_lines, with_line_ids
-from wearcast.sources.merged_table import LatestRows, MergedTable
+from wearcast.sources.merged_table import LatestRows, MergedTable, bucket_of, buckets_of
 from wearcast.sources.outputs import Outputs
 from wearcast.sources.reading_files import parse_lines
 from wearcast.sources.storage import Location, checkpoint
@@ -53,7 +53,7 @@ def stream_ingest_reading_files(
     )
 
     def store_batch(lines: DataFrame, batch_id: int) -> None:
-        readings = parse_lines(with_line_ids(lines))
+        readings = parse_lines(with_line_ids(lines, file_step=0))
         run_together(
             spark,
             [
@@ -103,8 +103,8 @@ def stream_score_units(
     """Keep every service unit's predicted remaining life current in ``estimates``.
 
     An estimate always equals what the model gives for the unit's whole history so far, late and
-    corrected readings included. The best model in ``model_dir`` is used; without that folder, the
-    first run fits and saves a linear one.
+    corrected readings included. The first run copies the best model in ``model_dir``, or else fits a
+    linear one, and later runs keep to it. To score with a newer model, name a new ``output_dir``.
     """
     folder = _job_folder(spark, output_dir, "stream_score_units")
     release = _scoring_models(spark, data_dir, folder, model_dir)
@@ -176,7 +176,7 @@ def stream_model_accuracy(
     """Keep the logged models' last-cycle accuracy in ``leaderboard`` as their predictions stream in.
 
     The stream's state is each model's latest prediction per unit. A newer one replaces the older
-    one's error in ``errors``, from which the leaderboard is recomputed.
+    one's error in ``errors``. Only the buckets of the changed units are summed again, into ``sums``.
     """
     folder = _job_folder(spark, output_dir, "stream_model_accuracy")
     outcomes = known_outcomes(spark, data_dir)
@@ -189,7 +189,9 @@ def stream_model_accuracy(
         folder / "errors",
         "model_name string, unit_id bigint, predicted_rul double, true_rul bigint, residual double",
         ["model_name", "unit_id"],
+        bucket_by="unit_id",
     )
+    sums = LatestRows(folder / "sums", _bucket_sums(errors, []).schema.toDDL(), ["model_name", "bucket"])
     board = LatestRows(
         folder / "leaderboard",
         "model_name string, n_units bigint, rmse double, r2 double, is_best boolean",
@@ -198,8 +200,10 @@ def stream_model_accuracy(
 
     def store_batch(changed: DataFrame, batch_id: int) -> None:
         # The checkpoint runs the stateful step in full, even if the join then needs none of its rows.
-        errors.upsert(join_truth(checkpoint(changed), outcomes), batch_id)
-        board.upsert(leaderboard(errors.read()), batch_id)
+        changed = checkpoint(changed)
+        errors.upsert(join_truth(changed, outcomes), batch_id)
+        sums.upsert(_bucket_sums(errors, buckets_of(changed, "unit_id")), batch_id)
+        board.upsert(mark_best(combine_accuracy(sums.read(), ["model_name"])), batch_id)
 
     run_stream(newest, store_batch, folder, interval)
     return board.read()
@@ -210,15 +214,23 @@ def _job_folder(spark: SparkSession, output_dir: str | None, job: str) -> Locati
 
 
 def _scoring_models(spark: SparkSession, data_dir: str, folder: Location, model_dir: str | None) -> Release:
-    if model_dir:
-        return ModelStore(Location(spark, model_dir)).load()
+    """The job's own copy of its model, so that its table never mixes the estimates of two."""
     store = ModelStore(folder / "models")
-    if not store.has_release():
+    if store.has_release():
+        return store.load()
+    if model_dir:
+        source = ModelStore(Location(spark, model_dir)).load()
+        store.publish(source.catalog, {source.best_name: source.model()}, source.best_name)
+    else:
         with training_set(failure_readings(spark, data_dir), split=None) as data:
             store.publish(data.catalog, {"linear": Linear().fit(data)}, "linear")
     return store.load()
 
 
+def _bucket_sums(errors: LatestRows, buckets: list[int]) -> DataFrame:
+    return partial_accuracy(errors.read(buckets).select("*", bucket_of("unit_id")), ["model_name", "bucket"])
+
+
 def _sorted_by_day(ids: DataFrame) -> DataFrame:
     """No id is stored twice, so merging only sorts, which lets Parquet's statistics skip other days."""
     return ids.sortWithinPartitions("received_day", "reading_id")

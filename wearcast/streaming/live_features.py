@@ -8,33 +8,54 @@ from wearcast.operators.joins import attach
 from wearcast.operators.readings import Readings
 from wearcast.schema import CHANNELS
 from wearcast.sources.current_readings import CurrentReadings
-from wearcast.sources.merged_table import LatestRows
+from wearcast.sources.merged_table import LatestRows, buckets_of
 from wearcast.sources.storage import Location, checkpoint
 
-_STRETCH = ("unit_id", "stretch")
+_STRETCH = ["unit_id", "stretch"]
 
 
 class LiveFeatures:
     """The stored state behind streamed scoring.
 
-    A correction can take back a unit's maximum, so running totals are not enough: the current
-    readings are stored, with a digest for each stretch of ``2 ** stretch_bits`` cycles. A batch
-    rebuilds only the digests of the stretches it touches, however long the histories are.
+    Every stretch of ``2 ** stretch_bits`` cycles of a unit has a digest, and readings that continue a
+    stretch are folded straight into it. A correction can take back a unit's maximum, so the current
+    readings are stored too. They are read again only for a stretch that gets a late or corrected
+    reading, and then only from that unit's bucket.
     """
 
     def __init__(self, folder: Location, stretch_bits: int = 16):
         self._folder = folder
         self._stretch = F.shiftright("cycle", stretch_bits).alias("stretch")
-        self._readings = CurrentReadings(folder)
+        self._readings = CurrentReadings(folder, bucket_by="unit_id")
         self._digests: LatestRows | None = None
 
     def update(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Take in a batch of readings; return the last-cycle features of the units that it touches."""
         self._readings.upsert(batch, batch_id)
-        touched = checkpoint(Readings(batch).keyed().select("unit_id", self._stretch).distinct())
-        stored = self._readings.unmerged().select("*", self._stretch)
-        rebuilt = history_digests(Readings(attach(stored, touched, _STRETCH), unit=_STRETCH))
-        self._digests = self._digests or LatestRows(self._folder / "digests", rebuilt.schema.toDDL(), _STRETCH)
-        self._digests.upsert(rebuilt, batch_id)
-        changed = self._digests.matching(touched.select("unit_id").distinct())
-        return digest_features(merge_digests(changed, ["unit_id"], CHANNELS), CHANNELS)
+        arrived = Readings(batch).keyed().select("*", self._stretch)
+        touched = checkpoint(arrived.groupBy(_STRETCH).agg(F.min("cycle").alias("first_cycle")))
+        units, buckets = touched.select("unit_id").distinct(), buckets_of(touched, "unit_id")
+
+        digests = _digests_of(arrived)
+        schema = digests.schema.toDDL()
+        self._digests = self._digests or LatestRows(self._folder / "digests", schema, _STRETCH, bucket_by="unit_id")
+        earlier = checkpoint(self._digests.matching(units, buckets).join(touched, _STRETCH))
+        if not earlier.isEmpty():
+            digests = self._continue(earlier, digests)
+        self._digests.upsert(digests, batch_id)
+        return digest_features(merge_digests(self._digests.matching(units, buckets), ["unit_id"], CHANNELS), CHANNELS)
+
+    def _continue(self, earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The new digests of the touched stretches. A batch repeated after a stop counts as late, not twice."""
+        late = earlier.where("first_cycle <= cycle").select(_STRETCH)
+        in_order = checkpoint(earlier.drop("first_cycle").unionByName(arrived).join(late, _STRETCH, "left_anti"))
+        folded = merge_digests(in_order, _STRETCH, CHANNELS)
+        buckets = buckets_of(late, "unit_id")
+        if not buckets:
+            return folded
+        stored = self._readings.unmerged(buckets).select("*", self._stretch)
+        return folded.unionByName(_digests_of(attach(stored, late, _STRETCH)))
+
+
+def _digests_of(rows: DataFrame) -> DataFrame:
+    return history_digests(Readings(rows, unit=tuple(_STRETCH)))
