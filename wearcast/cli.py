@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from wearcast.plans import (
+    deliveries,
     diagnostics,
     evaluation,
     experiments,
@@ -17,12 +18,26 @@ from wearcast.plans import (
     profiling,
     scoring,
     training,
+    validation,
 )
 from wearcast.session import build_session
 from wearcast.sources.outputs import Outputs
 from wearcast.streaming import jobs as streaming
 
-_MODULES = (ingest, profiling, features, training, scoring, evaluation, diagnostics, experiments, exports, streaming)
+_MODULES = (
+    ingest,
+    profiling,
+    features,
+    training,
+    scoring,
+    deliveries,
+    evaluation,
+    diagnostics,
+    experiments,
+    validation,
+    exports,
+    streaming,
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -69,9 +84,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--show", type=int, default=20, help="result rows to print (default: 20)")
         for parameter in inspect.signature(job).parameters.values():
             kind = _option_type(parameter.annotation)
-            if kind and parameter.name not in ("data_dir", "output_dir"):
+            option = "--" + parameter.name.replace("_", "-")
+            if parameter.annotation is bool:
+                command.add_argument(option, action="store_true")
+            elif kind and parameter.name not in ("data_dir", "output_dir"):
                 hint = None if parameter.default is None else f"default: {parameter.default}"
-                option = "--" + parameter.name.replace("_", "-")
                 command.add_argument(option, type=kind, default=parameter.default, help=hint)
     return parser
 
