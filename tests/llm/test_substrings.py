@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -64,12 +65,12 @@ def test_what_is_kept_has_its_own_layout_and_columns(spark):
 def test_frequent_words_and_masses_of_copies_give_even_groups(spark):
     texts = [prose(n, 50).replace(" ", " the ") if n % 3 else "spam " * 100 for n in range(600)]
     batch = pa.record_batch({"id_key": range(600), "text_key": range(600), "start": [0] * 600, "text": texts})
-    tree = SuffixTree(depth=7, edge_words=7, label_bits=32, max_suffixes=4000)
+    tree = SuffixTree(depth=7, edge_words=7, label_type=np.uint32, max_suffixes=4000)
     prepare_workers(spark)
-    n_suffixes, crowded = tree._measure_prefixes(spark.createDataFrame(pa.table(batch)))
-    dealt = tree._deal(batch, crowded, n_groups=n_suffixes // 4000 + 1).to_pandas()
-    sizes = dealt.starts.map(len).groupby(dealt.group).sum()
-    assert sizes.sum() == n_suffixes
+    n_groups, crowded = tree._measure_prefixes(spark.createDataFrame(pa.table(batch)))
+    parcels = tree._deal(batch, crowded, n_groups).to_pandas()
+    sizes = parcels.starts.map(len).groupby(parcels.task).sum() // 4
+    assert sizes.sum() == sum(len(text.split()) - 6 for text in texts)
     assert sizes.max() < 1.5 * 4000
 
 

@@ -48,8 +48,8 @@ def remove_repeats(
     prepare_workers(spark)
     edge_words = min(_EDGE_WORDS, min_words)
     n_edges = -(-min_words // edge_words)
-    shallow = SuffixTree(edge_words, edge_words, label_bits=32, max_suffixes=group_bytes // 16)
-    deep = SuffixTree(min_words, edge_words, label_bits=64, max_suffixes=group_bytes // (8 + 8 * n_edges))
+    shallow = SuffixTree(edge_words, edge_words, np.uint32, max_suffixes=group_bytes // 16)
+    deep = SuffixTree(min_words, edge_words, np.uint64, max_suffixes=group_bytes // (8 + 8 * n_edges))
 
     identity = row_identity(id_col, text_col)
     keys = [key.alias(name) for key, name in zip(identity, KEYS, strict=True)]

@@ -8,13 +8,14 @@ span several words. An edge is labelled with a hash of its words, so no text cro
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.llm.arrays import list_column, owners, ranges, run_bounds
+from wearcast.llm.arrays import binary_column, flat_values, list_column, owners, ranges, run_bounds
 from wearcast.llm.runtime import task_count
 from wearcast.llm.words import Words, scramble
 
@@ -23,21 +24,66 @@ KEYS = ["id_key", "text_key"]
 # A group holds at least this many subtrees, which evens out the groups' sizes.
 _SUBTREES_PER_GROUP = 8
 # Prefixes are sized by probing suffixes at the rate that hits a subtree of the largest size this often.
-_PROBES_PER_SUBTREE = 64
+_PROBES_PER_SUBTREE = 1024
+# A prefix with no more hits than this is never taken for crowded.
+_LEAST_PROBES = 16
 # Bounds the broadcast at 32 MB. Lighter prefixes beyond it keep their length and give a larger group.
 _MAX_CROWDED_PREFIXES = 4_000_000
 
+_PARCEL = "keys binary, counts binary, starts binary, labels binary, settled boolean, task int"
+
+
+class Suffixes(NamedTuple):
+    """For each suffix: its passage as a row of ``keys``, the number of its first word, and its edge labels.
+
+    Suffixes travel in parcels, one row for all that go from a batch to a task, which names each passage once.
+    """
+
+    keys: np.ndarray
+    passage: np.ndarray
+    starts: np.ndarray
+    labels: np.ndarray
+
+    def take(self, places: np.ndarray) -> "Suffixes":
+        return Suffixes(self.keys, self.passage[places], self.starts[places], self.labels[places])
+
+    def parcels(self, spread: np.ndarray, n_tasks: int, settled: np.ndarray | bool) -> pa.RecordBatch:
+        """Deal the suffixes to tasks by the hashes ``spread``, keeping the ``settled`` ones apart."""
+        slots = (2 * (spread % np.uint64(n_tasks)) + settled).astype(np.min_scalar_type(2 * n_tasks))
+        order = np.argsort(slots, kind="stable")
+        slots, (keys, passage, starts, labels) = slots[order], self.take(order)
+        rows, runs = run_bounds(slots), run_bounds(slots, passage)
+        runs_of_rows = np.searchsorted(runs, rows)
+        return pa.record_batch(
+            {
+                "keys": binary_column(keys[passage[runs[:-1]]].ravel(), runs_of_rows * len(KEYS)),
+                "counts": binary_column(np.diff(runs).astype(np.int32), runs_of_rows),
+                "starts": binary_column(starts.astype(np.int32), rows),
+                "labels": binary_column(labels.ravel(), rows * labels.shape[1]),
+                "settled": slots[rows[:-1]] % 2 == 1,
+                "task": (slots[rows[:-1]] // 2).astype(np.int32),
+            }
+        )
+
+    @classmethod
+    def from_parcels(cls, parcels: pa.RecordBatch, label_type: np.dtype) -> "Suffixes":
+        keys, counts, starts, labels = (
+            flat_values(column, dtype)[0]
+            for column, dtype in zip(parcels.columns, (np.int64, np.int32, np.int32, label_type), strict=False)
+        )
+        return cls(keys.reshape(-1, len(KEYS)), owners(counts), starts, labels.reshape(len(starts), -1))
+
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """The tree down to ``depth`` words, with ``edge_words`` words and a label of ``label_bits`` bits per edge.
+    """The tree down to ``depth`` words, with ``edge_words`` words and a label of ``label_type`` per edge.
 
     ``max_suffixes`` is the size that a group aims at. It decides where the work happens, never the result.
     """
 
     depth: int
     edge_words: int
-    label_bits: int
+    label_type: np.dtype
     max_suffixes: int
 
     def deep_suffixes(self, passages: DataFrame) -> DataFrame:
@@ -47,22 +93,30 @@ class SuffixTree:
         document. Returns the ``KEYS`` and the word numbers ``starts``, for each document that has any.
         """
         spark = passages.sparkSession
-        n_suffixes, crowded = self._measure_prefixes(passages)
-        n_groups = task_count(spark, n_suffixes, self.max_suffixes)
+        n_groups, crowded = self._measure_prefixes(passages)
         shared = spark.sparkContext.broadcast(crowded)
 
         def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 yield self._deal(batch, shared.value, n_groups)
 
-        label = {32: "int", 64: "long"}[self.label_bits]
-        found = "id_key long, text_key long, starts array<int>"
+        def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for deep in self._build_group(batches):
+                homes = scramble(deep.keys[:, 0].view(np.uint64))[deep.passage]
+                yield deep._replace(labels=deep.labels[:, :0]).parcels(homes, n_groups, settled=True)
+
+        def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield _by_document(Suffixes.from_parcels(batch, self.label_type))
+
         return (
-            passages.mapInArrow(deal, f"{found}, labels array<{label}>, settled boolean, group int")
-            .repartitionById(n_groups, "group")
-            .mapInArrow(self._build_group, found)
+            passages.mapInArrow(deal, _PARCEL)
+            .repartitionById(n_groups, "task")
+            .mapInArrow(build, _PARCEL)
+            .repartitionById(n_groups, "task")
+            .mapInArrow(gather, "id_key long, text_key long, starts array<int>")
             .groupBy(*KEYS)
-            .agg(F.flatten(F.collect_list("starts")).alias("starts"))
+            .agg(F.flatten(F.collect_set("starts")).alias("starts"))
         )
 
     @property
@@ -75,9 +129,8 @@ class SuffixTree:
         return ranges(words.bounds[:-1], counts), owners(counts)
 
     def _measure_prefixes(self, passages: DataFrame) -> tuple[int, np.ndarray]:
-        """The number of suffixes, and the sorted hashes of the prefixes whose subtrees would be too large."""
-        largest = max(self.max_suffixes // _SUBTREES_PER_GROUP, 1)
-        weight = max(largest // _PROBES_PER_SUBTREE, 1)
+        """The number of groups, and the sorted hashes of the prefixes whose subtrees would be too large."""
+        weight = max(self.max_suffixes // (_SUBTREES_PER_GROUP * _PROBES_PER_SUBTREE), 1)
 
         def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -96,16 +149,18 @@ class SuffixTree:
             .mapInArrow(probe, "prefix long, size long")
             .groupBy("prefix")
             .agg(F.sum("size").alias("size"))
-            .where(F.col("size") > largest)
+            .where(F.col("size") > _LEAST_PROBES * weight)
             .orderBy(F.desc("size"))
             .limit(_MAX_CROWDED_PREFIXES)
             .toArrow()
         )
         n_suffixes = sum(sizes.filter(sizes["prefix"].is_null())["size"].to_pylist())
-        return n_suffixes, np.sort(sizes["prefix"].drop_null().to_numpy().view(np.uint64))
+        n_groups = task_count(passages.sparkSession, n_suffixes, self.max_suffixes)
+        crowded = sizes["prefix"].filter(sizes["size"].to_numpy() > n_suffixes / n_groups / _SUBTREES_PER_GROUP)
+        return n_groups, np.sort(crowded.drop_null().to_numpy().view(np.uint64))
 
     def _deal(self, batch: pa.RecordBatch, crowded: np.ndarray, n_groups: int) -> pa.RecordBatch:
-        """The suffixes of a batch with their edge labels, in one row per passage and group."""
+        """The suffixes of a batch with their edge labels, in parcels for their groups."""
         words = Words(batch["text"])
         suffixes, passage = self._suffixes(words)
         prefixes, growing = np.zeros(len(suffixes), np.uint64), np.arange(len(suffixes))
@@ -114,43 +169,29 @@ class SuffixTree:
             growing = growing[_is_among(longer, crowded)]
         # A prefix that is crowded even at the full depth is a deep node already. Its suffixes need not meet.
         prefixes[growing] = scramble(batch["id_key"].to_numpy().view(np.uint64))[passage[growing]]
-        slots = (2 * (prefixes % np.uint64(n_groups))).astype(np.min_scalar_type(2 * n_groups))
-        slots[growing] += 1
+        settled = np.zeros(len(suffixes), bool)
+        settled[growing] = True
 
-        order = np.argsort(slots, kind="stable")
-        suffixes, passage, slots = suffixes[order], passage[order], slots[order]
         edges = [(first, min(self.edge_words, self.depth - first)) for first in range(0, self.depth, self.edge_words)]
         hashes = {length: words.phrase_hashes(None, length) for length in {length for _, length in edges}}
         labels = np.column_stack([hashes[length][suffixes + first] for first, length in edges])
-        rows = run_bounds(slots, passage)
+        keys = np.column_stack([batch[key] for key in KEYS])
         starts = suffixes + (batch["start"].to_numpy() - words.bounds[:-1])[passage]
-        return pa.record_batch(
-            {key: batch[key].take(passage[rows[:-1]]) for key in KEYS}
-            | {
-                "starts": list_column(starts.astype(np.int32), rows),
-                "labels": list_column(labels.ravel().astype(f"int{self.label_bits}"), rows * len(edges)),
-                "settled": slots[rows[:-1]] % 2 == 1,
-                "group": (slots[rows[:-1]] // 2).astype(np.int32),
-            }
-        )
+        return Suffixes(keys, passage, starts, labels.astype(self.label_type)).parcels(prefixes, n_groups, settled)
 
-    def _build_group(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _build_group(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Suffixes]:
+        """The deep suffixes among a group's parcels. Settled ones pass straight through."""
         unsettled = []
         for batch in batches:
             settled = batch["settled"].to_numpy(zero_copy_only=False)
             if settled.any():
-                yield batch.select([*KEYS, "starts"]).filter(settled)
+                yield Suffixes.from_parcels(batch.filter(settled), self.label_type)
             if not settled.all():
                 unsettled.append(batch.filter(~settled))
-        if not unsettled:
-            return
-        group = pa.concat_batches(unsettled)
-        unsettled.clear()
-        starts = group["starts"].flatten().to_numpy()
-        deep = np.sort(leaves_of_deep_nodes(group["labels"].flatten().to_numpy().reshape(len(starts), -1)))
-        row = np.searchsorted(group["starts"].offsets.to_numpy(), deep, "right") - 1
-        rows = run_bounds(row)
-        yield group.select(KEYS).take(row[rows[:-1]]).append_column("starts", list_column(starts[deep], rows))
+        if unsettled:
+            group = Suffixes.from_parcels(pa.concat_batches(unsettled), self.label_type)
+            unsettled.clear()
+            yield group.take(np.sort(leaves_of_deep_nodes(group.labels)))
 
 
 def leaves_of_deep_nodes(labels: np.ndarray) -> np.ndarray:
@@ -169,6 +210,17 @@ def leaves_of_deep_nodes(labels: np.ndarray) -> np.ndarray:
     return active
 
 
+def _by_document(suffixes: Suffixes) -> pa.RecordBatch:
+    """One row per document, with its ``KEYS`` and the distinct ``starts`` of its suffixes."""
+    order = np.lexsort(suffixes.keys.T)
+    firsts, document = run_bounds(*suffixes.keys[order].T), np.empty_like(order)
+    document[order] = owners(np.diff(firsts))
+    places = np.sort(document[suffixes.passage] << 32 | suffixes.starts)
+    places = places[run_bounds(places)[:-1]]
+    starts = list_column(places.astype(np.int32), run_bounds(places >> 32))
+    return pa.record_batch([*suffixes.keys[order[firsts[:-1]]].T, starts], [*KEYS, "starts"])
+
+
 def _is_among(values: np.ndarray, ordered: np.ndarray) -> np.ndarray:
     if not len(ordered):
         return np.zeros(len(values), bool)
