@@ -33,22 +33,25 @@ def top_k(
 ) -> DataFrame:
     """Each query's ``k`` highest integer inner products: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Candidates are divided into shards and queries into batches. A task searches the block index of one shard for
-    one batch, so neither side is broadcast or has to fit anywhere, and only ``k`` rows per query leave it.
+    Candidates are divided into shards of consecutive ids, and queries into batches. A task searches the block
+    index of one shard for one batch, so neither side is broadcast, and only ``k`` rows per query leave it.
 
     Ties go to the smaller id, a query never finds its own id, and fewer than ``k`` candidates are all returned.
     Repeated rows count once; different vectors under one query id share one ranking. Shorter vectors count as
     padded with zeros. A row takes no part if its id, its vector or a component is null, or if its scores could
     overflow 64 bits. Other columns are ignored.
     """
-    prepare_workers(candidates.sparkSession)
+    spark = candidates.sparkSession
+    prepare_workers(spark)
     queries, candidates = _usable(queries, id_col, vector_col), _usable(candidates, id_col, vector_col)
-    n_batches = max(1, math.ceil(queries.count() / queries_per_task))
-    n_shards = max(1, math.ceil(candidates.count() / shard_size))
+    n_queries, n_shards = queries.count(), max(1, math.ceil(candidates.count() / shard_size))
+    to_fill_cores = min(spark.sparkContext.defaultParallelism / n_shards, n_queries / _QUERIES_AT_ONCE)
+    n_batches = math.ceil(max(1, to_fill_cores, n_queries / queries_per_task))
 
     def dealt(rows: DataFrame, is_query: bool, parts: int, copies: int) -> DataFrame:
-        part = F.pmod(F.xxhash64("id", "vector"), F.lit(parts)).alias("part")
-        copied = rows.distinct().select("*", part, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"))
+        ranges = rows.distinct().repartitionByRange(parts, "id", F.xxhash64("vector"))
+        copy = F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))
+        copied = ranges.withColumn("part", F.spark_partition_id()).withColumn("copy", copy)
         batch, shard = ("part", "copy") if is_query else ("copy", "part")
         task = (F.col(batch) * n_shards + F.col(shard)).cast("int")
         return copied.select("id", "vector", F.lit(is_query).alias("is_query"), task.alias("task"))
