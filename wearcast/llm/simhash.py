@@ -109,10 +109,11 @@ def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col:
 def close_links(points: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     """Links ``a``, ``b`` with the same components as all pairs of the distinct ``points`` within ``max_distance``."""
     spark = points.sparkSession
-    n_shards = task_count(spark, points.count(), shard_size)
-    sample = points.orderBy(F.xxhash64("fingerprint")).limit(n_shards * _SAMPLE_PER_SHARD).toArrow()
+    n_points = points.count()
+    n_sampled = task_count(spark, n_points, shard_size) * _SAMPLE_PER_SHARD
+    sample = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(n_points, 1))) < n_sampled).limit(2 * n_sampled)
     # Leaves end up between half full and full.
-    top = VantageTree(_points(sample), _SAMPLE_PER_SHARD * 3 // 2)
+    top = VantageTree(np.sort(_points(sample.toArrow())), _SAMPLE_PER_SHARD * 3 // 2)
     shared = spark.sparkContext.broadcast(top)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from wearcast.llm.arrays import binary_column, flat_values, list_column, owners, ranges, run_bounds
 from wearcast.llm.runtime import task_count
 from wearcast.llm.words import Words, scramble
+from wearcast.session import cached
 
 KEYS = ["id_key", "text_key"]
 
@@ -143,21 +144,15 @@ class SuffixTree:
                 yield pa.record_batch({"prefix": prefixes.view(np.int64), "size": np.full(len(prefixes), weight)})
                 yield pa.record_batch({"prefix": pa.nulls(1, pa.int64()), "size": [len(suffixes)]})
 
-        # The null prefix stands for the root, below which all suffixes lie.
-        sizes = (
-            passages.select("text")
-            .mapInArrow(probe, "prefix long, size long")
-            .groupBy("prefix")
-            .agg(F.sum("size").alias("size"))
-            .where(F.col("size") > _LEAST_PROBES * weight)
-            .orderBy(F.desc("size"))
-            .limit(_MAX_CROWDED_PREFIXES)
-            .toArrow()
-        )
-        n_suffixes = sum(sizes.filter(sizes["prefix"].is_null())["size"].to_pylist())
-        n_groups = task_count(passages.sparkSession, n_suffixes, self.max_suffixes)
-        crowded = sizes["prefix"].filter(sizes["size"].to_numpy() > n_suffixes / n_groups / _SUBTREES_PER_GROUP)
-        return n_groups, np.sort(crowded.drop_null().to_numpy().view(np.uint64))
+        probes = passages.select("text").mapInArrow(probe, "prefix long, size long")
+        totals = probes.groupBy("prefix").agg(F.sum("size").alias("size"))
+        with cached(totals.where(F.col("size") > _LEAST_PROBES * weight)) as sizes:
+            # The null prefix stands for the root, below which all suffixes lie.
+            n_suffixes = sum(root.size for root in sizes.where("prefix IS NULL").collect())
+            n_groups = task_count(passages.sparkSession, n_suffixes, self.max_suffixes)
+            crowded = sizes.dropna().where(F.col("size") > n_suffixes / n_groups / _SUBTREES_PER_GROUP)
+            heaviest = crowded.orderBy(F.desc("size")).limit(_MAX_CROWDED_PREFIXES).toArrow()
+        return n_groups, np.sort(heaviest["prefix"].to_numpy().view(np.uint64))
 
     def _deal(self, batch: pa.RecordBatch, crowded: np.ndarray, n_groups: int) -> pa.RecordBatch:
         """The suffixes of a batch with their edge labels, in parcels for their groups."""
