@@ -4,6 +4,7 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -40,11 +41,11 @@ _MODULES = (
 )
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All jobs by name: the public functions of a session and a data folder."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -53,11 +54,11 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job and show the start of its result. Returns the exit status."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> int:
+    """Run one job of ``modules`` and show the start of its result. Returns the exit status."""
+    options = vars(_parser(modules).parse_args(argv))
     name, output_dir = options["job"], options["output_dir"]
-    job = jobs()[name]
+    job = jobs(modules)[name]
     spark = build_session(options["master"], dict(options["conf"]))
     try:
         result = job(spark, **{key: options[key] for key in inspect.signature(job).parameters if key in options})
@@ -70,10 +71,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="wearcast", description="Estimate the remaining life of machines.")
+def _parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="wearcast", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("data_dir", help="folder with the input tables or raw files")
