@@ -88,7 +88,7 @@ def with_line_ids(lines: DataFrame, file_step: int = LINES_PER_FILE) -> DataFram
             last_id += n_lines
             shifts.append((file, start, last_id - last_counter))
     table = small_frame(lines.sparkSession, shifts, "file string, split_start bigint, shift bigint")
-    shifted = attach(counted, table, ["file", "split_start"])
+    shifted = attach(counted, table.selectExpr("*", f"{_dataset_of('file')} AS dataset"), ["file", "split_start"])
     return shifted.selectExpr("counter + shift AS line_id", "dataset", "line_text")
 
 
@@ -98,18 +98,20 @@ def non_blank(lines: DataFrame) -> DataFrame:
 
 
 def _locate(text: DataFrame) -> DataFrame:
-    """Name each line's dataset after its file ``kind_NAME.txt``, or after the folder ``dataset=NAME`` of a part."""
-    from_file = _unescaped(r"regexp_extract(_metadata.file_name, r'^[^_]+_(.*)\.(?:txt|csv)')")
-    # Such a folder's name is escaped twice: by the writer, and again as a URI.
-    from_folder = _unescaped(_unescaped("regexp_extract(_metadata.file_path, '/dataset=([^/]+)/[^/]+$')"))
     return text.selectExpr(
-        f"if(startswith(_metadata.file_name, 'part-'), {from_folder}, {from_file}) AS dataset",
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split_start",
-        "value AS line_text",
+        "_metadata.file_path AS file", "_metadata.file_block_start AS split_start", "value AS line_text"
     )
 
 
+def _dataset_of(path: str) -> str:
+    """The dataset named by a file ``kind_NAME.txt``, or by the folder ``dataset=NAME`` of a part."""
+    name = f"substring_index({path}, '/', -1)"
+    from_file = _unescaped(rf"regexp_extract({name}, r'^[^_]+_(.*)\.(?:txt|csv)')")
+    # Such a folder's name is escaped twice: by the writer, and again as a URI.
+    from_folder = _unescaped(_unescaped(f"regexp_extract({path}, '/dataset=([^/]+)/[^/]+$')"))
+    return f"if(startswith({name}, 'part-'), {from_folder}, {from_file})"
+
+
 def _unescaped(text: str) -> str:
     return f"url_decode(replace({text}, '+', '%2B'))"
 
