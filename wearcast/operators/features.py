@@ -12,7 +12,7 @@ from wearcast.functions.sql import quoted
 from wearcast.operators.groups import Aggregate, Lag, OrderedGroups
 from wearcast.operators.ordering import first_per_group
 from wearcast.operators.readings import Readings
-from wearcast.operators.scaling import Statistics, fit_statistics, zscores
+from wearcast.operators.scaling import Statistics, zscores, zscores_against
 
 ROLLING = ("roll_mean", "roll_std")
 DIFFERENCES = ("diff1", "diff2")
@@ -67,18 +67,20 @@ def history_features(
     unknown = set(suffixes) - set(HISTORY_FEATURES)
     if unknown:
         raise ValueError(f"Unknown features: {', '.join(sorted(unknown))}")
-    reach = _reach(suffixes, width)
     histories = readings.histories() if units is None else readings.histories().join(units)
+    return _along_histories(histories, readings.channels, suffixes, width)
+
+
+def _along_histories(
+    histories: OrderedGroups, channels: Sequence[str], suffixes: Sequence[str], width: int
+) -> DataFrame:
+    backs = range(1, _reach(suffixes, width) + 1)
     windowed = histories.with_windows(
-        lags=[
-            Lag(_past(channel, back), quoted(channel), back)
-            for back in range(1, reach + 1)
-            for channel in readings.channels
-        ],
-        running=_cumulative_aggregates(readings.channels, suffixes),
+        lags=[Lag(_past(channel, back), quoted(channel), back) for back in backs for channel in channels],
+        running=_cumulative_aggregates(channels, suffixes),
         totals=[_LAST_CYCLE, _N_READINGS],
     )
-    return _derive(windowed.rows(), readings.channels, suffixes, width)
+    return _derive(windowed.rows(), channels, suffixes, width)
 
 
 def feature_table(readings: Readings, statistics: Mapping[str, Statistics] | None = None) -> DataFrame:
@@ -86,9 +88,9 @@ def feature_table(readings: Readings, statistics: Mapping[str, Statistics] | Non
 
     Without ``statistics``, the readings are scaled by their own.
     """
-    channels = readings.channels
-    statistics = statistics or fit_statistics(readings.current(), channels)
-    scaled = zscores(with_labels(history_features(readings)), statistics)
+    channels, histories = readings.channels, readings.histories()
+    table = with_labels(_along_histories(histories, channels, HISTORY_FEATURES, ROLLING_WIDTH))
+    scaled = zscores(table, statistics) if statistics else zscores_against(table, histories.rows(), channels)
     names = [*readings.unit, "cycle", *feature_names(channels, ["z"]), "rul", *feature_names(channels), "cycle_norm"]
     return scaled.selectExpr(*map(quoted, names))
 

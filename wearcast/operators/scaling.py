@@ -80,6 +80,17 @@ def zscores(rows: DataFrame, statistics: Mapping[str, Statistics]) -> DataFrame:
     )
 
 
+def zscores_against(rows: DataFrame, population: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_z`` by the statistics of ``population``, within one plan, so that the two can share a shuffle."""
+    moments = [f"avg({x}), if(min({x}) < max({x}), stddev_pop({x}), null)" for x in map(quoted, columns)]
+    scores = (
+        f"try_divide({quoted(name)} - _scale[{2 * place}], _scale[{2 * place + 1}]) AS {quoted(f'{name}_z')}"
+        for place, name in enumerate(columns)
+    )
+    scale = population.selectExpr(f"array({', '.join(moments)})").scalar()
+    return rows.withColumn("_scale", scale).selectExpr("* EXCEPT (_scale)", *scores)
+
+
 def fill_with_means(rows: DataFrame, statistics: Mapping[str, Statistics]) -> DataFrame:
     """Replace nulls with the means of ``statistics``, and count the replacements in ``n_filled``."""
     means = {name: column.mean_value for name, column in statistics.items() if column.n_values}
