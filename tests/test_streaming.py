@@ -184,7 +184,8 @@ def test_a_small_delivery_writes_only_its_own_rows(spark, small_data, tmp_path):
     few = "FROM service_readings WHERE unit_id + cycle IS NOT NULL ORDER BY reading_id LIMIT 5"
     exports.upsert_current_readings(spark, small_data, str(tmp_path))
     stored = set(tmp_path.glob("current_readings/*"))
-    exports.upsert_current_readings(spark, copy_tables(small_data, tmp_path / "in", service_readings=few), str(tmp_path))
+    delivery = copy_tables(small_data, tmp_path / "delivery", service_readings=few)
+    exports.upsert_current_readings(spark, delivery, str(tmp_path))
     assert 0 < sum(pq.read_table(part).num_rows for part in set(tmp_path.glob("current_readings/*")) - stored) <= 5
 
 

@@ -15,12 +15,12 @@ def table_location(spark: SparkSession, data_dir: str, name: str) -> Location:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` as delivered."""
-    return spark.read.schema(TABLES[name]).parquet(_existing(spark, data_dir, name).path)
+    return spark.read.schema(TABLES[name]).parquet(existing_table(spark, data_dir, name).path)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The table ``name`` as a stream of the files that land in it."""
-    _existing(spark, data_dir, name)
+    existing_table(spark, data_dir, name)
     # A file stream refuses the plain path of a single file, but takes a pattern that matches one.
     pattern = Location(spark, data_dir) / f"{{{name}}}.parquet"
     return file_stream(spark, files_per_batch).schema(TABLES[name]).parquet(pattern.path)
@@ -48,7 +48,8 @@ def known_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "unit_outcomes").where("true_rul IS NOT NULL")
 
 
-def _existing(spark: SparkSession, data_dir: str, name: str) -> Location:
+def existing_table(spark: SparkSession, data_dir: str, name: str) -> Location:
+    """Where the table ``name`` lies. Raises ``FileNotFoundError`` if it is absent."""
     location = table_location(spark, data_dir, name)
     if not location.exists():
         raise FileNotFoundError(f"Missing table {name}: {location}")
