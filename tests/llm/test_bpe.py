@@ -11,8 +11,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, in_order, odd_rows
 from wearcast.llm import bpe, jobs
-from wearcast.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from wearcast.llm.merges import MergeTable
+from wearcast.llm.steps import BYTE_TOKENIZER, WORD_TOKENIZER, read_corpus_table
 
 FRAGMENTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "　", "'s", "'LL", "a", "aa", "İ", "Σ", "́"]
 TEXTS = st.lists(st.sampled_from([*FRAGMENTS, "12", "<|endoftext|>", "<|startoftext|>"]) | st.text(max_size=4))
@@ -68,7 +68,7 @@ def test_every_row_survives_the_round_trip(spark, tokenizers, rows):
 def test_the_job_digests_ids_and_decoded_texts(spark, tokenizers, tiny_data):
     _, library = tokenizers(BYTE_TOKENIZER)
     expected = []
-    for row in jobs.read_corpus_table(spark, tiny_data).collect():
+    for row in read_corpus_table(spark, tiny_data).collect():
         ids = np.array(library.encode(row.text, add_special_tokens=False).ids, "<u4")
         expected.append((row.doc_id, len(ids), *(hashlib.sha256(x).hexdigest() for x in (ids, row.text.encode()))))
     assert in_order(jobs.bpe_round_trip(spark, tiny_data).collect()) == in_order(expected)

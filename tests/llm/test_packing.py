@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, in_order, odd_rows
-from wearcast.llm import jobs
+from wearcast.llm import jobs, steps
 from wearcast.llm.packing import OpenWindows, assemble_sequences, pack_documents
 from wearcast.session import small_frame
 
@@ -33,7 +33,7 @@ def test_the_tree_finds_the_room_that_a_full_search_finds(capacity):
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_pieces_are_the_documents_cut_into_full_windows(spark, tokenizers, rows):
-    vocabulary, library = tokenizers(jobs.WORD_TOKENIZER)
+    vocabulary, library = tokenizers(steps.WORD_TOKENIZER)
     pieces = pack_documents(documents(spark, rows), vocabulary, 2, capacity=100, documents_per_group=5).collect()
     expected = []
     for doc_id, text in rows:
@@ -45,7 +45,7 @@ def test_pieces_are_the_documents_cut_into_full_windows(spark, tokenizers, rows)
 
 
 def test_a_mass_of_equal_rows_is_spread_over_the_groups(spark, tokenizers):
-    vocabulary, _ = tokenizers(jobs.WORD_TOKENIZER)
+    vocabulary, _ = tokenizers(steps.WORD_TOKENIZER)
     pieces = pack_documents(documents(spark, [(1, "same")] * 400), vocabulary, 2, documents_per_group=100).collect()
     assert len(pieces) == 400
     assert max(Counter(piece.sequence_id for piece in pieces).values()) < 160

@@ -44,10 +44,9 @@ def test_the_job_gives_each_row_its_fingerprint_and_group(spark, tmp_path, rows)
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     printed = [(doc_id, plain_fingerprint(text)) for doc_id, text in rows]
     groups = close_groups({value for _, value in printed})
-    expected = [
-        (doc_id, f"{own:016x}", min((n for n, value in printed if value in groups[own] and n is not None), default=None))
-        for doc_id, own in printed
-    ]
+    named = [(doc_id, value) for doc_id, value in printed if doc_id is not None]
+    lowest = {own: min((n for n, value in named if value in group), default=None) for own, group in groups.items()}
+    expected = [(doc_id, f"{own:016x}", lowest[own]) for doc_id, own in printed]
     assert in_order(jobs.simhash_groups(spark, str(tmp_path)).collect()) == in_order(expected)
 
 

@@ -57,7 +57,8 @@ def test_an_empty_table_stays_empty(spark):
 
 
 def test_what_is_kept_has_its_own_layout_and_columns(spark):
-    texts = {" a b c\n\nkeep  me\n": " keep  me\n", "x\ta b c\ny": "x\ny", "z  a b c": "z", " c\t b ": " c\t b ", None: None}
+    texts = {" a b c\n\nkeep  me\n": " keep  me\n", "x\ta b c\ny": "x\ny", "z  a b c": "z"}
+    texts |= {untouched: untouched for untouched in (" c\t b ", None)}
     cleaned = remove_repeats(documents(spark, list(enumerate(texts))), min_words=3, report=False)
     assert in_order(cleaned.collect()) == in_order(documents(spark, list(enumerate(texts.values()))).collect())
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import documents, in_order, odd_rows
-from wearcast.llm import jobs
+from wearcast.llm import jobs, steps
 from wearcast.llm.token_format import bit_width, pack_bits, unpack_bits
 from wearcast.llm.token_store import read_token_range, read_tokens, write_tokens
 from wearcast.sources.storage import Location
@@ -28,7 +28,7 @@ def test_the_width_is_the_least_that_holds_the_vocabulary():
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_documents_read_back_in_order_and_at_random(spark, tokenizers, tmp_path, rows):
-    vocabulary, library = tokenizers(jobs.BYTE_TOKENIZER)
+    vocabulary, library = tokenizers(steps.BYTE_TOKENIZER)
     folder = Location(spark, str(tmp_path / "my tokens"))
     write_tokens(documents(spark, rows), folder, vocabulary, end_id=2, block_ids=128)
     # What a lost executor leaves behind, made up for the test.
@@ -48,9 +48,9 @@ def test_documents_read_back_in_order_and_at_random(spark, tokenizers, tmp_path,
 
 
 def test_the_job_stores_two_bytes_per_token(spark, tokenizers, tiny_data, tmp_path):
-    _, library = tokenizers(jobs.BYTE_TOKENIZER)
+    _, library = tokenizers(steps.BYTE_TOKENIZER)
     expected, start = [], 0
-    for row in sorted(jobs.read_corpus_table(spark, tiny_data).collect()):
+    for row in sorted(steps.read_corpus_table(spark, tiny_data).collect()):
         ids = np.array([*library.encode(row.text, add_special_tokens=False).ids, 2], "<u4")
         expected.append((row.doc_id, start, len(ids), zlib.crc32(ids)))
         start += len(ids)

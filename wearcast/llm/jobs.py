@@ -8,43 +8,23 @@ from pyspark.sql import functions as F
 
 from wearcast.llm import bpe
 from wearcast.llm.columns import whole_text
-from wearcast.llm.packing import pack_documents
 from wearcast.llm.pii import PiiModel
 from wearcast.llm.pii_candidates import BASE_KINDS
-from wearcast.llm.quality import QualityModel
 from wearcast.llm.search import quantize, top_k
 from wearcast.llm.simhash import group_near_duplicates
+from wearcast.llm.steps import (
+    BYTE_TOKENIZER,
+    END_ID,
+    QUALITY_THRESHOLD,
+    WORD_TOKENIZER,
+    fit_quality,
+    is_held_out,
+    packed_pieces,
+    read_corpus_table,
+)
 from wearcast.llm.substrings import remove_repeats
 from wearcast.llm.token_store import read_tokens, write_tokens
 from wearcast.sources.storage import Location, shared_folder
-from wearcast.sources.tables import table_location
-
-BYTE_TOKENIZER = "byte_bpe_50k.json"
-WORD_TOKENIZER = "word_bpe_49k.json"
-END_ID = 2
-QUALITY_THRESHOLD = 0.3
-
-
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_location(spark, data_dir, name).path)
-
-
-def is_held_out() -> Column:
-    """Marks the fifth of the documents whose labels are never learned from."""
-    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-
-
-def fit_quality(documents: DataFrame, data_dir: str) -> QualityModel:
-    """The quality model for ``documents``, from the data folder's labels that are not held out."""
-    labels = read_corpus_table(documents.sparkSession, data_dir, "labels")
-    return QualityModel.fit(documents, labels.where(~is_held_out()))
-
-
-def packed_pieces(documents: DataFrame, tokenizer: str = WORD_TOKENIZER, capacity: int = 4096) -> DataFrame:
-    """The pieces of all documents with their places, their token ids and a checksum of those."""
-    pieces = pack_documents(documents, bpe.Vocabulary.load(tokenizer), END_ID, capacity)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_TOKENIZER) -> DataFrame:
@@ -107,8 +87,7 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score, the decision it leads to, and whether its label was held out."""
-    documents = read_corpus_table(spark, data_dir)
-    scored = fit_quality(documents, data_dir).score(documents)
+    scored = fit_quality(spark, data_dir).score(read_corpus_table(spark, data_dir))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 

@@ -11,8 +11,8 @@ GIVEN_NAMES = _words("""
     catherine charles christopher claire daniel david diego elena elizabeth emily emma eric francisco frank george
     hannah hans helen isabel jacques james jane javier jean jennifer jessica john jorge josé joseph juan julia jürgen
     karen karl kevin klaus laura linda lisa louis lucía luis lukas manuel margaret maria maría marie mark mary
-    matthew michael michel miguel monika nancy nathalie nicolas olivia pablo patricia paul pedro peter philippe pierre
-    richard robert sabine sandra sarah sofía sophie stefan steven susan thomas ursula william wolfgang
+    matthew michael michel miguel monika nancy nathalie nicolas olivia pablo patricia paul pedro peter philippe
+    pierre richard robert sabine sandra sarah sofía sophie stefan steven susan thomas ursula william wolfgang
 """)
 SURNAMES = _words("""
     adams allen anderson baker bauer becker bernard brown campbell carter chen clark davis díaz doe dubois dupont
@@ -39,8 +39,7 @@ TOP_LEVEL_DOMAINS = _words("at au be br ca ch cn co com de edu es eu fr gov in i
 CARD_PREFIXES = ("34", "35", "36", "37", "4", "51", "52", "53", "54", "55", "6011", "62", "65")
 
 # Frequent country calling codes.
-CALLING_CODES = ("+1", "+31", "+32", "+33", "+34", "+39", "+41", "+43", "+44", "+49", "+52", "+55", "+61", "+7", "+81",
-                 "+86", "+91")
+CALLING_CODES = tuple("+1 +31 +32 +33 +34 +39 +41 +43 +44 +49 +52 +55 +61 +7 +81 +86 +91".split())
 
 # Countries that frequently issue IBANs.
 IBAN_COUNTRIES = _words("at be ch de dk es fi fr gb ie it lu nl no pl pt se")
