@@ -12,18 +12,18 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wearcast.llm.jobs import QUALITY_THRESHOLD, fit_quality, packed_pieces, read_corpus_table
 from wearcast.llm.pii import PiiModel
 from wearcast.llm.runtime import releasing_shuffles
 from wearcast.llm.simhash import drop_near_duplicates
+from wearcast.llm.steps import QUALITY_THRESHOLD, fit_quality, packed_pieces, read_corpus_table
 from wearcast.llm.substrings import remove_repeats
 from wearcast.session import build_session
 from wearcast.sources.outputs import Outputs
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It learns from the ``labels`` table in ``sf_dir``."""
-    return fit_quality(docs, sf_dir).keep(docs, QUALITY_THRESHOLD)
+    """Drop what the quality classifier rejects. It learns from the labelled documents in ``sf_dir``."""
+    return fit_quality(spark, sf_dir).keep(docs, QUALITY_THRESHOLD)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
