@@ -46,7 +46,8 @@ def test_pieces_are_the_documents_cut_into_full_windows(spark, tokenizers, rows)
 
 def test_a_mass_of_equal_rows_is_spread_over_the_groups(spark, tokenizers):
     vocabulary, _ = tokenizers(steps.WORD_TOKENIZER)
-    pieces = pack_documents(documents(spark, [(1, "same")] * 400), vocabulary, 2, documents_per_group=100).collect()
+    same = spark.range(0, 400, 1, 32).selectExpr("1L AS doc_id", "'same' AS text")
+    pieces = pack_documents(same, vocabulary, 2, documents_per_group=100).collect()
     assert len(pieces) == 400
     assert max(Counter(piece.sequence_id for piece in pieces).values()) < 160
 

@@ -4,9 +4,8 @@ import math
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +15,8 @@ from wearcast.llm.columns import whole_text
 from wearcast.llm.runtime import prepare_workers
 
 _SEQUENCES_PER_GROUP = 2**32
+# So many of the most repeated ids are spread out. Any other has less than one part in this many of the rows.
+_MAX_SPREAD_IDS = 1_000
 
 
 class OpenWindows:
@@ -102,28 +103,31 @@ def pack_documents(
             placed = batch.drop_columns("group").append_column("sequence_id", pa.array(sequence))
             yield placed.append_column("offset", pa.array(places[:, 1]))
 
-    def piece_schema(more: str) -> StructType:
-        fields = StructType.fromDDL(f"start long, length long, doc_tokens long, token_ids binary, {more}")
-        return StructType([texts.schema["doc_id"], *fields])
-
-    group = F.pmod(F.xxhash64("doc_id", "start", "repeat", "token_ids"), F.lit(n_groups)).cast("int")
+    fields = StructType.fromDDL("start long, length long, doc_tokens long, token_ids binary")
+    pieces = StructType([texts.schema["doc_id"], *fields])
+    content = F.xxhash64("doc_id", "start", "token_ids", _salt(texts, documents_per_group // 10))
     return (
-        texts.mapInArrow(cut, piece_schema("repeat long"))
-        .withColumn("group", group)
-        .drop("repeat")
+        texts.mapInArrow(cut, pieces)
+        .withColumn("group", F.pmod(content, F.lit(n_groups)).cast("int"))
         .repartitionById(n_groups, "group")
         .sortWithinPartitions(F.desc("length"), "doc_id", "start", "token_ids")
-        .mapInArrow(fit, piece_schema("sequence_id long, offset long"))
+        .mapInArrow(fit, StructType([*pieces, *StructType.fromDDL("sequence_id long, offset long")]))
     )
 
 
+def _salt(texts: DataFrame, max_rows: int) -> Column:
+    """Spreads the ids with more than ``max_rows`` rows by their input partition, which a retried task keeps."""
+    key = F.xxhash64("doc_id")
+    sizes = texts.groupBy(key.alias("key")).count().where(F.col("count") > max(max_rows, 1))
+    heavy = [row.key for row in sizes.orderBy(F.desc("count")).limit(_MAX_SPREAD_IDS).collect()]
+    return F.when(key.isin(heavy), F.spark_partition_id())
+
+
 def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int) -> pa.RecordBatch:
-    """The pieces of a batch. ``repeat`` numbers the rows of one id, which spreads a mass of equal rows."""
     sizes = np.diff(bounds)
     counts = -(-sizes // capacity)
     document, start = owners(counts), ranges(0, counts) * capacity
     piece_bounds = np.append(bounds[document] + start, bounds[-1])
-    codes = pd.Series(doc_ids.dictionary_encode(null_encoding="encode").indices.to_numpy())
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(document),
@@ -131,7 +135,6 @@ def _cut(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, capacity: int)
             "length": np.diff(piece_bounds),
             "doc_tokens": sizes[document],
             "token_ids": binary_column(ids, piece_bounds),
-            "repeat": codes.groupby(codes).cumcount().to_numpy()[document],
         }
     )
 
