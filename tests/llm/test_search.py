@@ -38,6 +38,12 @@ def test_most_blocks_are_skipped_when_neighbouring_ids_are_alike():
     assert found.blocks_scored < 0.05 * 100 * 100
 
 
+def test_among_equal_vectors_only_the_first_block_is_scored():
+    vectors = np.ones((6400, 8), np.int64)
+    found = BlockIndex(np.arange(6400), vectors, 64).search(np.array([3]), vectors[:1], 5)
+    assert (found.row.tolist(), found.blocks_scored) == ([0, 1, 2, 4, 5], 1)
+
+
 def test_shards_and_query_batches_change_nothing(spark):
     vectors = dict(enumerate(np.random.default_rng(2).integers(-3, 4, (150, 4)).tolist()))
     frame = small_frame(spark, vectors.items(), "vec_id long, vector array<long>")

@@ -1,12 +1,15 @@
 """Exact top-k inner products by block-max pruning (Mallia, Suel and Tonellotto, SIGIR 2024)."""
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from wearcast.llm.arrays import ranges, run_bounds
 
-NO_SCORE = np.iinfo(np.int64).min
+_NO_SCORE = np.iinfo(np.int64).min
+# The most blocks that a query takes in one step, which bounds the matches held at once.
+_MAX_STEP = 64
 
 
 class Matches(NamedTuple):
@@ -43,32 +46,40 @@ class BlockIndex:
         exact = self._largest * np.abs(queries).sum(axis=1, dtype=np.float64).max(initial=0) < 2**53
         queries = queries.astype(np.float64 if exact else np.int64)
         bounds = (np.maximum(queries, 0) @ self._highest.T + np.minimum(queries, 0) @ self._lowest.T).astype(np.int64)
-        visits = np.argsort(-bounds, axis=1)
+        visits = np.argsort(-bounds, axis=1, kind="stable")
         bounds = np.take_along_axis(bounds, visits, axis=1)
 
-        best, kth = np.empty((3, 0), np.int64), np.full(len(queries), NO_SCORE)
-        taken = blocks_scored = 0
-        while len((due := np.nonzero(bounds[:, taken : 2 * taken + 1] >= kth[:, None]))[0]):
-            blocks = visits[due[0], taken + due[1]]
+        best = np.empty((3, 0), np.int64)
+        # Each query's k-th row and score so far.
+        kth = np.full((2, len(queries), 1), _NO_SCORE)
+        step, blocks_scored = slice(0, 1), 0
+        while (due := _beats(visits[:, step] * self._block_size, bounds[:, step], kth)).any():
+            asking, blocks = np.nonzero(due)[0], visits[:, step][due]
             order = np.argsort(blocks, kind="stable")
-            runs = run_bounds(blocks[order])
             found = [
-                self._score_block(blocks[order[first]], due[0][order[first:stop]], query_ids, queries, kth)
-                for first, stop in zip(runs[:-1], runs[1:], strict=True)
+                self._score_block(blocks[order[first]], asking[order[first:stop]], query_ids, queries, kth)
+                for first, stop in pairwise(run_bounds(blocks[order]))
             ]
             best, places = _best_per_query(np.hstack([best, *found]), k)
-            kth[best[0, places == k - 1]] = best[2, places == k - 1]
-            taken, blocks_scored = 2 * taken + 1, blocks_scored + len(blocks)
+            kth[:, best[0, places == k - 1], 0] = best[1:, places == k - 1]
+            step = slice(step.stop, step.stop + min(step.stop, _MAX_STEP))
+            blocks_scored += len(blocks)
         return Matches(*best, blocks_scored)
 
     def _score_block(
         self, block: int, asking: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, kth: np.ndarray
     ) -> np.ndarray:
-        """Query, row and score of the block's rows that reach the k-th score of an ``asking`` query."""
-        rows = slice(block * self._block_size, (block + 1) * self._block_size)
+        """Query, row and score of the block's rows that beat the k-th match of an ``asking`` query."""
+        rows = np.arange(block * self._block_size, min((block + 1) * self._block_size, len(self.ids)))
         scores = (queries[asking] @ self._vectors[rows].T).astype(np.int64)
-        query, row = np.nonzero((scores >= kth[asking, None]) & (query_ids[asking, None] != self.ids[rows]))
-        return np.stack([asking[query], rows.start + row, scores[query, row]])
+        query, row = np.nonzero(_beats(rows, scores, kth[:, asking]) & (query_ids[asking, None] != self.ids[rows]))
+        return np.stack([asking[query], rows[row], scores[query, row]])
+
+
+def _beats(rows: np.ndarray, scores: np.ndarray, kth: np.ndarray) -> np.ndarray:
+    """Minding the row on a tie lets a query stop early within a mass of equal vectors."""
+    kth_row, kth_score = kth
+    return (scores > kth_score) | ((scores == kth_score) & (rows < kth_row))
 
 
 def _best_per_query(matches: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
