@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from wearcast.functions.sql import double, doubles, quoted, string
+from wearcast.functions.sql import double, quoted, string
 from wearcast.models import least_squares
 from wearcast.models.training_set import NothingToTrainOn, TrainingSet
 from wearcast.operators.joins import attach
@@ -42,9 +42,8 @@ class LinearModel:
 
     def predict(self, design: DataFrame, output: str = "predicted_rul") -> DataFrame:
         """Add the estimate for each row's ``features``."""
-        add_term = f"(total, place) -> total + features[place] * {doubles(self.coefficients)}[place]"
-        estimate = f"aggregate(sequence(0, size(features) - 1), {double(self.intercept)}, {add_term})"
-        return design.withColumn(output, F.expr(estimate))
+        terms = [f"features[{place}] * {double(weight)}" for place, weight in enumerate(self.coefficients)]
+        return design.withColumn(output, F.expr(_sum([double(self.intercept), *terms])))
 
     def save(self, folder: Location) -> None:
         (folder / _FILE).write_json(asdict(self))
@@ -165,3 +164,9 @@ def select_stepwise(rows: DataFrame, channels: Sequence[str]) -> list[tuple[str,
     points = rows.selectExpr(f"array({', '.join(centred)}, double(rul)) AS point")
     steps = least_squares.forward_selection(gram_matrices(points, []).first().gram)
     return [(candidates[index], error) for index, error in steps]
+
+
+def _sum(terms: Sequence[str]) -> str:
+    """A sum that Spark compiles, unlike a loop over an array. Halving keeps the expression shallow."""
+    middle = len(terms) // 2
+    return f"({_sum(terms[:middle])} + {_sum(terms[middle:])})" if middle else terms[0]
