@@ -34,6 +34,7 @@ CASES = [
     ("a", None, "no path", None, "none", None),
     ("b", "src/main.py", "print(1)", None, "none", None),
     ("b", "essay.txt", f"{prose(1, 30_000)}\nLicensed under CC BY-NC 4.0.", "CC-BY-NC-4.0", "header", "essay.txt"),
+    ("b", "story.txt", f"{prose(2, 90).replace('.', '')} permission.\nMIT License", "MIT", "header", "story.txt"),
     ("c", "LICENSE-MIT", TEMPLATES["MIT"][0], "MIT", "license_file", "LICENSE-MIT"),
     ("c", "LICENSE-ISC", TEMPLATES["ISC"][0], "ISC", "license_file", "LICENSE-ISC"),
     ("c", "tie.py", "pass", "ISC", "inherited", "LICENSE-ISC"),

@@ -50,8 +50,15 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
     "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
     "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
-    "CC0-1.0": ("Creative Commons CC0 1.0 Universal Public Domain Dedication",),
-    "EPL-2.0": ("Made available under the terms of the Eclipse Public License 2.0.",),
+    "CC0-1.0": (
+        "Creative Commons CC0 1.0 Universal Public Domain Dedication",
+        "The laws of most jurisdictions throughout the world automatically confer exclusive Copyright and Related "
+        "Rights (defined below) upon the creator and subsequent owner(s) of an original work of authorship",
+    ),
+    "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License - v 2.0"),
+    "GFDL-1.2": ("GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("GNU Free Documentation License, Version 1.3",),
+    "GPL-1.0": _gnu("GPL", "", "1", "1.0"),
     "GPL-2.0": _gnu("GPL", "", "2", "2.0"),
     "GPL-3.0": _gnu("GPL", "", "3", "3.0"),
     "ISC": (
@@ -59,6 +66,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
         "hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
     ),
+    "LGPL-2.0": _gnu("LGPL", "Library ", "2", "2.0"),
     "LGPL-2.1": _gnu("LGPL", "Lesser ", "2.1", "2.1"),
     "LGPL-3.0": _gnu("LGPL", "Lesser ", "3", "3.0"),
     "MIT": (
@@ -70,6 +78,7 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "conditions: The above copyright notice and this permission notice shall be included in all copies or "
         f"substantial portions of the Software. {_WARRANTY}",
     ),
+    "MPL-1.1": ("Mozilla Public License Version 1.1",),
     "MPL-2.0": (
         "Mozilla Public License Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "

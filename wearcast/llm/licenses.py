@@ -22,6 +22,7 @@ _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesse
 # Lower-case words of which every licence statement has one.
 _CUE = "licen[cs]|copyright|rights reserved|public domain|creative commons|permission|redistribut|warrant|free software"
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*\n"
+_TITLE_PARAGRAPHS = 3
 _SENTENCE_BREAK = r"\n|(?<=[a-z]{2}[.!?]) +"
 # Words, and numbers too short to be years.
 _WORD = r"[a-z]+|(?<![0-9])[0-9]{1,2}(?:\.[0-9])?(?![0-9])"
@@ -70,16 +71,19 @@ def scan_licenses(
 
 
 def _statements(text: Column, is_license_file: Column) -> Column:
-    """What to compare: all sentences with a cue, together and by paragraph; and all of a licence file."""
+    """What to compare: the sentences with a cue singly, by paragraph and together; or a licence file and its title."""
 
-    def with_cue(paragraph: Column) -> Column:
-        sentences = F.filter(F.split(paragraph, _SENTENCE_BREAK), lambda sentence: sentence.rlike(_CUE))
-        return F.array_join(sentences, " ")
+    def cued(passage: Column, separator: str) -> Column:
+        return F.filter(F.split(passage, separator), lambda piece: piece.rlike(_CUE))
 
-    paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), lambda paragraph: paragraph.rlike(_CUE))
-    # A licence text may name other licences further down, so only its title is taken on its own.
-    parts = F.when(is_license_file, F.array(text, F.get(paragraphs, 0))).otherwise(F.transform(paragraphs, with_cue))
-    return F.when(text.rlike(_CUE), F.array_distinct(F.array_append(parts, with_cue(text))))
+    def header(passage: Column) -> Column:
+        return F.array_join(cued(passage, _SENTENCE_BREAK), " ")
+
+    paragraphs = cued(text, _PARAGRAPH_BREAK)
+    headers = F.concat(cued(text, _SENTENCE_BREAK), F.transform(paragraphs, header))
+    # A licence text may name other licences further down, so only its first paragraphs are taken on their own.
+    parts = F.when(is_license_file, F.array_append(F.slice(paragraphs, 1, _TITLE_PARAGRAPHS), text)).otherwise(headers)
+    return F.when(text.rlike(_CUE), F.array_distinct(F.array_append(parts, header(text))))
 
 
 def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -10,9 +10,9 @@ GIVEN_NAMES = _words("""
     alejandro alice amanda ana andrea andreas andrew anna anne anthony antonio barbara brian camille carlos carmen
     catherine charles christopher claire daniel david diego elena elizabeth emily emma eric francisco frank george
     hannah hans helen isabel jacques james jane javier jean jennifer jessica john jorge josé joseph juan julia jürgen
-    karen karl kevin klaus laura linda lisa louis lucía luis lukas manuel margaret maria maría marie mark mary
-    matthew michael michel miguel monika nancy nathalie nicolas olivia pablo patricia paul pedro peter philippe
-    pierre richard robert sabine sandra sarah sofía sophie stefan steven susan thomas ursula william wolfgang
+    karen karl kevin klaus laura linda lisa louis lucía luis lukas manuel margaret maria maría marie mark mary matthew
+    michael michel miguel monika nancy nathalie nicolas olivia pablo patricia paul pedro peter philippe pierre richard
+    robert sabine sandra sarah sofía sophie stefan steven susan thomas ursula william wolfgang
 """)
 SURNAMES = _words("""
     adams allen anderson baker bauer becker bernard brown campbell carter chen clark davis díaz doe dubois dupont
@@ -25,8 +25,8 @@ SURNAMES = _words("""
 
 # Words that make a capitalised pair the name of a place or an organisation.
 NON_PERSON_WORDS = _words("""
-    airport avenue bank city college company corporation county foundation general hospital hotel inc institute
-    lake license ltd museum national park public river road school software station street united university
+    airport avenue bank city college company corporation county foundation general hospital hotel inc institute lake
+    license ltd museum national park public river road school software station street united university
 """)
 
 # Mailboxes that belong to a role rather than a person (RFC 2142 and custom).
