@@ -12,7 +12,7 @@ from wearcast.llm import jobs
 from wearcast.llm.components import component_roots
 from wearcast.llm.runtime import prepare_workers
 from wearcast.llm.simhash import close_links, drop_near_duplicates
-from wearcast.llm.vantage_tree import VantageTree
+from wearcast.llm.vantage_tree import VantageTree, covering_measures
 from wearcast.session import small_frame
 from wearcast.sources.storage import Location
 
@@ -74,12 +74,14 @@ def test_chains_and_dense_clusters_are_found_across_shards(spark, tmp_path):
 
 def test_a_search_skips_most_leaves_but_never_a_close_point():
     points = np.unique(np.random.default_rng(0).integers(0, 2**64, 20_000, np.uint64))
-    tree, queries = VantageTree(points, leaf_size=8), points[::100] ^ np.uint64(0b1111 << 20)
+    flips = [sum(1 << bit for bit in random.Random(n).sample(range(64), 4)) for n in range(200)]
+    queries = points[::100] ^ np.array(flips, np.uint64)
     reached = {
         (query, member)
-        for leaf, found in tree.search(queries, 4, np.zeros(len(queries), int))
+        for tree in (VantageTree(points, 8, measures) for measures in covering_measures(4))
+        for leaf, found in tree.search(queries, np.zeros(len(queries), int))
         for query in found.tolist()
         for member in tree.leaves[leaf].tolist()
     }
     assert all((query, 100 * query) in reached for query in range(len(queries)))
-    assert len(reached) < 0.25 * len(points) * len(queries)
+    assert len(reached) < 0.05 * len(points) * len(queries)

@@ -1,8 +1,9 @@
 """Near-duplicate documents by SimHash fingerprints (Charikar, STOC 2002) and vantage-point trees.
 
-Equal fingerprints are merged first. The top of a tree divides the distinct ones into shards; a fingerprint
-lives in one shard and visits the later ones whose boundary it overlaps. Each shard grows its own tree, finds
-all close pairs exactly and reports only a spanning forest of them, so a dense group never yields all its pairs.
+Equal fingerprints are merged first. The top of each tree divides the distinct ones into shards; a fingerprint
+lives in one of them and visits the later ones whose boundary it overlaps. Each shard grows the rest of its tree,
+compares whole fingerprints in the leaves and reports only a spanning forest of the close pairs, so a dense group
+never yields all its pairs.
 """
 
 from collections.abc import Iterator
@@ -14,11 +15,11 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wearcast.llm.arrays import owners, ranges
+from wearcast.llm.arrays import bounds_of, owners, ranges
 from wearcast.llm.columns import row_identity, unused_name, whole_text
 from wearcast.llm.components import DisjointSets, component_roots
 from wearcast.llm.runtime import prepare_workers, store, task_count
-from wearcast.llm.vantage_tree import VantageTree
+from wearcast.llm.vantage_tree import VantageTree, covering_measures
 from wearcast.llm.words import Words
 from wearcast.operators.joins import salted_join
 from wearcast.operators.ordering import first_per_group
@@ -109,23 +110,33 @@ def drop_near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col:
 def close_links(points: DataFrame, max_distance: int, shard_size: int) -> DataFrame:
     """Links ``a``, ``b`` with the same components as all pairs of the distinct ``points`` within ``max_distance``."""
     spark = points.sparkSession
-    n_points = points.count()
-    n_sampled = task_count(spark, n_points, shard_size) * _SAMPLE_PER_SHARD
-    sample = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(n_points, 1))) < n_sampled).limit(2 * n_sampled)
+    n_points, forest = points.count(), covering_measures(max_distance)
+    n_sampled = task_count(spark, n_points * len(forest), shard_size) * _SAMPLE_PER_SHARD // len(forest)
+    drawn = points.where(F.pmod(F.xxhash64("fingerprint"), F.lit(max(n_points, 1))) < n_sampled).limit(2 * n_sampled)
+    sample = np.sort(_points(drawn.toArrow()))
     # Leaves end up between half full and full.
-    top = VantageTree(np.sort(_points(sample.toArrow())), _SAMPLE_PER_SHARD * 3 // 2)
-    shared = spark.sparkContext.broadcast(top)
+    tops = [VantageTree(sample, _SAMPLE_PER_SHARD * 3 // 2, measures) for measures in forest]
+    first_shards = bounds_of([len(top.leaves) for top in tops])
+    shared = spark.sparkContext.broadcast(tops)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            homes = shared.value.homes(_points(batch))
-            shards, found = zip(*shared.value.search(_points(batch), max_distance, homes), strict=True)
-            shard, row = np.repeat(np.int32(shards), [len(rows) for rows in found]), np.concatenate(found)
-            yield pa.record_batch([batch[0].take(row), shard, shard != homes[row]], ["fingerprint", "shard", "visits"])
+            for number, top in enumerate(shared.value):
+                homes = top.homes(_points(batch))
+                leaves, found = zip(*top.search(_points(batch), homes), strict=True)
+                leaf, row = np.repeat(leaves, [len(rows) for rows in found]), np.concatenate(found)
+                yield pa.record_batch(
+                    {
+                        "fingerprint": batch["fingerprint"].take(row),
+                        "tree": np.full(len(row), number, np.int8),
+                        "shard": (first_shards[number] + leaf).astype(np.int32),
+                        "visits": leaf != homes[row],
+                    }
+                )
 
     return (
-        points.mapInArrow(route, "fingerprint long, shard int, visits boolean")
-        .repartitionById(len(top.leaves), "shard")
+        points.mapInArrow(route, "fingerprint long, tree tinyint, shard int, visits boolean")
+        .repartitionById(int(first_shards[-1]), "shard")
         .sortWithinPartitions("visits", "fingerprint")
         .mapInArrow(lambda batches: _link_shard(batches, max_distance), "a long, b long")
     )
@@ -143,12 +154,13 @@ def _link_shard(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
     arrived = pa.concat_batches(head)
     visits = arrived["visits"].to_numpy(zero_copy_only=False)
     residents = _points(arrived)[~visits]
-    tree, sets = VantageTree(residents, _LEAF_SIZE), DisjointSets(len(residents))
+    tree = VantageTree(residents, _LEAF_SIZE, covering_measures(max_distance)[arrived["tree"][0].as_py()])
+    sets = DisjointSets(len(residents))
 
     def link(queries: np.ndarray, from_leaf: np.ndarray) -> np.ndarray:
         """Unite the residents near each query, and return one of them per query, or -1."""
         anchors = np.full(len(queries), -1)
-        for leaf, found in tree.search(queries, max_distance, from_leaf):
+        for leaf, found in tree.search(queries, from_leaf):
             members = tree.leaves[leaf]
             for first in range(0, len(found), _QUERIES_PER_TILE):
                 tile = found[first : first + _QUERIES_PER_TILE]

@@ -1,17 +1,45 @@
-"""A vantage-point tree over 64-bit fingerprints under Hamming distance (Yianilos, SODA 1993)."""
+"""Vantage-point trees over 64-bit fingerprints under Hamming distance (Yianilos, SODA 1993).
 
-from collections.abc import Iterator
+Distances among random fingerprints hardly spread, so in one tree most queries would straddle every boundary.
+But if the bits are divided into enough segments, a close pair differs by at most one bit in some segment. Each
+segment therefore gets a tree that measures distance there, where the triangle bounds are far tighter.
+"""
+
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
 _VANTAGE_TRIALS = 8
+# A split whose smaller side has less than this share is made with the next measure instead.
+_LEAST_SHARE = 0.2
+
+
+class Measure(NamedTuple):
+    """Hamming distance over the bits of ``mask``, in which the wanted pairs are at most ``reach`` apart."""
+
+    mask: int
+    reach: int
+
+    def between(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.bitwise_count((left ^ right) & np.uint64(self.mask)).astype(np.int16)
+
+
+def covering_measures(max_distance: int) -> list[list[Measure]]:
+    """The measures of trees that between them find every pair within ``max_distance``: a segment, then all bits."""
+    n_segments = max_distance // 2 + 1
+    segments = pairwise(64 * number // n_segments for number in range(n_segments + 1))
+    whole = Measure(2**64 - 1, max_distance)
+    return [[Measure(2**stop - 2**first, max_distance // n_segments), whole] for first, stop in segments]
 
 
 @dataclass(frozen=True)
 class _Node:
     """Points within ``radius`` of ``vantage`` lie inside. A child is a node or the number of a leaf."""
 
+    measure: Measure
     vantage: np.uint64
     radius: int
     inside: "_Node | int"
@@ -22,24 +50,28 @@ class _Node:
 class VantageTree:
     """Divides all possible fingerprints into leaves that hold at most ``leaf_size`` of the distinct ``points``.
 
+    A node splits by the first of the ``measures`` that tells its points apart well; the last must cover all bits.
     ``leaves`` has the positions in ``points`` for each leaf, from the innermost outwards.
     """
 
-    def __init__(self, points: np.ndarray, leaf_size: int):
+    def __init__(self, points: np.ndarray, leaf_size: int, measures: Sequence[Measure]):
         self.leaves: list[np.ndarray] = []
-        self._root = self._grow(points, np.arange(len(points)), leaf_size, np.random.default_rng(0))
+        self._leaf_size, self._measures = leaf_size, measures
+        self._root = self._grow(points, np.arange(len(points)), np.random.default_rng(0))
 
     def homes(self, queries: np.ndarray) -> np.ndarray:
         """The leaf that each query lies in."""
         homes = np.zeros(len(queries), np.int32)
-        for leaf, found in self.search(queries, 0, np.zeros_like(homes)):
+        for leaf, found in self.search(queries, np.zeros_like(homes), nearby=False):
             homes[found] = leaf
         return homes
 
-    def search(self, queries: np.ndarray, distance: int, from_leaf: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the queries that may have a point within ``distance`` in it.
+    def search(
+        self, queries: np.ndarray, from_leaf: np.ndarray, nearby: bool = True
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the queries that may have a point in it that is within reach by all measures.
 
-        By the triangle inequality, such a point is at most ``distance`` nearer to or farther from a vantage
+        By the triangle inequality, such a point is at most the reach nearer to or farther from a vantage
         point than the query is. A query skips the leaves before its ``from_leaf``.
         """
         pending = [(self._root, np.arange(len(queries)))]
@@ -50,21 +82,24 @@ class VantageTree:
             if isinstance(node, int):
                 yield node, active
                 continue
-            apart = np.bitwise_count(queries[active] ^ node.vantage).astype(np.int16)
-            inwards = (apart - distance <= node.radius) & (from_leaf[active] < node.first_outside_leaf)
-            pending += [(node.outside, active[apart + distance > node.radius]), (node.inside, active[inwards])]
+            apart, reach = node.measure.between(queries[active], node.vantage), node.measure.reach * nearby
+            inwards = (apart - reach <= node.radius) & (from_leaf[active] < node.first_outside_leaf)
+            pending += [(node.outside, active[apart + reach > node.radius]), (node.inside, active[inwards])]
 
-    def _grow(self, points: np.ndarray, members: np.ndarray, leaf_size: int, random: np.random.Generator):
-        if len(members) <= leaf_size:
+    def _grow(self, points: np.ndarray, members: np.ndarray, random: np.random.Generator) -> _Node | int:
+        if len(members) <= self._leaf_size:
             self.leaves.append(members)
             return len(self.leaves) - 1
-        # The wider the distances spread, the fewer queries straddle the boundary.
         trials = points[random.choice(members, _VANTAGE_TRIALS)]
-        distances = np.bitwise_count(trials[:, None] ^ points[members])
-        best = int(distances.var(axis=1).argmax())
-        within = np.cumsum(np.bincount(distances[best]))[:-1]
-        radius = int(np.abs(2 * within - len(members)).argmin())
-        inside = self._grow(points, members[distances[best] <= radius], leaf_size, random)
+        for measure in self._measures:
+            distances = measure.between(trials[:, None], points[members])
+            # The wider the distances spread, the fewer queries straddle the boundary.
+            best = int(distances.var(axis=1).argmax())
+            radius = int(np.abs(2 * np.cumsum(np.bincount(distances[best])) - len(members)).argmin())
+            is_inside = distances[best] <= radius
+            if _LEAST_SHARE <= is_inside.mean() <= 1 - _LEAST_SHARE:
+                break
+        inside = self._grow(points, members[is_inside], random)
         first_outside_leaf = len(self.leaves)
-        outside = self._grow(points, members[distances[best] > radius], leaf_size, random)
-        return _Node(trials[best], radius, inside, outside, first_outside_leaf)
+        outside = self._grow(points, members[~is_inside], random)
+        return _Node(measure, trials[best], radius, inside, outside, first_outside_leaf)
