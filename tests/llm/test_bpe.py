@@ -2,6 +2,9 @@
 
 import hashlib
 import random
+import string
+from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +41,29 @@ def test_rare_letters_and_very_long_words(tokenizers, name):
     assert_same_ids(*tokenizers(name), [*(f"a{chr(code)}1{chr(code)}'s {chr(code)} b" for code in codes), *long_words])
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_a_huge_word_takes_far_fewer_rounds_than_it_has_distinct_merges(tokenizers, name):
+    huge = "".join(random.Random(2).choices(string.ascii_lowercase, k=100_000))
+    with mock.patch.object(MergeTable, "_look_up", autospec=True, side_effect=MergeTable._look_up) as rounds:
+        assert_same_ids(*tokenizers(name), [f"short {huge}th{'e' * 1001} words"])
+    assert rounds.call_count < 600
+
+
+@pytest.mark.parametrize("seed", range(40))
+def test_merging_stretches_side_by_side_equals_merging_one_pair_at_a_time(seed):
+    rng, made = random.Random(seed), {}
+    while len(made) < 12:
+        made.setdefault(tuple(rng.choices(range(3 + len(made) // 2), k=2)), 3 + len(made))
+    words = [[s for s in rng.choices(range(3), k=k) for _ in range(rng.choice([1, 1, 1, 2, 35]))] for k in (2, 60, 9)]
+    table = MergeTable(np.array([(*pair, merged) for pair, merged in made.items()]))
+    ids, bounds = table.apply(np.concatenate(words), np.array([len(word) for word in words]))
+    for word in words:
+        while due := [(made[pair], place) for place, pair in enumerate(pairwise(word)) if pair in made]:
+            merged, place = min(due)
+            word[place : place + 2] = [merged]
+    assert [ids[first:stop].tolist() for first, stop in pairwise(bounds)] == words
+
+
 def test_forgetting_chunks_changes_nothing(tokenizers, monkeypatch):
     monkeypatch.setattr(bpe, "_REMEMBERED_CHUNKS", 4)
     for _, text in odd_rows()[6:]:

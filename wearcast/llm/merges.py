@@ -21,12 +21,16 @@ class MergeTable:
         made_at[self._merged] = np.arange(len(keys))
         # If no merge can enable one of lower rank, all places of a word's best pair may merge in one round.
         self._in_order = bool((np.maximum(made_at[left], made_at[right]) < np.arange(len(keys))).all())
+        sizes = [1] * len(made_at)
+        for first, second, merged in merges.tolist():
+            sizes[merged] = sizes[first] + sizes[second]
+        self._longest_token = max(sizes)
 
     def apply(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge words of the given ``lengths``, laid end to end in ``symbols``. Returns their ids and bounds.
 
-        Each round merges the lowest-ranked pair of every word. Only pairs next to a merge are looked up
-        again, and a word leaves the array once nothing in it can merge.
+        Each round merges the lowest-ranked pair of every word, and of every stretch of a very long one. Only
+        pairs next to a merge are looked up again, and a word leaves the array once nothing in it can merge.
         """
         symbols, word = symbols.astype(np.int32), owners(lengths).astype(np.int32)
         ranks = np.full(len(symbols), _NO_MERGE, np.int32)
@@ -45,7 +49,9 @@ class MergeTable:
             done_symbols.append(symbols[done])
             done_words.append(word[done])
 
-            places = self._without_overlaps(np.flatnonzero(stays & (ranks == lowest)), word)
+            if self._in_order and np.diff(bounds).max() > 3 * self._longest_token:
+                lowest = np.maximum(lowest, self._lowest_nearby(ranks))
+            places = self._without_overlaps(np.flatnonzero((ranks == lowest) & (ranks != _NO_MERGE)), ranks, word)
             symbols[places] = self._merged[ranks[places]]
             stays[places + 1] = False
             changed = np.zeros(len(symbols), bool)
@@ -61,12 +67,25 @@ class MergeTable:
         found = np.searchsorted(self._keys, keys, "right") - 1
         return np.where(self._keys[found] == keys, self._ranks[found], _NO_MERGE)
 
-    def _without_overlaps(self, places: np.ndarray, word: np.ndarray) -> np.ndarray:
+    def _lowest_nearby(self, ranks: np.ndarray) -> np.ndarray:
+        """The lowest rank around each place, looking at least the longest token's length to either side.
+
+        Only a lower pair that near can grow into a token which takes a symbol away. A pair without one is sure to
+        merge and may do so at once, so the number of rounds hardly grows with the length of a word.
+        """
+        blocks = np.minimum.reduceat(ranks, np.arange(0, len(ranks), self._longest_token))
+        padded = np.pad(blocks, 1, "edge")
+        nearby = np.minimum.reduce([padded[:-2], blocks, padded[2:]])
+        return np.repeat(nearby, self._longest_token)[: len(ranks)]
+
+    def _without_overlaps(self, places: np.ndarray, ranks: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The places that merge when taken from the left: in a run such as ``aaaaa``, every other one."""
         if not self._in_order:
             return places[run_bounds(word[places])[:-1]]
         runs = run_bounds(places - np.arange(len(places)))
-        return places[(places - np.repeat(places[runs[:-1]], np.diff(runs))) % 2 == 0]
+        firsts = np.repeat(places[runs[:-1]], np.diff(runs))
+        # The rest of a run waits for its first place, which decides how the others pair up.
+        return places[((places - firsts) % 2 == 0) & (ranks[firsts - 1] != ranks[firsts])]
 
 
 def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
