@@ -73,6 +73,25 @@ def test_naming_a_dataset_leaves_the_other_files_unread(spark, tmp_path):
     assert [line.line_text for line in read_lines(spark, str(tmp_path), TRAIN, "a [1]").collect()] == ["wanted"]
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        ingest.explore_training_files,
+        ingest.ingest_reading_files,
+        ingest.load_whitespace_readings,
+        ingest.load_truth_files,
+        ingest.load_prediction_files,
+        ingest.check_dataset_files,
+    ],
+)
+def test_every_loader_can_take_one_delivery_beside_an_unreadable_one(spark, tmp_path, job):
+    contents = {"train_{}.txt": "1 1 0.5\n", "test_{}.txt": "1 1 0.7\n", "RUL_{}.txt": "9\n"}
+    for name, content in (contents | {"predictions_{}.csv": "unit,cycle,Predicted_RUL\n1,1,8\n"}).items():
+        (tmp_path / name.format("wanted")).write_text(content)
+        (tmp_path / f"{name.format('broken')}.gz").write_bytes(b"not compressed")
+    assert {row.dataset for row in job(spark, str(tmp_path), dataset="wanted").collect()} == {"wanted"}
+
+
 def test_the_width_of_files_can_be_discovered(spark, tmp_path):
     (tmp_path / "train_x.txt").write_text("1 1 0.5  7  \n1 2 ERR  8  \n1 1 0.6  7  \n")
     readings = read_reading_files(spark, str(tmp_path), TRAIN, channels=None)

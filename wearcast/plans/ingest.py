@@ -1,4 +1,7 @@
-"""Jobs that turn raw text files into typed tables and check what was delivered."""
+"""Jobs that turn raw text files into typed tables and check what was delivered.
+
+Each job reads all deliveries in the data folder, or only the files of the one named by ``dataset``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,13 +22,15 @@ from wearcast.sources.storage import checkpoint
 from wearcast.sources.truth_files import parse_truth
 
 
-def explore_training_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def explore_training_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dataset: str | None = None
+) -> DataFrame:
     """Take a first look at training files of unknown width: their shape and each column's statistics.
 
     One row per dataset and field that holds any number; empty columns are dropped. Each file's
     first five rows are written to ``first_rows``.
     """
-    lines = read_lines(spark, data_dir, TRAIN)
+    lines = read_lines(spark, data_dir, TRAIN, dataset)
     outputs = Outputs.of(spark, output_dir, "explore_training_files")
     first_rows = first_per_group(non_blank(lines), ["dataset"], ["line_id"], 5, "row_no").selectExpr(
         "dataset", "row_no", "split(line_text, ' ') AS fields"
@@ -43,7 +48,9 @@ def explore_training_files(spark: SparkSession, data_dir: str, output_dir: str |
     return fields.join(shapes, "dataset").select("dataset", "field_no", "n_rows", "n_columns", *statistics)
 
 
-def ingest_reading_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ingest_reading_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, dataset: str | None = None
+) -> DataFrame:
     """Load training and test files into typed tables, accounting for every line.
 
     A line is ``blank``, has a ``bad_key``, is ``superseded`` by a later line for the same unit and
@@ -51,7 +58,7 @@ def ingest_reading_files(spark: SparkSession, data_dir: str, output_dir: str | N
     ``status=accepted`` holds the two typed tables, and ``status=bad_key`` is the quarantine, where
     lines keep their text. A rerun replaces the output.
     """
-    readings = _tagged_readings(read_lines(spark, data_dir, TRAIN), read_lines(spark, data_dir, TEST))
+    readings = _tagged_readings(read_lines(spark, data_dir, TRAIN, dataset), read_lines(spark, data_dir, TEST, dataset))
     versions = OrderedGroups.of(readings.keyed(), [*readings.unit, "cycle"], "line_id")
     keyed = (
         versions.with_windows(totals=[Aggregate("last_line", "max", "line_id")])
@@ -70,29 +77,29 @@ def ingest_reading_files(spark: SparkSession, data_dir: str, output_dir: str | N
     return outputs.table("readings", typed, partition_by=["status", "kind"]).select(*columns)
 
 
-def load_whitespace_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_whitespace_readings(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
     """Read training files leniently, taking any run of spaces and tabs as one separator."""
-    return parse_tokens(read_lines(spark, data_dir, TRAIN))
+    return parse_tokens(read_lines(spark, data_dir, TRAIN, dataset))
 
 
-def load_truth_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_truth_files(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
     """Read truth files, whose line order is their only key, as the true remaining life per unit."""
-    return parse_truth(read_lines(spark, data_dir, TRUTH))
+    return parse_truth(read_lines(spark, data_dir, TRUTH, dataset))
 
 
-def load_prediction_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_prediction_files(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
     """Read prediction files with differing headers into one typed table, with a status per line."""
-    files = PredictionFiles.parse(read_lines(spark, data_dir, PREDICTIONS))
+    files = PredictionFiles.parse(read_lines(spark, data_dir, PREDICTIONS, dataset))
     return files.rows.select("line_id", "dataset", "unit_id", "cycle", "predicted_rul", "status")
 
 
-def check_dataset_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_dataset_files(spark: SparkSession, data_dir: str, dataset: str | None = None) -> DataFrame:
     """Say which deliveries can be trained on, scored and evaluated, and what the others lack.
 
     ``n_shared_channels`` counts the channels with a value in both the training and the test file.
     ``n_uncovered`` counts the test units for which the truth file has no line.
     """
-    train, test, truth = (read_lines_if_any(spark, data_dir, kind) for kind in (TRAIN, TEST, TRUTH))
+    train, test, truth = (read_lines_if_any(spark, data_dir, kind, dataset) for kind in (TRAIN, TEST, TRUTH))
     readings = _tagged_readings(train, test)
     # One bit per channel that has a value.
     filled = " + ".join(f"if({name} IS NULL, 0L, {1 << bit}L)" for bit, name in enumerate(CHANNELS))
