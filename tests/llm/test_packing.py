@@ -1,6 +1,7 @@
 """Packing loses no token, overfills no sequence and wastes little room."""
 
 import random
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -44,6 +45,15 @@ def test_pieces_are_the_documents_cut_into_full_windows(spark, tokenizers, rows)
     assert max(sequence_lengths(pieces), default=0) <= 100
 
 
+def test_leaving_out_the_tokens_changes_no_place_or_checksum(spark, tokenizers):
+    vocabulary, _ = tokenizers(steps.WORD_TOKENIZER)
+    whole, bare = (
+        pack_documents(documents(spark, odd_rows()), vocabulary, 2, 100, 5, with_tokens=kept) for kept in (True, False)
+    )
+    assert all(piece.ids_crc32 == zlib.crc32(piece.token_ids) for piece in whole.collect())
+    assert in_order(bare.collect()) == in_order(whole.drop("token_ids").collect())
+
+
 def test_a_mass_of_equal_rows_is_spread_over_the_groups(spark, tokenizers):
     vocabulary, _ = tokenizers(steps.WORD_TOKENIZER)
     same = spark.range(0, 400, 1, 32).selectExpr("1L AS doc_id", "'same' AS text")

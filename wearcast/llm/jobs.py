@@ -41,7 +41,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_TOK
 
 def pack_sequences(spark: SparkSession, data_dir: str, tokenizer: str = WORD_TOKENIZER) -> DataFrame:
     """Pack all documents into sequences of 4096 tokens: where each piece comes from and where it goes."""
-    return packed_pieces(read_corpus_table(spark, data_dir), tokenizer).drop("token_ids")
+    return packed_pieces(read_corpus_table(spark, data_dir), tokenizer, with_tokens=False)
 
 
 def substring_dedup(spark: SparkSession, data_dir: str, min_words: int = 35) -> DataFrame:

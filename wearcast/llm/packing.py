@@ -71,6 +71,7 @@ def pack_documents(
     end_id: int,
     capacity: int = 4096,
     documents_per_group: int = 10_000,
+    with_tokens: bool = True,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -81,9 +82,11 @@ def pack_documents(
     partly empty.
 
     Returns per piece ``doc_id``, ``start`` (in the document), ``length``, ``doc_tokens``, ``token_ids``,
-    ``sequence_id`` (unique, not consecutive) and ``offset`` (in the sequence). Other columns are ignored.
-    A null or empty text is just ``end_id``. Null ids and repeated rows are packed like any other; pieces of
-    equal length go in the order of their id, start and tokens. No documents give no pieces.
+    their checksum ``ids_crc32``, ``sequence_id`` (unique, not consecutive) and ``offset`` (in the sequence).
+    Without ``with_tokens`` the places are the same, but ``token_ids`` is left out and so never shuffled.
+
+    A null or empty text is just ``end_id``. Null ids and repeated rows are packed like any other; pieces of equal
+    length go in the order of their id, start and checksum. Other columns are ignored. No documents give no pieces.
     """
     spark = documents.sparkSession
     prepare_workers(spark)
@@ -104,14 +107,17 @@ def pack_documents(
             yield placed.append_column("offset", pa.array(places[:, 1]))
 
     fields = StructType.fromDDL("start long, length long, doc_tokens long, token_ids binary")
-    pieces = StructType([texts.schema["doc_id"], *fields])
-    content = F.xxhash64("doc_id", "start", "token_ids", _salt(texts, documents_per_group // 10))
+    pieces = texts.mapInArrow(cut, StructType([texts.schema["doc_id"], *fields]))
+    pieces = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+    if not with_tokens:
+        pieces = pieces.drop("token_ids")
+    identity = ["doc_id", "start", "ids_crc32", "doc_tokens"]
+    content = F.xxhash64(*identity, _salt(texts, documents_per_group // 10))
     return (
-        texts.mapInArrow(cut, pieces)
-        .withColumn("group", F.pmod(content, F.lit(n_groups)).cast("int"))
+        pieces.withColumn("group", F.pmod(content, F.lit(n_groups)).cast("int"))
         .repartitionById(n_groups, "group")
-        .sortWithinPartitions(F.desc("length"), "doc_id", "start", "token_ids")
-        .mapInArrow(fit, StructType([*pieces, *StructType.fromDDL("sequence_id long, offset long")]))
+        .sortWithinPartitions(F.desc("length"), *identity)
+        .mapInArrow(fit, StructType([*pieces.schema, *StructType.fromDDL("sequence_id long, offset long")]))
     )
 
 

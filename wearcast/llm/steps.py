@@ -11,6 +11,7 @@ from wearcast.sources.tables import existing_table
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+SEQUENCE_TOKENS = 4096
 QUALITY_THRESHOLD = 0.3
 
 
@@ -30,8 +31,6 @@ def fit_quality(spark: SparkSession, data_dir: str) -> QualityModel:
     return QualityModel.fit(read_corpus_table(spark, data_dir), labels)
 
 
-def packed_pieces(documents: DataFrame, tokenizer: str = WORD_TOKENIZER, capacity: int = 4096) -> DataFrame:
-    """The pieces of all documents with their places, their token ids and a checksum of those."""
-    pieces = pack_documents(documents, Vocabulary.load(tokenizer), END_ID, capacity)
-    checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "token_ids")
+def packed_pieces(documents: DataFrame, tokenizer: str = WORD_TOKENIZER, with_tokens: bool = True) -> DataFrame:
+    """The pieces of all documents with their places in sequences of ``SEQUENCE_TOKENS``."""
+    return pack_documents(documents, Vocabulary.load(tokenizer), END_ID, SEQUENCE_TOKENS, with_tokens=with_tokens)
