@@ -63,7 +63,9 @@ def test_a_mass_of_equal_rows_is_spread_over_the_groups(spark, tokenizers):
 
 
 def test_the_job_needs_barely_more_sequences_than_the_tokens_fill(spark, small_data):
-    lengths = sequence_lengths(jobs.pack_sequences(spark, small_data).collect())
+    pieces = jobs.pack_sequences(spark, small_data)
+    assert pieces.columns == ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    lengths = sequence_lengths(pieces.collect())
     assert max(lengths) == 4096
     assert sum(lengths) / (4096 * len(lengths)) > 0.99
 

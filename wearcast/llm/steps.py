@@ -33,4 +33,6 @@ def fit_quality(spark: SparkSession, data_dir: str) -> QualityModel:
 
 def packed_pieces(documents: DataFrame, tokenizer: str = WORD_TOKENIZER, with_tokens: bool = True) -> DataFrame:
     """The pieces of all documents with their places in sequences of ``SEQUENCE_TOKENS``."""
-    return pack_documents(documents, Vocabulary.load(tokenizer), END_ID, SEQUENCE_TOKENS, with_tokens=with_tokens)
+    pieces = pack_documents(documents, Vocabulary.load(tokenizer), END_ID, SEQUENCE_TOKENS, with_tokens=with_tokens)
+    layout = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
+    return pieces.select([*layout, "token_ids"] if with_tokens else layout)
