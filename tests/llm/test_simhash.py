@@ -6,12 +6,14 @@ from itertools import combinations
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
+from tests.helpers import as_if_huge, settings
 from tests.llm.corpus import documents, in_order, odd_rows, prose
 from wearcast.llm import jobs
-from wearcast.llm.components import component_roots
+from wearcast.llm.components import _large_star, _small_star, component_roots
 from wearcast.llm.runtime import prepare_workers
-from wearcast.llm.simhash import close_links, drop_near_duplicates
+from wearcast.llm.simhash import _Shard, close_links, drop_near_duplicates
 from wearcast.llm.vantage_tree import VantageTree, covering_measures
 from wearcast.session import small_frame
 from wearcast.sources.storage import Location
@@ -85,3 +87,34 @@ def test_a_search_skips_most_leaves_but_never_a_close_point():
     }
     assert all((query, 100 * query) in reached for query in range(len(queries)))
     assert len(reached) < 0.05 * len(points) * len(queries)
+
+
+@pytest.mark.parametrize(
+    ("step", "edges", "lowest"),
+    [(_large_star, ["id AS node", "-1L AS root"], -1), (_small_star, ["9000L AS node", "id AS root"], 0)],
+)
+def test_the_edges_of_a_hub_are_shared_among_tasks(spark, step, edges, lowest):
+    unmerged = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with as_if_huge(spark, max_group_rows=50), settings(spark, unmerged):
+        moved = step(spark.range(4000).selectExpr(*edges)).withColumn("task", F.spark_partition_id()).toPandas()
+    assert (moved.node.nunique(), set(moved.root)) == (4000, {lowest})
+    assert moved.task.value_counts().max() < 4000 / 3
+
+
+def test_a_dense_group_with_a_ragged_fringe_is_linked_exactly_from_few_of_its_pairs(monkeypatch):
+    rng = np.random.default_rng(0)
+    flips = [np.uint64(1) << rng.integers(0, 20, (4000, n_bits), np.uint64) * 3 for n_bits in (3, 4)]
+    flips.append(np.uint64(1) << rng.integers(0, 64, (1500, 7), np.uint64))
+    points = np.unique(np.concatenate([np.bitwise_xor.reduce(bits, axis=1) for bits in flips]))
+    close = np.bitwise_count(points[:, None] ^ points) <= 4
+    expected = np.arange(len(points), dtype=np.int16)
+    while not np.array_equal(lower := np.where(close, expected, len(points)).min(axis=1), expected):
+        expected = lower
+
+    compare, found = _Shard._compare, []
+    monkeypatch.setattr(_Shard, "_compare", lambda *arguments: found.append(compare(*arguments)) or found[-1])
+    shard = _Shard(points, covering_measures(4)[0][-1:])
+    shard.link(points, shard.tree.homes(points))
+    np.testing.assert_array_equal(shard.sets.roots(np.arange(len(points))), expected)
+    assert len(set(expected)) > 100
+    assert sum(found) < np.triu(close).sum() / 2

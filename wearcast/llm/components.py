@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wearcast.llm.runtime import store
+from wearcast.operators.joins import salted_join
 from wearcast.sources.storage import Location
 
 
@@ -35,14 +36,14 @@ def component_roots(links: DataFrame, folder: Location) -> DataFrame:
 
     ``links`` has the columns ``a`` and ``b``. Large-star and small-star steps alternate until only stars are left
     (Kiveris et al., SoCC 2014); each round is stored in ``folder``. A node's neighbours are reduced before the
-    shuffle and never gathered, so a component may be of any size.
+    shuffle, and the edges of a hub are divided among tasks, so a component may be of any size.
     """
     edges = links.where("a != b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
     while True:
         edges = store(edges.distinct(), "edges", folder)
         if _only_stars(edges):
             return edges
-        edges = _small_star(_large_star(edges))
+        edges = _small_star(store(_large_star(edges), "lifted", folder))
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
@@ -51,14 +52,15 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's larger neighbours on its lowest one."""
-    lifted = edges.join(_lowest_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
+    lifted = salted_join(edges, _lowest_neighbours(edges).withColumnRenamed("node", "root"), ["root"], "left")
     return lifted.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its smaller neighbours on the lowest of them."""
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return edges.join(_lowest_neighbours(edges), "node").select(moved.alias("node"), F.col("lowest").alias("root"))
+    joined = salted_join(edges, _lowest_neighbours(edges), ["node"])
+    return joined.select(moved.alias("node"), F.col("lowest").alias("root"))
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -3,10 +3,10 @@
 Equal fingerprints are merged first. The top of each tree divides the distinct ones into shards; a fingerprint
 lives in one of them and visits the later ones whose boundary it overlaps. Each shard grows the rest of its tree,
 compares whole fingerprints in the leaves and reports only a spanning forest of the close pairs, so a dense group
-never yields all its pairs.
+never yields all its pairs. Nor does it compare most of them, as pairs that are linked already are passed over.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain, repeat
 
 import numpy as np
@@ -19,7 +19,7 @@ from wearcast.llm.arrays import bounds_of, owners, ranges
 from wearcast.llm.columns import row_identity, unused_name, whole_text
 from wearcast.llm.components import DisjointSets, component_roots
 from wearcast.llm.runtime import prepare_workers, store, task_count
-from wearcast.llm.vantage_tree import VantageTree, covering_measures
+from wearcast.llm.vantage_tree import Measure, VantageTree, covering_measures
 from wearcast.llm.words import Words
 from wearcast.operators.joins import salted_join
 from wearcast.operators.ordering import first_per_group
@@ -29,6 +29,8 @@ from wearcast.sources.storage import shared_folder
 _SAMPLE_PER_SHARD = 32
 _LEAF_SIZE = 256
 _QUERIES_PER_TILE = 512
+# Queries meet a leaf in growing waves, so that the links of the first spare the later ones most comparisons.
+_FIRST_WAVE = 64
 _BITS_OF_BYTES = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
@@ -83,8 +85,8 @@ def group_near_duplicates(
 
     roots = component_roots(close_links(distinct.select("fingerprint"), max_distance, shard_size), folder)
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
-    groups = rooted.drop("first").join(rooted.groupBy("root").agg(F.min("first").alias("first")), "root")
+    rooted = store(rooted.withColumn("root", F.coalesce("root", "fingerprint")), "rooted", folder)
+    groups = salted_join(rooted.drop("first"), rooted.groupBy("root").agg(F.min("first").alias("first")), ["root"])
     return salted_join(printed, groups.drop("root"), ["fingerprint"]).select(
         "doc_id",
         "fingerprint",
@@ -153,29 +155,55 @@ def _link_shard(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterato
         return
     arrived = pa.concat_batches(head)
     visits = arrived["visits"].to_numpy(zero_copy_only=False)
-    residents = _points(arrived)[~visits]
-    tree = VantageTree(residents, _LEAF_SIZE, covering_measures(max_distance)[arrived["tree"][0].as_py()])
-    sets = DisjointSets(len(residents))
+    if visits.all():
+        return
+    shard = _Shard(_points(arrived)[~visits], covering_measures(max_distance)[arrived["tree"][0].as_py()])
+    residents = shard.residents
+    shard.link(residents, shard.tree.homes(residents))
+    for visitors in chain([_points(arrived)[visits]], map(_points, batches)):
+        anchors = shard.link(visitors, np.zeros(len(visitors), np.int32))
+        yield _links(visitors[anchors >= 0], residents[anchors[anchors >= 0]])
+    yield _links(residents, residents[shard.sets.roots(np.arange(len(residents)))])
+
 
-    def link(queries: np.ndarray, from_leaf: np.ndarray) -> np.ndarray:
-        """Unite the residents near each query, and return one of them per query, or -1."""
+class _Shard:
+    """The residents of a shard in their tree, and the sets of those that are known to be linked."""
+
+    def __init__(self, residents: np.ndarray, measures: Sequence[Measure]):
+        self.residents, self._max_distance = residents, measures[-1].reach
+        self.tree = VantageTree(residents, _LEAF_SIZE, measures)
+        self.sets = DisjointSets(len(residents))
+
+    def link(self, queries: np.ndarray, from_leaf: np.ndarray) -> np.ndarray:
+        """Unite the residents near each query, and return one of them per query as its anchor, or -1."""
         anchors = np.full(len(queries), -1)
-        for leaf, found in tree.search(queries, from_leaf):
-            members = tree.leaves[leaf]
-            for first in range(0, len(found), _QUERIES_PER_TILE):
-                tile = found[first : first + _QUERIES_PER_TILE]
-                close = np.flatnonzero(np.bitwise_count(queries[tile, None] ^ residents[members]) <= max_distance)
-                if len(close):
-                    query, resident = tile[close // len(members)], members[close % len(members)]
-                    anchors[query] = np.where(anchors[query] < 0, resident, anchors[query])
-                    sets.join(anchors[query], resident)
+        for leaf, found in self.tree.search(queries, from_leaf):
+            members, wave_size, n_close = self.tree.leaves[leaf], _FIRST_WAVE, 0
+            while len(found):
+                wave, found, wave_size = found[:wave_size], found[wave_size:], 8 * wave_size
+                if n_close:
+                    # A query that is already linked to the leaf's largest set can gain only from the other members.
+                    roots = self.sets.roots(members)
+                    sets, sizes = np.unique(roots, return_counts=True)
+                    largest = sets[sizes.argmax()]
+                    within = (anchors[wave] >= 0) & (self.sets.roots(anchors[wave]) == largest)
+                    self._compare(queries, wave[within], members[roots != largest], anchors)
+                    wave = wave[~within]
+                n_close += self._compare(queries, wave, members, anchors)
         return anchors
 
-    link(residents, tree.homes(residents))
-    for visitors in chain([_points(arrived)[visits]], map(_points, batches)):
-        anchors = link(visitors, np.zeros(len(visitors), np.int32))
-        yield _links(visitors[anchors >= 0], residents[anchors[anchors >= 0]])
-    yield _links(residents, residents[sets.roots(np.arange(len(residents)))])
+    def _compare(self, queries: np.ndarray, asking: np.ndarray, members: np.ndarray, anchors: np.ndarray) -> int:
+        """Link the ``asking`` queries to the close ones among the ``members``, and count those pairs."""
+        n_close, points = 0, self.residents[members]
+        for first in range(0, len(asking) if len(members) else 0, _QUERIES_PER_TILE):
+            tile = asking[first : first + _QUERIES_PER_TILE]
+            close = np.flatnonzero(np.bitwise_count(queries[tile, None] ^ points) <= self._max_distance)
+            if len(close):
+                query, resident = tile[close // len(members)], members[close % len(members)]
+                anchors[query] = np.where(anchors[query] < 0, resident, anchors[query])
+                self.sets.join(anchors[query], resident)
+                n_close += len(close)
+        return n_close
 
 
 def _points(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
