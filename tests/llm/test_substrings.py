@@ -75,6 +75,24 @@ def test_frequent_words_and_masses_of_copies_give_even_groups(spark):
     assert sizes.max() < 1.5 * 4000
 
 
+def test_documents_under_one_id_spread_out_and_repeated_rows_travel_only_twice(spark):
+    texts = 3 * [f"{'spam ' * 50}{n}" for n in range(400)]
+    batch = pa.record_batch({"id_key": [0] * 1200, "text_key": 3 * [*range(400)], "start": [0] * 1200, "text": texts})
+    tree = SuffixTree(depth=7, edge_words=7, label_type=np.uint32, max_suffixes=4000)
+    prepare_workers(spark)
+    n_groups, crowded = tree._measure_prefixes(spark.createDataFrame(pa.table(batch)))
+    parcels = tree._deal(batch, crowded, n_groups).to_pandas()
+    sizes = parcels.starts.map(len).groupby(parcels.task).sum() // 4
+    assert sizes.sum() == 2 * 400 * 45
+    assert sizes.max() < 4000
+
+
+def test_a_third_of_the_rows_may_be_one_row_and_another_third_lack_ids(spark):
+    nameless = [(None, f"{prose(n, 10)} {prose('footer', 36)}") for n in range(30)]
+    ordinary = list(enumerate(prose("own", 30).split()))
+    assert_matches_counting(spark, [*[(5, prose("same", 40))] * 30, *nameless, *ordinary], 35)
+
+
 def test_the_job_matches_its_sql(spark, tiny_data):
     with duckdb.connect() as connection:
         connection.read_parquet(f"{tiny_data}/documents.parquet").create_view("documents")

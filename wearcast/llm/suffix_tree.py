@@ -103,7 +103,7 @@ class SuffixTree:
 
         def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for deep in self._build_group(batches):
-                homes = scramble(deep.keys[:, 0].view(np.uint64))[deep.passage]
+                homes = _document_hashes(deep.keys)[deep.passage]
                 yield deep._replace(labels=deep.labels[:, :0]).parcels(homes, n_groups, settled=True)
 
         def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,21 +156,21 @@ class SuffixTree:
 
     def _deal(self, batch: pa.RecordBatch, crowded: np.ndarray, n_groups: int) -> pa.RecordBatch:
         """The suffixes of a batch with their edge labels, in parcels for their groups."""
-        words = Words(batch["text"])
+        batch = _at_most_twice(batch)
+        words, keys = Words(batch["text"]), np.column_stack([batch[key] for key in KEYS])
         suffixes, passage = self._suffixes(words)
         prefixes, growing = np.zeros(len(suffixes), np.uint64), np.arange(len(suffixes))
         for length in self._prefix_lengths:
             prefixes[growing] = longer = words.phrase_hashes(suffixes[growing], length)
             growing = growing[_is_among(longer, crowded)]
         # A prefix that is crowded even at the full depth is a deep node already. Its suffixes need not meet.
-        prefixes[growing] = scramble(batch["id_key"].to_numpy().view(np.uint64))[passage[growing]]
+        prefixes[growing] = _document_hashes(keys)[passage[growing]]
         settled = np.zeros(len(suffixes), bool)
         settled[growing] = True
 
         edges = [(first, min(self.edge_words, self.depth - first)) for first in range(0, self.depth, self.edge_words)]
         hashes = {length: words.phrase_hashes(None, length) for length in {length for _, length in edges}}
         labels = np.column_stack([hashes[length][suffixes + first] for first, length in edges])
-        keys = np.column_stack([batch[key] for key in KEYS])
         starts = suffixes + (batch["start"].to_numpy() - words.bounds[:-1])[passage]
         return Suffixes(keys, passage, starts, labels.astype(self.label_type)).parcels(prefixes, n_groups, settled)
 
@@ -205,6 +205,20 @@ def leaves_of_deep_nodes(labels: np.ndarray) -> np.ndarray:
     return active
 
 
+def _at_most_twice(passages: pa.RecordBatch) -> pa.RecordBatch:
+    """Leave out the third and further copies of a row. Two prove all its repeats, and the rest share their keys."""
+    identity = [passages[name].to_numpy() for name in (*KEYS, "start")]
+    order = np.lexsort(identity)
+    is_needed = ranges(0, np.diff(run_bounds(*(column[order] for column in identity)))) < 2
+    return passages if is_needed.all() else passages.take(np.sort(order[is_needed]))
+
+
+def _document_hashes(keys: np.ndarray) -> np.ndarray:
+    """A hash of id and text together, so that a mass of documents without an id, or with the same, spreads out."""
+    id_keys, text_keys = keys.view(np.uint64).T
+    return scramble(scramble(id_keys) ^ text_keys)
+
+
 def _by_document(suffixes: Suffixes) -> pa.RecordBatch:
     """One row per document, with its ``KEYS`` and the distinct ``starts`` of its suffixes."""
     order = np.lexsort(suffixes.keys.T)
