@@ -14,6 +14,7 @@ from wearcast.llm import jobs
 from wearcast.llm.pii import PiiModel
 from wearcast.llm.pii_candidates import candidates
 from wearcast.llm.weak_supervision import estimate_reliabilities
+from wearcast.sources.storage import Location
 
 MASKED = {
     "é😀 write to a.b@mail.example.org.": "é😀 write to <EMAIL>.",
@@ -90,3 +91,13 @@ def test_the_job_reports_base_spans_among_all_spans(spark, tmp_path):
         assert row[1:5] == tuple(sum(s.startswith(kind) for s in base) for kind in ("email", "ip", "card", "phone"))
         assert row.base_sha256 == hashlib.sha256(",".join(base).encode()).hexdigest()
         assert [span for span in row.spans.split(",") if span in base] == base
+
+
+def test_a_saved_model_finds_the_same_spans_and_keeps_its_threshold(spark, tmp_path):
+    frame, folder = documents(spark, list(enumerate(MASKED))), Location(spark, str(tmp_path / "model"))
+    frame.write.parquet(str(tmp_path / "documents.parquet"))
+    strict = PiiModel.fit(frame, threshold=1.0)
+    strict.save(folder)
+    assert list(map(PiiModel.load(folder).find, MASKED)) == list(map(strict.find, MASKED))
+    for row, text in zip(sorted(jobs.pii_spans(spark, str(tmp_path), folder.path).collect()), MASKED, strict=True):
+        assert row.spans == ",".join(":".join(map(str, span)) for span in plain_base_spans(text))

@@ -10,6 +10,7 @@ from wearcast.llm import bpe
 from wearcast.llm.columns import whole_text
 from wearcast.llm.pii import PiiModel
 from wearcast.llm.pii_candidates import BASE_KINDS
+from wearcast.llm.quality import QualityModel
 from wearcast.llm.search import quantize, top_k
 from wearcast.llm.simhash import group_near_duplicates
 from wearcast.llm.steps import (
@@ -51,8 +52,11 @@ def substring_dedup(spark: SparkSession, data_dir: str, min_words: int = 35) ->
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 
-def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find personal data: each document's base spans, counted by kind and digested, and all its spans."""
+def pii_spans(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Find personal data: each document's base spans, counted by kind and digested, and all its spans.
+
+    The classifier is the one saved in ``model_dir``, or else learns from these documents.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -61,7 +65,8 @@ def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     documents = read_corpus_table(spark, data_dir)
-    annotated, base = PiiModel.fit(documents).annotate(documents), F.filter("spans", lambda span: span["base"])
+    model = PiiModel.load(Location(spark, model_dir)) if model_dir else PiiModel.fit(documents)
+    annotated, base = model.annotate(documents), F.filter("spans", lambda span: span["base"])
     return annotated.select(
         "doc_id",
         *(count(base, kind) for kind in BASE_KINDS),
@@ -85,9 +90,13 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
-def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality score, the decision it leads to, and whether its label was held out."""
-    scored = fit_quality(spark, data_dir).score(read_corpus_table(spark, data_dir))
+def quality_scores(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Each document's quality score, the decision it leads to, and whether its label was held out.
+
+    The model is the one saved in ``model_dir``, or else learns from this folder's labels.
+    """
+    model = QualityModel.load(Location(spark, model_dir)) if model_dir else fit_quality(spark, data_dir)
+    scored = model.score(read_corpus_table(spark, data_dir))
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 

@@ -7,7 +7,7 @@ estimates the labelers' reliabilities, and the resulting soft labels train the c
 
 from collections import Counter
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,9 @@ from wearcast.llm.pii_candidates import KINDS, candidates
 from wearcast.llm.pii_labelers import LABELERS, N_TRAITS, evidence
 from wearcast.llm.runtime import prepare_workers
 from wearcast.llm.weak_supervision import estimate_reliabilities, fit_logistic, log_odds, vote_log_odds
+from wearcast.sources.storage import Location
 
+_FILE = "pii_model.json"
 _VOTES = slice(1, 1 + len(LABELERS))
 _EVIDENCE_SIZE = 1 + len(LABELERS) + N_TRAITS
 _SPAN = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "base": pa.bool_(), "score": pa.float64()}
@@ -54,6 +56,16 @@ class PiiModel:
         names = (labeler.__name__ for labeler in LABELERS)
         return cls(dict(zip(names, reliabilities.tolist(), strict=True)), weights, threshold)
 
+    def save(self, folder: Location) -> None:
+        """Save the model as JSON in ``folder``, which must not hold one yet. It contains nothing of any text."""
+        (folder / _FILE).write_json(asdict(self) | {"weights": self.weights.tolist()})
+
+    @classmethod
+    def load(cls, folder: Location) -> "PiiModel":
+        """Load a saved model, or raise ``FileNotFoundError``."""
+        saved = (folder / _FILE).read_json("personal-data model")
+        return cls(**saved | {"weights": np.array(saved["weights"])})
+
     def find(self, text: str) -> list[dict]:
         """All base spans and the candidates that score at least the threshold, by start and then kind."""
         spans = candidates(text)

@@ -14,7 +14,9 @@ from wearcast.llm.passages import N_FEATURES, describe_passages
 from wearcast.llm.runtime import prepare_workers, store
 from wearcast.operators.ordering import first_per_group
 from wearcast.session import small_frame
-from wearcast.sources.storage import scratch
+from wearcast.sources.storage import Location, scratch
+
+_FILE = "quality_model.json"
 
 
 @dataclass(frozen=True)
@@ -67,6 +69,19 @@ class QualityModel:
         network = AttentionNetwork.fit(values.reshape(-1, N_FEATURES), bounds // N_FEATURES, sample["label"].to_numpy())
         return cls(network, passage_words)
 
+    def save(self, folder: Location) -> None:
+        """Save the model as JSON in ``folder``, which must not hold one yet."""
+        weights = {name: values.tolist() for name, values in self.network.weights.items()}
+        scaling = [self.network.mean.tolist(), self.network.deviation.tolist()]
+        (folder / _FILE).write_json({"passage_words": self.passage_words, "scaling": scaling, "weights": weights})
+
+    @classmethod
+    def load(cls, folder: Location) -> "QualityModel":
+        """Load a saved model, or raise ``FileNotFoundError``."""
+        saved = (folder / _FILE).read_json("quality model")
+        weights = {name: np.array(values) for name, values in saved["weights"].items()}
+        return cls(AttentionNetwork(*np.array(saved["scaling"]), weights), saved["passage_words"])
+
     def score(self, documents: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``score``, the chance of label 1, and ``attention``, the weight of each passage of the whole text.
 
