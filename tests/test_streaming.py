@@ -11,12 +11,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.helpers import arrow_table, assert_same_rows, copy_tables, prediction, reading, run_sql, write_raw_files
+from tests.helpers import (
+    arrow_table,
+    assert_same_rows,
+    copy_tables,
+    prediction,
+    reading,
+    run_sql,
+    settings,
+    write_raw_files,
+)
 from wearcast.models.linear import LinearModel
 from wearcast.models.scoring import predict_life
 from wearcast.models.store import ModelStore
 from wearcast.operators.features import last_cycle_features
 from wearcast.plans import exports, exports_sql
+from wearcast.session import STREAM_BUCKETS
 from wearcast.sources.current_readings import CurrentReadings
 from wearcast.sources.merged_table import MergedTable
 from wearcast.sources.storage import Location
@@ -169,6 +179,16 @@ def test_a_new_prediction_rereads_only_its_own_bucket_of_errors(spark, small_dat
     assert len(read) == 1
 
 
+def test_a_restarted_stream_keeps_to_its_first_number_of_buckets(spark, tiny_data, tmp_path):
+    landing = Landing(tiny_data, "prediction_log", tmp_path / "data", 2)
+    for n_buckets in (3, 500):
+        landing.deliver(1)
+        with settings(spark, {STREAM_BUCKETS: n_buckets}):
+            board = jobs.stream_model_accuracy(spark, landing.path, str(tmp_path))
+    assert_same_rows(board, run_sql(tiny_data, jobs_sql.LIVE_LEADERBOARD))
+    assert len({folder.name for folder in tmp_path.glob("stream_model_accuracy/errors/*/bucket=*")}) == 3
+
+
 def test_a_restarted_stream_keeps_to_its_first_model(spark, tiny_data, trained, tmp_path):
     store, first = ModelStore(Location(spark, str(tmp_path / "models"))), ModelStore(Location(spark, trained[0])).load()
     landing = Landing(tiny_data, "service_readings", tmp_path / "data", 2)

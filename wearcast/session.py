@@ -16,6 +16,7 @@ T = TypeVar("T")
 
 MAX_GROUP_ROWS = "spark.wearcast.maxGroupRows"
 MAX_BROADCAST_BYTES = "spark.wearcast.maxBroadcastBytes"
+STREAM_BUCKETS = "spark.wearcast.streamBuckets"
 
 
 def max_group_rows(spark: SparkSession) -> int:
@@ -28,6 +29,14 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 2**20)))
 
 
+def stream_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a new stream divides its units. A batch rereads only the buckets that it touches."""
+    count = int(spark.conf.get(STREAM_BUCKETS, "32"))
+    if count < 1:
+        raise ValueError(f"{STREAM_BUCKETS} must be at least 1")
+    return count
+
+
 def is_local(master: str) -> bool:
     """Whether ``master`` runs all tasks inside one process."""
     return master == "local" or master.startswith("local[")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wearcast.operators.readings import Readings
 from wearcast.schema import CHANNEL_FIELDS, CHANNELS, READINGS
 from wearcast.session import run_together
-from wearcast.sources.merged_table import MergedTable
+from wearcast.sources.merged_table import Buckets, MergedTable
 from wearcast.sources.storage import Location
 
 _SCHEMA = f"unit_id bigint, cycle bigint, reading_id bigint, first_reading_id bigint, fleet string, {CHANNEL_FIELDS}"
@@ -21,7 +21,7 @@ class CurrentReadings:
     the batches nor delivering one twice changes the table.
     """
 
-    def __init__(self, folder: Location, bucket_by: str | None = None):
+    def __init__(self, folder: Location, bucket_by: Buckets | None = None):
         self._current = MergedTable(folder / "current_readings", _SCHEMA, _merge, bucket_by)
         self.quarantine = MergedTable(folder / "quarantine", READINGS, DataFrame.distinct)
 

@@ -9,25 +9,39 @@ from pyspark.sql import functions as F
 
 from wearcast.operators.joins import attach
 from wearcast.operators.ordering import latest
-from wearcast.session import small_frame
+from wearcast.session import small_frame, stream_buckets
 from wearcast.sources.storage import Location, OwnFolder
 
 _PART = re.compile(r"batches-(\d+)-(\d+)-\w+")
+_BUCKET_COUNT = re.compile(r"_buckets-(\d+)")
 
 # How many parts of similar size may gather before they are rewritten as one.
 _FAN_IN = 4
-# Stored tables rely on this number, so it can't change.
-_N_BUCKETS = 32
 
 
-def bucket_of(key: str) -> Column:
-    """``bucket``: the folder in which a bucketed table keeps the rows with this key."""
-    return F.pmod(F.xxhash64(key), F.lit(_N_BUCKETS)).cast("int").alias("bucket")
+class Buckets(NamedTuple):
+    """A division of tables into ``n_buckets`` folders by a hash of the column ``key``."""
 
+    key: str
+    n_buckets: int
 
-def buckets_of(rows: DataFrame, key: str) -> list[int]:
-    """The buckets that hold the keys of ``rows``."""
-    return rows.agg(F.collect_set(bucket_of(key))).first()[0]
+    @classmethod
+    def of(cls, folder: Location, key: str) -> "Buckets":
+        """The division of the tables below ``folder``. The first run records the session's setting there for good."""
+        for recorded in filter(None, map(_BUCKET_COUNT.fullmatch, folder.names())):
+            return cls(key, int(recorded[1]))
+        n_buckets = stream_buckets(folder.spark)
+        (folder / f"_buckets-{n_buckets}").write_bytes(b"")
+        return cls(key, n_buckets)
+
+    @property
+    def column(self) -> Column:
+        """``bucket``: the folder in which a row is kept."""
+        return F.pmod(F.xxhash64(self.key), F.lit(self.n_buckets)).cast("int").alias("bucket")
+
+    def holding(self, rows: DataFrame) -> list[int]:
+        """The buckets that hold the keys of ``rows``."""
+        return rows.agg(F.collect_set(self.column)).first()[0]
 
 
 class _Part(NamedTuple):
@@ -45,11 +59,11 @@ class MergedTable:
     change rows in place, and rewriting everything for each batch would cost more as the table
     grows. So a batch is stored as a part of its own, parts of similar size are merged as they
     gather, and reading merges the few that are left. A part counts only once it is complete. With
-    ``bucket_by``, parts are partitioned by a hash of that column, so that readers can skip other keys.
+    ``bucket_by``, parts are divided into those buckets, so that readers can skip other keys.
     """
 
     def __init__(
-        self, folder: Location, schema: str, merge: Callable[[DataFrame], DataFrame], bucket_by: str | None = None
+        self, folder: Location, schema: str, merge: Callable[[DataFrame], DataFrame], bucket_by: Buckets | None = None
     ):
         self._folder = folder
         self._schema = schema
@@ -93,8 +107,9 @@ class MergedTable:
     def _write(self, rows: DataFrame, first: int, last: int) -> _Part:
         folder = self._folder.new_folder(f"batches-{first:08d}-{last:08d}")
         if self._bucket_by:
-            bucketed = self._merge(rows).select("*", bucket_of(self._bucket_by)).hint("rebalance", "bucket")
-            bucketed.sortWithinPartitions("bucket", self._bucket_by).write.parquet(folder.path, partitionBy="bucket")
+            bucketed = self._merge(rows).select("*", self._bucket_by.column).hint("rebalance", "bucket")
+            ordered = bucketed.sortWithinPartitions("bucket", self._bucket_by.key)
+            ordered.write.parquet(folder.path, partitionBy="bucket")
         else:
             self._merge(rows).write.parquet(folder.path)
         folder.mark_complete()
@@ -111,7 +126,7 @@ class MergedTable:
 class LatestRows:
     """A keyed table in which a batch's rows replace those of earlier batches."""
 
-    def __init__(self, folder: Location, schema: str, keys: Sequence[str], bucket_by: str | None = None):
+    def __init__(self, folder: Location, schema: str, keys: Sequence[str], bucket_by: Buckets | None = None):
         self._merge = lambda rows: latest(rows, keys, "batch_id")
         self._table = MergedTable(folder, f"{schema}, batch_id bigint", self._merge, bucket_by)
 

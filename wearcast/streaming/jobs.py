@@ -21,7 +21,7 @@ from wearcast.operators.readings import Readings
 from wearcast.schema import CHANNEL_FIELDS, CHANNELS
 from wearcast.session import run_together
 from wearcast.sources.lines import TEST, stream_lines, with_line_ids
-from wearcast.sources.merged_table import LatestRows, MergedTable, bucket_of, buckets_of
+from wearcast.sources.merged_table import Buckets, LatestRows, MergedTable
 from wearcast.sources.outputs import Outputs
 from wearcast.sources.reading_files import parse_lines
 from wearcast.sources.storage import Location, checkpoint
@@ -185,13 +185,18 @@ def stream_model_accuracy(
         .groupBy("model_name", "unit_id")
         .agg(F.expr("max(struct(cycle, prediction_id, predicted_rul)).predicted_rul AS predicted_rul"))
     )
+    buckets = Buckets.of(folder, "unit_id")
     errors = LatestRows(
         folder / "errors",
         "model_name string, unit_id bigint, predicted_rul double, true_rul bigint, residual double",
         ["model_name", "unit_id"],
-        bucket_by="unit_id",
+        bucket_by=buckets,
     )
-    sums = LatestRows(folder / "sums", _bucket_sums(errors, []).schema.toDDL(), ["model_name", "bucket"])
+
+    def sums_of(numbers: list[int]) -> DataFrame:
+        return partial_accuracy(errors.read(numbers).select("*", buckets.column), ["model_name", "bucket"])
+
+    sums = LatestRows(folder / "sums", sums_of([]).schema.toDDL(), ["model_name", "bucket"])
     board = LatestRows(
         folder / "leaderboard",
         "model_name string, n_units bigint, rmse double, r2 double, is_best boolean",
@@ -202,7 +207,7 @@ def stream_model_accuracy(
         # The checkpoint runs the stateful step in full, even if the join then needs none of its rows.
         changed = checkpoint(changed)
         errors.upsert(join_truth(changed, outcomes), batch_id)
-        sums.upsert(_bucket_sums(errors, buckets_of(changed, "unit_id")), batch_id)
+        sums.upsert(sums_of(buckets.holding(changed)), batch_id)
         board.upsert(mark_best(combine_accuracy(sums.read(), ["model_name"])), batch_id)
 
     run_stream(newest, store_batch, folder, interval)
@@ -227,10 +232,6 @@ def _scoring_models(spark: SparkSession, data_dir: str, folder: Location, model_
     return store.load()
 
 
-def _bucket_sums(errors: LatestRows, buckets: list[int]) -> DataFrame:
-    return partial_accuracy(errors.read(buckets).select("*", bucket_of("unit_id")), ["model_name", "bucket"])
-
-
 def _sorted_by_day(ids: DataFrame) -> DataFrame:
     """No id is stored twice, so merging only sorts, which lets Parquet's statistics skip other days."""
     return ids.sortWithinPartitions("received_day", "reading_id")

@@ -8,7 +8,7 @@ from wearcast.operators.joins import attach
 from wearcast.operators.readings import Readings
 from wearcast.schema import CHANNELS
 from wearcast.sources.current_readings import CurrentReadings
-from wearcast.sources.merged_table import LatestRows, buckets_of
+from wearcast.sources.merged_table import Buckets, LatestRows
 from wearcast.sources.storage import Location, checkpoint
 
 _STRETCH = ["unit_id", "stretch"]
@@ -26,7 +26,8 @@ class LiveFeatures:
     def __init__(self, folder: Location, stretch_bits: int = 16):
         self._folder = folder
         self._stretch = F.shiftright("cycle", stretch_bits).alias("stretch")
-        self._readings = CurrentReadings(folder, bucket_by="unit_id")
+        self._buckets = Buckets.of(folder, "unit_id")
+        self._readings = CurrentReadings(folder, self._buckets)
         self._digests: LatestRows | None = None
 
     def update(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -34,11 +35,11 @@ class LiveFeatures:
         self._readings.upsert(batch, batch_id)
         arrived = Readings(batch).keyed().select("*", self._stretch)
         touched = checkpoint(arrived.groupBy(_STRETCH).agg(F.min("cycle").alias("first_cycle")))
-        units, buckets = touched.select("unit_id").distinct(), buckets_of(touched, "unit_id")
+        units, buckets = touched.select("unit_id").distinct(), self._buckets.holding(touched)
 
         digests = _digests_of(arrived)
         schema = digests.schema.toDDL()
-        self._digests = self._digests or LatestRows(self._folder / "digests", schema, _STRETCH, bucket_by="unit_id")
+        self._digests = self._digests or LatestRows(self._folder / "digests", schema, _STRETCH, self._buckets)
         earlier = checkpoint(self._digests.matching(units, buckets).join(touched, _STRETCH))
         if not earlier.isEmpty():
             digests = self._continue(earlier, digests)
@@ -50,7 +51,7 @@ class LiveFeatures:
         late = earlier.where("first_cycle <= cycle").select(_STRETCH)
         in_order = checkpoint(earlier.drop("first_cycle").unionByName(arrived).join(late, _STRETCH, "left_anti"))
         folded = merge_digests(in_order, _STRETCH, CHANNELS)
-        buckets = buckets_of(late, "unit_id")
+        buckets = self._buckets.holding(late)
         if not buckets:
             return folded
         stored = self._readings.unmerged(buckets).select("*", self._stretch)
