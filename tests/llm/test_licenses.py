@@ -17,6 +17,22 @@ APACHE_HEADER = """# Copyright 2020 Quux Works. All rights reserved.
 
 print("hello")
 """
+BSD_PARAGRAPHS = [
+    "Copyright (c) 2011, Quux Works\nAll rights reserved.",
+    "Redistribution and use in source and binary forms, with or without\n"
+    "modification, are permitted provided that the following conditions are\nmet:",
+    "* Redistributions of source code must retain the above copyright\n"
+    "notice, this list of conditions and the following disclaimer.",
+    "* Redistributions in binary form must reproduce the above\n"
+    "copyright notice, this list of conditions and the following disclaimer\n"
+    "in the documentation and/or other materials provided with the\ndistribution.",
+    "* Neither the name of Quux Works nor the names of its\n"
+    "contributors may be used to endorse or promote products derived from\n"
+    "this software without specific prior written permission.",
+    "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS\n"
+    '"AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT\n'
+    "LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR\nA PARTICULAR PURPOSE ARE DISCLAIMED.",
+]
 
 # Repository, path and text; then the licence, its origin and the file that states it.
 CASES = [
@@ -61,6 +77,22 @@ def test_every_template_matches_itself_exactly(scanned):
     assert sorted((row.repo, row.license, row.similarity) for row in found) == sorted((n, n, 1.0) for n, _ in VERBATIM)
 
 
+def test_hard_wrapped_headers_are_compared_with_all_their_lines(spark):
+    def sources(paragraphs):
+        spaced, dense, code = "\n\n".join(paragraphs), "\n".join(paragraphs), prose("code", 3000)
+        return [
+            f'"""\n{spaced}\n"""\n\n{code}\n\ncheck_permission()',
+            "# " + "\n\n\n\n".join(paragraphs).replace("\n", "\r\n# ") + f"\r\n\r\n{code}",
+            f"{code}\n\n{dense}\n\n{code}",
+            f"{code}\n{spaced}\n{code}",
+        ]
+
+    headers = {"BSD-3-Clause": BSD_PARAGRAPHS, "BSD-2-Clause": [p for p in BSD_PARAGRAPHS if "endorse" not in p]}
+    rows = [(n, name, "join.py", text) for name, header in headers.items() for n, text in enumerate(sources(header))]
+    found = scan_licenses(small_frame(spark, rows, SCHEMA)).select("doc_id", "repo", "license", "origin").collect()
+    assert sorted(map(tuple, found)) == sorted((n, name, name, "header") for n, name, *_ in rows)
+
+
 def test_no_python_runs_on_the_executors(scanned, capsys):
     scanned.explain()
     assert "Python" not in capsys.readouterr().out

@@ -24,6 +24,10 @@ _CUE = "licen[cs]|copyright|rights reserved|public domain|creative commons|permi
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*\n"
 _TITLE_PARAGRAPHS = 3
 _SENTENCE_BREAK = r"\n|(?<=[a-z]{2}[.!?]) +"
+# From the first line with a cue to the last.
+_CUED_SPAN = rf"(?dms)^[^\n]*?(?:{_CUE})(?:.*(?:{_CUE}))?[^\n]*"
+# Upper case, so that no lower-cased text holds it.
+_GAP = "GAP"
 # Words, and numbers too short to be years.
 _WORD = r"[a-z]+|(?<![0-9])[0-9]{1,2}(?:\.[0-9])?(?![0-9])"
 
@@ -71,21 +75,37 @@ def scan_licenses(
 
 
 def _statements(text: Column, is_license_file: Column) -> Column:
-    """What to compare: the sentences with a cue singly, by paragraph and together; or a licence file and its title."""
-
-    def cued(passage: Column, separator: str) -> Column:
-        return F.filter(F.split(passage, separator), lambda piece: piece.rlike(_CUE))
+    """What to compare: cued sentences singly, by paragraph, together and in context; or a licence file and title."""
 
     def header(passage: Column) -> Column:
-        return F.array_join(cued(passage, _SENTENCE_BREAK), " ")
+        return F.array_join(_cued(passage, _SENTENCE_BREAK), " ")
 
-    paragraphs = cued(text, _PARAGRAPH_BREAK)
-    headers = F.concat(cued(text, _SENTENCE_BREAK), F.transform(paragraphs, header))
+    paragraphs = _cued(text, _PARAGRAPH_BREAK)
+    headers = F.concat(_cued(text, _SENTENCE_BREAK), F.transform(paragraphs, header), _passages(text))
     # A licence text may name other licences further down, so only its first paragraphs are taken on their own.
     parts = F.when(is_license_file, F.array_append(F.slice(paragraphs, 1, _TITLE_PARAGRAPHS), text)).otherwise(headers)
     return F.when(text.rlike(_CUE), F.array_distinct(F.array_append(parts, header(text))))
 
 
+def _passages(text: Column) -> Column:
+    """Each paragraph with a cue and each run of adjacent ones, with all their lines, in the order in which they end.
+
+    A run also comes without the lines around its cues, since code may touch a header with no blank line between.
+    """
+
+    def forms(run: Column) -> Column:
+        return F.concat(_cued(run, _PARAGRAPH_BREAK), F.array(F.regexp_extract(run, _CUED_SPAN, 0), run))
+
+    paragraphs = F.filter(F.split(text, _PARAGRAPH_BREAK), lambda paragraph: paragraph.rlike(r"\p{L}"))
+    marked = F.transform(paragraphs, lambda paragraph: F.when(paragraph.rlike(_CUE), paragraph).otherwise(_GAP))
+    runs = _cued(F.array_join(marked, "\n\n"), rf"(?:\n\n)?{_GAP}(?:\n\n)?")
+    return F.flatten(F.transform(runs, forms))
+
+
+def _cued(passage: Column, separator: str) -> Column:
+    return F.filter(F.split(passage, separator), lambda piece: piece.rlike(_CUE))
+
+
 def _term_frequencies(texts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``term`` and its logarithmic frequency ``tf`` for each ``text``."""
     words = texts.select(*keys, F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0).alias("words"))
