@@ -7,15 +7,18 @@ from tests.llm.corpus import documents, odd_rows, prose
 from wearcast.llm.sketches import coarsen, containment, merge, merge_groups, resemblance, sketch, to_text
 from wearcast.session import small_frame
 
+TEXTS = ("a_text", "b_text")
+
 
 def shingles(text):
     words = text.lower().split()
     return {tuple(words[n : n + 5]) for n in range(len(words) - 4)}
 
 
-def sketched(spark, pairs, scale=8):
+def sketched(spark, pairs, scale=8, shingle_words=5):
     texts = small_frame(spark, pairs, "a string, b string")
-    return texts.select(sketch("a", scale).alias("a"), sketch("b", scale).alias("b"))
+    sketches = (sketch(name, scale, shingle_words) for name in texts.columns)
+    return texts.select(*sketches, "a", "b").toDF("a", "b", *TEXTS)
 
 
 @pytest.mark.parametrize(("scale", "tolerance"), [(1, 1e-12), (8, 0.08)])
@@ -30,18 +33,48 @@ def test_estimates_follow_the_true_overlap_however_unequal_the_texts(spark, scal
 def test_sketches_of_overlapping_halves_merge_into_that_of_the_whole(spark):
     words = prose("whole", 2000).split()
     halves = [" ".join(words[:1004]), " ".join(words[1000:])]
-    whole = sketch(F.lit(" ".join(words)), 32)
+    whole = sketch(F.lit(" ".join(words)), 32, shingle_words=5)
     merged, expected = sketched(spark, [halves]).select(coarsen(merge("a", "b"), 32), whole).first()
     assert merged == expected
     assert len(merged) == pytest.approx(2000 / 32, rel=0.4)
-    group = documents(spark, [(1, half) for half in halves]).withColumn("sketch", sketch("text", 32))
+    group = documents(spark, [(1, half) for half in halves]).withColumn("sketch", sketch("text", 32, shingle_words=5))
     assert sorted(row.sketch for row in merge_groups(group, ["doc_id"]).collect()) == expected
 
 
-def test_blank_and_short_texts(spark):
+@pytest.mark.parametrize("shingle_words", [5, None])
+def test_blank_and_short_texts(spark, shingle_words):
     pairs = [(None, " \n"), ("", "two words"), ("Two\twords", "two words"), ("two words", "words two")]
-    found = sketched(spark, pairs, scale=1).select(containment("a", "b"), resemblance("a", "b")).collect()
-    assert found == [(None, 1.0), (None, 0.0), (1.0, 1.0), (0.0, 0.0)]
+    found = sketched(spark, pairs, 1, shingle_words).select(containment("a", "b"), resemblance("a", "b", TEXTS))
+    assert found.collect() == [(None, 1.0), (None, 0.0), (1.0, 1.0), (0.0, 0.0)]
+
+
+@pytest.mark.parametrize(("scale", "tolerance"), [(1, 1e-12), (4, 0.03)])
+def test_byte_shingles_follow_the_true_overlap_and_merge(spark, scale, tolerance):
+    whole = prose("whole", 3000)
+    pair = whole[:9000].strip(), whole[5000:].strip()
+    a, b = ({data[n : n + 12] for n in range(len(data) - 11)} for data in map(str.encode, pair))
+    merges = merge("a", "b") == sketch(F.lit(whole), scale)
+    found = sketched(spark, [pair], scale, None).select(containment("a", "b"), resemblance("a", "b"), merges).first()
+    assert found[:2] == pytest.approx((len(a & b) / len(a), len(a & b) / len(a | b)), abs=tolerance)
+    assert found[2]
+
+
+def test_short_and_repetitive_texts_are_told_apart_at_the_default_scale(spark):
+    texts = [prose(n, 8 + n % 20) for n in range(200)] + [f"{prose(-n, 5)} " * 100 for n in range(1, 50)]
+    rows = [(text, text[: len(text) * 3 // 4], other) for text, other in zip(texts, texts[1:])]
+    frame = small_frame(spark, rows, "text string, cut string, other string")
+    frame = frame.select(*(sketch(name).alias(name) for name in frame.columns))
+    found = frame.select(F.size("text"), resemblance("text", "cut"), resemblance("text", "other")).collect()
+    sizes, near_cut, near_other = zip(*found)
+    assert min(sizes) > 0
+    assert min(near_cut) > max(near_other)
+
+
+def test_two_empty_sketches_are_alike_only_for_equal_texts(spark):
+    pairs = [("one", "two"), ("one", None), ("one", "one"), ("One\n", "one"), (None, "")]
+    frame = sketched(spark, pairs, 2**40, None).where("size(a) + size(b) = 0")
+    found = frame.select(resemblance("a", "b", TEXTS), resemblance("a", "b")).collect()
+    assert found == [(0.0, None), (0.0, None), (1.0, None), (1.0, None), (1.0, None)]
 
 
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])

@@ -12,24 +12,33 @@ from pyspark.sql import functions as F
 
 from wearcast.llm.columns import unused_name
 
+_WORD = r"\S+"
 
-def sketch(text: Column | str, scale: int = 8, shingle_words: int = 5) -> Column:
+
+def sketch(text: Column | str, scale: int = 4, shingle_words: int | None = None, shingle_bytes: int = 12) -> Column:
     """The sorted, distinct 63-bit shingle hashes of the whole ``text`` that lie in the lowest ``1 / scale``.
 
-    Words are lower-cased runs between white space, and a text with too few is one shingle. A null or blank
-    text has the empty sketch, as a very short one may. Equal texts have equal sketches.
+    Words are lower-cased runs between white space. A shingle starts at every UTF-8 byte of the words joined by
+    spaces, so that short and repetitive texts have enough to sample. ``shingle_words`` takes shingles of whole words
+    instead, which suits only long texts. A text shorter than a shingle is one shingle. A null or blank text has
+    the empty sketch, as one with very few distinct shingles may. Equal texts have equal sketches.
     """
 
-    def hashes(words: Column) -> Column:
+    def of_words(words: Column) -> Column:
         firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - shingle_words, F.lit(0)))
-        shingles = F.transform(
-            firsts,
-            lambda first: F.shiftrightunsigned(F.xxhash64(*(F.get(words, first + n) for n in range(shingle_words))), 1),
-        )
-        return F.when(F.size(words) > 0, shingles).otherwise(F.array().cast("array<long>"))
+        return F.transform(firsts, lambda first: _hash(*(F.get(words, first + n) for n in range(shingle_words))))
+
+    def of_bytes(data: Column) -> Column:
+        firsts = F.sequence(F.lit(1), F.greatest(F.length(data) - shingle_bytes + 1, F.lit(1)))
+        return F.transform(firsts, lambda first: _hash(F.substring(data, first, shingle_bytes)))
 
-    words = F.regexp_extract_all(F.lower(text), F.lit(r"\S+"), 0)
-    return F.sort_array(F.array_distinct(coarsen(_let(words, hashes), scale)))
+    if shingle_words is None:
+        # Bytes are sliced in constant time, while a string is walked from its start for every slice.
+        hashes = _let(F.array_join(_words(text), " ").cast("binary"), of_bytes)
+    else:
+        hashes = _let(_words(text), of_words)
+    kept = F.sort_array(F.array_distinct(coarsen(hashes, scale)))
+    return F.when(F.regexp_like(text, F.lit(_WORD)), kept).otherwise(F.array().cast("array<long>"))
 
 
 def coarsen(hashes: Column | str, scale: int) -> Column:
@@ -47,10 +56,18 @@ def containment(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part))
 
 
-def resemblance(left: Column | str, right: Column | str) -> Column:
-    """The estimated Jaccard similarity of two texts' shingles. Equal sketches give 1, even if both are empty."""
+def resemblance(left: Column | str, right: Column | str, texts: Sequence[Column | str] | None = None) -> Column:
+    """The estimated Jaccard similarity of two texts' shingles.
+
+    Two empty sketches say nothing, so the pair of ``texts`` decides: 1 if they have the same words in the same
+    order, else 0. Without ``texts``, two empty sketches give null.
+    """
     shared = F.size(F.array_intersect(left, right))
-    return F.coalesce(F.try_divide(shared, F.size(left) + F.size(right) - shared), F.lit(1.0))
+    estimate = F.try_divide(shared, F.size(left) + F.size(right) - shared)
+    if texts is None:
+        return estimate
+    left_text, right_text = texts
+    return F.coalesce(estimate, (_words(left_text) == _words(right_text)).cast("double"))
 
 
 def to_text(hashes: Column | str) -> Column:
@@ -64,6 +81,14 @@ def merge_groups(sketches: DataFrame, keys: Sequence[str], sketch_col: str = "sk
     return sketches.select(*keys, F.explode(sketch_col).alias(value)).distinct().withColumnRenamed(value, sketch_col)
 
 
+def _words(text: Column | str) -> Column:
+    return F.regexp_extract_all(F.coalesce(F.lower(text), F.lit("")), F.lit(_WORD), 0)
+
+
+def _hash(*parts: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(*parts), 1)
+
+
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Spark would recompute it for each element inside a lambda."""
     return F.get(F.transform(F.array(value), body), 0)
