@@ -93,6 +93,24 @@ def test_hard_wrapped_headers_are_compared_with_all_their_lines(spark):
     assert sorted(map(tuple, found)) == sorted((n, name, name, "header") for n, name, *_ in rows)
 
 
+def test_a_licence_after_a_long_preamble_counts_if_nothing_else_matches(spark):
+    preamble = "\n\n".join(f"Copyright {prose(n, 60)}" for n in range(30))
+    title, bundled = "Mozilla Public License Version 2.0\n====", TEMPLATES["MIT"][0]
+    cases = [
+        ([preamble, title], "MPL-2.0"),
+        ([preamble, title, bundled], "MPL-2.0"),
+        (["All rights reserved.", preamble, title], "MPL-2.0"),
+        ([preamble, "Terms", *BSD_PARAGRAPHS], "BSD-3-Clause"),
+        (["Apache License\nVersion 2.0, January 2004", preamble, bundled], "Apache-2.0"),
+        ([preamble, "Some icons are licensed under the MIT License by their makers."], "NOASSERTION"),
+        ([preamble, "All rights reserved."], "NOASSERTION"),
+    ]
+    texts = ["\n\n".join([*paragraphs, prose("terms", 8000)]) for paragraphs, _ in cases]
+    rows = [(n, str(n), *file) for n, text in enumerate(texts) for file in [("LICENSE", text), ("main.py", "pass")]]
+    found = sorted(scan_licenses(small_frame(spark, rows, SCHEMA)).collect())
+    assert [row.license for row in found] == [name for _, name in cases for _ in range(2)]
+
+
 def test_no_python_runs_on_the_executors(scanned, capsys):
     scanned.explain()
     assert "Python" not in capsys.readouterr().out

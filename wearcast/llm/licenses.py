@@ -23,6 +23,7 @@ _LICENSE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-_][\w.-]*|\.(txt|md|rst|lesse
 _CUE = "licen[cs]|copyright|rights reserved|public domain|creative commons|permission|redistribut|warrant|free software"
 _PARAGRAPH_BREAK = r"\n[ \t\r#*/;-]*\n"
 _TITLE_PARAGRAPHS = 3
+_NEAR_EXACT = 0.9
 _SENTENCE_BREAK = r"\n|(?<=[a-z]{2}[.!?]) +"
 # From the first line with a cue to the last.
 _CUED_SPAN = rf"(?dms)^[^\n]*?(?:{_CUE})(?:.*(?:{_CUE}))?[^\n]*"
@@ -45,7 +46,8 @@ def scan_licenses(
 
     ``origin`` is ``license_file``, ``header``, ``inherited`` or ``none``. A header may stand anywhere in the text.
     A licence file that matches no template passes on ``NOASSERTION`` rather than the licence above it. Of several
-    licences in one file or folder the most similar wins, then the first by name.
+    licences in one file or folder the most similar wins, then the first by name. If neither the title nor the whole
+    text of a licence file gives a licence, the first passage anywhere in it that matches almost exactly does.
 
     A null or empty text states nothing. A row without a repository or a path is judged by its own text, and
     neither inherits nor passes anything on. Null ids and repeated rows are returned like any other, and other
@@ -63,17 +65,34 @@ def scan_licenses(
         F.slice(parts, 1, F.greatest(F.size(parts) - 1, F.lit(0))).alias("folder"),
         is_license_file.alias("is_license_file"),
         _statements(F.col("text"), is_license_file).alias("statements"),
+        F.when(is_license_file, F.array_distinct(_passages(F.col("text")))).otherwise(F.array()).alias("fallbacks"),
     )
-    scanned = store(scanned, "scanned", folder).withColumn("wording", F.md5(F.array_join("statements", "\0")))
+    wording = F.when(F.col("statements").isNotNull(), F.md5(F.to_json(F.struct("statements", "fallbacks"))))
+    scanned = store(scanned, "scanned", folder).withColumn("wording", wording)
 
-    wordings = scanned.select("wording", F.posexplode("statements").alias("number", "text")).distinct()
-    matches = _cosines(wordings, templates).where(F.col("similarity") >= min_similarity)
-    matches = first_per_group(matches, ["wording"], _preference(), 1).select("wording", "license", "similarity")
-    stated = salted_join(scanned.drop("statements"), matches, ["wording"], "left")
+    matches = _best_matches(scanned, templates, min_similarity)
+    stated = salted_join(scanned.drop("statements", "fallbacks"), matches, ["wording"], "left")
     own = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
     return _inherit(store(stated.withColumn("license", own), "stated", folder))
 
 
+def _best_matches(scanned: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float) -> DataFrame:
+    """The ``license`` and ``similarity`` of each ``wording`` that matches a template."""
+    # Statements are numbered up to -1, which holds all cued sentences together. Fallbacks follow in the text's order.
+    texts = F.posexplode(F.concat("statements", "fallbacks")).alias("place", "text")
+    wordings = scanned.select("wording", F.size("statements").alias("n_statements"), texts)
+    wordings = wordings.select("wording", (F.col("place") - F.col("n_statements")).alias("number"), "text").distinct()
+    matches = _cosines(wordings, templates).where(F.col("similarity") >= min_similarity)
+
+    number, is_last_resort = F.col("number"), F.col("license") == LAST_RESORT
+    # The cued sentences together may have lost a clause, so a match of theirs doesn't rule out the fallbacks.
+    is_settled = F.bool_or((number < -1) & ~is_last_resort).over(Window.partitionBy("wording"))
+    may_step_in = ~F.col("is_settled") & ~is_last_resort & (F.col("similarity") >= _NEAR_EXACT)
+    matches = matches.withColumn("is_settled", is_settled).where((number < 0) | may_step_in)
+    order = [F.when(number >= 0, number).asc_nulls_last(), *_preference()]
+    return first_per_group(matches, ["wording"], order, 1).select("wording", "license", "similarity")
+
+
 def _statements(text: Column, is_license_file: Column) -> Column:
     """What to compare: cued sentences singly, by paragraph, together and in context; or a licence file and title."""
 
@@ -82,9 +101,9 @@ def _statements(text: Column, is_license_file: Column) -> Column:
 
     paragraphs = _cued(text, _PARAGRAPH_BREAK)
     headers = F.concat(_cued(text, _SENTENCE_BREAK), F.transform(paragraphs, header), _passages(text))
-    # A licence text may name other licences further down, so only its first paragraphs are taken on their own.
+    # A licence text may name other licences further down, so its later paragraphs serve only as fallbacks.
     parts = F.when(is_license_file, F.array_append(F.slice(paragraphs, 1, _TITLE_PARAGRAPHS), text)).otherwise(headers)
-    return F.when(text.rlike(_CUE), F.array_distinct(F.array_append(parts, header(text))))
+    return F.when(text.rlike(_CUE), F.array_append(F.array_distinct(parts), header(text)))
 
 
 def _passages(text: Column) -> Column:
