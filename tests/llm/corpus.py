@@ -1,6 +1,8 @@
 """Small corpora for the tests. All texts are made up."""
 
+import base64
 import random
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,3 +53,12 @@ def documents(spark: SparkSession, rows, partitions: int = 3) -> DataFrame:
 def in_order(rows) -> list[tuple]:
     """Rows as sorted tuples, whatever nulls they hold."""
     return sorted(map(tuple, rows), key=repr)
+
+
+def compact_hashes(text: str) -> list[int]:
+    """The hashes of a sketch that was written in its compact form."""
+    if not text:
+        return []
+    digits = base64.b64decode(text, validate=True).hex().lstrip("0")
+    width = int(digits[1], 16) + 1
+    return list(accumulate(int(digits[start : start + width], 16) for start in range(2, len(digits), width)))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import documents, odd_rows, prose
+from tests.llm.corpus import compact_hashes, documents, odd_rows, prose
 from wearcast.llm.sketches import coarsen, containment, merge, merge_groups, resemblance, sketch, to_text
 from wearcast.session import small_frame
 
@@ -83,3 +83,11 @@ def test_equal_texts_have_equal_fingerprints(spark, rows):
     assert len(found) == len(rows)
     assert len({(text, written) for text, _, written in found}) == len({text for _, text in rows})
     assert all(written == "".join(f"{value:016x}" for value in sorted(set(hashes))) for _, hashes, written in found)
+
+
+def test_compact_fingerprints_keep_every_hash_in_under_ten_characters(spark):
+    sketches = documents(spark, [*odd_rows(), (1, prose("long", 3000))]).select(sketch("text").alias("hashes"))
+    extremes = small_frame(spark, [([0],), ([0, 1],), ([5, 2**63 - 1],)], "hashes array<long>")
+    found = sketches.union(extremes).select("hashes", to_text("hashes", compact=True)).collect()
+    assert all(compact_hashes(written) == hashes for hashes, written in found)
+    assert sum(len(written) for _, written in found) < 10 * sum(len(hashes) for hashes, _ in found)

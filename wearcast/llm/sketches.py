@@ -70,9 +70,26 @@ def resemblance(left: Column | str, right: Column | str, texts: Sequence[Column
     return F.coalesce(estimate, (_words(left_text) == _words(right_text)).cast("double"))
 
 
-def to_text(hashes: Column | str) -> Column:
-    """A sketch as a string of 16 lower-case hex digits per hash."""
-    return F.lower(F.array_join(F.transform(hashes, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
+def to_text(hashes: Column | str, compact: bool = False) -> Column:
+    """A sketch as a string of 16 lower-case hex digits per hash or, if ``compact``, of about 9 characters per hash.
+
+    The compact form loses nothing. It is the Base64 of one number, whose hex digits are a 1, a width less one, and
+    each hash's distance from the one before at that width. The empty sketch is the empty string in both forms.
+    """
+    if not compact:
+        return F.lower(_hex_digits(hashes, F.lit(16)))
+
+    def of_gaps(gaps: Column) -> Column:
+        widest = F.length(F.hex(F.array_max(gaps)))
+        return _let(widest, lambda width: F.concat(F.hex(width + 15), _hex_digits(gaps, width)))
+
+    def of_hashes(values: Column) -> Column:
+        gaps = F.transform(values, lambda value, place: value - F.coalesce(F.get(values, place - 1), F.lit(0)))
+        # Spark breaks Base64 into lines.
+        text = F.replace(F.base64(F.unhex(_let(gaps, of_gaps))), F.lit("\r\n"))
+        return F.when(F.size(values) == 0, "").otherwise(text)
+
+    return _let(hashes, of_hashes)
 
 
 def merge_groups(sketches: DataFrame, keys: Sequence[str], sketch_col: str = "sketch") -> DataFrame:
@@ -85,10 +102,14 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.coalesce(F.lower(text), F.lit("")), F.lit(_WORD), 0)
 
 
+def _hex_digits(values: Column | str, width: Column) -> Column:
+    return F.array_join(F.transform(values, lambda value: F.lpad(F.hex(value), width, F.lit("0"))), "")
+
+
 def _hash(*parts: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*parts), 1)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+def _let(value: Column | str, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once. Spark would recompute it for each element inside a lambda."""
     return F.get(F.transform(F.array(value), body), 0)
