@@ -117,3 +117,11 @@ def test_summaries_agree_with_numpy(spark, max_group_rows):
         name: pytest.approx([len(x), x.mean(), x.std(ddof=1), *np.quantile(x, [0, 0.25, 0.5, 0.75, 1])], rel=1e-10)
         for name, x in samples.items()
     }
+
+
+def test_windows_over_more_rows_take_more_tasks_rather_than_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    for n_rows in (100_000, 1_000_000):
+        rows = number_within(spark.range(n_rows).selectExpr("id div 100 AS unit", "id"), ["unit"], "id", "number")
+        sizes = rows.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+        assert sizes.agg(F.max("count")).first()[0] < 75_000

@@ -32,7 +32,8 @@ _BLOCKS_PER_LIMIT = 16
 _MAX_BLOCKS = 50_000
 
 _MIN_TASK_ROWS = 1_000
-_MAX_TASK_ROWS = 500_000
+# Windows can widen a row to kilobytes, and whatever reads their result takes it in the same tasks.
+_MAX_TASK_ROWS = 50_000
 
 # How an aggregate over a block's own rows combines with the same aggregate over earlier blocks.
 _COMBINE = {
