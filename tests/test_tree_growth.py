@@ -91,3 +91,29 @@ def test_trees_need_rows_and_their_labels(spark):
         Forest().fit(noisy_rows(spark, 0))
     with pytest.raises(ValueError, match="finite label"):
         Boosted().fit(noisy_rows(spark, 9, label="nullif(id, 3)"))
+
+
+@pytest.mark.parametrize(("n_rows", "n_nodes"), [(500, 70), (9000, 1), (9000, 70)])
+def test_nodes_counted_together_have_the_histograms_of_their_own_rows(n_rows, n_nodes):
+    random = np.random.default_rng(0)
+    bins, targets = random.integers(0, 32, (n_rows, 5)), random.integers(-99, 99, n_rows) / 4
+    hashes = np.arange(n_rows, dtype=np.uint64)
+    block = histograms.paired(bins, np.tile(np.arange(32.0), (5, 1))), targets, hashes
+    turns = [(node % 5, node % 32, node % 3 == 1) for node in range(7, 7 + n_nodes)]
+    found = histograms.of_nodes(block, [(0, (turn,)) for turn in turns], bootstrap=True)
+    for (feature, cut, is_left), histogram in zip(turns, found, strict=True):
+        weights = histograms._times_drawn(hashes, 0) * ((bins[:, feature] <= cut) == is_left)
+        expected = [np.bincount(own, weights, 32) + 1j * np.bincount(own, weights * targets, 32) for own in bins.T]
+        np.testing.assert_array_equal(histogram[:5], expected)
+
+
+def test_rows_are_cached_in_few_blocks_whose_size_changes_no_tree(spark, monkeypatch):
+    monkeypatch.setattr(binned, "_MAX_TASK_BYTES", 40_000)
+    n_blocks, trees = [], []
+    for size in (binned._BLOCK_BYTES, 1):
+        monkeypatch.setattr(binned, "_BLOCK_BYTES", size)
+        with noisy_rows(spark).laid_out() as shared:
+            n_blocks.append(shared.binned.blocks.count())
+            trees.append([tree.tolist() for tree in Boosted(3, 2).fit(shared).ensemble.trees])
+    assert n_blocks[0] <= 2 < n_blocks[1]
+    assert trees[0] == trees[1]

@@ -30,6 +30,8 @@ _CUT_POINT_ROWS = 10_000
 _ONE_TASK_ROWS = 200_000
 _MIN_TASK_ROWS = 50_000
 _MAX_TASK_BYTES = 100_000_000
+# A block of this size is worth counting on its own for this many nodes. For more nodes, blocks are joined first.
+_BLOCK_BYTES, _NODES_PER_BLOCK = 12_000_000, 16
 # Boosting stores what is left of the targets after this many trees, and applies newer trees as it reads.
 _TREES_PER_COPY = 4
 # After this many trees, that copy is made from the labels again, so that its lineage stays short.
@@ -110,10 +112,14 @@ class BinnedRows:
         self, nodes: Sequence[histograms.Address], bootstrap: bool = False, after: Sequence[np.ndarray] = ()
     ) -> list[np.ndarray]:
         """The histograms of ``nodes`` over all rows, for what the trees ``after`` leave of the targets, in one job."""
+        min_bytes = _BLOCK_BYTES * len(nodes) / _NODES_PER_BLOCK
 
         def count(blocks: Iterator[histograms.Block]) -> Iterator[tuple[int, tuple]]:
-            if block := histograms.joined(histograms.unexplained(each, after) for each in blocks):
-                yield from enumerate(map(histograms.pack, histograms.of_nodes(block, nodes, bootstrap)))
+            totals = []
+            for block in histograms.regrouped(blocks, min_bytes):
+                found = histograms.of_nodes(histograms.unexplained(block, after), nodes, bootstrap)
+                totals = list(map(np.add, totals, found) if totals else found)
+            return enumerate(map(histograms.pack, totals))
 
         def merge(parts: Iterator[tuple[int, tuple]]) -> list[tuple[int, tuple]]:
             return [(node, histograms.pack(total)) for node, total in histograms.add_up(parts).items()]
@@ -151,16 +157,14 @@ def binned_rows(design: DataFrame, key: Sequence[str], seed: int) -> Iterator[Bi
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            inputs = histograms.matrix(batch["features"])
-            bins = np.empty(inputs.shape, np.uint8)
-            for feature, ends in enumerate(cuts):
-                bins[:, feature] = np.searchsorted(ends[:-1], inputs[:, feature])
+            bins = histograms.paired(histograms.matrix(batch["features"]), cuts)
             block = bins, histograms.rounded(batch["label"].to_numpy(), step), batch["hash"].to_numpy().view(np.uint64)
             yield pa.record_batch([pa.array([pickle.dumps(block)])], ["block"])
 
     n_tasks = _task_count(n_rows, len(cuts) + 16, design.sparkSession.sparkContext.defaultParallelism)
     dealt = rows.mapInArrow(to_blocks, "block binary").repartition(n_tasks)
-    blocks = _kept(dealt.rdd.map(lambda row: pickle.loads(row.block)))
+    batches = dealt.rdd.map(lambda row: pickle.loads(row.block))
+    blocks = _kept(batches.mapPartitions(partial(histograms.regrouped, min_bytes=_BLOCK_BYTES)))
     try:
         blocks.count()
         yield BinnedRows(blocks, cuts, step, mean_label, (lowest, highest), seed)

@@ -19,14 +19,19 @@ NODE = np.dtype(
     + [("feature", "i4"), ("threshold", "f8"), ("gain", "f8")]
 )
 
-# Rows as their bins, their targets and the hashes of their keys.
+# Rows as their bins (see ``paired``), their targets and the hashes of their keys.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 # A node as its tree's number and the turns that lead to it: feature, highest bin on the left, and whether left.
 Address = tuple[int, tuple[tuple[int, int, bool], ...]]
 
 _NODES_PER_PASS = 256
-# Steps of these sizes stay in the processor's cache.
-_SHORT_STEP, _LONG_STEP = 256, 4096
+# Steps of this size stay in the processor's cache.
+_STEP = 4096
+_BIN_BITS = (N_BINS - 1).bit_length()
+# A node's place among this many fits in 16 bits beside two bins.
+_NODES_PER_COUNT = 2**16 // N_BINS**2
+# From this many rows a node, counting two features at once saves more than it costs to tell them apart again.
+_MIN_JOINT_ROWS = 1000
 
 
 def matrix(features: pa.Array) -> np.ndarray:
@@ -46,45 +51,75 @@ def cut_points(values: np.ndarray) -> np.ndarray:
     return np.append(cuts, np.full(N_BINS - len(cuts), np.inf))
 
 
+def paired(inputs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """The bins of ``inputs``, as a line of 16-bit numbers per two features. An odd last one is paired with 0."""
+    pairs = np.zeros(((len(cuts) + 1) // 2, len(inputs)), np.uint16)
+    for feature, ends in enumerate(cuts):
+        bins = np.searchsorted(ends[:-1], inputs[:, feature]).astype(np.uint16)
+        pairs[feature // 2] |= bins if feature % 2 else bins << _BIN_BITS
+    return pairs
+
+
 def estimate(trees: Sequence[np.ndarray], inputs: np.ndarray) -> np.ndarray:
     """For each row of ``inputs``, the sum of the values of the leaves that it reaches."""
     totals = np.zeros(len(inputs))
-    for start in range(0, len(inputs), _LONG_STEP):
-        cells = inputs[start : start + _LONG_STEP].ravel()
+    for start in range(0, len(inputs), _STEP):
+        cells = inputs[start : start + _STEP].ravel()
         firsts = np.arange(0, len(cells), inputs.shape[1])
         for tree in trees:
             children = np.column_stack([tree["right"], tree["left"]]).ravel().astype(np.intp)
             feature, at = tree["feature"].astype(np.intp), np.zeros(len(firsts), np.intp)
             for _ in range(tree["depth"].max()):
                 at = children.take(2 * at + (cells.take(firsts + feature.take(at)) <= tree["threshold"].take(at)))
-            totals[start : start + _LONG_STEP] += tree["value"].take(at)
+            totals[start : start + _STEP] += tree["value"].take(at)
     return totals
 
 
 def unexplained(block: Block, trees: Sequence[np.ndarray]) -> Block:
     """The rows with what ``trees`` leave of their targets."""
-    bins, targets, hashes = block
-    return bins, targets - estimate(trees, bins), hashes
+    pairs, targets, hashes = block
+    rest = targets.copy()
+    for tree in trees:
+        reaching = {0: np.arange(len(rest))}
+        for node, (_, value, left, right, feature, cut, _) in enumerate(tree.tolist()):
+            if left == node:
+                np.subtract.at(rest, reaching.pop(node), value)
+            else:
+                reaching[left], reaching[right] = _divided(pairs, reaching.pop(node), feature, int(cut))
+    return pairs, rest, hashes
 
 
 def joined(blocks: Iterable[Block]) -> Block:
-    return tuple(map(np.concatenate, zip(*blocks, strict=True)))
+    return tuple(np.concatenate(parts, axis=-1) for parts in zip(*blocks, strict=True))
+
+
+def regrouped(blocks: Iterable[Block], min_bytes: float) -> Iterator[Block]:
+    """The same rows in blocks whose bins take ``min_bytes`` or just over, but for the last."""
+    held, n_bytes = [], 0
+    for block in blocks:
+        held.append(block)
+        n_bytes += block[0].nbytes
+        if n_bytes >= min_bytes:
+            yield joined(held) if len(held) > 1 else block
+            held, n_bytes = [], 0
+    if held:
+        yield joined(held) if len(held) > 1 else held[0]
 
 
 def of_nodes(block: Block, nodes: Sequence[Address], bootstrap: bool = False) -> Iterator[np.ndarray]:
     """The histogram of the block's rows at each node. With ``bootstrap``, every tree weighs the rows anew."""
-    bins, targets, hashes = block
+    pairs, targets, hashes = block
     for tree, addresses in groupby(nodes, itemgetter(0)):
-        weights = _times_drawn(hashes, tree) if bootstrap else np.ones(len(bins), bool)
-        cells, reaching = weights * (1 + 1j * targets), {(): np.flatnonzero(weights)}
-        for _, path in addresses:
+        weights = _times_drawn(hashes, tree) if bootstrap else np.ones(len(targets), np.uint8)
+        paths, reaching = [path for _, path in addresses], {(): np.flatnonzero(weights > 0)}
+        for path in paths:
             for depth, (feature, cut, _) in enumerate(path):
                 if path[: depth + 1] not in reaching:
-                    rows = reaching[path[:depth]]
-                    is_left = bins[:, feature][rows] <= cut
-                    reaching[(*path[:depth], (feature, cut, True))] = rows.compress(is_left)
-                    reaching[(*path[:depth], (feature, cut, False))] = rows.compress(~is_left)
-            yield _count(bins, cells, reaching[path])
+                    left, right = ((*path[:depth], (feature, cut, is_left)) for is_left in (True, False))
+                    reaching[left], reaching[right] = _divided(pairs, reaching[path[:depth]], feature, cut)
+        for start in range(0, len(paths), _NODES_PER_COUNT):
+            some = paths[start : start + _NODES_PER_COUNT]
+            yield from _count(pairs, weights, targets, [reaching[path] for path in some])
 
 
 def pack(histogram: np.ndarray) -> tuple:
@@ -157,25 +192,34 @@ def _best_split(histogram: np.ndarray) -> tuple[float, int, int, complex, comple
     return gains[best] / max(left[0, -1].real, 1), *best, left[best], right[best]
 
 
-def _count(bins: np.ndarray, cells: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    width = bins.shape[1]
-    if len(rows) < _LONG_STEP // 2:
-        histogram, firsts = np.zeros(width * N_BINS, complex), np.arange(width) * N_BINS
-        for start in range(0, len(rows), _SHORT_STEP):
-            some = rows[start : start + _SHORT_STEP]
-            np.add.at(histogram, (bins.take(some, axis=0) + firsts).ravel(), cells[some].repeat(width))
-        return histogram.reshape(width, N_BINS)
-    # Many rows are counted for two features at once, which halves the additions.
-    half = (width + 1) // 2
-    joint = np.zeros((half, N_BINS**2), complex)
-    for start in range(0, len(rows), _LONG_STEP):
-        some = rows[start : start + _LONG_STEP]
-        own_bins, own_cells = bins.take(some, axis=0), cells[some]
-        pairs = own_bins[:, :half] * np.uint16(N_BINS) + own_bins[:, -half:]
-        for totals, places in zip(joint, pairs.T, strict=True):
-            np.add.at(totals, places.astype(np.intp), own_cells)
-    joint = joint.reshape(half, N_BINS, N_BINS)
-    return np.concatenate([joint.sum(axis=2)[: width - half], joint.sum(axis=1)])
+def _bins(pair: np.ndarray, feature: int) -> np.ndarray:
+    return pair & (N_BINS - 1) if feature % 2 else pair >> _BIN_BITS
+
+
+def _divided(pairs: np.ndarray, rows: np.ndarray, feature: int, cut: int) -> tuple[np.ndarray, np.ndarray]:
+    is_left = _bins(pairs[feature // 2].take(rows, mode="wrap"), feature) <= cut
+    return rows.compress(is_left), rows.compress(~is_left)
+
+
+def _count(pairs: np.ndarray, weights: np.ndarray, targets: np.ndarray, groups: Sequence[np.ndarray]) -> np.ndarray:
+    """A histogram for each group of rows. Each line of ``pairs`` is fetched from memory once for all of them."""
+    rows, n_groups = np.concatenate(groups), len(groups)
+    cells = weights.take(rows) * (1 + 1j * targets.take(rows))
+    totals = np.zeros((n_groups, 2 * len(pairs), N_BINS), complex)
+    jointly = len(rows) >= _MIN_JOINT_ROWS * n_groups
+    starts = np.arange(n_groups, dtype=np.uint16) * N_BINS**2 if jointly else np.arange(n_groups) * totals[0].size
+    firsts = starts.repeat(list(map(len, groups)))
+    for first in range(0, 2 * len(pairs), 2):
+        # Copying fetches the line in order. No row lies outside it, and wrapping is faster than checking that.
+        pair = pairs[first // 2].copy().take(rows, mode="wrap")
+        if jointly:
+            joint = np.zeros((n_groups, N_BINS, N_BINS), complex)
+            np.add.at(joint.ravel(), firsts + pair, cells)
+            totals[:, first], totals[:, first + 1] = joint.sum(axis=2), joint.sum(axis=1)
+        else:
+            for feature in (first, first + 1):
+                np.add.at(totals.ravel()[feature * N_BINS :], firsts + _bins(pair, feature), cells)
+    return totals
 
 
 def _times_drawn(hashes: np.ndarray, tree: int) -> np.ndarray:
