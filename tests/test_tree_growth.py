@@ -117,3 +117,21 @@ def test_rows_are_cached_in_few_blocks_whose_size_changes_no_tree(spark, monkeyp
             trees.append([tree.tolist() for tree in Boosted(3, 2).fit(shared).ensemble.trees])
     assert n_blocks[0] <= 2 < n_blocks[1]
     assert trees[0] == trees[1]
+
+
+def test_features_binned_like_an_earlier_one_are_not_counted():
+    bins = np.array([[0, 1, 0, 1, 2, 0, 3], [0, 2, 0, 2, 1, 0, 3]])
+    cuts = np.tile(np.arange(32.0), (7, 1))
+    (pairs, _, _), features = histograms.distinct_features((histograms.paired(bins, cuts), np.ones(2), np.ones(2)))
+    assert features.tolist() == [0, 1, 4, 6]
+    np.testing.assert_array_equal(pairs, histograms.paired(bins[:, features], cuts[features]))
+
+
+@pytest.mark.parametrize("estimator", [Forest(3, 4), Boosted(3, 2)], ids=["forest", "boosted"])
+def test_passing_over_repeated_features_changes_no_tree(spark, monkeypatch, estimator):
+    plain = noisy_rows(spark)
+    repeated = "concat(array(7D, features[1], 0D), features, features) AS features"
+    data = TrainingSet(plain.rows.selectExpr("id", "side", "rul", repeated), plain.key, plain.catalog)
+    alone = estimator.fit(data).ensemble.trees
+    monkeypatch.setattr(binned, "_MAX_TASK_BYTES", 50_000)
+    assert [tree.tolist() for tree in estimator.fit(data).ensemble.trees] == [tree.tolist() for tree in alone]
