@@ -135,3 +135,21 @@ def test_passing_over_repeated_features_changes_no_tree(spark, monkeypatch, esti
     alone = estimator.fit(data).ensemble.trees
     monkeypatch.setattr(binned, "_MAX_TASK_BYTES", 50_000)
     assert [tree.tolist() for tree in estimator.fit(data).ensemble.trees] == [tree.tolist() for tree in alone]
+
+
+def test_six_features_take_four_bytes():
+    assert histograms.paired(np.zeros((100, 60)), np.tile(np.arange(32.0), (60, 1))).nbytes == 100 * 40
+
+
+@pytest.mark.parametrize("unit", [1, 0.25, 2**24], ids=["whole", "fractions", "huge"])
+def test_large_and_small_nodes_of_one_pass_have_the_histograms_of_their_own_rows(unit):
+    random = np.random.default_rng(1)
+    bins, targets = random.integers(0, 32, (80_000, 8)), random.integers(-99, 99, 80_000) * float(unit)
+    hashes = np.arange(len(bins), dtype=np.uint64)
+    block = histograms.paired(bins, np.tile(np.arange(32.0), (8, 1))), targets, hashes
+    limits = [(0, 0), (31, 20), (3, 9), (31, 31), (1, 0), (7, 7)]
+    nodes = [(0, ((2, first, True), (7, second, True))) for first, second in limits]
+    for (first, second), histogram in zip(limits, histograms.of_nodes(block, nodes, bootstrap=True), strict=True):
+        weights = histograms._times_drawn(hashes, 0) * ((bins[:, 2] <= first) & (bins[:, 7] <= second))
+        expected = [np.bincount(own, weights, 32) + 1j * np.bincount(own, weights * targets, 32) for own in bins.T]
+        np.testing.assert_array_equal(histogram[:8], expected)

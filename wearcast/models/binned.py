@@ -1,4 +1,4 @@
-"""Training rows at one byte per feature, and the Spark jobs that grow trees on them.
+"""Training rows at two bytes per three features, and the Spark jobs that grow trees on them.
 
 MLlib keeps its own copy of the rows for every fit, at four bytes a feature, and counts all of them at every level
 of every tree. Here all fits share one copy, and below the root at most half of the rows are counted.

@@ -5,8 +5,9 @@ the sum of their targets. Spark spreads the rows and adds up the histograms (see
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
@@ -30,8 +31,8 @@ _STEP = 4096
 _BIN_BITS = (N_BINS - 1).bit_length()
 # A node's place among this many fits in 16 bits beside two bins.
 _NODES_PER_COUNT = 2**16 // N_BINS**2
-# From this many rows a node, counting two features at once saves more than it costs to tell them apart again.
-_MIN_JOINT_ROWS = 1000
+# From this many rows a node, counting two or three features at once saves more than it costs to tell them apart again.
+_MIN_ROWS_FOR_TWO, _MIN_ROWS_FOR_THREE = 400, 16_000
 
 
 def matrix(features: pa.Array) -> np.ndarray:
@@ -52,7 +53,7 @@ def cut_points(values: np.ndarray) -> np.ndarray:
 
 
 def paired(inputs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """The bins of ``inputs``, as a line of 16-bit numbers per two features. An odd last one is paired with 0."""
+    """The bins of ``inputs``, as a pair of lines of 16-bit numbers per six features. Zeros fill up the last pair."""
     bins = (np.searchsorted(ends[:-1], values) for ends, values in zip(cuts, inputs.T, strict=True))
     return _paired([own.astype(np.uint8) for own in bins])
 
@@ -109,8 +110,8 @@ def distinct_features(block: Block) -> tuple[Block, np.ndarray]:
     Ties go to the first feature, so no tree grown on these rows alone would split on the others.
     """
     pairs, firsts = block[0], {}
-    for feature in range(2 * len(pairs)):
-        firsts.setdefault(_bins(pairs[feature // 2], feature).astype(np.uint8).tobytes(), feature)
+    for feature in range(3 * len(pairs)):
+        firsts.setdefault(_bins(pairs[feature // 3], feature).astype(np.uint8).tobytes(), feature)
     return (_paired([np.frombuffer(bins, np.uint8) for bins in firsts]), *block[1:]), np.array(list(firsts.values()))
 
 
@@ -134,13 +135,15 @@ def pack(histogram: np.ndarray) -> tuple:
     """The filled cells of a histogram, in the narrowest types that hold them exactly."""
     filled = histogram.real > 0
     cells = histogram[filled]
-    return np.packbits(filled), _narrowest(cells.real), _narrowest(cells.imag)
+    return np.packbits(filled), _narrowest(cells.real.copy()), _narrowest(cells.imag.copy())
 
 
 def unpack(packed: tuple) -> np.ndarray:
     bits, weights, sums = packed
     histogram = np.zeros(8 * len(bits), complex)
-    histogram[np.unpackbits(bits).view(bool)] = weights + 1j * sums.astype(float)
+    cells = weights.astype(complex)
+    cells.imag = sums
+    histogram[np.unpackbits(bits).view(bool)] = cells
     return histogram.reshape(-1, N_BINS)
 
 
@@ -193,48 +196,94 @@ def rounded(values: np.ndarray, step: float) -> np.ndarray:
 def _best_split(histogram: np.ndarray) -> tuple[float, int, int, complex, complex]:
     """The largest fall in squared error, its feature and bin, and the totals of both sides. Ties go to the first."""
     left = histogram.cumsum(axis=1)
-    right = left[:, -1:] - left
-    pairs = left.real * right.real
-    gains = (left.imag * right.real - right.imag * left.real) ** 2 / np.where(pairs, pairs, np.inf)
+    weights, sums = left.real.copy(), left.imag.copy()
+    other_weights = weights[:, -1:] - weights
+    pairs = weights * other_weights
+    pairs[pairs == 0] = np.inf
+    gains = (sums * other_weights - (sums[:, -1:] - sums) * weights) ** 2 / pairs
     best = divmod(int(gains.argmax()), N_BINS)
-    return gains[best] / max(left[0, -1].real, 1), *best, left[best], right[best]
+    return gains[best] / max(weights[0, -1], 1), *best, left[best], left[best[0], -1] - left[best]
 
 
 def _paired(bins: Sequence[np.ndarray]) -> np.ndarray:
-    pairs = np.array(bins[::2], np.uint16) << _BIN_BITS
-    for line, second in enumerate(bins[1::2]):
-        pairs[line] |= second
+    pairs = np.zeros((2 * math.ceil(len(bins) / 6), len(bins[0])), np.uint16)
+    for feature, own in enumerate(bins):
+        pairs[feature // 3] |= own.astype(np.uint16) << _shift(feature)
     return pairs
 
 
-def _bins(pair: np.ndarray, feature: int) -> np.ndarray:
-    return pair & (N_BINS - 1) if feature % 2 else pair >> _BIN_BITS
+def _shift(feature: int) -> int:
+    return _BIN_BITS * (2 - feature % 3)
+
+
+def _bins(line: np.ndarray, feature: int) -> np.ndarray:
+    return (line >> _shift(feature)) & (N_BINS - 1)
+
+
+def _joint_bins(first: np.ndarray, second: np.ndarray, width: int) -> Sequence[np.ndarray]:
+    """The six features of a pair of lines, as a line per ``width`` features."""
+    if width == 3:
+        return first, second
+    if width == 2:
+        return first >> _BIN_BITS, (_bins(first, 2) << _BIN_BITS) | _bins(second, 0), second & (N_BINS**2 - 1)
+    return [_bins(line, feature) for line in (first, second) for feature in range(3)]
 
 
 def _divided(pairs: np.ndarray, rows: np.ndarray, feature: int, cut: int) -> tuple[np.ndarray, np.ndarray]:
-    is_left = _bins(pairs[feature // 2].take(rows, mode="wrap"), feature) <= cut
+    is_left = _bins(pairs[feature // 3].take(rows, mode="wrap"), feature) <= cut
     return rows.compress(is_left), rows.compress(~is_left)
 
 
-def _count(pairs: np.ndarray, weights: np.ndarray, targets: np.ndarray, groups: Sequence[np.ndarray]) -> np.ndarray:
+def _count(
+    pairs: np.ndarray, weights: np.ndarray, targets: np.ndarray, groups: Sequence[np.ndarray]
+) -> Iterator[np.ndarray]:
     """A histogram for each group of rows. Each line of ``pairs`` is fetched from memory once for all of them."""
-    rows, n_groups = np.concatenate(groups), len(groups)
+    order = np.argsort(list(map(len, groups)))
+    shares = list(_counted_together([len(groups[group]) for group in order]))
+    rows = np.concatenate([groups[group] for group in order])
     cells = weights.take(rows) * (1 + 1j * targets.take(rows))
-    totals = np.zeros((n_groups, 2 * len(pairs), N_BINS), complex)
-    jointly = len(rows) >= _MIN_JOINT_ROWS * n_groups
-    starts = np.arange(n_groups, dtype=np.uint16) * N_BINS**2 if jointly else np.arange(n_groups) * totals[0].size
-    firsts = starts.repeat(list(map(len, groups)))
-    for first in range(0, 2 * len(pairs), 2):
+    totals = np.empty((3 * len(pairs), len(groups), N_BINS), cells.dtype)
+    is_everything, ones = len(groups) == 1 and len(rows) == len(targets), np.ones(N_BINS**2, cells.dtype)
+    for line in range(0, len(pairs), 2):
+        lines = pairs[line : line + 2]
         # Copying fetches the line in order. No row lies outside it, and wrapping is faster than checking that.
-        pair = pairs[first // 2].copy().take(rows, mode="wrap")
-        if jointly:
-            joint = np.zeros((n_groups, N_BINS, N_BINS), complex)
-            np.add.at(joint.ravel(), firsts + pair, cells)
-            totals[:, first], totals[:, first + 1] = joint.sum(axis=2), joint.sum(axis=1)
-        else:
-            for feature in (first, first + 1):
-                np.add.at(totals.ravel()[feature * N_BINS :], firsts + _bins(pair, feature), cells)
-    return totals
+        first, second = lines if is_everything else (own.copy().take(rows, mode="wrap") for own in lines)
+        for width, members, span, starts in shares:
+            found = totals[3 * line : 3 * line + 6, members]
+            n_groups = found.shape[1]
+            for place, bins in enumerate(_joint_bins(first[span], second[span], width)):
+                joint = _sums_at(bins + starts if n_groups > 1 else bins, cells[span], n_groups * N_BINS**width)
+                _tell_apart(joint, ones, found[width * place : width * (place + 1)])
+    return (totals[:, place].copy() for place in order.argsort())
+
+
+def _counted_together(sizes: Sequence[int]) -> Iterator[tuple[int, slice, slice, np.ndarray]]:
+    """Deal groups of these ascending sizes into sets that are counted as one.
+
+    A set is how many features it counts at once, the spans of its groups and of its rows, and each row's first cell.
+    """
+    n_small = bisect_left(sizes, _MIN_ROWS_FOR_THREE)
+    # The cells of three features fill the processor's cache, so each large group is a set of its own.
+    for start, stop in pairwise([0, *range(max(n_small, 1), len(sizes) + 1)]):
+        own, first_row = sizes[start:stop], sum(sizes[:start])
+        width = 3 if start >= n_small else 1 + (sum(own) >= _MIN_ROWS_FOR_TWO * len(own))
+        starts = (np.arange(len(own), dtype=np.uint16) * N_BINS**width).repeat(own)
+        yield width, slice(start, stop), slice(first_row, first_row + len(starts)), starts
+
+
+def _sums_at(places: np.ndarray, cells: np.ndarray, size: int) -> np.ndarray:
+    sums = np.zeros(size, complex)
+    np.add.at(sums, places, cells)
+    return sums
+
+
+def _tell_apart(joint: np.ndarray, ones: np.ndarray, totals: np.ndarray) -> None:
+    """Fill ``totals``, per feature, group and bin, from each group's cells for all combinations of their bins."""
+    for own in totals[:-1]:
+        cells = joint.reshape(*own.shape, -1)
+        # Products with ones are several times faster than sums along a short axis.
+        own[:], joint = cells @ ones[: cells.shape[2]], ones[:N_BINS] @ cells
+    totals[-1] = joint.reshape(-1, N_BINS)
 
 
 def _times_drawn(hashes: np.ndarray, tree: int) -> np.ndarray:
