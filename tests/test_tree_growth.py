@@ -153,3 +153,18 @@ def test_large_and_small_nodes_of_one_pass_have_the_histograms_of_their_own_rows
         weights = histograms._times_drawn(hashes, 0) * ((bins[:, 2] <= first) & (bins[:, 7] <= second))
         expected = [np.bincount(own, weights, 32) + 1j * np.bincount(own, weights * targets, 32) for own in bins.T]
         np.testing.assert_array_equal(histogram[:8], expected)
+
+
+def test_cached_blocks_stay_small_in_a_large_task(spark):
+    with noisy_rows(spark, 40_000, n_features=100).laid_out() as shared:
+        sizes = shared.binned.blocks.map(lambda block: block[0].nbytes).collect()
+    assert max(sizes) < 1_000_000 < sum(sizes)
+
+
+@pytest.mark.parametrize("estimator", [Forest(3, 3), Boosted(6, 2)], ids=["forest", "boosted"])
+def test_counting_a_task_in_several_parts_changes_no_tree(spark, monkeypatch, estimator):
+    data = noisy_rows(spark)
+    alone = estimator.fit(data).ensemble.trees
+    monkeypatch.setattr(binned, "_MAX_TASK_BYTES", 40_000)
+    monkeypatch.setattr(binned, "_COUNT_BYTES", 1_300)
+    assert [tree.tolist() for tree in estimator.fit(data).ensemble.trees] == [tree.tolist() for tree in alone]
