@@ -168,3 +168,9 @@ def test_counting_a_task_in_several_parts_changes_no_tree(spark, monkeypatch, es
     monkeypatch.setattr(binned, "_MAX_TASK_BYTES", 40_000)
     monkeypatch.setattr(binned, "_COUNT_BYTES", 1_300)
     assert [tree.tolist() for tree in estimator.fit(data).ensemble.trees] == [tree.tolist() for tree in alone]
+
+
+@pytest.mark.parametrize(("target", "kind"), [(-300, float), (0.5, complex), (2**40, complex)])
+def test_a_row_adds_one_real_number_only_where_its_sums_stay_exact(target, kind):
+    cells, _ = histograms._cells(np.full(1000, 2, np.uint8), np.full(1000, target, float))
+    assert cells.dtype == kind

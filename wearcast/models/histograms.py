@@ -268,7 +268,7 @@ def _count(
     order = np.argsort(list(map(len, groups)))
     shares = list(_counted_together([len(groups[group]) for group in order]))
     rows = np.concatenate([groups[group] for group in order])
-    cells = weights.take(rows) * (1 + 1j * targets.take(rows))
+    cells, unit = _cells(weights.take(rows), targets.take(rows))
     totals = np.empty((3 * len(pairs), len(groups), N_BINS), cells.dtype)
     is_everything, ones = len(groups) == 1 and len(rows) == len(targets), np.ones(N_BINS**2, cells.dtype)
     for line in range(0, len(pairs), 2):
@@ -281,7 +281,28 @@ def _count(
             for place, bins in enumerate(_joint_bins(first[span], second[span], width)):
                 joint = _sums_at(bins + starts if n_groups > 1 else bins, cells[span], n_groups * N_BINS**width)
                 _tell_apart(joint, ones, found[width * place : width * (place + 1)])
-    return (totals[:, place].copy() for place in order.argsort())
+    return (_as_histogram(totals[:, place].copy(), unit) for place in order.argsort())
+
+
+def _cells(weights: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, float | None]:
+    """What each row adds to a cell, and the unit in which that holds its weight if it is a real number.
+
+    Real numbers add up faster. They serve where targets are whole, and weights and targets fit in 53 bits together.
+    """
+    sums = weights * targets
+    unit = 2.0 ** (math.frexp(min(np.abs(sums).sum(), 2**53))[1] + 1)
+    if unit * (int(weights.sum()) + 1) <= 2**53 and np.array_equal(targets, targets.round()):
+        return unit * weights + sums, unit
+    return weights + 1j * sums, None
+
+
+def _as_histogram(cells: np.ndarray, unit: float | None) -> np.ndarray:
+    if not unit:
+        return cells
+    weights = np.rint(cells / unit)
+    histogram = weights.astype(complex)
+    histogram.imag = cells - unit * weights
+    return histogram
 
 
 def _counted_together(sizes: Sequence[int]) -> Iterator[tuple[int, slice, slice, np.ndarray]]:
@@ -299,6 +320,8 @@ def _counted_together(sizes: Sequence[int]) -> Iterator[tuple[int, slice, slice,
 
 
 def _sums_at(places: np.ndarray, cells: np.ndarray, size: int) -> np.ndarray:
+    if cells.dtype != complex:
+        return np.bincount(places, cells, size)
     sums = np.zeros(size, complex)
     np.add.at(sums, places, cells)
     return sums
@@ -315,11 +338,15 @@ def _tell_apart(joint: np.ndarray, ones: np.ndarray, totals: np.ndarray) -> None
 
 def _times_drawn(hashes: np.ndarray, tree: int) -> np.ndarray:
     """How often each row is in a tree's bootstrap sample: Poisson with mean 1, by SplitMix64 of its hash."""
-    mixed = hashes + np.uint64((tree + 1) * 0x9E3779B97F4A7C15 % 2**64)
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed = (mixed ^ mixed >> np.uint64(shift)) * np.uint64(factor)
     shares = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
-    return sum((mixed > np.uint64(share * 2**64)).view(np.uint8) for share in shares)
+    limits, drawn = (shares * 2**64).astype(np.uint64)[:, None], np.empty(len(hashes), np.uint8)
+    for start in range(0, len(hashes), 4 * _STEP):
+        mixed = hashes[start : start + 4 * _STEP] + np.uint64((tree + 1) * 0x9E3779B97F4A7C15 % 2**64)
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            mixed ^= mixed >> np.uint64(shift)
+            mixed *= np.uint64(factor)
+        drawn[start : start + len(mixed)] = (mixed > limits).view(np.uint8).sum(axis=0, dtype=np.uint8)
+    return drawn
 
 
 def _narrowest(values: np.ndarray) -> np.ndarray:
