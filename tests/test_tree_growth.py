@@ -174,3 +174,13 @@ def test_counting_a_task_in_several_parts_changes_no_tree(spark, monkeypatch, es
 def test_a_row_adds_one_real_number_only_where_its_sums_stay_exact(target, kind):
     cells, _ = histograms._cells(np.full(1000, 2, np.uint8), np.full(1000, target, float))
     assert cells.dtype == kind
+
+
+def test_constant_features_are_not_cached_and_keep_their_numbers(spark):
+    plain = noisy_rows(spark)
+    padded = "concat(array_repeat(7D, 40), features) AS features"
+    data = TrainingSet(plain.rows.selectExpr("id", "side", "rul", padded), plain.key, plain.catalog)
+    with data.laid_out() as shared:
+        assert len(shared.binned.blocks.first()[0]) == 2
+        importances = Forest(3, 4).fit(shared).importances()
+    assert importances == pytest.approx([0] * 40 + Forest(3, 4).fit(plain).importances())

@@ -49,13 +49,14 @@ class NothingToTrainOn(ValueError):
 
 @dataclass(frozen=True)
 class BinnedRows:
-    """Cached ``blocks`` of rows, and per feature the upper ends of its bins, ``cuts``.
+    """Cached ``blocks`` of rows, the ``features`` that they hold, and per feature the upper ends of its bins, ``cuts``.
 
     Targets are multiples of ``step``, a power of two of at most 1 that keeps sums of up to 2**50 exact, and samples
     follow from keys and ``seed``. So the same rows give the same trees however they are divided among tasks.
     """
 
     blocks: RDD
+    features: np.ndarray
     cuts: np.ndarray
     step: float
     mean_label: float
@@ -148,8 +149,9 @@ class BinnedRows:
         return [totals[node] for node in range(len(nodes))]
 
     def _on_values(self, trees: list[np.ndarray]) -> list[np.ndarray]:
-        """Turn the thresholds from bin numbers into feature values."""
+        """Turn places in the blocks into feature numbers, and thresholds from bin numbers into feature values."""
         for tree in trees:
+            tree["feature"] = self.features[tree["feature"]]
             tree["threshold"] = self.cuts[tree["feature"], tree["threshold"].astype(int)]
         return trees
 
@@ -167,21 +169,24 @@ def binned_rows(design: DataFrame, key: Sequence[str], seed: int) -> Iterator[Bi
         raise ValueError("Every reading to train on needs a finite label")
     step = 2.0 ** min(math.frexp(n_rows * max(-lowest, highest))[1] - 50, 0)
     sample = rows.where(F.pmod("hash", F.lit(n_rows)) < _CUT_POINT_ROWS).select("features").toArrow()
-    cuts = np.array([histograms.cut_points(values) for values in histograms.matrix(sample[0].combine_chunks()).T])
+    sampled = histograms.matrix(sample[0].combine_chunks()).T
+    cuts = np.array([histograms.cut_points(values) for values in sampled])
+    # A feature with a single bin can't be split on. The first one stays all the same, as leaves name it.
+    features = np.union1d(0, np.flatnonzero(np.isfinite(cuts[:, 0]) | np.isnan(sampled).any(axis=1)))
 
     def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            bins = histograms.paired(histograms.matrix(batch["features"]), cuts)
+            bins = histograms.paired(histograms.matrix(batch["features"])[:, features], cuts[features])
             block = bins, histograms.rounded(batch["label"].to_numpy(), step), batch["hash"].to_numpy().view(np.uint64)
             yield pa.record_batch({"block": list(map(pickle.dumps, histograms.pieces(block, _BLOCK_BYTES)))})
 
-    n_tasks = _task_count(n_rows, len(cuts) + 16, design.sparkSession.sparkContext.defaultParallelism)
+    n_tasks = _task_count(n_rows, len(features) + 16, design.sparkSession.sparkContext.defaultParallelism)
     dealt = rows.mapInArrow(to_blocks, "block binary").repartition(n_tasks)
     batches = dealt.rdd.map(lambda row: pickle.loads(row.block))
     blocks = _kept(batches.mapPartitions(partial(histograms.regrouped, min_bytes=_BLOCK_BYTES)))
     try:
         blocks.count()
-        yield BinnedRows(blocks, cuts, step, mean_label, (lowest, highest), seed)
+        yield BinnedRows(blocks, features, cuts, step, mean_label, (lowest, highest), seed)
     finally:
         blocks.unpersist()
 
