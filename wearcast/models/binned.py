@@ -28,8 +28,11 @@ cloudpickle.register_pickle_by_value(histograms)
 _CUT_POINT_ROWS = 10_000
 # Up to this many rows, one task grows the trees sooner than Spark starts a job for each of their levels.
 _ONE_TASK_ROWS = 200_000
+# That one task holds all of its rows at once, whereas several tasks count theirs part by part.
+_ONE_TASK_BYTES = 100_000_000
 _MIN_TASK_ROWS = 50_000
-_MAX_TASK_BYTES = 100_000_000
+# Every task has a price in each of hundreds of passes, and sends histograms whose size hardly depends on its rows.
+_MAX_TASK_BYTES = 400_000_000
 # Cached blocks of this size stay in the processor's cache on their way to Python, which halves the time it takes.
 _BLOCK_BYTES = 400_000
 # A task joins its blocks up to this size before it counts them, as each count has a price per node.
@@ -193,7 +196,8 @@ def binned_rows(design: DataFrame, key: Sequence[str], seed: int) -> Iterator[Bi
 
 def _task_count(n_rows: int, row_bytes: int, cores: int) -> int:
     """Enough tasks to keep each within its size and, for more rows than suit one task, to fill the cores evenly."""
-    needed = math.ceil(n_rows * row_bytes / _MAX_TASK_BYTES)
+    n_bytes = n_rows * row_bytes
+    needed = max(math.ceil(n_bytes / _MAX_TASK_BYTES), 2 if n_bytes > _ONE_TASK_BYTES else 1)
     if n_rows <= _ONE_TASK_ROWS:
         return needed
     return max(needed, min(cores * math.ceil(needed / cores), n_rows // _MIN_TASK_ROWS))
