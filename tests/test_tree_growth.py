@@ -7,6 +7,7 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from wearcast.models import binned, histograms
 from wearcast.models.catalog import Feature, FeatureCatalog
+from wearcast.models.selection import fit_models
 from wearcast.models.training_set import NothingToTrainOn, TrainingSet
 from wearcast.models.trees import Boosted, BoostedModel, Forest, ForestModel
 from wearcast.operators.scaling import Statistics
@@ -184,3 +185,17 @@ def test_constant_features_are_not_cached_and_keep_their_numbers(spark):
         assert len(shared.binned.blocks.first()[0]) == 2
         importances = Forest(3, 4).fit(shared).importances()
     assert importances == pytest.approx([0] * 40 + Forest(3, 4).fit(plain).importances())
+
+
+def test_forests_of_several_depths_are_grown_once_and_equal_those_grown_alone(spark, monkeypatch):
+    forests = {"low": Forest(3, 2), "high": Forest(3, 7), "middle": Forest(3, 4), "other": Forest(2, 3)}
+    grown, grow = [], binned.BinnedRows.forest
+    with noisy_rows(spark).laid_out() as data:
+        alone = {name: forest.fit(data) for name, forest in forests.items()}
+        monkeypatch.setattr(binned.BinnedRows, "forest", lambda rows, *size: grown.append(size) or grow(rows, *size))
+        together = fit_models(data, forests)
+    assert (sorted(grown), list(together)) == ([(2, 3), (3, 7)], list(forests))
+    for name, model in together.items():
+        assert model.ensemble.max_depth == forests[name].max_depth
+        assert model.importances() == pytest.approx(alone[name].importances())
+        np.testing.assert_array_equal(estimates(model.predict(data.rows)), estimates(alone[name].predict(data.rows)))

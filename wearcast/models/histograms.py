@@ -212,6 +212,19 @@ def grow(n_trees: int, max_depth: int, measure: Callable[[list[Address]], Iterab
     return [np.array(nodes, NODE) for nodes in trees]
 
 
+def pruned(tree: np.ndarray, max_depth: int) -> np.ndarray:
+    """The tree with its nodes at ``max_depth`` as leaves."""
+    stays = tree["depth"] <= max_depth
+    nodes, places = tree[stays], stays.cumsum() - 1
+    last = np.flatnonzero(nodes["depth"] == max_depth)
+    for child in ("left", "right"):
+        nodes[child] = places[nodes[child]]
+        nodes[child][last] = last
+    for part in ("feature", "threshold", "gain"):
+        nodes[part][last] = 0
+    return nodes
+
+
 def rounded(values: np.ndarray, step: float) -> np.ndarray:
     return np.round(values / step) * step
 

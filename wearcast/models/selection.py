@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping
 from contextlib import AbstractContextManager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import NamedTuple
 
@@ -68,10 +68,26 @@ def compare_models(data: TrainingSet, estimators: Mapping[str, Estimator] = ESTI
 
 
 def fit_models(data: TrainingSet, estimators: Mapping[str, Estimator]) -> dict[str, Model]:
-    """Fit the estimators side by side, so that one fills the cores that another leaves idle."""
+    """Fit the estimators side by side, so that one fills the cores that another leaves idle.
+
+    Forests that differ only in depth have the same upper levels, which are grown once.
+    """
+    sources = {name: _deepest_like(name, estimators) for name in estimators}
+    grown = list(dict.fromkeys(sources.values()))
     with _shared(data, estimators) as shared:
-        fits = [partial(estimator.fit, shared) for estimator in estimators.values()]
-        return dict(zip(estimators, run_together(data.rows.sparkSession, fits), strict=True))
+        fits = [partial(estimators[name].fit, shared) for name in grown]
+        models = dict(zip(grown, run_together(data.rows.sparkSession, fits), strict=True))
+    return {
+        name: models[name] if name == source else models[source].limited_to(estimators[name].max_depth)
+        for name, source in sources.items()
+    }
+
+
+def _deepest_like(name: str, estimators: Mapping[str, Estimator]) -> str:
+    """The deepest forest that differs from the named one only in depth. Any other estimator stands for itself."""
+    kinds = {key: replace(each, max_depth=0) for key, each in estimators.items() if isinstance(each, Forest)}
+    alike = [key for key, kind in kinds.items() if kind == kinds.get(name)]
+    return max(alike, key=lambda key: estimators[key].max_depth, default=name)
 
 
 def _shared(data: TrainingSet, estimators: Mapping[str, Estimator]) -> AbstractContextManager[TrainingSet]:

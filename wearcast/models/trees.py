@@ -81,6 +81,13 @@ class ForestModel(_TreeModel):
         shares = sum(own / (own.sum() or 1) for own in gains)
         return (shares / (shares.sum() or 1)).tolist()
 
+    def limited_to(self, max_depth: int) -> "ForestModel":
+        """The forest that a lower depth limit gives on the same rows, as no split depends on those below it."""
+        if max_depth >= self.ensemble.max_depth:
+            return self
+        trees = [histograms.pruned(tree, max_depth) for tree in self.ensemble.trees]
+        return ForestModel(Ensemble(trees, max_depth, self.ensemble.n_features))
+
 
 class BoostedModel(_TreeModel):
     """Fitted boosted trees: a first estimate and its corrections."""
