@@ -199,3 +199,11 @@ def test_forests_of_several_depths_are_grown_once_and_equal_those_grown_alone(sp
         assert model.ensemble.max_depth == forests[name].max_depth
         assert model.importances() == pytest.approx(alone[name].importances())
         np.testing.assert_array_equal(estimates(model.predict(data.rows)), estimates(alone[name].predict(data.rows)))
+
+
+def test_values_on_a_cut_and_beyond_all_cuts_get_the_bins_of_a_binary_search():
+    values = np.array([-np.inf, -1, 0.5, 0.6, 1.5, 40, 1e300, np.inf, np.nan])
+    cuts = np.array([histograms.cut_points(np.arange(float(n))) for n in (1, 3, 100)])
+    line = histograms.paired(np.tile(values, (3, 1)).T, cuts)[0]
+    for feature, ends in enumerate(cuts):
+        np.testing.assert_array_equal(histograms._bins(line, feature), np.searchsorted(ends[:-1], values))

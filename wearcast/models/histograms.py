@@ -54,8 +54,9 @@ def cut_points(values: np.ndarray) -> np.ndarray:
 
 def paired(inputs: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """The bins of ``inputs``, as a pair of lines of 16-bit numbers per six features. Zeros fill up the last pair."""
-    bins = (np.searchsorted(ends[:-1], values) for ends, values in zip(cuts, inputs.T, strict=True))
-    return _paired([own.astype(np.uint8) for own in bins])
+    # Comparing with all of so few ends is faster than a binary search, whose branches can't be foreseen.
+    within = (np.ascontiguousarray(values) <= ends[:-1, None] for ends, values in zip(cuts, inputs.T, strict=True))
+    return _paired([N_BINS - 1 - own.view(np.uint8).sum(axis=0, dtype=np.uint8) for own in within])
 
 
 def estimate(trees: Sequence[np.ndarray], inputs: np.ndarray) -> np.ndarray:
