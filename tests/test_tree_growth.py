@@ -207,3 +207,17 @@ def test_values_on_a_cut_and_beyond_all_cuts_get_the_bins_of_a_binary_search():
     line = histograms.paired(np.tile(values, (3, 1)).T, cuts)[0]
     for feature, ends in enumerate(cuts):
         np.testing.assert_array_equal(histograms._bins(line, feature), np.searchsorted(ends[:-1], values))
+
+
+def test_earlier_trees_are_applied_only_to_the_rows_that_are_counted(monkeypatch):
+    random = np.random.default_rng(2)
+    bins, targets = random.integers(0, 32, (4000, 5)), random.integers(-99, 99, 4000) / 4
+    block = histograms.paired(bins, np.tile(np.arange(32.0), (5, 1))), targets, np.arange(4000, dtype=np.uint64)
+    (tree,) = histograms.grow(1, 4, lambda nodes: histograms.of_nodes(block, nodes))
+    tree["value"] = histograms.rounded(tree["value"], 1 / 64)
+    nodes = [(0, ((3, 0, True),)), (0, ((3, 1, True),))]
+    expected = list(histograms.of_nodes(histograms.unexplained(block, [tree, tree]), nodes))
+    routed, divide = [], histograms._divided
+    monkeypatch.setattr(histograms, "_divided", lambda *parts: routed.append(len(parts[1])) or divide(*parts))
+    np.testing.assert_array_equal(list(histograms.of_nodes(block, nodes, after=[tree, tree])), expected)
+    assert sum(routed) < 3 * len(targets)

@@ -135,7 +135,7 @@ class BinnedRows:
         def count(blocks: Iterator[histograms.Block]) -> Iterator[tuple[int, tuple]]:
             totals = []
             for block in histograms.buffered(blocks, _COUNT_BYTES):
-                found = histograms.of_nodes(histograms.unexplained(block, after), nodes, bootstrap)
+                found = histograms.of_nodes(block, nodes, bootstrap, after)
                 totals = list(map(np.add, totals, found) if totals else found)
             return enumerate(map(histograms.pack, totals))
 

@@ -74,15 +74,20 @@ def estimate(trees: Sequence[np.ndarray], inputs: np.ndarray) -> np.ndarray:
     return totals
 
 
-def unexplained(block: Block, trees: Sequence[np.ndarray]) -> Block:
-    """The rows with what ``trees`` leave of their targets."""
+def unexplained(block: Block, trees: Sequence[np.ndarray], groups: Sequence[np.ndarray] = ()) -> Block:
+    """The rows with what ``trees`` leave of their targets. If ``groups`` of rows are given, only theirs change."""
+    if not trees:
+        return block
     pairs, targets, hashes = block
-    rest = targets.copy()
+    rest, is_wanted = targets.copy(), np.full(len(targets), not groups)
+    for rows in groups:
+        is_wanted[rows] = True
+    wanted = np.flatnonzero(is_wanted)
     for tree in trees:
-        reaching = {0: np.arange(len(rest))}
+        reaching = {0: wanted}
         for node, (_, value, left, right, feature, cut, _) in enumerate(tree.tolist()):
             if left == node:
-                np.subtract.at(rest, reaching.pop(node), value)
+                rest[reaching.pop(node)] -= value
             else:
                 reaching[left], reaching[right] = _divided(pairs, reaching.pop(node), feature, int(cut))
     return pairs, rest, hashes
@@ -139,8 +144,13 @@ def distinct_features(block: Block) -> tuple[Block, np.ndarray]:
     return (_paired([np.frombuffer(bins, np.uint8) for bins in firsts]), *block[1:]), np.array(list(firsts.values()))
 
 
-def of_nodes(block: Block, nodes: Sequence[Address], bootstrap: bool = False) -> Iterator[np.ndarray]:
-    """The histogram of the block's rows at each node. With ``bootstrap``, every tree weighs the rows anew."""
+def of_nodes(
+    block: Block, nodes: Sequence[Address], bootstrap: bool = False, after: Sequence[np.ndarray] = ()
+) -> Iterator[np.ndarray]:
+    """The histogram of the block's rows at each node, for what the trees ``after`` leave of their targets.
+
+    With ``bootstrap``, every tree weighs the rows anew.
+    """
     pairs, targets, hashes = block
     for tree, addresses in groupby(nodes, itemgetter(0)):
         weights = _times_drawn(hashes, tree) if bootstrap else np.ones(len(targets), np.uint8)
@@ -151,8 +161,8 @@ def of_nodes(block: Block, nodes: Sequence[Address], bootstrap: bool = False) ->
                     left, right = ((*path[:depth], (feature, cut, is_left)) for is_left in (True, False))
                     reaching[left], reaching[right] = _divided(pairs, reaching[path[:depth]], feature, cut)
         for start in range(0, len(paths), _NODES_PER_COUNT):
-            some = paths[start : start + _NODES_PER_COUNT]
-            yield from _count(pairs, weights, targets, [reaching[path] for path in some])
+            groups = [reaching[path] for path in paths[start : start + _NODES_PER_COUNT]]
+            yield from _count(pairs, weights, unexplained(block, after, groups)[1], groups)
 
 
 def pack(histogram: np.ndarray) -> tuple:
