@@ -101,7 +101,8 @@ class FeatureCatalog:
 
         places = {name: place for place, name in enumerate(feature_names(packed))}
         wanted = [name for name in history if name in means]
-        picked = _fill_array("history", [places.get(name, -1) for name in wanted], [means[name] for name in wanted])
+        chosen = None if wanted == list(places) else [places.get(name, -1) for name in wanted]
+        picked = _fill_array("history", chosen, [means[name] for name in wanted])
         parts = [filled(zscores), picked, filled(extra)]
         return table.selectExpr(*map(quoted, keep), f"concat({', '.join(parts)}) AS features")
 
@@ -127,9 +128,15 @@ class FeatureCatalog:
         return cls(load_statistics(folder), [Feature(**feature) for feature in features])
 
 
-def _fill_array(values: str, places: Sequence[int], means: Sequence[float]) -> str:
-    """The elements of the array ``values`` at ``places``, with ``means`` for those that are null or absent."""
-    wanted = f"array({', '.join(map(str, places))})"
+def _fill_array(values: str, places: Sequence[int] | None, means: Sequence[float]) -> str:
+    """The elements of the array ``values`` at ``places``, with ``means`` for those that are null or absent.
+
+    Without ``places`` all are taken in their order, which spares looking each one up.
+    """
+    if places is None:
+        filled = f"zip_with({values}, {doubles(means)}, (value, mean) -> coalesce(value, mean))"
+    else:
+        wanted = f"array({', '.join(map(str, places))})"
+        filled = f"zip_with({wanted}, {doubles(means)}, (place, mean) -> coalesce(get({values}, place), mean))"
     # Naming the array twice keeps the optimizer from moving its formulas into the interpreted loop.
-    filled = f"zip_with({wanted}, {doubles(means)}, (place, mean) -> coalesce(get({values}, place), mean))"
     return f"if(size({values}) > 0, {filled}, array())"
