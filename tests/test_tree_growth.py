@@ -221,3 +221,51 @@ def test_earlier_trees_are_applied_only_to_the_rows_that_are_counted(monkeypatch
     monkeypatch.setattr(histograms, "_divided", lambda *parts: routed.append(len(parts[1])) or divide(*parts))
     np.testing.assert_array_equal(list(histograms.of_nodes(block, nodes, after=[tree, tree])), expected)
     assert sum(routed) < 3 * len(targets)
+
+
+@pytest.mark.parametrize("unit", [1, 0.25, 1001, 2**24], ids=["whole", "fractions", "large sums", "huge"])
+def test_a_node_that_many_trees_share_is_found_and_counted_once(monkeypatch, unit):
+    random = np.random.default_rng(3)
+    bins, targets = random.integers(0, 32, (70_000, 8)), random.integers(-9, 99, 70_000) * float(unit)
+    bins[:, 4:6] = 0
+    hashes = np.arange(len(bins), dtype=np.uint64)
+    block = histograms.paired(bins, np.tile(np.arange(32.0), (8, 1))), targets, hashes
+    paths = [(), ((2, 9, True),), ((2, 9, True), (7, 24, False)), ((2, 9, True), (2, 20, False))]
+    nodes = [(tree, path) for tree in range(30) for path in paths] + [(5, ((2, 9, False), (0, 1, True)))]
+    routed, counted, divide, cells = [], [], histograms._divided, histograms._cells
+    monkeypatch.setattr(histograms, "_divided", lambda *parts: routed.append(len(parts[1])) or divide(*parts))
+    monkeypatch.setattr(histograms, "_cells", lambda *parts: counted.append(len(parts[1])) or cells(*parts))
+    for (tree, path), histogram in zip(nodes, histograms.of_nodes(block, nodes, bootstrap=True), strict=True):
+        weights = histograms._times_drawn(hashes, tree)
+        for feature, cut, is_left in path:
+            weights = weights * ((bins[:, feature] <= cut) == is_left)
+        expected = [np.bincount(own, weights, 32) + 1j * np.bincount(own, weights * targets, 32) for own in bins.T]
+        np.testing.assert_array_equal(histogram[:8], expected)
+    assert len(routed) == 4
+    assert sum(counted) < len(bins) / 10
+
+
+def test_sharing_nodes_changes_no_tree(monkeypatch):
+    random = np.random.default_rng(4)
+    bins = random.integers(0, 32, (30_000, 5))
+    targets = (bins[:, 0] * bins[:, 1] + random.integers(0, 99, len(bins))).astype(float)
+    block = histograms.paired(bins, np.tile(np.arange(32.0), (5, 1))), targets, np.arange(len(bins), dtype=np.uint64)
+    together = histograms.grow(40, 4, lambda nodes: histograms.of_nodes(block, nodes, bootstrap=True))
+    monkeypatch.setattr(histograms, "_SHARING_TREES", 40)
+    singly = histograms.grow(40, 4, lambda nodes: histograms.of_nodes(block, nodes, bootstrap=True), 7)
+    assert [tree.tolist() for tree in together] == [tree.tolist() for tree in singly]
+
+
+def test_a_forest_takes_one_pass_a_level_while_its_histograms_fit(spark, monkeypatch):
+    data, passes, measure = noisy_rows(spark), [], binned.BinnedRows._measure
+    alone = Forest(100, 4).fit(data).ensemble.trees
+
+    def watched(rows, nodes, **options):
+        passes.append(len(nodes))
+        return measure(rows, nodes, **options)
+
+    monkeypatch.setattr(binned, "_MAX_TASK_BYTES", 40_000)
+    monkeypatch.setattr(binned.BinnedRows, "_measure", watched)
+    spread = Forest(100, 4).fit(data).ensemble.trees
+    assert passes == [100, 100, 200, 400]
+    assert [tree.tolist() for tree in spread] == [tree.tolist() for tree in alone]

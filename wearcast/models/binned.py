@@ -1,7 +1,8 @@
 """Training rows at two bytes per three features, and the Spark jobs that grow trees on them.
 
 MLlib keeps its own copy of the rows for every fit, at four bytes a feature, and counts all of them at every level
-of every tree. Here all fits share one copy, and below the root at most half of the rows are counted.
+of every tree. Here all fits share one copy, and below the root at most half of the rows are counted. A node
+that many trees of a forest have in common is counted for all of them at once.
 """
 
 import math
@@ -37,6 +38,8 @@ _MAX_TASK_BYTES = 400_000_000
 _BLOCK_BYTES = 400_000
 # A task joins its blocks up to this size before it counts them, as each count has a price per node.
 _COUNT_BYTES = 80_000_000
+# A pass has a price whatever it counts, so a forest measures more nodes in one while their histograms fit in this.
+_PASS_BYTES = 80_000_000
 # Boosting stores what is left of the targets after this many trees, and applies newer trees as it reads.
 _TREES_PER_COPY = 4
 # After this many trees, that copy is made from the labels again, so that its lineage stays short.
@@ -79,7 +82,8 @@ class BinnedRows:
         if self.blocks.getNumPartitions() == 1:
             trees = self.blocks.mapPartitions(in_task).collect()
         else:
-            trees = histograms.grow(n_trees, max_depth, partial(self._measure, bootstrap=True))
+            nodes_per_pass = histograms.nodes_in(_PASS_BYTES, len(self.features))
+            trees = histograms.grow(n_trees, max_depth, partial(self._measure, bootstrap=True), nodes_per_pass)
         for tree in trees:
             tree["value"] = np.nan_to_num(tree["value"], nan=self.mean_label).clip(*self.label_range)
         return self._on_values(trees)
@@ -129,14 +133,16 @@ class BinnedRows:
 
     def _measure(
         self, nodes: Sequence[histograms.Address], bootstrap: bool = False, after: Sequence[np.ndarray] = ()
-    ) -> list[np.ndarray]:
+    ) -> Iterator[np.ndarray]:
         """The histograms of ``nodes`` over all rows, for what the trees ``after`` leave of the targets, in one job."""
 
         def count(blocks: Iterator[histograms.Block]) -> Iterator[tuple[int, tuple]]:
             totals = []
             for block in histograms.buffered(blocks, _COUNT_BYTES):
-                found = histograms.of_nodes(block, nodes, bootstrap, after)
-                totals = list(map(np.add, totals, found) if totals else found)
+                if len(totals):
+                    totals += histograms.of_nodes(block, nodes, bootstrap, after)
+                else:
+                    totals = histograms.of_nodes(block, nodes, bootstrap, after)
             return enumerate(map(histograms.pack, totals))
 
         def merge(parts: Iterator[tuple[int, tuple]]) -> list[tuple[int, tuple]]:
@@ -146,10 +152,10 @@ class BinnedRows:
         # A shuffle pays only when the parts are more than one merging task would take.
         if (n_merges := math.ceil(len(nodes) * n_tasks / 256)) > 1:
             parts = parts.partitionBy(min(n_merges, len(nodes)), int).mapPartitions(merge)
-        totals = histograms.add_up(parts.collect())
+        packed = parts.collect()
         if n_merges > 1:
             release_shuffles(parts)
-        return [totals[node] for node in range(len(nodes))]
+        return histograms.in_turn(packed)
 
     def _on_values(self, trees: list[np.ndarray]) -> list[np.ndarray]:
         """Turn places in the blocks into feature numbers, and thresholds from bin numbers into feature values."""

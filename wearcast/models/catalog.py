@@ -1,7 +1,9 @@
 """What scoring must know about the features: which are used, in what order, how scaled and how filled."""
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,8 @@ from wearcast.session import small_frame
 from wearcast.sources.storage import Location
 
 _FILE = "features.json"
+# Features are filled in at least this many slices, as a reading seldom lacks more than a few channels.
+_N_SLICES = 4
 
 
 def pack(table: DataFrame, channels: Sequence[str]) -> DataFrame:
@@ -101,9 +105,8 @@ class FeatureCatalog:
 
         places = {name: place for place, name in enumerate(feature_names(packed))}
         wanted = [name for name in history if name in means]
-        chosen = None if wanted == list(places) else [places.get(name, -1) for name in wanted]
-        picked = _fill_array("history", chosen, [means[name] for name in wanted])
-        parts = [filled(zscores), picked, filled(extra)]
+        picked = _filled_slices("history", [places.get(name) for name in wanted], [means[name] for name in wanted])
+        parts = [filled(zscores), *picked, filled(extra)]
         return table.selectExpr(*map(quoted, keep), f"concat({', '.join(parts)}) AS features")
 
     def unpack(self) -> list[str]:
@@ -128,15 +131,22 @@ class FeatureCatalog:
         return cls(load_statistics(folder), [Feature(**feature) for feature in features])
 
 
-def _fill_array(values: str, places: Sequence[int] | None, means: Sequence[float]) -> str:
-    """The elements of the array ``values`` at ``places``, with ``means`` for those that are null or absent.
+def _filled_slices(values: str, places: Sequence[int | None], means: Sequence[float]) -> Iterator[str]:
+    """The elements of the array ``values`` at ``places``, in slices, with ``means`` for those that are null or absent.
 
-    Without ``places`` all are taken in their order, which spares looking each one up.
+    Spark interprets the loop that fills a slice, so only slices with a null go through it.
     """
-    if places is None:
-        filled = f"zip_with({values}, {doubles(means)}, (value, mean) -> coalesce(value, mean))"
-    else:
-        wanted = f"array({', '.join(map(str, places))})"
-        filled = f"zip_with({wanted}, {doubles(means)}, (place, mean) -> coalesce(get({values}, place), mean))"
-    # Naming the array twice keeps the optimizer from moving its formulas into the interpreted loop.
-    return f"if(size({values}) > 0, {filled}, array())"
+
+    def slice_of(index: int) -> tuple[int, int] | None:
+        return None if places[index] is None else (places[index] - index, index * _N_SLICES // len(places))
+
+    for _, members in groupby(range(len(places)), slice_of):
+        indices = list(members)
+        first, fills = places[indices[0]], doubles(means[index] for index in indices)
+        if first is None:
+            yield fills
+            continue
+        own = f"slice({values}, {first + 1}, {len(indices)})"
+        filled = f"zip_with({own}, {fills}, (value, mean) -> coalesce(value, mean))"
+        # The search gives false only for an array without nulls.
+        yield f"if(NOT array_contains({own}, {double(math.inf)}), {own}, {filled})"

@@ -33,6 +33,15 @@ _BIN_BITS = (N_BINS - 1).bit_length()
 _NODES_PER_COUNT = 2**16 // N_BINS**2
 # From this many rows a node, counting two or three features at once saves more than it costs to tell them apart again.
 _MIN_ROWS_FOR_TWO, _MIN_ROWS_FOR_THREE = 400, 16_000
+# One count for all trees that share a node costs about as much as single counts for so many trees and further rows.
+_SHARING_TREES, _SHARING_ROWS = 12, 40_000
+# Such a node is sorted in parts of up to this many rows, whose weights stay in the processor's cache.
+_SORTED_ROWS = 65_536
+# From this many rows, a part is sorted by two features at once.
+_MIN_SORTED_ROWS_FOR_TWO = 12_000
+_MAX_RUN_ROWS = 128
+# A row is drawn once for each of these numbers that its mixed hash exceeds.
+_DRAW_LIMITS = (np.cumsum([1 / math.e / math.factorial(times) for times in range(12)]) * 2**64).astype(np.uint64)
 
 
 def matrix(features: pa.Array) -> np.ndarray:
@@ -146,23 +155,32 @@ def distinct_features(block: Block) -> tuple[Block, np.ndarray]:
 
 def of_nodes(
     block: Block, nodes: Sequence[Address], bootstrap: bool = False, after: Sequence[np.ndarray] = ()
-) -> Iterator[np.ndarray]:
+) -> np.ndarray:
     """The histogram of the block's rows at each node, for what the trees ``after`` leave of their targets.
 
-    With ``bootstrap``, every tree weighs the rows anew.
+    With ``bootstrap``, every tree weighs the rows anew. The more rows a forest has, the more of its trees take the
+    same turns, and the rows at the end of these are found and counted for all such trees at once.
     """
     pairs, targets, hashes = block
-    for tree, addresses in groupby(nodes, itemgetter(0)):
-        weights = _times_drawn(hashes, tree) if bootstrap else np.ones(len(targets), np.uint8)
-        paths, reaching = [path for _, path in addresses], {(): np.flatnonzero(weights > 0)}
-        for path in paths:
-            for depth, (feature, cut, _) in enumerate(path):
-                if path[: depth + 1] not in reaching:
-                    left, right = ((*path[:depth], (feature, cut, is_left)) for is_left in (True, False))
-                    reaching[left], reaching[right] = _divided(pairs, reaching[path[:depth]], feature, cut)
-        for start in range(0, len(paths), _NODES_PER_COUNT):
-            groups = [reaching[path] for path in paths[start : start + _NODES_PER_COUNT]]
-            yield from _count(pairs, weights, unexplained(block, after, groups)[1], groups)
+    totals, held = np.empty((len(nodes), 3 * len(pairs), N_BINS), complex), []
+
+    def count_held() -> None:
+        places, groups, weights = zip(*held, strict=True)
+        totals[list(places)] = list(_count(pairs, weights, unexplained(block, after, groups)[1], groups))
+        held.clear()
+
+    for places, rows in _reaching(pairs, [path for _, path in nodes]):
+        trees = [nodes[place][0] for place in places]
+        if bootstrap and (len(trees) - _SHARING_TREES) * len(rows) >= _SHARING_ROWS:
+            totals[places] = _count_shared(unexplained(block, after, [rows]), rows, trees)
+            continue
+        for place, tree in zip(places, trees, strict=True):
+            held.append((place, *(_sample(hashes, rows, tree) if bootstrap else (rows, np.ones(len(rows), np.uint8)))))
+            if len(held) == _NODES_PER_COUNT or sum(len(own) for _, own, _ in held) > len(targets) / 2:
+                count_held()
+    if held:
+        count_held()
+    return totals
 
 
 def pack(histogram: np.ndarray) -> tuple:
@@ -189,7 +207,24 @@ def add_up(parts: Iterable[tuple[int, tuple]]) -> dict[int, np.ndarray]:
     return totals
 
 
-def grow(n_trees: int, max_depth: int, measure: Callable[[list[Address]], Iterable[np.ndarray]]) -> list[np.ndarray]:
+def in_turn(parts: Iterable[tuple[int, tuple]]) -> Iterator[np.ndarray]:
+    """The sums of :func:`add_up` by ascending key. Each stays packed until its turn."""
+    for _, own in groupby(sorted(parts, key=itemgetter(0)), itemgetter(0)):
+        yield sum(unpack(packed) for _, packed in own)
+
+
+def nodes_in(n_bytes: int, n_features: int) -> int:
+    """How many nodes to measure at a time: those whose histograms fit in ``n_bytes``, or else the usual number."""
+    node_bytes = 6 * math.ceil(n_features / 6) * N_BINS * np.dtype(complex).itemsize
+    return max(n_bytes // node_bytes, _NODES_PER_PASS)
+
+
+def grow(
+    n_trees: int,
+    max_depth: int,
+    measure: Callable[[list[Address]], Iterable[np.ndarray]],
+    nodes_per_pass: int = _NODES_PER_PASS,
+) -> list[np.ndarray]:
     """Trees with bin numbers for thresholds, from the histograms that ``measure`` gives for some nodes at a time.
 
     Only the lighter child of a split is measured; the other is what it leaves of their parent.
@@ -212,15 +247,16 @@ def grow(n_trees: int, max_depth: int, measure: Callable[[list[Address]], Iterab
                 waiting.append((tree, *(sides if left.real <= right.real else sides[::-1]), pack(histogram)))
 
     while waiting:
-        # Taking the newest nodes first bounds the parents' histograms that are held.
-        batch = sorted(waiting[-_NODES_PER_PASS:], key=itemgetter(0))
-        del waiting[-_NODES_PER_PASS:]
+        # Taking the deepest nodes first bounds the parents' histograms that are held. Equal paths stay together.
+        waiting.sort(key=lambda entry: (len(entry[1][0]), entry[1][0]))
+        batch = waiting[-nodes_per_pass:]
+        del waiting[-nodes_per_pass:]
         measured = measure([(tree, path) for tree, (path, _), _, _ in batch])
         for (tree, lighter, heavier, parent), histogram in zip(batch, measured, strict=True):
             split(tree, *lighter, histogram)
             if heavier:
                 split(tree, *heavier, unpack(parent) - histogram)
-    return [np.array(nodes, NODE) for nodes in trees]
+    return [_by_level(np.array(nodes, NODE)) for nodes in trees]
 
 
 def pruned(tree: np.ndarray, max_depth: int) -> np.ndarray:
@@ -252,6 +288,17 @@ def _best_split(histogram: np.ndarray) -> tuple[float, int, int, complex, comple
     return gains[best] / max(weights[0, -1], 1), *best, left[best], left[best[0], -1] - left[best]
 
 
+def _by_level(tree: np.ndarray) -> np.ndarray:
+    """The tree with its nodes numbered level by level, whatever the order in which they were measured."""
+    children, order = tree[["left", "right"]].tolist(), [0]
+    for node in order:
+        order.extend(child for child in children[node] if child != node)
+    nodes, places = tree[order], np.argsort(order)
+    for child in ("left", "right"):
+        nodes[child] = places[nodes[child]]
+    return nodes
+
+
 def _rows_in(n_bytes: float, block: Block) -> int:
     return math.ceil(n_bytes / sum(part[..., :1].nbytes for part in block))
 
@@ -285,14 +332,75 @@ def _divided(pairs: np.ndarray, rows: np.ndarray, feature: int, cut: int) -> tup
     return rows.compress(is_left), rows.compress(~is_left)
 
 
+def _reaching(pairs: np.ndarray, paths: Sequence[tuple]) -> Iterator[tuple[list[int], np.ndarray]]:
+    """For each distinct path, its places among ``paths`` and the rows that follow it. Shared turns are taken once."""
+    known = {(): np.arange(pairs.shape[1])}
+    for path, places in groupby(sorted(range(len(paths)), key=paths.__getitem__), paths.__getitem__):
+        known = {own: rows for own, rows in known.items() if not own or own[:-1] == path[: len(own) - 1]}
+        for depth, (feature, cut, _) in enumerate(path):
+            if path[: depth + 1] not in known:
+                left, right = ((*path[:depth], (feature, cut, is_left)) for is_left in (True, False))
+                known[left], known[right] = _divided(pairs, known[path[:depth]], feature, cut)
+        yield list(places), known[path]
+
+
+def _count_shared(block: Block, rows: np.ndarray, trees: Sequence[int]) -> np.ndarray:
+    """The histogram of the same ``rows`` in the bootstrap sample of each of ``trees``."""
+    pairs, targets, hashes = block
+    totals = np.zeros((3 * len(pairs), N_BINS, 2, len(trees)))
+    for part in np.array_split(rows, math.ceil(len(rows) / _SORTED_ROWS)):
+        factors, weights = _factors_and_weights(targets.take(part), hashes.take(part), trees)
+        width = 1 + (len(part) >= _MIN_SORTED_ROWS_FOR_TWO)
+        for line in range(0, len(pairs), 2):
+            first, second = (own.take(part, mode="wrap") for own in pairs[line : line + 2])
+            for place, bins in enumerate(_joint_bins(first, second, width)):
+                feature = 3 * line + width * place
+                totals[feature : feature + width] += _products_by_bin(bins, width, factors, weights)
+    return (totals[:, :, 0] + 1j * totals[:, :, 1]).transpose(2, 0, 1)
+
+
+def _factors_and_weights(targets: np.ndarray, hashes: np.ndarray, trees: Sequence[int]) -> tuple[np.ndarray, ...]:
+    """For each row, 1 beside its target, and its weight in each tree. A further last row weighs nothing."""
+    drawn, sizes = [_times_drawn(hashes, tree) for tree in trees], np.abs(targets)
+    # Single precision is faster, and exact for whole sums of up to 24 bits.
+    is_narrow = np.array_equal(sizes, sizes.round()) and max(sizes.sum(), *(sizes @ own for own in drawn)) <= 2**24
+    factors = np.ones((len(targets) + 1, 2), np.float32 if is_narrow else np.float64)
+    weights = np.zeros((len(targets) + 1, len(trees)), np.uint8)
+    factors[:-1, 1], weights[:-1] = targets, np.transpose(drawn)
+    return factors, weights
+
+
+def _products_by_bin(bins: np.ndarray, width: int, factors: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``factors.T @ weights`` over the rows in each bin of each of the ``width`` features that ``bins`` joins.
+
+    Rows are sorted into equally long runs of the same bins, so that one call multiplies many runs. The weightless
+    last row fills them up.
+    """
+    counts = np.bincount(bins)
+    # Longer runs take more filling, and shorter ones leave more products to add up.
+    length = min(round(4 * math.sqrt(len(bins) / np.count_nonzero(counts))), _MAX_RUN_ROWS)
+    filled = np.append(bins, np.arange(len(counts), dtype=bins.dtype).repeat(-counts % length))
+    runs = filled.astype(np.min_scalar_type(len(counts))).argsort(kind="stable").reshape(-1, length)
+    own_factors = factors.take(runs, axis=0, mode="clip").transpose(0, 2, 1)
+    products = np.empty((len(runs), 2, weights.shape[1]), factors.dtype)
+    step = math.ceil(16 * _STEP / (length * weights.shape[1]))
+    for start in range(0, len(runs), step):
+        some = slice(start, start + step)
+        own_weights = weights.take(runs[some], axis=0, mode="clip").astype(factors.dtype)
+        np.matmul(own_factors[some], own_weights, out=products[some])
+    own_bins = np.transpose(np.unravel_index(filled.take(runs[:, 0]), (N_BINS,) * width))
+    is_member = np.eye(N_BINS, dtype=factors.dtype).take(own_bins, axis=0)
+    return (is_member.reshape(len(runs), -1).T @ products.reshape(len(runs), -1)).reshape(width, N_BINS, 2, -1)
+
+
 def _count(
-    pairs: np.ndarray, weights: np.ndarray, targets: np.ndarray, groups: Sequence[np.ndarray]
+    pairs: np.ndarray, weights: Sequence[np.ndarray], targets: np.ndarray, groups: Sequence[np.ndarray]
 ) -> Iterator[np.ndarray]:
-    """A histogram for each group of rows. Each line of ``pairs`` is fetched from memory once for all of them."""
+    """A histogram for each group of rows and its ``weights``. Each line of ``pairs`` is fetched once for them all."""
     order = np.argsort(list(map(len, groups)))
     shares = list(_counted_together([len(groups[group]) for group in order]))
     rows = np.concatenate([groups[group] for group in order])
-    cells, unit = _cells(weights.take(rows), targets.take(rows))
+    cells, unit = _cells(np.concatenate([weights[group] for group in order]), targets.take(rows))
     totals = np.empty((3 * len(pairs), len(groups), N_BINS), cells.dtype)
     is_everything, ones = len(groups) == 1 and len(rows) == len(targets), np.ones(N_BINS**2, cells.dtype)
     for line in range(0, len(pairs), 2):
@@ -360,10 +468,16 @@ def _tell_apart(joint: np.ndarray, ones: np.ndarray, totals: np.ndarray) -> None
     totals[-1] = joint.reshape(-1, N_BINS)
 
 
+def _sample(hashes: np.ndarray, rows: np.ndarray, tree: int) -> tuple[np.ndarray, np.ndarray]:
+    """Those of ``rows`` that are in a tree's bootstrap sample, and how often."""
+    weights = _times_drawn(hashes.take(rows), tree)
+    drawn = np.flatnonzero(weights > 0)
+    return rows.take(drawn), weights.take(drawn)
+
+
 def _times_drawn(hashes: np.ndarray, tree: int) -> np.ndarray:
     """How often each row is in a tree's bootstrap sample: Poisson with mean 1, by SplitMix64 of its hash."""
-    shares = np.cumsum([1 / math.e / math.factorial(times) for times in range(12)])
-    limits, drawn = (shares * 2**64).astype(np.uint64)[:, None], np.empty(len(hashes), np.uint8)
+    limits, drawn = _DRAW_LIMITS[:, None], np.empty(len(hashes), np.uint8)
     for start in range(0, len(hashes), 4 * _STEP):
         mixed = hashes[start : start + 4 * _STEP] + np.uint64((tree + 1) * 0x9E3779B97F4A7C15 % 2**64)
         for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
