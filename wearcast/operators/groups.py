@@ -9,6 +9,7 @@ give the same values.
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass, replace
 from typing import Literal, NamedTuple
 
@@ -79,12 +80,19 @@ class OrderedGroups:
     n_long_rows: int = 0
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: str) -> "OrderedGroups":
-        """Divide the groups of ``rows`` by their size, which decides how they are processed but no value."""
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: str, counts: DataFrame | None = None) -> "OrderedGroups":
+        """Divide the groups of ``rows`` by their size, which decides how they are processed but no value.
+
+        Sizing takes a pass over ``rows``, unless the stored table ``counts`` has each group's ``n_rows`` already.
+        """
         limit = max_group_rows(rows.sparkSession)
         is_long, rate = f"_size > {limit}", min(_PROBES_PER_LIMIT / limit, 1.0)
-        probes = rows.select(*keys).sample(rate, seed=0)
-        with cached(probes.groupBy(*keys).agg(F.ceil(F.count("*") / rate).alias("_size"))) as sizes:
+        if counts is None:
+            probes = rows.select(*keys).sample(rate, seed=0)
+            sizing = cached(probes.groupBy(*keys).agg(F.ceil(F.count("*") / rate).alias("_size")))
+        else:
+            sizing = nullcontext(counts.select(*keys, F.col("n_rows").alias("_size")))
+        with sizing as sizes:
             totals = sizes.selectExpr(f"sum(if({is_long}, 0, _size))", f"sum(if({is_long}, _size, 0))")
             n_short, n_long = (total or 0 for total in totals.first())
             if not n_long:

@@ -20,13 +20,15 @@ class Readings:
     """Readings as delivered: with copies, corrections, missing keys and unusable values.
 
     ``unit`` names the columns that identify a unit. Of the rows for one unit and cycle, the one
-    highest in ``version`` is current; without a version column, one of them is kept.
+    highest in ``version`` is current; without a version column, one of them is kept. ``unit_counts``,
+    a stored table of each unit's ``n_rows``, spares :meth:`histories` the pass that sizes them.
     """
 
     rows: DataFrame
     unit: tuple[str, ...] = ("unit_id",)
     version: str | None = "reading_id"
     channels: tuple[str, ...] = CHANNELS
+    unit_counts: DataFrame | None = None
 
     def keyed(self) -> DataFrame:
         """The delivered rows that name both a unit and a cycle."""
@@ -51,7 +53,7 @@ class Readings:
 
     def histories(self) -> OrderedGroups:
         """One clean row per unit and cycle, arranged for work along each unit's history."""
-        return OrderedGroups.of(self.keyed(), self.unit, "cycle").merge_ties(self._current)
+        return OrderedGroups.of(self.keyed(), self.unit, "cycle", self.unit_counts).merge_ties(self._current)
 
     def cycles(self) -> OrderedGroups:
         """Each unit's distinct cycles. No channel is read."""

@@ -1,6 +1,7 @@
 """Jobs that measure prediction files against truth files and explain what they find."""
 
 import logging
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from wearcast.models.training_set import NothingToTrainOn
 from wearcast.models.trees import Forest
 from wearcast.operators.evaluation import accuracy, histogram, last_cycle_pairs, residual_summary
 from wearcast.operators.groups import number_within
+from wearcast.operators.readings import Readings
 from wearcast.plans.model_steps import saved_or_trained
 from wearcast.schema import CHANNELS
 from wearcast.session import run_together, small_frame
@@ -85,18 +87,27 @@ def diagnose_predictions(
     files, truth = _parse_both(spark, data_dir, predictions_dir, dataset)
     outputs = Outputs.of(spark, output_dir, "diagnose_predictions")
     pairs = outputs.table("actual_vs_predicted", _evaluated_units(files, truth))
-    outputs.table("top_features", _forest_features(outputs, model_dir, train_lines))
+    readings = parse_lines(train_lines)
+    # Training needs the units' sizes and the report their spans, so one pass over the files gives both.
+    units = _training_units(readings) if model_dir else checkpoint(_training_units(readings))
+    outputs.table("top_features", _forest_features(outputs, model_dir, replace(readings, unit_counts=units)))
     sections = [
         *_error_sections(pairs),
         _missing_section(train_lines),
-        *_range_sections(train_lines, read_lines(spark, data_dir, TRUTH, dataset)),
+        *_range_sections(units, read_lines(spark, data_dir, TRUTH, dataset)),
     ]
     return reduce(DataFrame.unionByName, sections)
 
 
-def _forest_features(outputs: Outputs, model_dir: str | None, train_lines: DataFrame) -> DataFrame:
+def _training_units(readings: Readings) -> DataFrame:
+    """Each unit with the number of its lines, ``n_rows``, and the ``span`` of its cycles."""
+    span = F.max("cycle") - F.min("cycle")
+    return readings.keyed().groupBy(*readings.unit).agg(F.count("*").alias("n_rows"), span.alias("span"))
+
+
+def _forest_features(outputs: Outputs, model_dir: str | None, readings: Readings) -> DataFrame:
     try:
-        store = saved_or_trained(outputs, model_dir, lambda: parse_lines(train_lines), {"forest": Forest()})
+        store = saved_or_trained(outputs, model_dir, lambda: readings, {"forest": Forest()})
     except NothingToTrainOn as reason:
         logging.getLogger(__name__).warning("%s, so there is no forest and top_features is empty", reason)
         return small_frame(outputs.folder.spark, [], TOP_FEATURES)
@@ -131,10 +142,8 @@ def _missing_section(train_lines: DataFrame) -> DataFrame:
     return _section("missing", parse_tokens(train_lines).selectExpr(*counts))
 
 
-def _range_sections(train_lines: DataFrame, truth_lines: DataFrame) -> list[DataFrame]:
+def _range_sections(units: DataFrame, truth_lines: DataFrame) -> list[DataFrame]:
     # A unit's labels run from the span of its cycles down to 0, so no row needs labelling.
-    readings = parse_lines(train_lines)
-    units = readings.keyed().groupBy(*readings.unit).agg((F.max("cycle") - F.min("cycle")).alias("span"))
     truth = truth_values(truth_lines)
     return [
         _section("range", units.selectExpr("min(0) AS train_min", "max(span) AS train_max")),
