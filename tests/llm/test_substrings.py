@@ -52,6 +52,32 @@ def test_tiny_groups_and_a_tiny_alphabet_change_nothing(spark, size, group_bytes
     assert_matches_counting(spark, rows, size, group_bytes=group_bytes)
 
 
+@pytest.mark.parametrize("size", [1, 2, 35, 50])
+def test_repeats_are_found_at_any_offset_and_near_misses_stay(spark, size):
+    rng = random.Random(size)
+    source = [f"w{n}" for n in range(4000)]
+    rows = [(0, " ".join(source)), (None, None), (1, ""), (1, " \n")]
+    for n in range(200):
+        words = []
+        for part in range(rng.randint(1, 3)):
+            first, length = rng.randrange(len(source)), rng.choice([size // 2 + 1, size - 1, size, size + 1])
+            words += source[first : first + length] + [f"own{n}.{part}.{k}" for k in range(rng.choice([0, 1, size]))]
+        rows.append((rng.choice([n, n, 7, None]), " ".join(words)))
+    assert_matches_counting(spark, [*rows, *rows[-3:]], size)
+
+
+def test_few_suffixes_travel_and_with_few_labels(spark, monkeypatch):
+    trees, deep_suffixes = [], SuffixTree.deep_suffixes
+    monkeypatch.setattr(SuffixTree, "deep_suffixes", lambda tree, rows: trees.append(tree) or deep_suffixes(tree, rows))
+    texts = [prose(n, 400) for n in range(50)]
+    remove_repeats(documents(spark, list(enumerate(texts))))
+    batch = pa.record_batch({"id_key": range(50), "text_key": range(50), "start": [0] * 50, "text": texts})
+    shallow, deep = (tree._deal(batch, np.zeros(0, np.uint64), 8).to_pandas() for tree in trees)
+    assert shallow.starts.map(len).sum() // 4 < 50 * 400 / 8
+    assert deep.starts.map(len).sum() // 4 == 50 * (400 - 34)
+    assert deep.labels.map(len).sum() == 16 * 50 * (400 - 34)
+
+
 def test_an_empty_table_stays_empty(spark):
     assert_matches_counting(spark, [], 35)
 

substring_dedup: send fewer suffixes and labels through the suffix tree

Symptom: Removing repeated passages shuffled eight times its input.
Evidence: On 0.51 GB it wrote and read 4,098 MB of shuffle. Of that, 1,170 MB were a seven-word label for every word of the corpus, and 1,118 MB were five labels for each suffix of the candidate passages.
Fix: Edges now span half a passage, so a candidate needs two labels. Edges that long seldom recur by chance, so the first step sends only each passage's lowest-hashing suffix, which all copies share. Candidates are still compared in full.
Effect: at 0.6 GB of input CPU 757 -> 669 s, shuffle 4.60 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 2.62 -> 2.65 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 138 -> 138 MB; at 6 GB of input CPU 4131 -> 3417 s, shuffle 63.31 -> 32.38 GB, spill 11.38 -> 0.00 GB, read 26.90 -> 26.73 GB, longest task 30 -> 25 s, peak JVM execution memory of a task 1175 -> 772 MB; with hot keys, at 0.6 GB of input CPU 530 -> 441 s, shuffle 1.69 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.79 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 143 -> 109 MB.

@@ -1,8 +1,9 @@
 """Removing passages that occur more than once in a corpus, found with a prefix-partitioned suffix tree.
 
 The tree grows in two steps, so that long paths are sent only for the few suffixes that need them. The first
-takes all suffixes one edge deep, where most are leaves already. The second takes the remaining passages to
-the full depth. Deep nodes at consecutive words continue each other, and together give the maximal repeats.
+goes one edge deep, where most are leaves already. It takes at least one suffix of every passage, chosen by the
+passage's words alone, so all copies of a passage meet there. The second takes all suffixes of the passages that
+met another to the full depth. Deep nodes at consecutive words continue each other, and give the maximal repeats.
 
 Short labels in the first step can only pass on too much. In the second, two different edges out of a node
 are mistaken for each other with a chance of 2^-64.
@@ -22,7 +23,7 @@ from wearcast.llm.suffix_tree import KEYS, SuffixTree
 from wearcast.llm.words import Words
 from wearcast.sources.storage import scratch
 
-_EDGE_WORDS = 7
+_MAX_EDGE_WORDS = 20
 _OUTCOME = "struct<text: string, n_words: long, n_removed: long, removed: array<struct<start: long, end: long>>>"
 
 
@@ -39,25 +40,26 @@ def remove_repeats(
     Words are runs between ASCII white space, compared unchanged. All occurrences go, those within one document
     too. ``text_col`` gets what is left, with its own white space, so a text without repeats stays as it is.
     ``report`` adds ``n_words``, ``n_removed`` and ``removed``, the maximal repeated spans as word numbers with
-    exclusive ends; they replace columns of those names. ``group_bytes`` is the input of one task's subtrees.
+    exclusive ends; they replace columns of those names. ``group_bytes`` limits the input of a task's subtrees.
 
     All rows and other columns stay. A null text stays null and has no words. Ids may be null or repeated, and
     repeated rows are copies of each other like any others.
     """
     spark = documents.sparkSession
     prepare_workers(spark)
-    edge_words = min(_EDGE_WORDS, min_words)
-    n_edges = -(-min_words // edge_words)
-    shallow = SuffixTree(edge_words, edge_words, np.uint32, max_suffixes=group_bytes // 16)
-    deep = SuffixTree(min_words, edge_words, np.uint64, max_suffixes=group_bytes // (8 + 8 * n_edges))
+    # Half a passage seldom recurs by chance, and leaves the first step as many suffixes to choose from.
+    edge_words = min(_MAX_EDGE_WORDS, -(-min_words // 2))
+    n_edges, window = -(-min_words // edge_words), min_words - edge_words + 1
+    shallow = SuffixTree(edge_words, edge_words, np.uint32, max_suffixes=group_bytes // 16, window=window)
+    deep = SuffixTree(min_words, edge_words, np.uint64, max_suffixes=group_bytes // (32 + 8 * n_edges))
 
     identity = row_identity(id_col, text_col)
     keys = [key.alias(name) for key, name in zip(identity, KEYS, strict=True)]
     texts = documents.select(*keys, F.lit(0).alias("start"), whole_text(text_col).alias("text"))
     with scratch(spark, "suffix-tree") as folder:
-        branching = shallow.deep_suffixes(texts).where(F.size("starts") > min_words - edge_words)
+        branching = shallow.deep_suffixes(texts)
         marked = _join_on_keys(texts, store(branching, "branching", folder), [F.col(key) for key in KEYS], "inner")
-        passages = store(_passages(marked, edge_words, min_words), "passages", folder)
+        passages = store(_passages(marked, window, min_words), "passages", folder)
         repeated = store(deep.deep_suffixes(passages), "repeats")
 
     @F.arrow_udf(_OUTCOME)
@@ -78,13 +80,18 @@ def _join_on_keys(rows: DataFrame, found: DataFrame, identity: list[Column], how
     return rows.join(found.toDF(*keys, starts), matches, how).drop(*keys)
 
 
-def _passages(marked: DataFrame, depth: int, min_words: int) -> DataFrame:
-    """The stretches of at least ``min_words`` words in which every suffix shares its first ``depth`` words."""
+def _passages(marked: DataFrame, window: int, min_words: int) -> DataFrame:
+    """The stretches that cover any ``min_words`` words with a marked suffix among their first ``window``.
+
+    Stretches may overlap, but never by ``min_words`` words, which would pass for a repeat.
+    """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Words(batch["text"])
-            firsts, stops, text = _chains(words, batch["starts"], depth, max_step=1)
+            firsts, stops, text = _chains(words, batch["starts"], min_words, max_step=window)
+            firsts = np.maximum(firsts - window + 1, words.bounds[text])
+            stops = np.minimum(stops, words.bounds[text + 1])
             long_enough = stops - firsts >= min_words
             firsts, stops, text = firsts[long_enough], stops[long_enough], text[long_enough]
             yield pa.record_batch(

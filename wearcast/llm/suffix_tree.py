@@ -8,6 +8,7 @@ span several words. An edge is labelled with a hash of its words, so no text cro
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -80,12 +81,16 @@ class SuffixTree:
     """The tree down to ``depth`` words, with ``edge_words`` words and a label of ``label_type`` per edge.
 
     ``max_suffixes`` is the size that a group aims at. It decides where the work happens, never the result.
+
+    With a ``window`` above 1 the tree is sparse. Of any so many consecutive suffixes, it needs only those whose
+    first edge has the lowest hash: the minimizers of Roberts et al. (2004). Equal passages choose them alike.
     """
 
     depth: int
     edge_words: int
     label_type: np.dtype
     max_suffixes: int
+    window: int = 1
 
     def deep_suffixes(self, passages: DataFrame) -> DataFrame:
         """The suffixes below internal nodes at the full depth: those whose first ``depth`` words recur.
@@ -158,7 +163,13 @@ class SuffixTree:
         """The suffixes of a batch with their edge labels, in parcels for their groups."""
         batch = _at_most_twice(batch)
         words, keys = Words(batch["text"]), np.column_stack([batch[key] for key in KEYS])
+        edges = [(first, min(self.edge_words, self.depth - first)) for first in range(0, self.depth, self.edge_words)]
+        hashes = {length: words.phrase_hashes(None, length) for length in {length for _, length in edges}}
         suffixes, passage = self._suffixes(words)
+        if self.window > 1:
+            chosen = _is_lowest_of_a_run(hashes[edges[0][1]][suffixes], self.window)
+            suffixes, passage = suffixes[chosen], passage[chosen]
+
         prefixes, growing = np.zeros(len(suffixes), np.uint64), np.arange(len(suffixes))
         for length in self._prefix_lengths:
             prefixes[growing] = longer = words.phrase_hashes(suffixes[growing], length)
@@ -168,8 +179,6 @@ class SuffixTree:
         settled = np.zeros(len(suffixes), bool)
         settled[growing] = True
 
-        edges = [(first, min(self.edge_words, self.depth - first)) for first in range(0, self.depth, self.edge_words)]
-        hashes = {length: words.phrase_hashes(None, length) for length in {length for _, length in edges}}
         labels = np.column_stack([hashes[length][suffixes + first] for first, length in edges])
         starts = suffixes + (batch["start"].to_numpy() - words.bounds[:-1])[passage]
         return Suffixes(keys, passage, starts, labels.astype(self.label_type)).parcels(prefixes, n_groups, settled)
@@ -213,6 +222,17 @@ def _at_most_twice(passages: pa.RecordBatch) -> pa.RecordBatch:
     return passages if is_needed.all() else passages.take(np.sort(order[is_needed]))
 
 
+def _is_lowest_of_a_run(values: np.ndarray, length: int) -> np.ndarray:
+    """Which values are the lowest, or tie for it, among some ``length`` consecutive ones."""
+    n_runs = max(len(values) - length + 1, 0)
+    members = [slice(step, step + n_runs) for step in range(length)]
+    lowest = reduce(np.minimum, (values[member] for member in members))
+    chosen = np.zeros(len(values), bool)
+    for member in members:
+        chosen[member] |= values[member] == lowest
+    return chosen
+
+
 def _document_hashes(keys: np.ndarray) -> np.ndarray:
     """A hash of id and text together, so that a mass of documents without an id, or with the same, spreads out."""
     id_keys, text_keys = keys.view(np.uint64).T
